@@ -1,0 +1,80 @@
+"""Parsing JSON columns and taking values of any depth apart into rows."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from trendlake.functions.json_values import ARRAY, OBJECT, json_text, json_type, parse_strictly
+from trendlake.storage import checkpoint
+
+_LEVELS_PER_PASS = 6
+
+
+def with_json(rows: DataFrame, name: str, text: Column, kind: str) -> DataFrame:
+    """Add the column ``name`` with the result of :func:`parse_strictly`.
+
+    The last of two members with the same name wins. Spark has only a session setting for that,
+    which it reads when the plan runs, so the setting stays on afterwards.
+    """
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    # Spark would copy a plain expression into every filter on it, and parse the text again there.
+    return rows.withColumn(name, F.explode(F.array(parse_strictly(text, kind))))
+
+
+def walk_json(rows: DataFrame, column: str, *, into_arrays: bool, with_text: bool) -> DataFrame:
+    """One row for the variant in ``column`` and one for every value inside it.
+
+    Beside the other columns, a row has ``path`` (member names, with null for a step into an
+    array), ``value_type`` and, if asked for, the ``text`` of each value that is not taken apart.
+    Levels are opened several at a time without a shuffle, until no unopened value is left.
+    """
+    carried = [name for name in rows.columns if name != column]
+    unopened = rows.select(
+        *carried,
+        F.array().cast("array<string>").alias("path"),
+        F.lit(None).cast("string").alias("value_type"),
+        F.lit(None).cast("string").alias("text"),
+        F.col(column).alias("_value"),
+    )
+    finished = None
+    while True:
+        for _ in range(_LEVELS_PER_PASS):
+            unopened = _open_level(unopened, carried, into_arrays, with_text)
+        reached = checkpoint(unopened)
+        opened = reached.where(F.col("_value").isNull()).drop("_value")
+        finished = opened if finished is None else finished.unionByName(opened)
+        unopened = reached.where(F.col("_value").isNotNull())
+        if unopened.isEmpty():
+            return finished
+
+
+def _open_level(
+    nodes: DataFrame, carried: list[str], into_arrays: bool, with_text: bool
+) -> DataFrame:
+    """Turn each unopened value into a finished row and an unopened row per child."""
+    value, members, elements = F.col("_value"), F.col("_members"), F.col("_elements")
+    value_type = (
+        F.when(value.isNull(), F.col("value_type"))
+        .when(members.isNotNull(), "struct")
+        .when(elements.isNotNull(), "array")
+        .otherwise(json_type(value))
+    )
+    is_leaf = value.isNotNull() & members.isNull() & elements.isNull()
+    text = F.when(is_leaf & F.lit(with_text), json_text(value)).otherwise(F.col("text"))
+    # The leading null stands for the value itself; elements get null names from the padding.
+    names = F.concat(F.array(F.lit(None)), F.coalesce(F.map_keys(members), F.array()))
+    values = F.concat(F.array(F.lit(None)), F.coalesce(F.map_values(members), elements, F.array()))
+    spread = nodes.withColumns(
+        {
+            "_members": value.try_cast(OBJECT),
+            "_elements": F.when(F.lit(into_arrays), value.try_cast(ARRAY)),
+        }
+    ).select(
+        *carried,
+        "path",
+        value_type.alias("value_type"),
+        text.alias("text"),
+        F.arrays_zip(names, values).alias("_children"),
+    )
+    children = F.inline_outer("_children").alias("_name", "_value")
+    path = F.when(value.isNull(), F.col("path")).otherwise(F.concat("path", F.array("_name")))
+    return spread.select("*", children).withColumn("path", path).drop("_children", "_name")

@@ -91,6 +91,18 @@ def declare_table(
     return True
 
 
+def register_table(
+    spark: SparkSession,
+    table: Table,
+    schema: StructType,
+    file_format: str = "parquet",
+    options: Mapping[str, str] = PARQUET_OPTIONS,
+) -> None:
+    """Make all partition folders at the table's location visible, declaring the table if needed."""
+    if not declare_table(spark, table, schema, file_format, options):
+        repair_partitions(spark, table)
+
+
 def redeclare_table(
     spark: SparkSession,
     table: Table,
@@ -112,6 +124,16 @@ def repair_partitions(spark: SparkSession, table: Table) -> None:
         spark.catalog.recoverPartitions(table.qualified_name)
 
 
+def has_partitions(spark: SparkSession, table: Table) -> bool:
+    """Whether a partitioned table holds anything, by the catalog alone; no file is listed."""
+    return not spark.sql(f"SHOW PARTITIONS {table.qualified_name}").isEmpty()
+
+
+def belongs_to_stream(spark: SparkSession, table: Table) -> bool:
+    """Whether a stream keeps a log of the table's files, so that Spark reads no others."""
+    return Folder(spark, table.location).is_marked("_spark_metadata")
+
+
 def table_details(spark: SparkSession, name: str) -> dict[str, str]:
     """What the catalog knows of a table, such as its ``Provider`` and ``Location``."""
     described = spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(:name)", {"name": name})

@@ -10,6 +10,11 @@ from pyspark.sql import functions as F
 ARRAY = "array<variant>"
 OBJECT = "map<string,variant>"
 
+# The first letters of Spark's name for a variant's type, and the name used here.
+_TYPE_BY_PREFIX = (
+    "VOI:void,STR:string,BOO:boolean,BIG:bigint,DEC:double,DOU:double,ARR:array,OBJ:struct"
+)
+
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][-+]?\d++)?+"
 _UP_TO_NEXT_NUMBER = rf'\G((?:{_STRING}|[^"\d-]++)*+)({_NUMBER})(?!\s*+:)'
@@ -42,18 +47,8 @@ def quote_numbers(text: Column) -> Column:
 
 def json_type(value: Column) -> Column:
     """One of void, string, boolean, bigint, double (any other number), array and struct."""
-    names = {
-        "VOI": "void",
-        "STR": "string",
-        "BOO": "boolean",
-        "BIG": "bigint",
-        "DEC": "double",
-        "DOU": "double",
-        "ARR": "array",
-        "OBJ": "struct",
-    }
-    by_prefix = F.map_from_arrays(F.lit(list(names)), F.lit(list(names.values())))
-    return by_prefix[F.schema_of_variant(value).substr(1, 3)]
+    prefix = F.substring(F.schema_of_variant(value), 1, 3)
+    return F.try_element_at(F.str_to_map(F.lit(_TYPE_BY_PREFIX)), prefix)
 
 
 def json_string(value: Column) -> Column:

@@ -8,8 +8,8 @@ NO_TAGS = ("", "[none]")
 
 def tag_list(column: str = "tags") -> Column:
     """The distinct tags in lower case, without quotes and surrounding spaces."""
-    plain = F.lower(F.trim(F.replace(column, F.lit('"'), F.lit(""))))
-    return F.array_except(F.split(plain, r" *\| *"), F.lit(list(NO_TAGS)))
+    pieces = F.split(F.lower(F.replace(column, F.lit('"'), F.lit(""))), r"\|")
+    return F.array_except(F.transform(pieces, lambda piece: F.trim(piece)), F.lit(list(NO_TAGS)))
 
 
 def tag_count(column: str = "tags") -> Column:

@@ -48,4 +48,6 @@ def last_segment(path: Column | str) -> Column:
 
 def row_digest(*columns: str) -> Column:
     """32 bytes that stand for the values of ``columns``; null and empty text differ."""
-    return F.unhex(F.sha2(F.to_json(F.struct(*columns)), 256))
+    texts = [F.col(name).cast("string") for name in columns]
+    lengths = [F.coalesce(F.octet_length(text), F.lit(-1)) for text in texts]
+    return F.unhex(F.sha2(F.concat_ws(",", *lengths, *texts), 256))

@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendlake.reports.dashboard import summarize_engagement
-from trendlake.sources.inputs import read_statistics_and_categories
+from trendlake.reports.dashboard import read_category_totals, summarize_engagement
 from trendlake.storage import checkpoint
 
 
@@ -56,4 +55,4 @@ def _log_rate_level(segments: DataFrame, impressions: float) -> float:
 
 def optimize_ad_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split a budget over regions and categories so that expected engaged views are greatest."""
-    return allocate_budget(summarize_engagement(*read_statistics_and_categories(spark, data_dir)))
+    return allocate_budget(summarize_engagement(read_category_totals(spark, data_dir)))

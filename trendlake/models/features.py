@@ -13,6 +13,8 @@ from trendlake.storage import checkpoint
 # Unless told otherwise, models learn from the chart days before this one.
 FIRST_HELD_OUT_DAY = date(2024, 2, 15)
 
+TAG_MARK = "#"
+
 
 def video_texts(rows: DataFrame) -> DataFrame:
     """Per video, the ``trending_day``, category and texts of its latest row in any region."""
@@ -27,8 +29,9 @@ def words(column: str) -> Column:
 
 
 def tag_terms() -> Column:
-    """A video's tags, each marked with ``#`` to tell it from a word."""
-    return F.transform(F.coalesce(tag_list(), F.array()), lambda tag: F.concat(F.lit("#"), tag))
+    """A video's tags, each after ``TAG_MARK`` to tell it from a word."""
+    tags = F.coalesce(tag_list(), F.array())
+    return F.transform(tags, lambda tag: F.concat(F.lit(TAG_MARK), tag))
 
 
 def in_fixed_order(rows: DataFrame, key: str) -> DataFrame:

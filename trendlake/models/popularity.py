@@ -14,6 +14,7 @@ from trendlake.functions.dates import publish_date
 from trendlake.functions.tags import tag_count
 from trendlake.models.features import FIRST_HELD_OUT_DAY
 from trendlake.operators.snapshots import VIDEO_KEY, by_video_day, dated, days_trending, latest_rows
+from trendlake.operators.tuning import broadcast_if_small
 from trendlake.schemas import COUNTERS
 from trendlake.sources.inputs import read_input
 from trendlake.storage import checkpoint
@@ -167,7 +168,7 @@ def _median_growth(daily: DataFrame) -> DataFrame:
     band = Window.partitionBy("age_band")
     upper_half = 2 * F.sum("count").over(band.orderBy("growth")) >= F.sum("count").over(band)
     candidates = histogram.withColumn("growth", F.when(upper_half, F.col("growth")))
-    return checkpoint(candidates.groupBy("age_band").agg(F.min("growth").alias("base")))
+    return broadcast_if_small(candidates.groupBy("age_band").agg(F.min("growth").alias("base")))
 
 
 def fit_popularity_model(spark: SparkSession, data_dir: str) -> DataFrame:

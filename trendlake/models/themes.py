@@ -1,27 +1,37 @@
-"""Themes finer than the fixed categories, learned by latent Dirichlet allocation."""
+"""Themes finer than the fixed categories, by spherical k-means over weighted terms.
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+A video has only a few dozen terms. On texts that short, the centres of cosine clusters keep
+categories apart far better than latent Dirichlet allocation does.
+"""
+
+import numpy as np
+import pandas as pd
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import IDF, CountVectorizer, ElementwiseProduct
+from pyspark.ml.linalg import Vectors
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendlake.models.features import in_fixed_order, tag_terms, video_texts, words
+from trendlake.models.features import TAG_MARK, in_fixed_order, tag_terms, video_texts, words
 from trendlake.operators.snapshots import complete, with_day
+from trendlake.operators.tuning import computed_once
 from trendlake.sources.inputs import read_input
+from trendlake.storage import checkpoint
 
-_MIX = "video_id string, theme int, theme_rank int, weight double, keywords string"
-_VIDEOS_PER_UPDATE = 4000
+# Creators choose tags to say what a video is about, so a tag counts for more than a word.
+_TAG_WEIGHT = 1.5
+# A theme is part of a video's mix if it is at least this similar, relative to the closest one.
+_MIN_CLOSENESS = 0.5
+_KEYWORDS = 5
 
 
 def theme_mixes(
     statistics: DataFrame,
-    themes: int = 40,
-    updates: int = 20,
-    vocabulary_size: int = 50_000,
+    themes: int = 60,
+    vocabulary_size: int = 10_000,
     max_term_share: float = 0.05,
 ) -> DataFrame:
-    """A row for each theme that has at least an even share in a video, the strongest first.
+    """A row per video and ``theme`` of its mix, with ``theme_rank`` and weights that add up to 1.
 
     ``keywords`` describes the theme. The model knows the ``vocabulary_size`` commonest terms,
     except those on more than ``max_term_share`` of the videos, which tell none apart. A video
@@ -30,46 +40,60 @@ def theme_mixes(
     terms = F.array_distinct(F.concat(tag_terms(), words("title"), words("description")))
     videos = video_texts(with_day(complete(statistics, "video_id")))
     videos = in_fixed_order(videos.select("video_id", terms.alias("terms")), "video_id")
-    video_count = videos.count()
-    vocabulary = _vocabulary(videos, vocabulary_size, max(2, max_term_share * video_count))
-    mixes = statistics.sparkSession.createDataFrame([], _MIX)
-    if vocabulary:
-        counter = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features")
-        counted = counter.transform(videos)
-        model = LDA(
-            k=themes,
-            maxIter=updates,
-            subsamplingRate=min(1.0, max(0.05, _VIDEOS_PER_UPDATE / video_count)),
-            learningOffset=1.0,
-            optimizeDocConcentration=False,
-            seed=0,
-        ).fit(counted)
-        keywords = [
-            ", ".join(vocabulary[index] for index in theme.termIndices)
-            for theme in sorted(model.describeTopics(5).collect())
-        ]
-        mixes = _strongest_themes(model.transform(counted), keywords)
-    return videos.select("video_id").join(mixes, "video_id", "left")
-
-
-def _vocabulary(videos: DataFrame, size: int, max_videos: float) -> list[str]:
-    uses = videos.select(F.explode("terms").alias("term")).groupBy("term").count()
-    telling = uses.where(F.col("count").between(2, max_videos))
-    return [row.term for row in telling.orderBy(F.desc("count"), "term").take(size)]
-
-
-def _strongest_themes(inferred: DataFrame, keywords: list[str]) -> DataFrame:
-    weighted = F.transform(
-        vector_to_array("topicDistribution"),
-        lambda weight, theme: F.struct(F.round(weight, 4).alias("weight"), theme.alias("theme")),
+    most_videos = max(2, max_term_share * videos.count())
+    counter = CountVectorizer(
+        inputCol="terms", outputCol="counts", minDF=2, maxDF=most_videos, vocabSize=vocabulary_size
+    ).fit(videos)
+    vocabulary = counter.vocabulary
+    if not vocabulary:
+        return _mixes(videos.withColumn("similarities", F.array().cast("array<double>")), [])
+
+    counted = checkpoint(counter.transform(videos).drop("terms"))
+    counted = counted.withColumn("known", F.unwrap_udt("counts").indices)
+    rarity = IDF(inputCol="counts").fit(counted).idf.toArray()
+    scale = (1 + rarity) * [_TAG_WEIGHT if term[0] == TAG_MARK else 1 for term in vocabulary]
+    weigher = ElementwiseProduct(
+        scalingVec=Vectors.dense(scale), inputCol="counts", outputCol="features"
+    )
+    clustering = KMeans(k=themes, distanceMeasure="cosine", initMode="random", maxIter=15, seed=0)
+    model = clustering.fit(weigher.transform(counted.where(F.size("known") > 0)))
+
+    centres = np.array(model.clusterCenters())
+    strongest = np.argsort(-centres, kind="stable")[:, :_KEYWORDS]
+    keywords = [", ".join(vocabulary[number] for number in theme) for theme in strongest]
+    similarities = _summed_rows(statistics.sparkSession, (centres * scale).T, "known")
+    return _mixes(counted.withColumn("similarities", similarities), keywords)
+
+
+def _summed_rows(spark: SparkSession, matrix: np.ndarray, row_numbers: str) -> Column:
+    """The sum of the listed rows of a matrix, whose size the model's parameters fix."""
+    shared = spark.sparkContext.broadcast(np.ascontiguousarray(matrix))
+
+    @F.pandas_udf("array<double>")
+    def add_up(lists: pd.Series) -> pd.Series:
+        return lists.map(lambda numbers: shared.value[numbers].sum(axis=0))
+
+    return add_up(row_numbers)
+
+
+def _mixes(videos: DataFrame, keywords: list[str]) -> DataFrame:
+    def is_close(entry: Column) -> Column:
+        return (entry.pull > 0) & (entry.pull >= F.col("least"))
+
+    entries = F.transform(
+        "similarities", lambda pull, theme: F.struct(pull.alias("pull"), theme.alias("theme"))
+    )
+    mixed = (
+        computed_once(videos, "least", _MIN_CLOSENESS * F.array_max("similarities"))
+        .withColumn("mix", F.sort_array(F.filter(entries, is_close), asc=False))
+        .withColumn("total", F.aggregate("mix.pull", F.lit(0.0), lambda so_far, pull: so_far + pull))
     )
-    ranked = inferred.select("video_id", F.posexplode(F.sort_array(weighted, asc=False)))
-    return ranked.where(F.col("col.weight") >= round(1 / len(keywords), 4)).select(
+    return mixed.select("video_id", "total", F.posexplode_outer("mix")).select(
         "video_id",
         "col.theme",
         (F.col("pos") + 1).alias("theme_rank"),
-        "col.weight",
-        F.get(F.lit(keywords), "col.theme").alias("keywords"),
+        F.round(F.col("col.pull") / F.col("total"), 6).alias("weight"),
+        F.get(F.lit(keywords).cast("array<string>"), "col.theme").alias("keywords"),
     )
 
 

@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendlake.operators.ranking import top_rows
+from trendlake.operators.tuning import broadcast_if_small
 from trendlake.session import shuffle_width
 from trendlake.storage import checkpoint
 
-BLOCK_ITEMS = 128
+BLOCK_ITEMS = 512
 _MOST_HELD_BACK = 8
 
 
@@ -34,7 +35,7 @@ class Baskets:
         pairs = checkpoint(rows.select(basket, label).toDF("basket", "label").distinct())
         counted = pairs.groupBy("label").agg(F.count("*").alias("frequency"))
         ordered = counted.orderBy("frequency", "label")
-        items = checkpoint(ordered.withColumn("item", F.monotonically_increasing_id()))
+        items = broadcast_if_small(ordered.withColumn("item", F.monotonically_increasing_id()))
         return cls(items, checkpoint(pairs.join(items, "label").drop("label")))
 
     def count(self) -> int:
@@ -56,26 +57,25 @@ def frequent_pairs(baskets: Baskets, min_baskets: int, block_items: int = BLOCK_
     """
     members = baskets.members.where(F.col("frequency") >= min_baskets).drop("frequency")
     widths = members.groupBy("basket").agg(F.count("*").alias("width"))
-    widths = checkpoint(widths.where(F.col("width") > block_items))
-    narrow = members.join(widths, "basket", "left_anti")
-    met = _pairs_within(narrow.groupBy("basket").agg(F.collect_list("item").alias("items")))
+    widths = broadcast_if_small(widths.where(F.col("width") > block_items))
     if widths.isEmpty():
-        return _count_pairs(met).where(F.col("shared") >= min_baskets)
+        return _count_pairs(_pairs_within(members)).where(F.col("shared") >= min_baskets)
 
-    wide = checkpoint(members.join(widths, "basket"))
+    wide = broadcast_if_small(members.join(widths, "basket"))
     held_count = min(min_baskets - 1, _MOST_HELD_BACK)
     held = top_rows(wide, ["item"], [F.desc("width"), "basket"], held_count, "_rank")
-    rest = wide.join(held, ["basket", "item"], "left_anti")
-    counted = _count_pairs(met.unionByName(_pairs_by_blocks(rest, block_items)))
-    return _add_held_baskets(counted, held, wide, min_baskets)
+    in_narrow = _pairs_within(members.join(widths, "basket", "left_anti"))
+    in_wide = _pairs_by_blocks(wide.join(held, ["basket", "item"], "left_anti"), block_items)
+    return _add_held_baskets(_count_pairs(in_narrow.unionByName(in_wide)), held, wide, min_baskets)
 
 
 def _count_pairs(met: DataFrame) -> DataFrame:
     return met.groupBy("a", "b").agg(F.count("*").alias("shared"))
 
 
-def _pairs_within(blocks: DataFrame) -> DataFrame:
-    """The pairs inside each row's ``items``, an array of about one block at most."""
+def _pairs_within(members: DataFrame) -> DataFrame:
+    """The pairs of baskets that are known to be no wider than one block."""
+    blocks = members.groupBy("basket").agg(F.collect_list("item").alias("items"))
     firsts = blocks.select(F.explode("items").alias("a"), "items")
     return firsts.select("a", F.explode("items").alias("b")).where(F.col("a") < F.col("b"))
 

@@ -3,15 +3,16 @@
 Every country's list repeats most ids, so a plain join on the id multiplies rows.
 :func:`join_every_item` keeps that behaviour; :func:`with_category_name` is the one to report from.
 
-No join here forces a broadcast, because an appended category table grows with every upload.
-Spark broadcasts the side that is below ``spark.sql.autoBroadcastJoinThreshold``; beyond it,
-adaptive execution splits the partitions of hot categories.
+An appended category table grows with every upload, so no join here assumes that it is small.
+Spark broadcasts it below ``spark.sql.autoBroadcastJoinThreshold``, and :func:`distinct_titles`
+reduces and measures a larger one. Failing both, adaptive execution splits hot categories.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendlake.functions.text import digits_value
+from trendlake.operators.tuning import broadcast_if_small
 from trendlake.schemas import CATEGORY_COLUMNS
 
 LIST_FILE_SUFFIX = "_category_id.json"
@@ -23,6 +24,11 @@ def numbered(categories: DataFrame) -> DataFrame:
     return keyed.where(F.col("category_id").isNotNull())
 
 
+def distinct_titles(categories: DataFrame) -> DataFrame:
+    """All that naming needs of a category table, broadcast if it proves small."""
+    return broadcast_if_small(categories.select("id", "snippet_title").distinct())
+
+
 def category_names(categories: DataFrame, name: str = "category") -> DataFrame:
     """One row per ``category_id``, named by the least of its titles so that reruns agree."""
     # Grouping by the id as text leaves a plain shuffle in front of a join on the number.

@@ -1,16 +1,19 @@
 """Algorithms on undirected graphs, given as one row per link between the nodes ``a`` and ``b``."""
 
+import math
 from collections.abc import Iterator
 from itertools import count, islice
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trendlake.session import scoped_settings
 from trendlake.storage import checkpoint, stage
 
-_STEPS_PER_CHECKPOINT = 6
+_STEPS_PER_CHECKPOINT = 9
 _MAX_CHECKPOINTS = 100
 LINKS_PER_SLICE = 100_000
+_MIN_LINKS_PER_TASK, _MAX_LINKS_PER_TASK = 20_000, 2_000_000
 
 
 def both_directions(links: DataFrame) -> DataFrame:
@@ -65,12 +68,36 @@ def page_rank(
     times the teleport term, which proves every score to be within that relative error. On an
     undirected graph, Chebyshev weights get there in a third of the plain iteration's steps.
     """
+    spark = links.sparkSession
     edges = both_directions(checkpoint(links))
-    slices = F.ceil(F.count("*") / links_per_slice).alias("slices")
-    nodes = checkpoint(edges.groupBy("node").agg(F.sum("weight").alias("strength"), slices))
-
-    # A hub's links lie in several slices, so that no task handles all of them. Every node also
-    # has an edge without a share to itself, along which its state reaches the next step.
+    nodes = edges.groupBy("node").agg(F.sum("weight").alias("strength"), F.count("*").alias("links"))
+    nodes = checkpoint(nodes.withColumn("slices", F.ceil(F.col("links") / links_per_slice)))
+    node_count, edge_count = nodes.agg(F.count("*"), F.sum("links")).first()
+    if node_count == 0:
+        return nodes.select("node", "strength", F.lit(0.0).alias("score"))
+
+    # All steps are alike, so they are planned for the measured size and not anew after every
+    # shuffle. That also lets the edges keep their partitioning: a step shuffles only scores.
+    busy_cores = min(spark.sparkContext.defaultParallelism, edge_count / _MIN_LINKS_PER_TASK)
+    tasks = math.ceil(max(busy_cores, edge_count / _MAX_LINKS_PER_TASK))
+    fixed_plan = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": str(tasks)}
+    flows = stage(_flows(edges, nodes))
+    with scoped_settings(spark, fixed_plan):
+        flows = flows.repartition("node", "slice").persist()
+        try:
+            scores = _converged_scores(nodes, flows, damping, tolerance)
+        finally:
+            flows.unpersist()
+    score = (F.col("score") / node_count).alias("score")
+    return nodes.join(scores, "node").select("node", "strength", score)
+
+
+def _flows(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The ``share`` of its score that each ``node`` passes to a ``neighbour``.
+
+    A hub's edges lie in several slices, so that no task handles all of them. Every node also has
+    an edge without a share to itself, along which its state reaches the next step.
+    """
     passing = edges.join(nodes, "node").select(
         "node",
         F.pmod(F.xxhash64("neighbour"), "slices").alias("slice"),
@@ -78,19 +105,31 @@ def page_rank(
         (F.col("weight") / F.col("strength")).alias("share"),
     )
     staying = nodes.select("node", F.lit(0).alias("slice"), F.col("node").alias("neighbour"))
-    flows = stage(passing.unionByName(staying, allowMissingColumns=True))
+    return passing.unionByName(staying, allowMissingColumns=True)
+
 
-    # Scores are scaled to a mean of 1 until the end.
-    state = nodes.withColumns({"score": F.lit(1.0), "previous": F.lit(1.0)})
-    weights = _chebyshev_weights(damping)
+def _converged_scores(
+    nodes: DataFrame, flows: DataFrame, damping: float, tolerance: float
+) -> DataFrame:
+    """Each ``node`` with its ``score``, scaled to a mean of 1."""
+    every_slice = F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice")
+    receiver = F.col("neighbour").alias("node")
+    plain = (1 - damping) + damping * F.sum(F.col("score") * F.col("share"))
+    slices, score, previous = (
+        F.max(F.when(F.col("share").isNull(), F.col(name)))
+        for name in ("slices", "score", "previous")
+    )
+    carried = [slices.alias("slices"), score.alias("previous"), (plain - score).alias("residual")]
+
+    state = nodes.select("node", "slices", F.lit(1.0).alias("score"), F.lit(1.0).alias("previous"))
+    weights, change = _chebyshev_weights(damping), plain - previous
     for _ in range(_MAX_CHECKPOINTS):
         for weight in islice(weights, _STEPS_PER_CHECKPOINT):
-            state = _rank_step(state, flows, damping, weight)
+            sent = flows.join(state.select("*", every_slice).hint("shuffle_hash"), ["node", "slice"])
+            state = sent.groupBy(receiver).agg((previous + weight * change).alias("score"), *carried)
         state = checkpoint(state)
-        node_count, residual = state.agg(F.count("*"), F.max("previous_residual")).first()
-        if node_count == 0 or residual <= tolerance * (1 - damping):
-            score = F.try_divide("previous", F.lit(node_count))
-            return state.select("node", "strength", score.alias("score"))
+        if state.where(F.abs("residual") > tolerance * (1 - damping)).isEmpty():
+            return state.select("node", F.col("previous").alias("score"))
     raise RuntimeError(f"PageRank did not reach a relative error of {tolerance}.")
 
 
@@ -99,22 +138,5 @@ def _chebyshev_weights(radius: float) -> Iterator[float]:
     weight = 2.0
     while True:
         weight = 1 / (1 - radius**2 * weight / 4)
-        yield weight
-
-
-def _rank_step(state: DataFrame, flows: DataFrame, damping: float, weight: float) -> DataFrame:
-    sent = state.withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
-    own = [
-        F.max(F.when(F.col("share").isNull(), F.col(name))).alias(name)
-        for name in ("strength", "slices", "score", "previous")
-    ]
-    plain = (1 - damping) + damping * F.sum(F.col("score") * F.col("share"))
-    received = sent.join(flows, ["node", "slice"]).groupBy("neighbour")
-    return received.agg(plain.alias("plain"), *own).select(
-        F.col("neighbour").alias("node"),
-        "strength",
-        "slices",
-        (weight * F.col("plain") + (1 - weight) * F.col("previous")).alias("score"),
-        F.col("score").alias("previous"),
-        F.abs(F.col("plain") - F.col("score")).alias("previous_residual"),
-    )
+        # The weights soon repeat to this precision, and so does the code that Spark generates.
+        yield round(weight, 3)

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from trendlake.functions.json_values import OBJECT, json_type
-from trendlake.operators.json_tree import with_json
+from trendlake.operators.parsing import with_json
+from trendlake.operators.tuning import spread
 
 MAX_COLUMNS = 10_000
 
@@ -27,6 +28,7 @@ STORED_AS = {
 
 def json_records(lines: DataFrame) -> DataFrame:
     """The lines that are JSON objects, with the map ``fields`` in place of ``json_text``."""
+    lines = spread(lines, "file_path", "line_no")
     parsed = with_json(lines, "fields", F.col("json_text"), OBJECT).drop("json_text")
     return parsed.withColumn("fields", F.col("fields.value")).where(F.col("fields").isNotNull())
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from trendlake.functions.dates import chart_day
 from trendlake.operators.ranking import greatest_rows
+from trendlake.operators.tuning import computed_once
 from trendlake.schemas import COUNTERS, DELIVERED_STATISTICS
 
 # The id leads, because Spark sorts by a prefix of the first key and regions are few.
@@ -37,7 +38,8 @@ def complete(rows: DataFrame, *required: str) -> DataFrame:
 
 def dated(statistics: DataFrame, *required: str) -> DataFrame:
     """Rows with a valid ``trending_day`` and a value in all ``required`` columns."""
-    return complete(with_day(statistics), *required, "trending_day")
+    rows = computed_once(complete(statistics, *required), "trending_day", chart_day())
+    return complete(rows, "trending_day")
 
 
 def _precedence(first: str, keys: Sequence[str]) -> list[str]:

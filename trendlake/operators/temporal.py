@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from trendlake.operators.tuning import broadcast_if_small
 from trendlake.storage import checkpoint
 
 _FROM_START = Window.unboundedPreceding
@@ -47,7 +48,8 @@ def as_of_join(
         .join(carried, [*keys, "_hour"])
         .select(*keys, row_time, F.coalesce("_recent", "_carried").alias("_state"))
     )
-    return rows.join(answers, [*keys, row_time], "left").select(*rows.columns, "_state.*")
+    answered = rows.join(broadcast_if_small(answers), [*keys, row_time], "left")
+    return answered.select(*rows.columns, "_state.*")
 
 
 def value_versions(states: DataFrame, keys: Sequence[str], time: str, value: str) -> DataFrame:

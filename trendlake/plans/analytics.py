@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from trendlake.catalog import Table, read_table
 from trendlake.functions.measures import total
 from trendlake.lake import Lake
-from trendlake.operators.categories import with_category_name
+from trendlake.operators.categories import distinct_titles, with_category_name
 from trendlake.operators.snapshots import in_regions
 from trendlake.schemas import ANALYTICS_COLUMNS, CLEAN_COLUMNS, DEFAULT_REGIONS
 from trendlake.sinks.tables import clustered, replace_branch, replace_table
@@ -23,7 +23,8 @@ def analytics_rows(statistics: DataFrame, categories: DataFrame) -> DataFrame:
 
 def run_analytics_job(statistics: DataFrame, categories: DataFrame, table: Table) -> None:
     """Rebuild the whole analytics table."""
-    replace_table(clustered(analytics_rows(statistics, categories), table), table)
+    rows = analytics_rows(statistics, distinct_titles(categories))
+    replace_table(clustered(rows, table), table)
 
 
 def refresh_regions(
@@ -35,8 +36,9 @@ def refresh_regions(
     """
     present = in_regions(resent, regions).select("region").distinct()
     rebuilt = sorted(row.region for row in present.collect())
+    titles = distinct_titles(categories)
     for region in rebuilt:
-        rows = analytics_rows(in_regions(resent, [region]), categories)
+        rows = analytics_rows(in_regions(resent, [region]), titles)
         replace_branch(clustered(rows, table), table, region)
     return rebuilt
 

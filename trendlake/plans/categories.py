@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from trendlake.catalog import Table, read_table
 from trendlake.lake import Lake
 from trendlake.operators.ranking import greatest_rows
+from trendlake.operators.tuning import broadcast_if_small
 from trendlake.schemas import CATEGORY_COLUMNS
 from trendlake.sinks.merge import merge_batch
 from trendlake.sinks.tables import write_batch
@@ -21,6 +22,8 @@ from trendlake.sources.inputs import read_input
 from trendlake.sources.notifications import OBJECT_ADDRESS, event_records, named_documents
 from trendlake.storage import checkpoint
 
+_NEWEST_TRIED_FIRST = 32
+
 
 def run_category_job(objects: DataFrame, table: Table, mode: str = "append") -> DataFrame:
     """Write a row per item of every usable document, and return each document's status.
@@ -28,22 +31,32 @@ def run_category_job(objects: DataFrame, table: Table, mode: str = "append") ->
     In the overwrite modes every usable document replaces the table, so only the one uploaded
     last is written. If no document is usable, the stored rows stay as they are.
     """
-    validated = validate_documents(category_documents(objects))
-    loaded = validated
-    if mode != "append":
-        usable = validated.where(F.col("reason").isNull())
-        loaded = checkpoint(usable.orderBy(F.desc("modified_at"), F.desc("object_key")).limit(1))
+    documents = category_documents(objects)
+    validated = validate_documents(documents)
+    loaded = validated if mode == "append" else _last_usable(documents)
     write_batch(category_rows(loaded).select(*CATEGORY_COLUMNS), table, mode)
     return document_status(validated, "object_key")
 
 
+def _last_usable(documents: DataFrame) -> DataFrame:
+    """The usable document uploaded last. All are parsed only if none of the newest is usable."""
+    newest_first = [F.desc("modified_at"), F.desc("object_key")]
+
+    def last_of(some: DataFrame) -> DataFrame:
+        usable = validate_documents(some).where(F.col("reason").isNull())
+        return checkpoint(usable.orderBy(newest_first).limit(1))
+
+    found = last_of(checkpoint(documents.orderBy(newest_first).limit(_NEWEST_TRIED_FIRST)))
+    return last_of(documents) if found.isEmpty() else found
+
+
 def run_notification_job(events: DataFrame, objects: DataFrame, table: Table) -> DataFrame:
     """Append the document that each record of each event names, and return every outcome.
 
     An object that is named twice is loaded twice. A record whose object does not exist has
     ``failed``, which does not stop the others.
     """
-    records = event_records(events)
+    records = checkpoint(event_records(events))
     documents = checkpoint(named_documents(records, objects))
     rows = records.join(category_rows(documents, *OBJECT_ADDRESS), OBJECT_ADDRESS)
     write_batch(rows.select(*CATEGORY_COLUMNS), table, "append")
@@ -60,6 +73,15 @@ def run_notification_job(events: DataFrame, objects: DataFrame, table: Table) ->
     return outcomes.select("event_id", "record_no", "object_key", status, "row_count")
 
 
+def run_backfill_job(events: DataFrame, objects: DataFrame, table: Table) -> DataFrame:
+    """Append the documents that no notification has named, and return each one's status.
+
+    Notifications can be lost, and loading by notification alone would never see these.
+    """
+    named = broadcast_if_small(event_records(events).select(*OBJECT_ADDRESS).distinct())
+    return run_category_job(objects.join(named, OBJECT_ADDRESS, "left_anti"), table)
+
+
 def merge_country_categories(objects: DataFrame, table: Table) -> None:
     """Keep one row per country and category in ``table``: its last observation.
 
@@ -111,6 +133,13 @@ def ingest_from_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_notification_job(events, objects, Lake.scratch(spark).clean_categories)
 
 
+def backfill_unannounced_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the uploads that the recorded notifications missed and return their status."""
+    events = read_input(spark, data_dir, "arrival_events")
+    objects = read_input(spark, data_dir, "category_objects")
+    return run_backfill_job(events, objects, Lake.scratch(spark).clean_categories)
+
+
 def upsert_country_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the uploads in two batches and return each country's current category titles."""
     table = Lake.scratch(spark).clean_table("country_categories", "country")

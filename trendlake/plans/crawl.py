@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 
 from trendlake.catalog import Table, redeclare_table
-from trendlake.functions.json_values import OBJECT
+from trendlake.functions.json_tree import all_nodes
+from trendlake.functions.json_values import json_type
 from trendlake.functions.text import to_boolean, to_integer
 from trendlake.lake import Lake
-from trendlake.operators.json_tree import walk_json
 from trendlake.operators.records import schema_rows
 from trendlake.plans.landing import land_files
 from trendlake.schemas import BIGINT, FLAG, STATISTICS, STATISTICS_COLUMNS, TEXT
@@ -82,9 +82,10 @@ def crawl_documents(objects: DataFrame, table: Table) -> DataFrame:
     """
     parsed = parse_bodies(category_documents(objects), "variant")
     roots = parsed.select("object_key", F.col("document.value").alias("root"))
-    roots = roots.where(F.col("root").try_cast(OBJECT).isNotNull())
-    values = walk_json(roots, "root", into_arrays=True, with_text=False).where(F.size("path") > 0)
-    counted = checkpoint(values.groupBy("object_key", "path", "value_type").count())
+    roots = roots.where(json_type(F.col("root")) == "struct")
+    values = roots.select("object_key", F.inline(all_nodes(F.col("root")))).where(F.size("path") > 0)
+    value_type = json_type(F.col("value")).alias("value_type")
+    counted = checkpoint(values.groupBy("object_key", "path", value_type).count())
 
     found = schema_rows(counted.groupBy("path", "value_type").agg(F.sum("count").alias("uses")))
     schema = _struct_of(found, 0) or StructType().add("items", ArrayType(TEXT))

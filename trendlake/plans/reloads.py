@@ -7,14 +7,14 @@ from trendlake.catalog import Table, read_table
 from trendlake.lake import Lake
 from trendlake.operators.snapshots import ENTRY_KEY, newest_deliveries
 from trendlake.schemas import CLEAN_COLUMNS, DELIVERED_STATISTICS, STATISTICS_COLUMNS
-from trendlake.sinks.merge import merge_batch
+from trendlake.sinks.merge import merge_batch, with_values_of
 from trendlake.sinks.tables import replace_partitions, replace_table
 from trendlake.sources.inputs import read_input
 
 
 def compare_exports(old: DataFrame, new: DataFrame) -> DataFrame:
     """The chart entries that ``new`` adds, removes or changes in the regions that it holds."""
-    comparable = old.join(new.select("region").distinct(), "region", "left_semi")
+    comparable = with_values_of(old, new, "region")
     paired = _side_by_side(newest_deliveries(comparable), newest_deliveries(new))
     differing = F.concat_ws(
         ",",

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendlake.catalog import Table, declare_table, read_table, repair_partitions
+from trendlake.catalog import Table, read_table, register_table
 from trendlake.functions.dates import utc_date
 from trendlake.functions.measures import total
 from trendlake.lake import Lake
@@ -15,12 +15,6 @@ from trendlake.sources.inputs import read_input
 from trendlake.storage import checkpoint
 
 
-def register_statistics(spark: SparkSession, table: Table) -> None:
-    """Make all region folders at the table's location visible, declaring the table if needed."""
-    if not declare_table(spark, table, CLEAN_STATISTICS):
-        repair_partitions(spark, table)
-
-
 def append_daily_loads(statistics: DataFrame, table: Table) -> None:
     """Append as daily loads would have: one file per partition and UTC day of arrival."""
     day = F.unix_date(utc_date("arrived_at"))
@@ -43,7 +37,7 @@ def register_external_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def add_folders(stage: int, rows: DataFrame) -> DataFrame:
         rows.write.mode("append").partitionBy("region").parquet(table.location)
-        register_statistics(spark, table)
+        register_table(spark, table, CLEAN_STATISTICS)
         return _region_totals(spark, table).select(F.lit(stage).alias("stage"), "*")
 
     is_default = F.col("region").isin(*DEFAULT_REGIONS)
@@ -53,11 +47,12 @@ def register_external_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compact_small_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact a table of daily loads and compare each region's files before and after."""
-    table = Lake.scratch(spark).clean_table("delivered_statistics", "region")
-    append_daily_loads(read_input(spark, data_dir, "raw_statistics"), table)
-    before = compact_table(spark, table).toDF("region", "files_before", "bytes_before")
-    after = file_inventory(spark, table).select("region", F.col("file_count").alias("files_after"))
-    return before.join(after, "region").join(_region_totals(spark, table), "region")
+    lake = Lake.scratch(spark)
+    loads, compacted = (lake.clean_table(name, "region") for name in ("daily_loads", "compacted"))
+    append_daily_loads(read_input(spark, data_dir, "raw_statistics"), loads)
+    before = compact_table(spark, loads, compacted).toDF("region", "files_before", "bytes_before")
+    after = file_inventory(spark, compacted).drop("byte_count").toDF("region", "files_after")
+    return before.join(after, "region").join(_region_totals(spark, compacted), "region")
 
 
 def write_one_file_per_region(spark: SparkSession, data_dir: str) -> DataFrame:

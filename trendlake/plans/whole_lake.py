@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trendlake.catalog import declare_table, read_table, repair_partitions
+from trendlake.catalog import read_table, register_table
 from trendlake.lake import Lake
 from trendlake.plans.analytics import run_analytics_job
 from trendlake.plans.landing import land_files
@@ -28,16 +28,11 @@ _DOCUMENT_OPTIONS = {"multiLine": "true", "recursiveFileLookup": "true", "pathGl
 
 def register_lake(spark: SparkSession, lake: Lake) -> None:
     """Make the lake's three databases, five tables and all their partitions known to a session."""
-    declarations = [
-        (lake.raw_statistics, CLEAN_STATISTICS, "csv", CSV_OPTIONS),
-        (lake.raw_categories, CATEGORY_DOCUMENT, "json", _DOCUMENT_OPTIONS),
-        (lake.clean_statistics, CLEAN_STATISTICS),
-        (lake.clean_categories, CLEAN_CATEGORIES),
-        (lake.analytics, ANALYTICS),
-    ]
-    for table, *definition in declarations:
-        if not declare_table(spark, table, *definition):
-            repair_partitions(spark, table)
+    register_table(spark, lake.raw_statistics, CLEAN_STATISTICS, "csv", CSV_OPTIONS)
+    register_table(spark, lake.raw_categories, CATEGORY_DOCUMENT, "json", _DOCUMENT_OPTIONS)
+    register_table(spark, lake.clean_statistics, CLEAN_STATISTICS)
+    register_table(spark, lake.clean_categories, CLEAN_CATEGORIES)
+    register_table(spark, lake.analytics, ANALYTICS)
 
 
 def run_lake_build(files: DataFrame, lake: Lake, regions: Sequence[str] = DEFAULT_REGIONS) -> None:

@@ -1,13 +1,14 @@
 """The category job that keeps every field of every item, in columns found from the data."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendlake.catalog import Table, read_table, table_exists
-from trendlake.functions.json_values import ARRAY, OBJECT
+from trendlake.functions.json_tree import leaf_nodes
+from trendlake.functions.json_values import ARRAY, json_text, json_type
 from trendlake.lake import Lake
-from trendlake.operators.json_tree import walk_json
 from trendlake.operators.records import as_column, field_columns, field_types, stack_fields
+from trendlake.operators.tuning import computed_once
 from trendlake.sinks.tables import evolve_schema, write_batch
 from trendlake.sources.documents import category_documents, numbered_items, parse_bodies
 from trendlake.sources.inputs import read_input
@@ -18,41 +19,60 @@ def run_wide_category_job(objects: DataFrame, table: Table, mode: str, failures:
     """Write a row per item and a column per leaf field; ``table`` gains columns as needed.
 
     A document that is malformed, or in which two fields flatten to one name, gives no rows. It is
-    appended to ``failures`` with its ``error``, and the others still load.
+    appended to ``failures`` with its ``error``, and the others still load. Documents are
+    flattened where they are read; only the names and types of their fields are shuffled.
     """
-    documents = checkpoint(_checked_documents(objects))
-    items = numbered_items(documents, "object_key")
-    items = items.where(F.col("item").try_cast(OBJECT).isNotNull())
-    is_leaf = F.col("value_type") != "struct"
-    values = walk_json(items, "item", into_arrays=False, with_text=True).withColumn(
-        "field_name", F.when(is_leaf, F.lower(F.array_join("path", "_")))
+    documents = checkpoint(flatten_documents(category_documents(objects)))
+    failed = F.col("error").isNotNull()
+    items = numbered_items(documents.where(~failed), "object_key").where(F.col("item").isNotNull())
+    types = _column_types(items.select(F.inline("item")), table)
+
+    cells = items.select(
+        F.col("object_key").alias("_object_key"),
+        F.col("item_no").alias("_item_no"),
+        F.map_from_arrays("item.field_name", "item.text").alias("_cells"),
     )
-    clashes = checkpoint(_name_clashes(values.where(is_leaf)))
-    values = values.join(clashes, "object_key", "left_anti")
-
-    wide = _one_row_per_item(values, _column_types(values.where(is_leaf), table))
+    columns = [as_column(F.col("_cells")[field].cast(kind), field) for field, kind in types.items()]
+    wide = cells.select("_object_key", "_item_no", *columns)
     evolve_schema(wide, table)
-    write_batch(checkpoint(wide), table, mode)
-    malformed = documents.where(F.col("error").isNotNull()).select("object_key", "error")
-    write_batch(malformed.unionByName(clashes), failures, "append")
+    write_batch(wide, table, mode)
+    write_batch(documents.where(failed).select("object_key", "error"), failures, "append")
+
+
+def flatten_documents(objects: DataFrame) -> DataFrame:
+    """Per ``object_key``: the ``error``, if any, and the leaves of each of its ``items``.
 
+    A leaf has a ``field_name``, a ``value_type`` and a ``text``. An item that is no object is null.
+    """
 
-def _checked_documents(objects: DataFrame) -> DataFrame:
-    items = F.col("document.value.items")
+    def leaves_of(item: Column) -> Column:
+        return F.when(json_type(item) == "struct", leaf_nodes(item))
+
+    def cell(leaf: Column) -> Column:
+        return F.struct(
+            _field_name(leaf.path).alias("field_name"),
+            json_type(leaf.value).alias("value_type"),
+            json_text(leaf.value).alias("text"),
+        )
+
+    parsed = parse_bodies(objects, f"struct<items: {ARRAY}>")
+    parsed = computed_once(parsed, "items", F.transform("document.value.items", leaves_of))
+    paths = F.array_distinct(F.flatten(F.transform(F.array_compact("items"), lambda item: item.path)))
+    parsed = computed_once(parsed, "names", F.transform(paths, _field_name))
+    repeated = F.filter("names", lambda name, index: F.array_position("names", name) <= index)
     error = (
         F.when(F.col("document").isNull(), "the body is not JSON")
         .when(F.col("document.value").isNull(), "the root is not an object")
-        .when(items.isNull(), "there is no items array")
-        .when(F.size(items) == 0, "the items array is empty")
+        .when(F.col("items").isNull(), "there is no items array")
+        .when(F.size("items") == 0, "the items array is empty")
+        .otherwise(F.concat(F.lit("several fields flatten to "), F.array_min(repeated)))
     )
-    parsed = parse_bodies(category_documents(objects), f"struct<items: {ARRAY}>")
-    return parsed.select("object_key", items.alias("items"), error.alias("error"))
+    items = F.transform("items", lambda item: F.transform(item, cell))
+    return parsed.select("object_key", error.alias("error"), items.alias("items"))
 
 
-def _name_clashes(leaves: DataFrame) -> DataFrame:
-    paths = leaves.groupBy("object_key", "field_name").agg(F.countDistinct("path").alias("paths"))
-    error = F.concat(F.lit("several fields flatten to "), F.min("field_name"))
-    return paths.where(F.col("paths") > 1).groupBy("object_key").agg(error.alias("error"))
+def _field_name(path: Column) -> Column:
+    return F.lower(F.array_join(path, "_"))
 
 
 def _column_types(leaves: DataFrame, table: Table) -> dict[str, str]:
@@ -62,9 +82,10 @@ def _column_types(leaves: DataFrame, table: Table) -> dict[str, str]:
         schema = spark.table(table.qualified_name).schema
         for column, field in field_columns(schema).items():
             stored[field] = schema[column].dataType.simpleString()
-    types = F.collect_set(F.nullif("value_type", F.lit("void"))).alias("types")
+    kinds = leaves.select("field_name", F.nullif("value_type", F.lit("void")).alias("kind"))
+    census = kinds.distinct().groupBy("field_name").agg(F.collect_set("kind").alias("types"))
     chosen = {}
-    for field, found in field_types(leaves.groupBy("field_name").agg(types)).items():
+    for field, found in field_types(census).items():
         if found in (["bigint"], ["boolean"]) and stored.get(field) != "string":
             chosen[field] = found[0]
         else:
@@ -72,14 +93,6 @@ def _column_types(leaves: DataFrame, table: Table) -> dict[str, str]:
     return chosen
 
 
-def _one_row_per_item(values: DataFrame, types: dict[str, str]) -> DataFrame:
-    cell = F.when(F.col("text").isNotNull(), F.struct("field_name", "text"))
-    origin = [F.col("object_key").alias("_object_key"), F.col("item_no").alias("_item_no")]
-    items = values.groupBy(*origin).agg(F.map_from_entries(F.collect_list(cell)).alias("_cells"))
-    columns = [as_column(F.col("_cells")[field].cast(kind), field) for field, kind in types.items()]
-    return items.select("_object_key", "_item_no", *columns)
-
-
 def clean_categories_all_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten all uploaded documents and return the filled cells of the wide table."""
     lake = Lake.scratch(spark)

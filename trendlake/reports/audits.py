@@ -7,7 +7,8 @@ from trendlake.functions.dates import publish_date, utc_date
 from trendlake.functions.text import row_digest
 from trendlake.operators.categories import numbered
 from trendlake.operators.snapshots import complete, dated, with_day
-from trendlake.schemas import COUNTERS, STATISTICS_COLUMNS
+from trendlake.operators.tuning import broadcast_if_small
+from trendlake.schemas import CLEAN_COLUMNS, COUNTERS, STATISTICS_COLUMNS
 from trendlake.sources.inputs import read_input, read_statistics_and_categories
 from trendlake.sources.notifications import OBJECT_ADDRESS, event_records
 from trendlake.storage import checkpoint
@@ -105,6 +106,29 @@ def delivery_calendar(statistics: DataFrame) -> DataFrame:
     )
 
 
+def repeated_files(statistics: DataFrame) -> DataFrame:
+    """The files that hold exactly the rows of an earlier one, which is named as ``first_file``.
+
+    A file's fingerprint is the sum of two 64-bit hashes over its rows. It does not depend on their
+    order, so a file of any size is reduced where it is read and no rows are shuffled.
+    """
+    # A hash passes over nulls, so it is also told which columns are null.
+    row = [*CLEAN_COLUMNS, *map(F.isnull, CLEAN_COLUMNS)]
+    sums = [F.sum(F.xxhash64(F.lit(seed), *row).cast("decimal(28,0)")) for seed in (1, 2)]
+    files = statistics.groupBy("source_file").agg(
+        F.min("arrived_at").alias("arrived_at"),
+        F.count("*").alias("row_count"),
+        F.concat_ws(",", F.count("*"), *sums).alias("fingerprint"),
+    )
+    files = checkpoint(files)
+    first = F.min(F.struct("arrived_at", "source_file"))
+    originals = files.groupBy("fingerprint").agg(
+        first.source_file.alias("first_file"), first.arrived_at.alias("first_arrived_at")
+    )
+    matched = files.join(broadcast_if_small(originals), "fingerprint").drop("fingerprint")
+    return matched.where(F.col("source_file") != F.col("first_file"))
+
+
 def statistics_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated, incomplete and impossible rows per region."""
     return count_faults(read_input(spark, data_dir, "raw_statistics"))
@@ -124,3 +148,8 @@ def reconcile_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_coverage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing and late charts per region and day."""
     return delivery_calendar(read_input(spark, data_dir, "raw_statistics"))
+
+
+def find_repeated_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Statistics files that were uploaded again under another name, and would count twice."""
+    return repeated_files(read_input(spark, data_dir, "raw_statistics"))

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trendlake.functions.dates import publish_date, publish_moment
+from trendlake.functions.measures import total
 from trendlake.operators.ranking import top_rows
 from trendlake.operators.running import with_totals_below
 from trendlake.operators.snapshots import (
@@ -18,6 +19,7 @@ from trendlake.operators.snapshots import (
     dated,
     latest_rows,
 )
+from trendlake.operators.tuning import broadcast_if_small, computed_once
 from trendlake.sources.inputs import read_input
 from trendlake.storage import checkpoint
 
@@ -56,6 +58,33 @@ def chart_streaks(statistics: DataFrame) -> DataFrame:
     )
 
 
+def survival_on_chart(statistics: DataFrame) -> DataFrame:
+    """Per region, the share of chart runs that last longer than each ``day_count``.
+
+    This is the Kaplan-Meier estimate. A run counts only if the day before it has a chart, so that
+    its start is known. If the day after it has none, it was at risk but is not known to have ended.
+    """
+    streaks = chart_streaks(statistics).groupBy("region", "first_day", "last_day", "day_count")
+    spans = checkpoint(streaks.agg(F.count("*").alias("runs")))
+    covered = F.explode(F.sequence("first_day", "last_day")).alias("day")
+    charted = spans.select("region", covered).distinct()
+    starts = charted.select("region", F.date_add("day", 1).alias("first_day"))
+    ends = charted.select("region", F.date_sub("day", 1).alias("last_day"), "day")
+    lengths = (
+        spans.join(starts, ["region", "first_day"], "left_semi")
+        .join(ends, ["region", "last_day"], "left")
+        .groupBy("region", "day_count")
+        .agg(
+            F.sum("runs").alias("runs"),
+            total(F.when(F.col("day").isNotNull(), F.col("runs"))).alias("ended"),
+        )
+    )
+    region = Window.partitionBy("region")
+    risks = lengths.withColumn("at_risk", F.sum("runs").over(region.orderBy(F.desc("day_count"))))
+    survival = F.product(1 - F.col("ended") / F.col("at_risk")).over(region.orderBy("day_count"))
+    return risks.select("region", "day_count", "at_risk", "ended", survival.alias("survival"))
+
+
 def metadata_edits(statistics: DataFrame) -> DataFrame:
     """One row for each watched column that differs from the video's previous chart day."""
     keys = (*VIDEO_KEY, "trending_day")
@@ -80,7 +109,7 @@ def chart_leaders(statistics: DataFrame, limit: int = 10) -> DataFrame:
     leaders = top_rows(daily, chart, [F.desc("views"), "video_id"], limit, "chart_rank")
     day_before = daily.withColumn("trending_day", F.date_add("trending_day", 1))
     own_past = day_before.withColumnRenamed("views", "old_views")
-    leaders = checkpoint(leaders.join(own_past, [*chart, "video_id"], "left"))
+    leaders = broadcast_if_small(leaders.join(own_past, [*chart, "video_id"], "left"))
 
     rivals = day_before.withColumnsRenamed({"video_id": "rival", "views": "rival_views"})
     not_behind = (F.col("rival_views") > F.col("old_views")) | (
@@ -98,7 +127,7 @@ def chart_leaders(statistics: DataFrame, limit: int = 10) -> DataFrame:
 def waits_before_trending(statistics: DataFrame) -> DataFrame:
     """Per region and category, the days from publication to the chart, with exact quantiles."""
     group = ["region", "category_id"]
-    rows = statistics.withColumn("published", publish_date())
+    rows = computed_once(statistics, "published", publish_date())
     rows = dated(rows, "video_id", "category_id", "published")
     wait, videos = F.col("wait"), F.col("videos")
     waits = rows.groupBy(*group, "video_id").agg(
@@ -125,7 +154,7 @@ def waits_before_trending(statistics: DataFrame) -> DataFrame:
 
 def views_by_publish_slot(statistics: DataFrame) -> DataFrame:
     """The mean and the exact median of peak views by region, UTC weekday and hour of publication."""
-    rows = statistics.withColumn("published", publish_moment())
+    rows = computed_once(statistics, "published", publish_moment())
     videos = complete(rows, "video_id", "views", "published").groupBy(*VIDEO_KEY)
     videos = videos.agg(F.min("published").alias("published"), F.max("views").alias("views"))
     slot = ["region", "publish_weekday", "publish_hour"]
@@ -188,6 +217,11 @@ def trending_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return chart_streaks(read_input(spark, data_dir, "raw_statistics"))
 
 
+def chart_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long videos stay on each region's chart, to choose the length of an ad booking."""
+    return survival_on_chart(read_input(spark, data_dir, "raw_statistics"))
+
+
 def video_metadata_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Edits and removals of videos while they were trending."""
     return metadata_edits(read_input(spark, data_dir, "raw_statistics"))

@@ -31,10 +31,9 @@ def rank_channels(videos: DataFrame, limit: int, *more_totals: Column) -> DataFr
     return ranked.select("region", "channel_title", "creator_rank", *channels.columns[2:])
 
 
-def leading_channels(statistics: DataFrame, categories: DataFrame, limit: int = 10) -> DataFrame:
-    """Each region's leading channels by the latest views of their videos."""
-    latest = latest_videos(statistics, categories, ["channel_title", "views", "likes"])
-    named = complete(latest, "channel_title")
+def leading_channels(videos: DataFrame, limit: int = 10) -> DataFrame:
+    """Each region's leading channels by the views of their videos' latest rows, with their likes."""
+    named = complete(videos, "channel_title")
     return rank_channels(named, limit, total("likes").alias("total_likes"))
 
 
@@ -109,7 +108,9 @@ def active_channels(statistics: DataFrame, spans: Sequence[int] = (1, 7, 28)) ->
 
 def top_creators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each region's ten best-performing channels."""
-    return leading_channels(*read_statistics_and_categories(spark, data_dir))
+    statistics, categories = read_statistics_and_categories(spark, data_dir)
+    videos = latest_videos(statistics, categories, ["channel_title", "views", "likes"])
+    return leading_channels(videos)
 
 
 def creator_concentration(spark: SparkSession, data_dir: str) -> DataFrame:

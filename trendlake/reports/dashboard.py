@@ -21,6 +21,7 @@ from trendlake.sinks.tables import replace_table
 from trendlake.sources.inputs import read_input, read_statistics_and_categories
 
 _CATEGORY = ("region", "category_id", "category")
+FACTOR_COLUMNS = ("trending_day", *COUNTERS, "publish_time", "tags")
 
 
 def latest_videos(
@@ -45,26 +46,24 @@ def video_snapshots(statistics: DataFrame, categories: DataFrame) -> DataFrame:
     )
 
 
-def category_totals(statistics: DataFrame, categories: DataFrame) -> DataFrame:
-    """Per region and category, the ``video_count`` and the totals of the latest counters."""
-    latest = latest_videos(statistics, categories, ["category_id", *COUNTERS])
-    totals = latest.groupBy("region", "category_id").agg(
+def category_totals(videos: DataFrame, categories: DataFrame) -> DataFrame:
+    """Per region and named category, the ``video_count`` and counter totals of latest rows."""
+    totals = videos.groupBy("region", "category_id").agg(
         F.count("*").alias("video_count"), *counter_totals()
     )
     return with_category_name(totals, categories)
 
 
-def rank_categories(statistics: DataFrame, categories: DataFrame) -> DataFrame:
-    """Each region's categories, ranked by the views of their videos."""
+def rank_categories(totals: DataFrame) -> DataFrame:
+    """Each region's :func:`category_totals`, ranked by views."""
     rank = F.row_number().over(Window.partitionBy("region").orderBy(*_most_viewed_first()))
-    totals = category_totals(statistics, categories)
     return totals.select(*_CATEGORY, "video_count", "total_views", rank.alias("view_rank"))
 
 
-def summarize_engagement(statistics: DataFrame, categories: DataFrame) -> DataFrame:
+def summarize_engagement(totals: DataFrame) -> DataFrame:
     """Reactions per region and category: how many are likes, and how many there are per view."""
     reactions = F.col("total_likes") + F.col("total_dislikes") + F.col("total_comments")
-    return category_totals(statistics, categories).select(
+    return totals.select(
         *_CATEGORY,
         *("total_views", "total_likes", "total_dislikes", "total_comments"),
         like_ratio().alias("like_ratio"),
@@ -72,13 +71,13 @@ def summarize_engagement(statistics: DataFrame, categories: DataFrame) -> DataFr
     )
 
 
-def target_categories(statistics: DataFrame, categories: DataFrame, limit: int = 5) -> DataFrame:
+def target_categories(totals: DataFrame, limit: int = 5) -> DataFrame:
     """Each region's most-viewed categories; a ``lift`` above 1 marks a regional favourite."""
 
     def views_of(*group: str) -> Column:
         return F.sum("total_views").over(Window.partitionBy(*group))
 
-    shares = category_totals(statistics, categories).withColumns(
+    shares = totals.withColumns(
         {
             "regional_share": F.try_divide("total_views", views_of("region")),
             "global_share": F.try_divide(views_of("category_id"), views_of()),
@@ -95,10 +94,9 @@ def _most_viewed_first() -> list[Column]:
     return [F.desc("total_views"), F.asc("category_id")]
 
 
-def correlate_with_views(statistics: DataFrame, categories: DataFrame) -> DataFrame:
-    """Per region, Pearson's correlation of a video's views with each of five factors."""
-    keep = ["trending_day", *COUNTERS, "publish_time", "tags"]
-    factors = latest_videos(statistics, categories, keep).select(
+def correlate_with_views(videos: DataFrame) -> DataFrame:
+    """Per region, Pearson's correlation of the latest rows' views with each of five factors."""
+    factors = videos.select(
         "region",
         *COUNTERS,
         tag_count().alias("tag_count"),
@@ -175,6 +173,13 @@ def roll_up_filters(statistics: DataFrame) -> DataFrame:
     )
 
 
+def read_category_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The :func:`category_totals` of a data folder."""
+    statistics, categories = read_statistics_and_categories(spark, data_dir)
+    videos = latest_videos(statistics, categories, ["category_id", *COUNTERS])
+    return category_totals(videos, categories)
+
+
 def latest_video_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each video's latest state per region."""
     return video_snapshots(*read_statistics_and_categories(spark, data_dir))
@@ -182,22 +187,23 @@ def latest_video_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each region's categories, ranked by views."""
-    return rank_categories(*read_statistics_and_categories(spark, data_dir))
+    return rank_categories(read_category_totals(spark, data_dir))
 
 
 def engagement_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Likes, dislikes and comments per region and category."""
-    return summarize_engagement(*read_statistics_and_categories(spark, data_dir))
+    return summarize_engagement(read_category_totals(spark, data_dir))
 
 
 def ad_targeting(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five categories per region to advertise in."""
-    return target_categories(*read_statistics_and_categories(spark, data_dir))
+    return target_categories(read_category_totals(spark, data_dir))
 
 
 def popularity_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """What goes together with high views in each region."""
-    return correlate_with_views(*read_statistics_and_categories(spark, data_dir))
+    statistics, categories = read_statistics_and_categories(spark, data_dir)
+    return correlate_with_views(latest_videos(statistics, categories, FACTOR_COLUMNS))
 
 
 def engagement_trend(spark: SparkSession, data_dir: str) -> DataFrame:

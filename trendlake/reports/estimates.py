@@ -10,6 +10,7 @@ from trendlake.functions.dates import week_start
 from trendlake.functions.tags import tag_list
 from trendlake.lake import Lake
 from trendlake.operators.snapshots import complete, dated
+from trendlake.operators.tuning import spread
 from trendlake.sinks.tables import replace_table
 from trendlake.sources.inputs import read_input
 from trendlake.storage import checkpoint
@@ -76,7 +77,7 @@ def heavy_tags(
     ``capacity`` counters cannot promise the error, the tags are counted exactly instead.
     """
     marked = F.array_append(F.coalesce(tag_list(), F.array()), _ANY_ROW)
-    tags = statistics.select("region", F.explode(marked).alias("tag"))
+    tags = spread(statistics.select("region", "tags")).select("region", F.explode(marked).alias("tag"))
     is_row = F.col("tag") == _ANY_ROW
     summary = F.call_function("approx_top_k", F.col("tag"), F.lit(capacity), F.lit(capacity))
     summaries = checkpoint(

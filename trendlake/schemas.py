@@ -5,6 +5,7 @@ from pyspark.sql.types import (
     BinaryType,
     BooleanType,
     DataType,
+    IntegerType,
     LongType,
     StringType,
     StructField,
@@ -66,6 +67,18 @@ CLEAN_CATEGORIES = _struct(
 )
 CATEGORY_COLUMNS = tuple(CLEAN_CATEGORIES.names)
 
+# What a stream of notifications writes: the items, and a log with a row per loaded document.
+LOADED_CATEGORIES = _struct(*CLEAN_CATEGORIES, batch_id=BIGINT)
+CATEGORY_LOADS = _struct(
+    event_id=BIGINT,
+    event_time=INSTANT,
+    record_no=IntegerType(),
+    bucket_name=TEXT,
+    object_key=TEXT,
+    rows_written=IntegerType(),
+    batch_id=BIGINT,
+)
+
 
 def _document(snippet: StructType) -> StructType:
     item = _struct(kind=TEXT, etag=TEXT, id=TEXT, snippet=snippet)

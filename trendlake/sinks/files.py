@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from trendlake.catalog import Table
+from trendlake.catalog import Table, belongs_to_stream, has_partitions
+from trendlake.operators.tuning import broadcast_if_small
 from trendlake.session import scoped_settings
 from trendlake.sinks.merge import open_for_rewrite, rewrite_partitions
 from trendlake.sinks.tables import replace_table
 from trendlake.sources.folders import WHOLE_FILES
-from trendlake.storage import Folder, checkpoint
+from trendlake.storage import checkpoint
 
 TARGET_FILE_BYTES = 128 * 2**20
 MAX_ROWS_IN_ONE_FILE = 100_000_000
@@ -18,11 +19,11 @@ MAX_ROWS_IN_ONE_FILE = 100_000_000
 def file_inventory(spark: SparkSession, table: Table) -> DataFrame:
     """``file_count`` and ``byte_count`` per partition, from a listing that opens no file."""
     stored = spark.table(table.qualified_name).select(*table.partition_by)
-    if stored.isEmpty():
-        files = stored.withColumn("length", F.lit(0))
-    else:
+    if has_partitions(spark, table):
         schema = StructType([*WHOLE_FILES, *stored.schema])
         files = spark.read.format("binaryFile").schema(schema).load(table.location)
+    else:
+        files = stored.withColumn("length", F.lit(0))
     return files.groupBy(*table.partition_by).agg(
         F.count("*").alias("file_count"), F.sum("length").alias("byte_count")
     )
@@ -40,7 +41,7 @@ def compact_table(
     before any is replaced. With ``into``, the table is left alone and the other gets all its rows.
     Every file is written by a task of its own, however uneven the partitions are.
     """
-    if into is None and Folder(spark, table.location).is_marked("_spark_metadata"):
+    if into is None and belongs_to_stream(spark, table):
         raise ValueError("A stream keeps a log of this table's files; compact it into another.")
     rows = open_for_rewrite(spark, table)
     inventory = checkpoint(file_inventory(spark, table))
@@ -51,7 +52,7 @@ def compact_table(
     # One row per partition, which numbers the files of all partitions consecutively.
     partition = F.struct(*table.partition_by).alias("_partition")
     last_file = F.sum("_files").over(Window.orderBy(*table.partition_by)) - 1
-    plan = checkpoint(wanted.select(partition, "_files", last_file.alias("_last_file")))
+    plan = broadcast_if_small(wanted.select(partition, "_files", last_file.alias("_last_file")))
     file_count = plan.agg(F.sum("_files")).first()[0]
 
     def planned(some: DataFrame) -> DataFrame:

@@ -10,7 +10,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendlake.catalog import Table, declare_table, read_table
+from trendlake.catalog import Table, declare_table, has_partitions, read_table
+from trendlake.operators.tuning import broadcast_if_small
 from trendlake.sinks.tables import clustered, replace_partitions
 from trendlake.storage import Folder, checkpoint
 
@@ -29,18 +30,20 @@ def merge_batch(
 ) -> None:
     """Replace the partitions that ``batch`` touches with ``combine(stored rows, batch)``.
 
-    The table has one partition column, which is never null.
+    The table has one partition column. An empty table takes the batch as it is.
     """
-    spark = batch.sparkSession
+    if _store_as_first(batch, table):
+        return
     (column,) = table.partition_by
-    declare_table(spark, table, batch.schema)
-    stored = open_for_rewrite(spark, table)
     batch = checkpoint(batch)
-    touched = [row[column] for row in batch.select(column).distinct().collect()]
-    if None in touched:
-        raise ValueError(f"Rows without a {column} cannot be merged.")
-    if touched:
-        rewrite_partitions(combine(stored.where(F.col(column).isin(touched)), batch), table)
+    stored = with_values_of(open_for_rewrite(batch.sparkSession, table), batch, column)
+    rewrite_partitions(combine(stored, batch), table)
+
+
+def with_values_of(stored: DataFrame, batch: DataFrame, column: str) -> DataFrame:
+    """The stored rows with a value that the batch has too, in a partition ``column``."""
+    values = [value for (value,) in batch.select(column).distinct().collect()]
+    return stored.where(F.col(column).isin(values) | (F.col(column).isNull() & (None in values)))
 
 
 def upsert(batch: DataFrame, table: Table, keys: Sequence[str]) -> None:
@@ -61,9 +64,12 @@ def upsert_by_cohort(batch: DataFrame, table: Table, keys: Sequence[str], batch_
     The table is partitioned by ``cohort``, which tells about when a key was first stored. A batch
     then rewrites the few recent cohorts, where a split by region would rewrite everything.
     """
-    batch = checkpoint(with_cohort(batch, batch_no))
-    declare_table(batch.sparkSession, table, batch.schema)
+    batch = with_cohort(batch, batch_no)
+    if _store_as_first(batch, table):
+        return
+    batch = checkpoint(batch)
     homes = open_for_rewrite(batch.sparkSession, table).select(*keys, F.col(COHORT).alias("_home"))
+    homes = homes.join(broadcast_if_small(batch.select(*keys)), list(keys), "left_semi")
     placed = batch.join(homes, list(keys), "left").withColumn(COHORT, F.coalesce("_home", COHORT))
     upsert(placed.select(*batch.columns), table, keys)
 
@@ -90,6 +96,16 @@ def rewrite_partitions(rows: DataFrame, table: Table, layout: Layout = clustered
         _publish(spark, pending, table, layout)
 
 
+def _store_as_first(batch: DataFrame, table: Table) -> bool:
+    """Write a table's first batch, often its largest, without the copy: nothing can be lost yet."""
+    declare_table(batch.sparkSession, table, batch.schema)
+    is_rewritten = Folder(batch.sparkSession, table.location).is_marked(_PENDING)
+    if is_rewritten or has_partitions(batch.sparkSession, table):
+        return False
+    replace_partitions(clustered(batch, table), table)
+    return True
+
+
 def _publish(spark: SparkSession, pending: Folder, table: Table, layout: Layout) -> None:
     schema = spark.table(table.qualified_name).schema
     replace_partitions(layout(spark.read.schema(schema).parquet(pending.uri), table), table)

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructField, StructType
 
 from trendlake.catalog import (
     Table,
+    belongs_to_stream,
     column_definitions,
     declare_table,
     quote_name,
@@ -100,6 +101,8 @@ def clustered(rows: DataFrame, table: Table) -> DataFrame:
 def _aligned(rows: DataFrame, table: Table) -> DataFrame:
     """``rows`` in the table's column order, with nulls for the columns that they lack."""
     spark = rows.sparkSession
+    if belongs_to_stream(spark, table):
+        raise ValueError(f"Only its stream may write to {table.qualified_name}.")
     declare_table(spark, table, rows.schema)
     stored = spark.table(table.qualified_name).schema
     unknown = [field.name for field in _new_fields(rows.schema, stored)]

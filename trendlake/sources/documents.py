@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from trendlake.functions.json_values import json_string, json_type, scalar_text
 from trendlake.functions.text import without_byte_order_mark
-from trendlake.operators.json_tree import with_json
+from trendlake.operators.parsing import with_json
+from trendlake.operators.tuning import spread
 from trendlake.schemas import CATEGORY_FOLDER
 from trendlake.sources.folders import read_files, watch_files
 
@@ -49,7 +50,8 @@ def category_documents(objects: DataFrame) -> DataFrame:
 
 def parse_bodies(objects: DataFrame, kind: str) -> DataFrame:
     """Replace ``body`` by ``document``, which is null or holds the ``value`` as type ``kind``."""
-    return with_json(objects, "document", without_byte_order_mark(F.col("body")), kind).drop("body")
+    text = without_byte_order_mark(F.col("body"))
+    return with_json(spread(objects, "object_key"), "document", text, kind).drop("body")
 
 
 def validate_documents(objects: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from trendlake.functions.csv_text import split_fields, split_records
 from trendlake.functions.text import REPLACEMENT_CHARACTER, last_segment, without_byte_order_mark
+from trendlake.operators.tuning import computed_once, spread
 from trendlake.schemas import REGIONS, STATISTICS_COLUMNS
 from trendlake.session import scoped_settings
 from trendlake.sources.folders import read_files
@@ -43,14 +44,15 @@ def csv_records(files: DataFrame) -> DataFrame:
     and its ``fields``.
     """
     regional = files.withColumn("region", csv_region()).where(F.col("region").isNotNull())
+    regional = spread(regional, "file_path")
     with scoped_settings(files.sparkSession, LENIENT_DECODING):
         charset = F.coalesce("charset_name", F.lit("UTF-8"))
         decoded = regional.withColumn("text", F.call_function("decode", F.col("content"), charset))
     records = F.posexplode(split_records(without_byte_order_mark(F.col("text"))))
-    # As the output of a generator, the fields are split once however many filters use them.
-    fields = F.explode(F.array(split_fields(F.col("record"))))
     numbered = decoded.select("file_path", "region", records.alias("record_no", "record"))
-    return numbered.withColumn("fields", fields)
+    # Only the search for record ends needs a file in one piece; the rest of a large one is shared.
+    numbered = spread(numbered, "file_path", "record_no")
+    return computed_once(numbered, "fields", split_fields(F.col("record")))
 
 
 def is_header() -> Column:

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from trendlake.functions.json_values import json_string
 from trendlake.functions.text import url_decoded
-from trendlake.operators.json_tree import with_json
+from trendlake.operators.parsing import with_json
+from trendlake.operators.tuning import broadcast_if_small
 from trendlake.sources.documents import validate_documents
 
 OBJECT_ADDRESS = ["bucket_name", "object_key"]
@@ -31,5 +32,5 @@ def event_records(events: DataFrame) -> DataFrame:
 
 def named_documents(records: DataFrame, objects: DataFrame) -> DataFrame:
     """The validated objects that ``records`` name; each is parsed once, however often named."""
-    named = records.select(*OBJECT_ADDRESS).distinct()
+    named = broadcast_if_small(records.select(*OBJECT_ADDRESS).distinct())
     return validate_documents(objects.join(named, OBJECT_ADDRESS, "left_semi"))

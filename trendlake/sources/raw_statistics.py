@@ -11,8 +11,9 @@ from pyspark.sql.types import StructField, StructType
 from trendlake.catalog import table_details, table_exists
 from trendlake.functions.json_values import quote_numbers, scalar_text
 from trendlake.operators.conform import apply_mapping
-from trendlake.operators.json_tree import with_json
+from trendlake.operators.parsing import with_json
 from trendlake.operators.snapshots import in_regions
+from trendlake.operators.tuning import computed_once
 from trendlake.schemas import CLEAN_COLUMNS, CLEAN_STATISTICS, REGIONS, STATISTICS_COLUMNS, TEXT
 from trendlake.session import scoped_settings
 from trendlake.sources.downloads import LENIENT_DECODING
@@ -117,10 +118,13 @@ def statistics_from_json_lines(lines: DataFrame) -> DataFrame:
     """
     shape = "struct<" + ", ".join(f"{name}: variant" for name in CLEAN_COLUMNS) + ">"
     parsed = with_json(lines, "record", quote_numbers(F.col("json_text")), shape)
-    texts = {name: scalar_text(F.col(f"record.value.{name}")) for name in CLEAN_COLUMNS}
-    texts["region"] = F.coalesce(texts["region"], folder_region())
-    records = parsed.where(F.col("record.value").isNotNull()).withColumns(texts)
-    return apply_mapping(records, CLEAN_STATISTICS)
+    region = F.coalesce(scalar_text(F.col("record.value.region")), folder_region())
+    records = parsed.where(F.col("record.value").isNotNull()).withColumn("region", region)
+    # One conversion over an array, since one per column generates more code than the JVM compiles.
+    values = F.array(*(f"record.value.{name}" for name in STATISTICS_COLUMNS))
+    records = computed_once(records, "texts", F.transform(values, scalar_text))
+    texts = {name: F.get("texts", position) for position, name in enumerate(STATISTICS_COLUMNS)}
+    return apply_mapping(records.withColumns(texts), CLEAN_STATISTICS)
 
 
 def folder_region(file_path: str = "file_path") -> Column:

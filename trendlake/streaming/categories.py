@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from trendlake.catalog import Table, declare_table, read_table
+from trendlake.catalog import Table, has_partitions, read_table, register_table
 from trendlake.lake import Lake
-from trendlake.schemas import CATEGORY_COLUMNS
+from trendlake.schemas import CATEGORY_COLUMNS, CATEGORY_LOADS, LOADED_CATEGORIES
 from trendlake.sinks.tables import replace_partitions
 from trendlake.sources.documents import category_documents, category_rows, validate_documents
 from trendlake.sources.inputs import read_input, stream_input
@@ -26,30 +26,39 @@ def start_notification_stream(
 ) -> StreamingQuery:
     """Load the documents that events name, acting once on each event however often it comes.
 
-    ``load_log`` gets a row per load. Both tables are partitioned by ``batch_id``, so a batch that
-    is repeated after a stop replaces its own first attempt.
+    ``load_log`` gets a row per load, and is the memory of the events that were acted on. Both
+    tables are partitioned by ``batch_id``, so a batch that is repeated after a stop replaces its
+    own first attempt.
     """
     if {table.partition_by, load_log.partition_by} != {("batch_id",)}:
         raise ValueError("Both tables must be partitioned by batch_id.")
+    register_table(events.sparkSession, table, LOADED_CATEGORIES)
+    register_table(events.sparkSession, load_log, CATEGORY_LOADS)
+
+    def load(deliveries: DataFrame, batch_id: int) -> None:
+        fresh = _not_yet_loaded(deliveries.distinct(), load_log, batch_id)
+        stamp = F.lit(batch_id).cast("bigint")
+        records = checkpoint(event_records(fresh)).withColumn("batch_id", stamp)
+        documents = checkpoint(named_documents(records, objects))
 
-    def outputs(records: DataFrame, documents: DataFrame, batch_id: int) -> dict[Table, DataFrame]:
-        stamp = F.lit(batch_id).cast("bigint").alias("batch_id")
         rows = records.join(category_rows(documents, *OBJECT_ADDRESS), OBJECT_ADDRESS)
+        replace_partitions(rows.select(*CATEGORY_COLUMNS, "batch_id"), table)
         written = F.coalesce(F.array_size("items"), F.lit(0)).alias("rows_written")
         loads = records.join(documents.select(*OBJECT_ADDRESS, written), OBJECT_ADDRESS)
-        return {table: rows.select(*CATEGORY_COLUMNS, stamp), load_log: loads.select("*", stamp)}
+        replace_partitions(loads, load_log)
 
-    def load(fresh_events: DataFrame, batch_id: int) -> None:
-        records = checkpoint(event_records(fresh_events))
-        documents = checkpoint(named_documents(records, objects))
-        for target, rows in outputs(records, documents, batch_id).items():
-            replace_partitions(rows, target)
-
-    spark = events.sparkSession
-    no_records = event_records(spark.createDataFrame([], events.schema))
-    for target, rows in outputs(no_records, validate_documents(objects), 0).items():
-        declare_table(spark, target, rows.schema)
-    return run.for_each_batch(events.dropDuplicates(["event_id"]), load)
+    return run.for_each_batch(events, load)
+
+
+def _not_yet_loaded(events: DataFrame, load_log: Table, batch_id: int) -> DataFrame:
+    """The events that no earlier batch has logged. Log files outside their ids are skipped."""
+    if not has_partitions(events.sparkSession, load_log):
+        return events
+    events = checkpoint(events)
+    lowest, highest = events.agg(F.min("event_id"), F.max("event_id")).first()
+    earlier = read_table(events.sparkSession, load_log).where(F.col("batch_id") < batch_id)
+    nearby = earlier.where(F.col("event_id").between(lowest, highest)).select("event_id")
+    return events.join(nearby.distinct(), "event_id", "left_anti")
 
 
 def stream_category_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

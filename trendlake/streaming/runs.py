@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from trendlake.catalog import PARQUET_OPTIONS, Table, declare_table
+from trendlake.catalog import PARQUET_OPTIONS, Table, belongs_to_stream, declare_table
 from trendlake.session import scoped_settings
 from trendlake.storage import Folder
 
@@ -36,8 +36,7 @@ class StreamRun:
         new partitions included. The table therefore belongs to this stream alone.
         """
         spark = rows.sparkSession
-        folder = Folder(spark, table.location)
-        if not folder.is_marked("_spark_metadata") and folder.children():
+        if not belongs_to_stream(spark, table) and Folder(spark, table.location).children():
             raise ValueError(f"A stream would hide the files that {table.location} already holds.")
         declare_table(spark, table, rows.schema)
         writer = rows.writeStream.format("parquet").partitionBy(*table.partition_by)

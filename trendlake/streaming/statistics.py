@@ -7,10 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from trendlake.catalog import Table, read_table
-from trendlake.functions.text import row_digest
+from trendlake.catalog import Table, has_partitions, read_table, register_table
+from trendlake.functions.dates import chart_day, month_label
 from trendlake.lake import Lake
-from trendlake.operators.snapshots import in_regions
+from trendlake.operators.categories import distinct_titles
+from trendlake.operators.snapshots import complete, in_regions
+from trendlake.operators.tuning import broadcast_if_small
 from trendlake.plans.analytics import analytics_rows
 from trendlake.schemas import (
     ANALYTICS_COLUMNS,
@@ -18,8 +20,9 @@ from trendlake.schemas import (
     DEFAULT_REGIONS,
     DELIVERED_STATISTICS,
 )
+from trendlake.sinks.tables import append_rows, clustered
 from trendlake.sources.inputs import file_stream, read_input, read_listed_categories, stream_input
-from trendlake.storage import checkpoint
+from trendlake.sources.raw_statistics import watch_statistics_csv
 from trendlake.streaming.runs import StreamRun
 
 FIRST_RUN_AT = datetime(2024, 1, 15, tzinfo=UTC)
@@ -37,13 +40,45 @@ def start_incremental_cleaning(
     return run.append_to(rows.withColumn("run_no", F.lit(run_no)), table)
 
 
+def start_csv_cleaning(
+    spark: SparkSession,
+    raw: Table,
+    clean: Table,
+    run: StreamRun,
+    regions: Sequence[str] = DEFAULT_REGIONS,
+) -> StreamingQuery:
+    """Append the typed rows of each CSV file that lands in the raw zone, once."""
+    return run.append_to(in_regions(watch_statistics_csv(spark, raw.location), regions), clean)
+
+
 def start_deduplication(statistics: DataFrame, table: Table, run: StreamRun) -> StreamingQuery:
     """Append each distinct row once, however late its repeats come.
 
-    The state holds a 32-byte digest per row and none of its text.
+    A state store would grow as large as the table, so the table itself is the memory. It is
+    partitioned by ``region`` and ``chart_month``, and a batch is compared only with the stored
+    rows of its own chart days. A batch that is run again finds its rows there and adds none.
     """
-    rows = statistics.select(*CLEAN_COLUMNS).withColumn("_digest", row_digest(*CLEAN_COLUMNS))
-    return run.append_to(rows.dropDuplicates(["_digest"]).drop("_digest"), table)
+    rows = statistics.select(*CLEAN_COLUMNS, month_label(chart_day()).alias("chart_month"))
+    register_table(statistics.sparkSession, table, rows.schema)
+    return run.for_each_batch(rows, lambda batch, _: _append_unseen(batch, table))
+
+
+def _append_unseen(batch: DataFrame, table: Table) -> None:
+    # Inside a struct, two nulls are equal.
+    whole_row = F.struct(*batch.columns).alias("row")
+    unseen = batch.select(whole_row).distinct()
+    if has_partitions(batch.sparkSession, table):
+        stored = _on_days_of(read_table(batch.sparkSession, table), batch)
+        unseen = unseen.join(stored.select(whole_row), "row", "left_anti")
+    append_rows(clustered(unseen.select("row.*"), table), table)
+
+
+def _on_days_of(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """The stored rows of the batch's valid chart days, which the calendar bounds, and of none."""
+    month, date = F.col("chart_month"), F.col("trending_date")
+    month_of = dict(complete(batch, "chart_month").select(date, month).distinct().collect())
+    on_days = stored.where(month.isin(set(month_of.values())) & date.isin(list(month_of)))
+    return on_days.unionByName(stored.where(month.isNull()))
 
 
 def start_analytics_stream(
@@ -54,7 +89,8 @@ def start_analytics_stream(
     regions: Sequence[str] = DEFAULT_REGIONS,
 ) -> StreamingQuery:
     """Append arriving rows to the analytics table, named from the static ``categories``."""
-    return run.append_to(analytics_rows(in_regions(statistics, regions), categories), table)
+    rows = analytics_rows(in_regions(statistics, regions), distinct_titles(categories))
+    return run.append_to(clustered(rows, table), table)
 
 
 def incremental_statistics(
@@ -71,7 +107,7 @@ def incremental_statistics(
 
     delivered = read_input(spark, data_dir, "raw_statistics")
     early = delivered.where(F.col("arrived_at") < first_run_at).select("source_file").distinct()
-    early = checkpoint(early)
+    early = broadcast_if_small(early)
     arrivals = [delivered.join(early, "source_file", how) for how in ("left_semi", "left_anti")]
     for run_no, arrival in enumerate([*arrivals, None], start=1):
         if arrival is not None:
@@ -85,9 +121,10 @@ def stream_dedupe_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the raw statistics into a clean table without repeats and return it."""
     lake = Lake.scratch(spark)
     statistics = stream_input(spark, data_dir, "raw_statistics")
-    run = StreamRun(lake.progress_folder("deduplication"))
-    start_deduplication(statistics, lake.clean_statistics, run).awaitTermination()
-    return read_table(spark, lake.clean_statistics)
+    table = lake.clean_table("distinct_statistics", "region", "chart_month")
+    run = StreamRun(lake.progress_folder(table.name))
+    start_deduplication(statistics, table, run).awaitTermination()
+    return read_table(spark, table).select(*CLEAN_COLUMNS)
 
 
 def stream_analytics_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,15 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from trendlake.schemas import INPUT_TABLES
+from trendlake.sql_text import with_shared_relations
+
+
+class Stop(Exception):
+    """Stands for a run that is ended midway."""
+
+
+def stop(*_):
+    raise Stop
 
 
 def moment(day, hour=0, minute=0):
@@ -62,6 +71,12 @@ def run_sql(data_dir, statement):
     return connection.sql(statement)
 
 
+def shared_relation(data_dir, name):
+    """The rows of one of the relations that the plain-SQL statements share."""
+    statement = with_shared_relations(f"-- uses: {name}\nFROM {name}")
+    return run_sql(data_dir, statement).to_arrow_table().to_pylist()
+
+
 def data_files(location):
     """The visible files below a location, with the time of their last change."""
     root = Path(location.removeprefix("file:"))

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
+from trendlake.session import scoped_settings
 from trendlake.storage import Folder
 
 PARQUET_OPTIONS = {"compression": "snappy"}
@@ -68,12 +69,15 @@ def declare_table(
     """Register ``table``, its database and the partitions at its location, unless it exists.
 
     ``schema`` includes the partition columns. No data file is touched. Returns whether the
-    table is new.
+    table is new. A name that stands for another folder is refused, since writes would go there.
     """
+    folder = Folder(spark, table.location)
     if table_exists(spark, table.qualified_name):
+        registered = table_details(spark, table.qualified_name).get("Location", "")
+        if not registered or Folder(spark, registered).uri != folder.uri:
+            raise ValueError(f"{table.qualified_name} is registered at {registered!r} already.")
         return False
     create_database(spark, table.database, table.database_location)
-    folder = Folder(spark, table.location)
     had_files = folder.exists()
     if not had_files:
         folder.create()
@@ -85,7 +89,9 @@ def declare_table(
         f"PARTITIONED BY ({partitions})" if partitions else "",
         f"LOCATION {quote_text(folder.uri)}",
     ]
-    spark.sql(" ".join(clauses))
+    # Over a stream's file log, Spark would discard the declared columns and partitioning.
+    with scoped_settings(spark, {"spark.sql.streaming.fileStreamSink.ignoreMetadata": "true"}):
+        spark.sql(" ".join(clauses))
     if had_files:
         repair_partitions(spark, table)
     return True

@@ -5,8 +5,8 @@ import uuid
 
 import pytest
 
-from tests.odd_data import csv_line
-from tests.support import assert_same_rows, chart_row
+from tests.odd_data import csv_line, notification, write_table
+from tests.support import assert_same_rows, chart_row, moment
 from trendlake import cli
 from trendlake.schemas import STATISTICS_COLUMNS
 
@@ -81,3 +81,18 @@ def test_following_cleans_only_what_is_new(run, downloads):
         run("follow-categories")
     assert_same_rows(run("top-videos", "ca").select("views"), [(5,), (3,), (2,)])
     assert run("sql", "FROM trending_clean.cleaned_statistics_reference_data").count() == 2
+
+
+def test_only_announced_documents_are_loaded(run, tmp_path):
+    folder = tmp_path / "my lake" / "raw" / "raw_statistics_reference_data"
+    folder.mkdir(parents=True)
+    for name in ("a b=+", "other"):
+        (folder / f"{name}.json").write_text(json.dumps({"items": [{"id": name}]}))
+    payload = notification(f"{folder.name}/a+b%3D%2B.json", "gone.json")
+    events = [{"event_id": 1, "event_time": moment(1), "payload": payload}]
+    write_table(tmp_path / "events.parquet", "arrival_events", events)
+
+    outcomes = run("load-announced", tmp_path / "events.parquet", "raw")
+    assert_same_rows(outcomes.select("record_no", "status"), [(1, "written"), (2, "failed")])
+    loaded = run("sql", "SELECT id FROM trending_clean.cleaned_statistics_reference_data")
+    assert_same_rows(loaded, [("a b=+",)])

@@ -3,14 +3,21 @@
 import re
 from collections import Counter, defaultdict
 
+import pytest
+
 from tests import plain_python as plain
 from tests.support import assert_same_rows
 from trendlake.plans.crawl import crawl_raw_statistics
+from trendlake.plans.landing import land_files
 from trendlake.plans.quarantine import quarantine_csv_records
 from trendlake.plans.statistics import clean_statistics_from_csv
 from trendlake.plans.whole_lake import build_lake
 from trendlake.schemas import DEFAULT_REGIONS, STATISTICS_COLUMNS
+from trendlake.sources.csv_pieces import csv_pieces
 from trendlake.sources.downloads import scan_csv_encodings
+from trendlake.sources.folders import read_files
+from trendlake.sources.inputs import read_input
+from trendlake.sources.raw_statistics import read_statistics_csv
 
 
 def test_each_file_is_read_in_its_own_charset(spark, data_dir):
@@ -33,6 +40,23 @@ def test_cleaning_keeps_complete_records_and_nulls_unfit_values(spark, data_dir)
     assert_same_rows(clean_statistics_from_csv(spark, data_dir), expected)
 
 
+@pytest.mark.parametrize("max_bytes", [97, 1500])
+def test_a_large_file_gives_the_same_rows_when_read_in_pieces(spark, lake, odd_dir, max_bytes):
+    land_files(read_input(spark, odd_dir, "download_files"), lake.raw_zone)
+    regions = ["ca", "gb", "ru"]
+    rows = read_statistics_csv(spark, lake.raw_statistics.location, regions, max_bytes)
+    assert_same_rows(rows, plain.csv_statistics(odd_dir, regions))
+
+
+def test_pieces_lose_no_byte_even_where_quoting_is_broken(spark, tmp_path):
+    content = b'a,b\n5" disk,x\n' + b'"two\nlines",y\n' * 20 + b"plain,z\n" * 20
+    (tmp_path / "stray quote.csv").write_bytes(content)
+    files = read_files(spark, str(tmp_path)).select("source_uri", "size")
+    pieces = [row.content.removeprefix(b"header\n") for row in csv_pieces(files, 32).collect()]
+    assert sorted(b"".join(pieces).splitlines()) == sorted(content.splitlines())
+    assert max(map(len, pieces)) < 64
+
+
 def test_quarantine_names_the_place_and_the_first_fault(spark, data_dir):
     expected = []
     for path, region, records in plain.csv_files(data_dir):

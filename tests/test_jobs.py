@@ -156,7 +156,7 @@ def test_the_wide_table_grows_and_failed_documents_are_named(spark, lake):
     batches = [
         [upload("a.json", '{"items": [{"id": "x", "s": {"N": 1}}]}'), upload("cut.json", "{")],
         [
-            upload("b.json", '{"items": [{"id": 2, "fresh": true}]}'),
+            upload("b.json", '{"items": [{"id": 2, "fresh": true, "half \\ud800": "\\udc00"}]}'),
             upload("clash.json", '{"items": [{"a": {"b": 1}}, {"a_b": 2}]}'),
         ],
     ]

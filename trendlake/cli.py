@@ -4,11 +4,12 @@ import argparse
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from trendlake.catalog import read_table, register_table
 from trendlake.lake import Lake
 from trendlake.plans.analytics import run_analytics_job
-from trendlake.plans.categories import run_category_job
+from trendlake.plans.categories import run_category_job, run_notification_job
 from trendlake.plans.crawl import crawl_documents, profile_csv_columns
 from trendlake.plans.dashboard import DASHBOARD_TABLES, run_dashboard_job
 from trendlake.plans.landing import land_files
@@ -17,7 +18,7 @@ from trendlake.plans.statistics import run_statistics_job
 from trendlake.plans.whole_lake import register_lake, run_lake_build
 from trendlake.reports.lookups import most_viewed_rows
 from trendlake.reports.registry import STATISTICS_REPORTS
-from trendlake.schemas import DEFAULT_REGIONS
+from trendlake.schemas import DEFAULT_REGIONS, INPUT_TABLES
 from trendlake.session import build_session
 from trendlake.sinks.files import compact_table
 from trendlake.sinks.tables import WRITE_MODES
@@ -66,6 +67,13 @@ def clean_categories(spark: SparkSession, lake: Lake, options: Options) -> DataF
     return run_category_job(documents, lake.clean_categories, options.mode)
 
 
+def load_announced(spark: SparkSession, lake: Lake, options: Options) -> DataFrame:
+    """Append the raw category documents that a Parquet table of notifications names."""
+    events = spark.read.schema(INPUT_TABLES["arrival_events"]).parquet(options.events)
+    objects = read_documents(spark, lake.raw_zone).withColumn("bucket_name", F.lit(options.bucket))
+    return run_notification_job(events, objects, lake.clean_categories)
+
+
 def follow_statistics(spark: SparkSession, lake: Lake, options: Options) -> None:
     """Clean the raw CSV files that no earlier run has handled."""
     run = StreamRun(lake.progress_folder("statistics"), options.interval)
@@ -93,7 +101,7 @@ def dashboard(spark: SparkSession, lake: Lake, _: Options) -> None:
 def reconcile(spark: SparkSession, lake: Lake, options: Options) -> DataFrame:
     """Account for every raw CSV record in the clean and analytics tables."""
     clean, categories = _clean_tables(spark, lake)
-    raw = read_statistics_csv(spark, lake.raw_statistics.location)
+    raw = read_statistics_csv(spark, lake.raw_statistics.location, options.regions)
     return balance_zones(raw, clean, read_table(spark, lake.analytics), categories, options.regions)
 
 
@@ -170,6 +178,9 @@ def build_parser() -> argparse.ArgumentParser:
     cleaning.add_argument("--format", choices=FILE_READERS, default="csv")
     cleaning.add_argument("--mode", choices=WRITE_MODES, default="overwrite_partitions")
     command(clean_categories).add_argument("--mode", choices=WRITE_MODES, default="append")
+    announced = command(load_announced)
+    announced.add_argument("events", help="the folder of the notifications")
+    announced.add_argument("bucket", help="the name by which they call the raw zone")
     command(follow_statistics, regions, interval)
     command(follow_categories, interval)
     command(analytics)

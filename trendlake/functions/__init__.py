@@ -1 +1 @@
-"""Column expressions. All are built from Spark's own functions and run in the JVM."""
+"""Column expressions. All but those of ``json_tree`` are made of Spark's own functions."""

@@ -1,56 +1,137 @@
-"""Taking a variant of any depth apart into nodes, each a struct of ``path`` and ``value``.
+"""Walking JSON documents of any depth, one Arrow batch at a time.
 
-A path lists member names, with null for a step into an array. Spark has no recursion within a
-row, so levels are opened by a fold whose length is at least the depth of the value at hand.
+Spark has no recursion within a row, and imitating it with folds over variants takes several times
+as long as these helpers.
 """
 
+import json
+from collections import Counter
+from collections.abc import Callable, Iterator
+from typing import Any
+
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
+
+from trendlake.session import ship_with_tasks
+
+ship_with_tasks(__name__)
+
+# Member names, with None for a step into an array.
+Path = tuple[str | None, ...]
+
+_TYPE_NAMES = {
+    type(None): "void",
+    str: "string",
+    bool: "boolean",
+    int: "bigint",
+    float: "double",
+    list: "array",
+    dict: "struct",
+}
+
+
+def path_counts(text: Column) -> Column:
+    """The values below the root of a JSON object, counted; null for any other text.
+
+    An entry has a ``path`` (as a list), its ``field_path`` (as in ``items[].id``), a ``value_type``
+    and ``uses``. ``is_first`` marks one entry per field path, so that documents can be counted.
+    """
+    entry = "path: array<string>, field_path: string, value_type: string, uses: bigint"
+    return _per_document(_count_paths, f"array<struct<{entry}, is_first: boolean>>", text)
 
-from trendlake.functions.json_values import ARRAY, OBJECT
 
-_NODES = "array<struct<path: array<string>, value: variant>>"
+def flattened_items(text: Column) -> Column:
+    """A struct with either the ``error`` of a document, or its flat ``items`` and their ``fields``.
 
+    An item maps the name of each leaf to its text, and is null if it is no object. ``fields``
+    lists each ``field_name`` with every ``value_type`` that it has in the document.
+    """
+    fields = "array<struct<field_name: string, value_type: string>>"
+    result = f"struct<error: string, items: array<map<string,string>>, fields: {fields}>"
+    return _per_document(_flatten, result, text)
 
-def leaf_nodes(root: Column) -> Column:
-    """The values that are left when objects are taken apart. Arrays stay whole."""
 
-    def open_objects(nodes: Column, _: Column) -> Column:
-        return F.flatten(F.transform(nodes, lambda node: F.coalesce(_members(node), F.array(node))))
+def _per_document(walk: Callable[[Any], Any], kind: str, text: Column) -> Column:
+    arrow_type = to_arrow_type(DataType.fromDDL(kind))
 
-    objects = F.regexp_extract_all(F.schema_of_variant(root), F.lit("OBJECT<"), 0)
-    return F.aggregate(objects, _top_level(root), open_objects)
+    @F.arrow_udf(kind)
+    def walk_documents(texts: pa.Array) -> pa.Array:
+        return pa.array([walk(_parsed(body)) for body in texts.to_pylist()], arrow_type)
 
+    # Spark would run a deterministic function again for every filter on its result.
+    return walk_documents.asNondeterministic()(text)
 
-def all_nodes(root: Column) -> Column:
-    """The root and every value inside it, objects and arrays included."""
 
-    def children(node: Column) -> Column:
-        return F.coalesce(_members(node), _elements(node), F.array())
+def _parsed(body: str | None) -> Any:
+    """The value of strict JSON text, or the error that it raises."""
+    try:
+        return json.loads(body or "", parse_constant=int)
+    except (ValueError, RecursionError) as error:
+        return error
 
-    def add_level(levels: Column, _: Column) -> Column:
-        deepest = F.element_at(levels, -1)
-        deeper = F.concat(levels, F.array(F.flatten(F.transform(deepest, children))))
-        return F.when(F.size(deepest) > 0, deeper).otherwise(levels)
 
-    brackets = F.regexp_extract_all(F.to_json(root), F.lit(r"[\[{]"), 0)
-    levels = F.array(_top_level(root)).cast(f"array<{_NODES}>")
-    return F.flatten(F.aggregate(brackets, levels, add_level))
+def _count_paths(document: Any) -> list[tuple] | None:
+    if not isinstance(document, dict):
+        return None
+    uses, unopened = Counter(), [((name,), value) for name, value in document.items()]
+    while unopened:
+        path, value = unopened.pop()
+        uses[path, _type_name(value)] += 1
+        if isinstance(value, dict):
+            unopened += [((*path, name), member) for name, member in value.items()]
+        elif isinstance(value, list):
+            unopened += [((*path, None), element) for element in value]
 
+    entries, seen = [], set()
+    for (path, value_type), count in uses.items():
+        field_path = _utf8("".join("[]" if name is None else f".{name}" for name in path)[1:])
+        names = [name and _utf8(name) for name in path]
+        entries.append((names, field_path, value_type, count, field_path not in seen))
+        seen.add(field_path)
+    return entries
 
-def _top_level(root: Column) -> Column:
-    return F.array(F.struct(F.array(), root)).cast(_NODES)
 
+def _flatten(document: Any) -> dict[str, Any]:
+    if isinstance(document, Exception):
+        return {"error": "the body is not JSON"}
+    items = document.get("items") if isinstance(document, dict) else None
+    if not isinstance(items, list) or not items:
+        return {"error": "the body is no object with a non-empty items array"}
 
-def _members(node: Column) -> Column:
-    members = F.map_entries(node.value.try_cast(OBJECT))
-    return F.transform(members, lambda member: _child(node, member.key, member.value))
+    path_of, fields, rows = {}, set(), []
+    for item in items:
+        rows.append({} if isinstance(item, dict) else None)
+        for path, value in _leaves(item, ()) if isinstance(item, dict) else ():
+            name = _utf8("_".join(path).lower())
+            if path_of.setdefault(name, path) != path:
+                return {"error": f"several fields flatten to {name.decode()}"}
+            fields.add((name, _type_name(value)))
+            rows[-1][name] = None if value is None else _utf8(_as_text(value))
+    return {"items": rows, "fields": sorted(fields)}
 
 
-def _elements(node: Column) -> Column:
-    unnamed = F.lit(None).cast("string")
-    return F.transform(node.value.try_cast(ARRAY), lambda element: _child(node, unnamed, element))
+def _leaves(members: dict, parent: Path) -> Iterator[tuple[Path, Any]]:
+    for name, value in members.items():
+        if isinstance(value, dict):
+            yield from _leaves(value, (*parent, name))
+        else:
+            yield (*parent, name), value
+
+
+def _type_name(value: Any) -> str:
+    too_long = type(value) is int and not -(2**63) <= value < 2**63
+    return "double" if too_long else _TYPE_NAMES[type(value)]
+
+
+def _as_text(value: Any) -> str:
+    if isinstance(value, list):
+        return json.dumps(value, separators=(",", ":"), ensure_ascii=False)
+    return value if isinstance(value, str) else repr(value).lower()
 
 
-def _child(parent: Column, name: Column, value: Column) -> Column:
-    return F.struct(F.concat(parent.path, F.array(name)).alias("path"), value.alias("value"))
+def _utf8(text: str) -> bytes:
+    """JSON can escape half a surrogate pair, which Arrow would refuse."""
+    return text.encode(errors="replace")

@@ -18,6 +18,7 @@ _TYPE_BY_PREFIX = (
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][-+]?\d++)?+"
 _UP_TO_NEXT_NUMBER = rf'\G((?:{_STRING}|[^"\d-]++)*+)({_NUMBER})(?!\s*+:)'
+_UNUSUAL_NUMBER = r'"\s*+:\s*+(?:-0|-?\d++[.eE]|-?\d{19})'
 
 
 def parse_strictly(text: Column, kind: str) -> Column:
@@ -41,8 +42,12 @@ def parse_strictly(text: Column, kind: str) -> Column:
 
 
 def quote_numbers(text: Column) -> Column:
-    """JSON text with its numbers turned into strings, which keeps their exact spelling."""
-    return F.regexp_replace(text, _UP_TO_NEXT_NUMBER, '$1"$2"')
+    """JSON text in which the numbers of members keep their exact spelling when parsed.
+
+    Plain integers do so anyway. If there is any other number, all are turned into strings.
+    """
+    quoted = F.regexp_replace(text, _UP_TO_NEXT_NUMBER, '$1"$2"')
+    return F.when(text.rlike(_UNUSUAL_NUMBER), quoted).otherwise(text)
 
 
 def json_type(value: Column) -> Column:
@@ -60,12 +65,14 @@ def json_text(value: Column) -> Column:
     """A string as it is, null for JSON null, and any other value as compact JSON."""
     text = value.try_cast("string")
     # A variant prints 7.0 as 7, which would pass for an integer.
-    lost_point = text.try_cast("bigint").isNotNull() & (json_type(value) == "double")
-    return F.when(lost_point, F.concat(text, F.lit(".0"))).otherwise(text)
+    with_point = F.regexp_replace(text, r"^-?\d{1,18}$", "$0.0")
+    return F.when(_has_type(value, "DECIMAL"), with_point).otherwise(text)
 
 
 def scalar_text(value: Column) -> Column:
     """Like :func:`json_text`, but null for arrays and objects."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string")).when(
-        ~json_type(value).isin("array", "struct"), json_text(value)
-    )
+    return F.when(~_has_type(value, "ARRAY|OBJECT"), json_text(value))
+
+
+def _has_type(value: Column, names: str) -> Column:
+    return F.rlike(F.schema_of_variant(value), F.lit(f"^({names})"))

@@ -8,16 +8,16 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 
-from trendlake.catalog import Table, redeclare_table
-from trendlake.functions.json_tree import all_nodes
-from trendlake.functions.json_values import json_type
+from trendlake.catalog import Table, column_definitions, redeclare_table
+from trendlake.functions.json_tree import path_counts
+from trendlake.functions.measures import total
 from trendlake.functions.text import to_boolean, to_integer
 from trendlake.lake import Lake
 from trendlake.operators.records import schema_rows
 from trendlake.plans.landing import land_files
 from trendlake.schemas import BIGINT, FLAG, STATISTICS, STATISTICS_COLUMNS, TEXT
-from trendlake.sinks.tables import replace_table
-from trendlake.sources.documents import category_documents, parse_bodies
+from trendlake.sinks.tables import recreate_table
+from trendlake.sources.documents import category_documents, parse_bodies, ready_to_parse
 from trendlake.sources.downloads import csv_records, has_all_fields, is_header
 from trendlake.sources.inputs import read_input
 from trendlake.sources.raw_statistics import CSV_OPTIONS
@@ -37,14 +37,12 @@ def profile_csv_columns(files: DataFrame) -> DataFrame:
         .otherwise("other")
     )
     forms = ("empty", "bigint", "boolean", "other")
-    counted = (
-        cells.withColumn("form", form)
-        .groupBy("region", (F.col("position") + 1).alias("column_no"))
-        .agg(
-            # Unlike the minimum of a text, a set of the few header spellings needs no sort.
-            F.array_min(F.collect_set(F.when(is_header(), text))).alias("column_name"),
-            *(F.count_if(F.col("form") == name).alias(f"{name}_values") for name in forms),
-        )
+    column = ["region", (F.col("position") + 1).alias("column_no")]
+    by_form = cells.groupBy(*column, form.alias("form"), F.when(is_header(), text).alias("header"))
+    counted = by_form.count().groupBy("region", "column_no")
+    counted = counted.agg(
+        F.min("header").alias("column_name"),
+        *(total(F.when(F.col("form") == n, F.col("count"))).alias(f"{n}_values") for n in forms),
     )
     empty, bigint, boolean, other = counts = [F.col(f"{name}_values") for name in forms]
     inferred = (
@@ -80,32 +78,28 @@ def crawl_documents(objects: DataFrame, table: Table) -> DataFrame:
 
     Returns the profile of every field path: its type and how often it occurs and is null.
     """
-    parsed = parse_bodies(category_documents(objects), "variant")
-    roots = parsed.select("object_key", F.col("document.value").alias("root"))
-    roots = roots.where(json_type(F.col("root")) == "struct")
-    values = roots.select("object_key", F.inline(all_nodes(F.col("root")))).where(F.size("path") > 0)
-    value_type = json_type(F.col("value")).alias("value_type")
-    counted = checkpoint(values.groupBy("object_key", "path", value_type).count())
-
-    found = schema_rows(counted.groupBy("path", "value_type").agg(F.sum("count").alias("uses")))
-    schema = _struct_of(found, 0) or StructType().add("items", ArrayType(TEXT))
-    redeclare_table(objects.sparkSession, table, schema)
-    typed = roots.select(F.inline(F.array(F.col("root").try_cast(schema))))
-    replace_table(typed, table)
+    documents = category_documents(objects)
+    entries = ready_to_parse(documents).select(F.inline(path_counts(F.col("body"))))
+    counted = checkpoint(
+        entries.groupBy("path", "field_path", "value_type").agg(
+            F.sum("uses").alias("uses"), F.count_if("is_first").alias("documents")
+        )
+    )
+    schema = _struct_of(schema_rows(counted), 0) or StructType().add("items", ArrayType(TEXT))
+    typed = parse_bodies(documents, f"struct<{column_definitions(schema)}>")
+    recreate_table(typed.where(F.col("document.value").isNotNull()).select("document.value.*"), table)
     return _profile_paths(counted)
 
 
 def _profile_paths(counted: DataFrame) -> DataFrame:
-    steps = F.transform("path", lambda name: F.coalesce(F.concat(F.lit("."), name), F.lit("[]")))
-    field_path = F.substr(F.array_join(steps, ""), F.lit(2))
     is_null = F.col("value_type") == "void"
     types = F.collect_set(F.when(~is_null, F.col("value_type")))
     inferred = F.when(F.size(types) > 1, "choice").otherwise(F.get(types, 0))
-    return counted.groupBy(field_path.alias("field_path")).agg(
+    return counted.groupBy("field_path").agg(
         F.coalesce(inferred, F.lit("void")).alias("inferred_type"),
-        F.countDistinct("object_key").alias("document_count"),
-        F.sum("count").alias("value_count"),
-        F.sum(F.when(is_null, F.col("count")).otherwise(0)).alias("null_count"),
+        F.sum("documents").alias("document_count"),
+        F.sum("uses").alias("value_count"),
+        total(F.when(is_null, F.col("uses"))).alias("null_count"),
     )
 
 

@@ -1,11 +1,10 @@
 """Landing downloads in the raw zone, byte for byte.
 
-Spark has no writer for whole files, so tasks copy them through Arrow's file systems. The task
-functions use nothing of this package, which therefore need not be installed on executors.
+Spark has no writer for whole files, so tasks copy them through Arrow's file systems.
 """
 
 import hashlib
-import re
+import shutil
 import uuid
 from collections.abc import Iterator
 from urllib.parse import quote
@@ -18,13 +17,16 @@ from pyspark.sql import functions as F
 from trendlake.functions.text import last_segment
 from trendlake.lake import Lake
 from trendlake.schemas import CATEGORY_FOLDER, STATISTICS_FOLDER
+from trendlake.session import ship_with_tasks
 from trendlake.sources.downloads import csv_region
+from trendlake.sources.folders import arrow_uri
 from trendlake.sources.inputs import read_input
 from trendlake.sources.raw_statistics import CHARSET_MARK, folder_region
 from trendlake.storage import Folder
 
-# Hadoop and Arrow name the same object store protocol differently.
-_HADOOP_SCHEME, _ARROW_SCHEME = "^s3[an]:", "s3:"
+ship_with_tasks(__name__)
+
+_COPY_BYTES = 8 * 2**20
 
 
 def plan_landing(files: DataFrame) -> DataFrame:
@@ -59,57 +61,41 @@ def land_files(files: DataFrame, raw_zone: str) -> DataFrame:
     zone = Folder(files.sparkSession, raw_zone)
     for folder in (STATISTICS_FOLDER, CATEGORY_FOLDER):
         zone.child(folder).create()
-    zone_uri = re.sub(_HADOOP_SCHEME, _ARROW_SCHEME, quote(zone.uri, safe=":/@"))
-    planned = plan_landing(files)
-    _copy(planned, zone_uri)
-    return _measure(planned, zone_uri)
-
-
-def _copy(planned: DataFrame, zone_uri: str) -> None:
-    by_uri = "source_uri" in planned.columns
-    source = F.regexp_replace("source_uri", _HADOOP_SCHEME, _ARROW_SCHEME) if by_uri else "content"
-
-    def open_source(cell: pa.Scalar) -> pa.NativeFile:
-        if not by_uri:
-            return pa.BufferReader(cell.as_buffer())
-        system, path = FileSystem.from_uri(cell.as_py())
-        return system.open_input_file(path)
-
-    def copy_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = FileSystem.from_uri(zone_uri)
-        for batch in batches:
-            for zone_path, cell in zip(batch[0].to_pylist(), batch[1]):
-                folder = f"{root}/{zone_path}".rpartition("/")[0]
-                system.create_dir(folder)
-                # Under a hidden name until complete, so a lost task leaves no torn file in view.
-                unfinished = f"{folder}/.{uuid.uuid4().hex}"
-                with open_source(cell) as original, system.open_output_stream(unfinished) as copy:
-                    while chunk := original.read_buffer(2**23):
-                        copy.write(chunk)
-                system.move(unfinished, f"{root}/{zone_path}")
-            yield batch.select(["zone_path"])
-
-    planned.select("zone_path", source).mapInArrow(copy_files, "zone_path string").count()
-
-
-def _measure(planned: DataFrame, zone_uri: str) -> DataFrame:
-    def measure_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = FileSystem.from_uri(zone_uri)
-        for batch in batches:
-            sizes, digests = [], []
-            for zone_path in batch["zone_path"].to_pylist():
-                with system.open_input_file(f"{root}/{zone_path}") as landed:
-                    sizes.append(landed.size())
-                    digests.append(hashlib.file_digest(landed, "sha256").hexdigest())
-            yield (
-                batch.drop_columns("zone_path")
-                .append_column("size_bytes", pa.array(sizes, pa.int64()))
-                .append_column("sha256", pa.array(digests, batch["zone_path"].type))
-            )
-
-    return planned.select("file_path", "zone_folder", "zone_path").mapInArrow(
-        measure_files, "file_path string, zone_folder string, size_bytes bigint, sha256 string"
-    )
+    zone_uri = arrow_uri(F.lit(quote(zone.uri, safe=":/@")))
+    planned = plan_landing(files).withColumn("target", F.concat_ws("/", zone_uri, "zone_path"))
+    source = "source_uri" if "source_uri" in files.columns else "content"
+    planned.select("target", source).mapInArrow(_copy_files, "target string").count()
+
+    measure = F.udf(_measure_file, "size_bytes bigint, sha256 string", useArrow=True)
+    measured = planned.select("file_path", "zone_folder", measure("target").alias("landed"))
+    return measured.select("file_path", "zone_folder", "landed.*")
+
+
+def _open(source: str | bytes) -> pa.NativeFile:
+    """A file, given by its URI or its content."""
+    if isinstance(source, bytes):
+        return pa.BufferReader(source)
+    system, path = FileSystem.from_uri(source)
+    return system.open_input_file(path)
+
+
+def _copy_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for target, source in zip(*batch.columns):
+            system, path = FileSystem.from_uri(target.as_py())
+            folder = path.rpartition("/")[0]
+            system.create_dir(folder)
+            # Under a hidden name until complete, so a lost task leaves no torn file in view.
+            unfinished = f"{folder}/.{uuid.uuid4().hex}"
+            with _open(source.as_py()) as original, system.open_output_stream(unfinished) as copy:
+                shutil.copyfileobj(original, copy, _COPY_BYTES)
+            system.move(unfinished, path)
+        yield batch.select(["target"])
+
+
+def _measure_file(uri: str) -> tuple[int, str]:
+    with _open(uri) as landed:
+        return landed.size(), hashlib.file_digest(landed, "sha256").hexdigest()
 
 
 def land_json_lines(lines: DataFrame, path: str) -> None:

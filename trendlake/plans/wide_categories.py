@@ -1,16 +1,14 @@
 """The category job that keeps every field of every item, in columns found from the data."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendlake.catalog import Table, read_table, table_exists
-from trendlake.functions.json_tree import leaf_nodes
-from trendlake.functions.json_values import ARRAY, json_text, json_type
+from trendlake.functions.json_tree import flattened_items
 from trendlake.lake import Lake
 from trendlake.operators.records import as_column, field_columns, field_types, stack_fields
-from trendlake.operators.tuning import computed_once
 from trendlake.sinks.tables import evolve_schema, write_batch
-from trendlake.sources.documents import category_documents, numbered_items, parse_bodies
+from trendlake.sources.documents import category_documents, numbered_items, ready_to_parse
 from trendlake.sources.inputs import read_input
 from trendlake.storage import checkpoint
 
@@ -22,67 +20,32 @@ def run_wide_category_job(objects: DataFrame, table: Table, mode: str, failures:
     appended to ``failures`` with its ``error``, and the others still load. Documents are
     flattened where they are read; only the names and types of their fields are shuffled.
     """
-    documents = checkpoint(flatten_documents(category_documents(objects)))
-    failed = F.col("error").isNotNull()
-    items = numbered_items(documents.where(~failed), "object_key").where(F.col("item").isNotNull())
-    types = _column_types(items.select(F.inline("item")), table)
-
-    cells = items.select(
+    bodies = ready_to_parse(category_documents(objects))
+    flat = bodies.select("object_key", flattened_items(F.col("body")).alias("document"))
+    documents = checkpoint(flat.select("object_key", "document.*"))
+    types = _column_types(documents.select(F.inline("fields")), table)
+
+    item = F.col("item")
+    items = numbered_items(documents, "object_key").where(item.isNotNull())
+    wide = items.select(
         F.col("object_key").alias("_object_key"),
         F.col("item_no").alias("_item_no"),
-        F.map_from_arrays("item.field_name", "item.text").alias("_cells"),
+        *(as_column(item[field].cast(kind), field) for field, kind in types.items()),
     )
-    columns = [as_column(F.col("_cells")[field].cast(kind), field) for field, kind in types.items()]
-    wide = cells.select("_object_key", "_item_no", *columns)
     evolve_schema(wide, table)
     write_batch(wide, table, mode)
-    write_batch(documents.where(failed).select("object_key", "error"), failures, "append")
-
-
-def flatten_documents(objects: DataFrame) -> DataFrame:
-    """Per ``object_key``: the ``error``, if any, and the leaves of each of its ``items``.
-
-    A leaf has a ``field_name``, a ``value_type`` and a ``text``. An item that is no object is null.
-    """
-
-    def leaves_of(item: Column) -> Column:
-        return F.when(json_type(item) == "struct", leaf_nodes(item))
-
-    def cell(leaf: Column) -> Column:
-        return F.struct(
-            _field_name(leaf.path).alias("field_name"),
-            json_type(leaf.value).alias("value_type"),
-            json_text(leaf.value).alias("text"),
-        )
-
-    parsed = parse_bodies(objects, f"struct<items: {ARRAY}>")
-    parsed = computed_once(parsed, "items", F.transform("document.value.items", leaves_of))
-    paths = F.array_distinct(F.flatten(F.transform(F.array_compact("items"), lambda item: item.path)))
-    parsed = computed_once(parsed, "names", F.transform(paths, _field_name))
-    repeated = F.filter("names", lambda name, index: F.array_position("names", name) <= index)
-    error = (
-        F.when(F.col("document").isNull(), "the body is not JSON")
-        .when(F.col("document.value").isNull(), "the root is not an object")
-        .when(F.col("items").isNull(), "there is no items array")
-        .when(F.size("items") == 0, "the items array is empty")
-        .otherwise(F.concat(F.lit("several fields flatten to "), F.array_min(repeated)))
-    )
-    items = F.transform("items", lambda item: F.transform(item, cell))
-    return parsed.select("object_key", error.alias("error"), items.alias("items"))
-
-
-def _field_name(path: Column) -> Column:
-    return F.lower(F.array_join(path, "_"))
+    failed = documents.where(F.col("error").isNotNull()).select("object_key", "error")
+    write_batch(failed, failures, "append")
 
 
-def _column_types(leaves: DataFrame, table: Table) -> dict[str, str]:
+def _column_types(fields: DataFrame, table: Table) -> dict[str, str]:
     """Integer or boolean where all values are, else text; a stored type stays if values fit it."""
-    spark, stored = leaves.sparkSession, {}
+    spark, stored = fields.sparkSession, {}
     if table_exists(spark, table.qualified_name):
         schema = spark.table(table.qualified_name).schema
         for column, field in field_columns(schema).items():
             stored[field] = schema[column].dataType.simpleString()
-    kinds = leaves.select("field_name", F.nullif("value_type", F.lit("void")).alias("kind"))
+    kinds = fields.select("field_name", F.nullif("value_type", F.lit("void")).alias("kind"))
     census = kinds.distinct().groupBy("field_name").agg(F.collect_set("kind").alias("types"))
     chosen = {}
     for field, found in field_types(census).items():

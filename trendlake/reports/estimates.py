@@ -10,7 +10,7 @@ from trendlake.functions.dates import week_start
 from trendlake.functions.tags import tag_list
 from trendlake.lake import Lake
 from trendlake.operators.snapshots import complete, dated
-from trendlake.operators.tuning import spread
+from trendlake.operators.tuning import broadcast_if_small, spread
 from trendlake.sinks.tables import replace_table
 from trendlake.sources.inputs import read_input
 from trendlake.storage import checkpoint
@@ -21,6 +21,8 @@ _REGISTER_BITS = 14
 _QUANTILE_ACCURACY = 1000
 # A frequent-items summary is off by no more than this, times the values seen, over its capacity.
 _COUNT_ERROR = 3.5
+# No task merges the frequent-items summaries of more than this many others.
+_SUMMARIES_PER_MERGE = 256
 # Counted beside the tags, once per row; no tag is empty.
 _ANY_ROW = ""
 
@@ -80,18 +82,25 @@ def heavy_tags(
     tags = spread(statistics.select("region", "tags")).select("region", F.explode(marked).alias("tag"))
     is_row = F.col("tag") == _ANY_ROW
     summary = F.call_function("approx_top_k", F.col("tag"), F.lit(capacity), F.lit(capacity))
+    merge_no = F.floor(F.spark_partition_id() / _SUMMARIES_PER_MERGE)
+    merges = tags.withColumn("merge_no", merge_no).groupBy("region", "merge_no")
     summaries = checkpoint(
-        tags.groupBy("region").agg(
-            F.count_if(is_row).alias("region_rows"),
-            (F.count("*") * _COUNT_ERROR / capacity).alias("worst_error"),
-            summary.alias("summary"),
+        merges.agg(
+            F.count_if(is_row).alias("rows"), F.count("*").alias("seen"), summary.alias("summary")
         )
     )
-    if summaries.where(F.col("worst_error") > max_error * F.col("region_rows")).isEmpty():
-        counted = summaries.select("*", F.inline("summary").alias("tag", "row_estimate"))
+    regions = broadcast_if_small(
+        summaries.groupBy("region").agg(
+            F.sum("rows").alias("region_rows"),
+            (F.sum("seen") * _COUNT_ERROR / capacity).alias("worst_error"),
+        )
+    )
+    if regions.where(F.col("worst_error") > max_error * F.col("region_rows")).isEmpty():
+        uses = summaries.select("region", F.inline("summary").alias("tag", "uses"))
     else:
-        exact = tags.groupBy("region", "tag").agg(F.count("*").alias("row_estimate"))
-        counted = exact.join(summaries.select("region", "region_rows"), "region")
+        uses = tags.withColumn("uses", F.lit(1))
+    counted = uses.groupBy("region", "tag").agg(F.sum("uses").alias("row_estimate"))
+    counted = counted.join(regions, "region")
     is_heavy = F.col("row_estimate") >= (min_share - max_error) * F.col("region_rows")
     return counted.where(is_heavy & ~is_row).select("region", "tag", "region_rows", "row_estimate")
 

@@ -1,8 +1,10 @@
 """Creating a Spark session and changing its settings for the length of one step."""
 
+import sys
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
+from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
 DEFAULT_SETTINGS = {
@@ -13,6 +15,7 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording the Python call site of every column costs a dozen calls into the JVM each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -59,3 +62,11 @@ def named_job(spark: SparkSession, name: str) -> Iterator[None]:
 def shuffle_width(spark: SparkSession) -> int:
     """The session's number of shuffle partitions."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def ship_with_tasks(module_name: str) -> None:
+    """Send a module's functions along with the tasks that use them.
+
+    Executors then need not have this package installed.
+    """
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])

@@ -48,10 +48,14 @@ def category_documents(objects: DataFrame) -> DataFrame:
     return objects.where(key.startswith(f"{CATEGORY_FOLDER}/") & key.endswith(".json"))
 
 
+def ready_to_parse(objects: DataFrame) -> DataFrame:
+    """The objects spread over all cores, with no byte-order mark in ``body``."""
+    return spread(objects, "object_key").withColumn("body", without_byte_order_mark(F.col("body")))
+
+
 def parse_bodies(objects: DataFrame, kind: str) -> DataFrame:
     """Replace ``body`` by ``document``, which is null or holds the ``value`` as type ``kind``."""
-    text = without_byte_order_mark(F.col("body"))
-    return with_json(spread(objects, "object_key"), "document", text, kind).drop("body")
+    return with_json(ready_to_parse(objects), "document", F.col("body"), kind).drop("body")
 
 
 def validate_documents(objects: DataFrame) -> DataFrame:

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from trendlake.functions.csv_text import split_fields, split_records
 from trendlake.functions.text import REPLACEMENT_CHARACTER, last_segment, without_byte_order_mark
+from trendlake.operators.conform import apply_mapping
 from trendlake.operators.tuning import computed_once, spread
-from trendlake.schemas import REGIONS, STATISTICS_COLUMNS
+from trendlake.schemas import CLEAN_STATISTICS, REGIONS, STATISTICS_COLUMNS
 from trendlake.session import scoped_settings
 from trendlake.sources.folders import read_files
 from trendlake.sources.inputs import read_input
@@ -44,15 +45,22 @@ def csv_records(files: DataFrame) -> DataFrame:
     and its ``fields``.
     """
     regional = files.withColumn("region", csv_region()).where(F.col("region").isNotNull())
-    regional = spread(regional, "file_path")
+    records = split_contents(spread(regional, "file_path"))
+    # Only the search for record ends needs a file in one piece; the rest of a large one is shared.
+    return with_fields(spread(records, "file_path", "record_no"))
+
+
+def split_contents(files: DataFrame) -> DataFrame:
+    """``file_path``, ``region``, ``record_no`` and ``record`` for each record of a ``content``."""
     with scoped_settings(files.sparkSession, LENIENT_DECODING):
         charset = F.coalesce("charset_name", F.lit("UTF-8"))
-        decoded = regional.withColumn("text", F.call_function("decode", F.col("content"), charset))
+        decoded = files.withColumn("text", F.call_function("decode", F.col("content"), charset))
     records = F.posexplode(split_records(without_byte_order_mark(F.col("text"))))
-    numbered = decoded.select("file_path", "region", records.alias("record_no", "record"))
-    # Only the search for record ends needs a file in one piece; the rest of a large one is shared.
-    numbered = spread(numbered, "file_path", "record_no")
-    return computed_once(numbered, "fields", split_fields(F.col("record")))
+    return decoded.select("file_path", "region", records.alias("record_no", "record"))
+
+
+def with_fields(records: DataFrame) -> DataFrame:
+    return computed_once(records, "fields", split_fields(F.col("record")))
 
 
 def is_header() -> Column:
@@ -68,6 +76,13 @@ def field_text(name: str) -> Column:
     return F.nullif(F.get("fields", STATISTICS_COLUMNS.index(name)), F.lit(""))
 
 
+def typed_records(records: DataFrame) -> DataFrame:
+    """The complete data records as clean statistics; values that do not fit become null."""
+    texts = [field_text(name).alias(name) for name in STATISTICS_COLUMNS]
+    complete = records.where(~is_header() & has_all_fields())
+    return apply_mapping(complete.select(*texts, "region"), CLEAN_STATISTICS)
+
+
 def flag_damaged_text(files: DataFrame) -> DataFrame:
     """The text columns of all complete records; ``damaged`` marks bytes that did not decode."""
     texts = ("video_id", "trending_date", "title", "channel_title", "tags", "description")

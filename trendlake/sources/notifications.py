@@ -31,6 +31,11 @@ def event_records(events: DataFrame) -> DataFrame:
 
 
 def named_documents(records: DataFrame, objects: DataFrame) -> DataFrame:
-    """The validated objects that ``records`` name; each is parsed once, however often named."""
+    """The validated objects that ``records`` name; each is parsed once, however often named.
+
+    Keys begin with their upload date, so the range of the named ones lets the scan skip old files.
+    """
     named = broadcast_if_small(records.select(*OBJECT_ADDRESS).distinct())
-    return validate_documents(objects.join(named, OBJECT_ADDRESS, "left_semi"))
+    lowest, highest = named.agg(F.min("object_key"), F.max("object_key")).first()
+    nearby = objects.where(F.col("object_key").between(lowest, highest))
+    return validate_documents(nearby.join(named, OBJECT_ADDRESS, "left_semi"))

@@ -10,15 +10,18 @@ from pyspark.sql.types import StructField, StructType
 
 from trendlake.catalog import table_details, table_exists
 from trendlake.functions.json_values import quote_numbers, scalar_text
+from trendlake.functions.text import last_segment
 from trendlake.operators.conform import apply_mapping
 from trendlake.operators.parsing import with_json
 from trendlake.operators.snapshots import in_regions
 from trendlake.operators.tuning import computed_once
 from trendlake.schemas import CLEAN_COLUMNS, CLEAN_STATISTICS, REGIONS, STATISTICS_COLUMNS, TEXT
 from trendlake.session import scoped_settings
-from trendlake.sources.downloads import LENIENT_DECODING
-from trendlake.sources.folders import relative_path
+from trendlake.sources.csv_pieces import PIECE_BYTES, csv_pieces
+from trendlake.sources.downloads import LENIENT_DECODING, split_contents, typed_records, with_fields
+from trendlake.sources.folders import read_files, relative_path
 from trendlake.sources.inputs import file_stream
+from trendlake.storage import Folder
 
 # RFC 4180 for Spark's CSV reader. Left to guess, it takes a file's first line end for all of
 # them, rewrites line ends inside quotes, and treats NUL as an escape character.
@@ -33,6 +36,8 @@ CSV_OPTIONS = {
 # A raw file that is not in UTF-8 says so in its name: ``<name>.charset-windows-1251.csv``.
 CHARSET_MARK = ".charset-"
 
+MAX_BYTES_PER_TASK = 512 * 2**20
+
 _BYTES_AS_THEY_ARE = "ISO-8859-1"
 # Read as text, a record is malformed only if it has the wrong number of fields.
 _CSV_TEXT = StructType([StructField(name, TEXT) for name in CLEAN_COLUMNS])
@@ -49,40 +54,58 @@ def read_raw_statistics(
     if file_format not in FILE_READERS:
         raise ValueError(f"Unknown format {file_format!r}; choose from {', '.join(FILE_READERS)}.")
     if not table_exists(spark, table_name):
-        rows = FILE_READERS[file_format](spark, path)
-    elif (details := table_details(spark, table_name)).get("Provider", "").lower() == "csv":
+        return FILE_READERS[file_format](spark, path, regions)
+    details = table_details(spark, table_name)
+    if details.get("Provider", "").lower() == "csv":
         # A CSV table knows one charset and pads torn records, so its files are read directly.
-        rows = read_statistics_csv(spark, details["Location"])
-    else:
-        rows = apply_mapping(spark.table(table_name), CLEAN_STATISTICS)
-    return in_regions(rows, regions)
+        return read_statistics_csv(spark, details["Location"], regions)
+    return in_regions(apply_mapping(spark.table(table_name), CLEAN_STATISTICS), regions)
 
 
-def read_statistics_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_statistics_csv(
+    spark: SparkSession,
+    path: str,
+    regions: Sequence[str] = REGIONS,
+    max_bytes_per_task: int = MAX_BYTES_PER_TASK,
+) -> DataFrame:
     """Typed rows from the CSV files in the ``region=<cc>`` folders of ``path``.
 
-    Records with too few or too many fields are left out, and unfit values become null. Files are
-    streamed, so they may be of any size, and a filter on the region skips whole folders.
+    Records with too few or too many fields are left out, and unfit values become null. The
+    folders of other regions are skipped, and a file too large for one task is read in pieces.
     """
-    return _typed_csv(spark, spark.read.schema(_CSV_TEXT), path)
+    fits = F.col("_metadata.file_size") <= max_bytes_per_task
+    rows = in_regions(_typed_csv(spark, spark.read.schema(_CSV_TEXT), path, fits), regions)
+    if Folder(spark, path).size() <= max_bytes_per_task:
+        return rows
+    large = read_files(spark, path).drop("content").where(F.col("size") > max_bytes_per_task)
+    large = large.withColumns(
+        {"region": folder_region(), "charset_name": _marked_charset(last_segment("file_path"))}
+    )
+    pieces = csv_pieces(in_regions(large, regions), min(PIECE_BYTES, max_bytes_per_task))
+    return rows.unionByName(typed_records(with_fields(split_contents(pieces))))
 
 
 def watch_statistics_csv(spark: SparkSession, path: str) -> DataFrame:
-    """:func:`read_statistics_csv` as a stream, which delivers each file once."""
-    return _typed_csv(spark, file_stream(spark, _CSV_TEXT), path)
+    """Typed rows from the same files as a stream, which gives each file to one task, once."""
+    return _typed_csv(spark, file_stream(spark, _CSV_TEXT), path, F.lit(True))
+
+
+def _marked_charset(file_name: Column) -> Column:
+    marked = F.substring_index(F.substring_index(file_name, CHARSET_MARK, -1), ".", 1)
+    return F.when(file_name.contains(CHARSET_MARK), marked)
 
 
 def _typed_csv(
-    spark: SparkSession, reader: DataFrameReader | DataStreamReader, path: str
+    spark: SparkSession, reader: DataFrameReader | DataStreamReader, path: str, wanted: Column
 ) -> DataFrame:
     reader = reader.options(**CSV_OPTIONS, mode="DROPMALFORMED", columnPruning=False)
     file_name = F.col("_metadata.file_name")
     marked = file_name.contains(CHARSET_MARK)
-    in_utf8 = reader.csv(path, encoding="UTF-8").where(~marked)
+    in_utf8 = reader.csv(path, encoding="UTF-8").where(wanted & ~marked)
 
     # One more scan serves all other charsets: it splits the bytes and then decodes each field.
-    as_bytes = reader.csv(path, encoding=_BYTES_AS_THEY_ARE).where(marked)
-    charset = F.substring_index(F.substring_index(file_name, CHARSET_MARK, -1), ".", 1)
+    as_bytes = reader.csv(path, encoding=_BYTES_AS_THEY_ARE).where(wanted & marked)
+    charset = _marked_charset(file_name)
     with scoped_settings(spark, LENIENT_DECODING):
         recoded = as_bytes.withColumns(
             {
@@ -102,12 +125,14 @@ def _without_return(field: Column) -> Column:
     return F.when(field.endswith("\r"), shortened).otherwise(field)
 
 
-def read_statistics_json(spark: SparkSession, path: str) -> DataFrame:
+def read_statistics_json(
+    spark: SparkSession, path: str, regions: Sequence[str] = REGIONS
+) -> DataFrame:
     """Typed rows from the JSON-lines files at any depth of ``path``."""
     lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
         relative_path(spark, path).alias("file_path"), F.col("value").alias("json_text")
     )
-    return statistics_from_json_lines(lines)
+    return in_regions(statistics_from_json_lines(lines), regions)
 
 
 def statistics_from_json_lines(lines: DataFrame) -> DataFrame:
@@ -117,7 +142,8 @@ def statistics_from_json_lines(lines: DataFrame) -> DataFrame:
     become null. A record without a region takes that of its folder.
     """
     shape = "struct<" + ", ".join(f"{name}: variant" for name in CLEAN_COLUMNS) + ">"
-    parsed = with_json(lines, "record", quote_numbers(F.col("json_text")), shape)
+    lines = computed_once(lines, "exact_text", quote_numbers(F.col("json_text")))
+    parsed = with_json(lines, "record", F.col("exact_text"), shape)
     region = F.coalesce(scalar_text(F.col("record.value.region")), folder_region())
     records = parsed.where(F.col("record.value").isNotNull()).withColumn("region", region)
     # One conversion over an array, since one per column generates more code than the JVM compiles.

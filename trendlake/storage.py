@@ -34,6 +34,10 @@ class Folder:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def size(self) -> int:
+        """The bytes of all files below."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def create(self) -> None:
         self._files.mkdirs(self._path)
 

@@ -15,7 +15,8 @@ from trendlake.schemas import INPUT_TABLES, STATISTICS_COLUMNS
 MARK = "\N{BYTE ORDER MARK}"
 # Code point order and UTF-16 order disagree about the last two.
 NAMES = ["", " ", "Ann", "ann", "Ann ", "Zoë", "Яна", "ｚ", "🎉"]
-BAD_DAYS = ["", "24.31.02", "23.29.02", "24.1.1", "2024-01-05", "24.05.13", "24.05.01\n", "24.00.01"]
+IMPOSSIBLE_DAYS = ["24.31.02", "23.29.02"]
+BAD_DAYS = ["", *IMPOSSIBLE_DAYS, "24.1.1", "2024-01-05", "24.05.13", "24.05.01\n", "24.00.01"]
 BAD_TIMES = [
     "",
     "unknown",
@@ -162,10 +163,11 @@ def _lists():
         return {"kind": "category", "etag": None, "id": identifier, "snippet": snippet}
 
     unnumbered = [item(text, "Never") for text in (None, "", "-1", " 2", "2\n", "2.0", "9" * 20)]
+    untitled = {"id": "3"}
     return [
         {"file_name": "CA_category_id.json", "items": [item("1", "b"), item("07", "🎉"), None]},
         {"file_name": "GB_category_id.json", "items": [item("1", None), item("2", "Two")] * 2},
-        {"file_name": "US_category_id.json", "items": [item("1", "B"), item("7", "ｚ"), {"id": "3"}]},
+        {"file_name": "US_category_id.json", "items": [item("1", "B"), item("7", "ｚ"), untitled]},
         {"file_name": "de_category_id.json", "items": [item("000", "Nil"), item("9", "New")]},
         {"file_name": "JP_category_id.json", "items": unnumbered},
         {"file_name": "KR_category_id.json", "items": None},

@@ -101,7 +101,9 @@ def category_rows(document):
     values = [[dig(item, path) for path in ITEM_PATHS] for item in elements(document, "items")]
     if all(value is ABSENT for row in values for value in row):
         return []
-    return [(*map(scalar_text, texts), flag if type(flag) is bool else None) for *texts, flag in values]
+    return [
+        (*map(scalar_text, texts), flag if type(flag) is bool else None) for *texts, flag in values
+    ]
 
 
 def observations(data_dir):
@@ -111,7 +113,8 @@ def observations(data_dir):
         for item in elements(row["document"], "items") if named else []:
             identifier, title = scalar_text(dig(item, "id")), dig(item, "snippet.title")
             if isinstance(title, str) and re.fullmatch("[0-9]{1,18}", identifier or ""):
-                yield named[1].lower(), int(identifier), title, row["object_key"], row["modified_at"]
+                country = named[1].lower()
+                yield country, int(identifier), title, row["object_key"], row["modified_at"]
 
 
 def addresses(event):

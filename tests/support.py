@@ -104,6 +104,11 @@ def assert_same_rows(actual, expected, tolerance=1e-9):
 
 
 def _in_order(rows):
+    def in_utc(value):
+        return value.astimezone(UTC) if isinstance(value, datetime) else value
+
+    def exact_values_first(row):
+        return repr([value for value in row if type(value) is not float]), repr(row)
+
     rows = rows.collect() if isinstance(rows, DataFrame) else rows
-    plain = [tuple(v.astimezone(UTC) if isinstance(v, datetime) else v for v in row) for row in rows]
-    return sorted(plain, key=lambda row: (repr([v for v in row if type(v) is not float]), repr(row)))
+    return sorted((tuple(map(in_utc, row)) for row in rows), key=exact_values_first)

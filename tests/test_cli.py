@@ -57,9 +57,18 @@ def test_a_built_lake_answers_questions(run, downloads):
     assert_same_rows(run("sql", statement), [("ca", "Film", 5), ("ru", "Film", 1000)])
 
 
+def test_an_export_has_only_the_wanted_columns_that_hold_values(spark, run, tmp_path):
+    write_chart(tmp_path / "downloads" / "CAvideos.csv", {"tags": ""})
+    run("build", tmp_path / "downloads")
+    run("export", "--columns", "views", "tags", "unknown", "--without-null-columns")
+    exported = spark.read.parquet(str(tmp_path / "my lake" / "clean" / "statistics_export"))
+    assert [row.asDict() for row in exported.collect()] == [{"views": 1000, "region": "ca"}]
+
+
 def test_the_jobs_can_be_run_one_by_one(run, downloads):
     profile = run("profile-downloads", downloads).where("column_name = 'views'")
-    assert_same_rows(profile.select("region", "inferred_type"), [("ca", "bigint"), ("ru", "bigint")])
+    types = profile.select("region", "inferred_type")
+    assert_same_rows(types, [("ca", "bigint"), ("ru", "bigint")])
     assert "day 1/CAvideos.csv" in [row.file_path for row in run("land", downloads).collect()]
     assert run("crawl-categories").where("field_path = 'items[].id'").first().document_count == 2
     status = run("clean-categories").select("status")

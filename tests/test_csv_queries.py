@@ -61,8 +61,9 @@ def test_quarantine_names_the_place_and_the_first_fault(spark, data_dir):
     expected = []
     for path, region, records in plain.csv_files(data_dir):
         for number, record in enumerate(records[1:], start=1):
-            columns = zip(STATISTICS_COLUMNS, plain.COLUMN_TYPES, record)
-            bad = [name for name, kind, text in columns if text and plain.convert(text, kind) is None]
+            values = map(plain.convert, record, plain.COLUMN_TYPES)
+            columns = zip(STATISTICS_COLUMNS, record, values)
+            bad = [name for name, text, value in columns if text and value is None]
             if len(record) != 16:
                 reason = "too_few_fields" if len(record) < 16 else "too_many_fields"
                 expected.append((path, number, region, len(record), reason, None))
@@ -80,7 +81,8 @@ def test_crawl_infers_types_from_all_records(spark, data_dir):
                     headers[region, column_no].append(text)
                 elif len(record) == 16:
                     fits = [k for k in ("bigint", "boolean") if plain.convert(text, k) is not None]
-                    forms[region, column_no][fits[0] if fits else "string" if text else "empty"] += 1
+                    form = fits[0] if fits else "string" if text else "empty"
+                    forms[region, column_no][form] += 1
     expected = []
     for place, counts in forms.items():
         kinds = set(counts) - {"empty"}

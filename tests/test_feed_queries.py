@@ -8,6 +8,8 @@ from trendlake.plans import feeds
 from trendlake.plans.statistics import clean_statistics_from_json
 from trendlake.schemas import DEFAULT_REGIONS, STATISTICS_COLUMNS
 
+SCALAR_TYPES = ("long", "double", "string", "boolean")
+
 
 def values_by_field(lines):
     values = defaultdict(list)
@@ -31,13 +33,14 @@ def test_cleaning_converts_values_by_their_text(spark, data_dir):
 
 def test_mixed_fields_keep_each_value_under_its_own_type(spark, data_dir):
     lines, expected = plain.json_records(data_dir), []
-    types = {name: set(map(plain.type_name, found)) for name, found in values_by_field(lines).items()}
+    values = values_by_field(lines)
+    types = {name: set(map(plain.type_name, values[name])) for name in values}
     for line in lines:
         for name, value in line["record"].items():
             if value is not None and len(types[name] - {"void"}) > 1:
                 kind = plain.type_name(value).replace("bigint", "long")
                 value = float(value) if kind == "double" else value
-                slots = [value if kind == s else None for s in ("long", "double", "string", "boolean")]
+                slots = [value if kind == s else None for s in SCALAR_TYPES]
                 expected.append((line["file_path"], line["line_no"], name, kind, *slots))
     assert_same_rows(feeds.resolve_choice(spark, data_dir), expected)
 

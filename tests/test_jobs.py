@@ -84,8 +84,12 @@ def test_a_crawled_column_is_text_where_regions_disagree(spark, lake):
 
 
 def test_crawled_documents_can_be_queried_by_their_items(spark, lake):
-    bodies = ['{"items": [{"id": 1, "snippet": {"title": "One"}}]}', '{"items": [{"id": "x"}]}', "["]
-    objects = frame(spark, "category_objects", [upload(f"{n}.json", b) for n, b in enumerate(bodies)])
+    uploads = [
+        upload("number.json", '{"items": [{"id": 1, "snippet": {"title": "One"}}]}'),
+        upload("text.json", '{"items": [{"id": "x"}]}'),
+        upload("cut.json", "["),
+    ]
+    objects = frame(spark, "category_objects", uploads)
     table = lake.raw_table("documents")
     crawl.crawl_documents(objects, table)
     items = read_table(spark, table).select(F.inline("items")).select("id", "snippet.title")
@@ -114,8 +118,8 @@ def test_every_csv_record_is_either_accepted_or_quarantined(spark, lake, odd_dir
     quarantine = lake.raw_table("quarantine", "region")
     files = read_input(spark, odd_dir, "download_files")
     run_quarantine_job(files, lake.clean_statistics, quarantine)
-    stored = read_table(spark, lake.clean_statistics).count() + read_table(spark, quarantine).count()
-    assert stored == sum(len(records[1:]) for _, _, records in plain.csv_files(odd_dir))
+    counts = [read_table(spark, table).count() for table in (lake.clean_statistics, quarantine)]
+    assert sum(counts) == sum(len(records[1:]) for _, _, records in plain.csv_files(odd_dir))
 
 
 @pytest.mark.parametrize("mode", ["append", "overwrite"])
@@ -140,7 +144,8 @@ def test_notifications_and_the_backfill_together_load_every_document(spark, lake
     deliveries = table_rows(odd_dir, "arrival_events")
     named = Counter(address for event in deliveries for address in plain.addresses(event))
     loads = {row["object_key"]: named["raw", row["object_key"]] for row in plain.objects(odd_dir)}
-    unnamed = [row["object_key"] for row in plain.documents(odd_dir) if not loads[row["object_key"]]]
+    keys = [row["object_key"] for row in plain.documents(odd_dir)]
+    unnamed = [key for key in keys if not loads[key]]
     assert_same_rows(missed.select("object_key"), [(key,) for key in unnamed])
     loads |= dict.fromkeys(unnamed, 1)
     expected = [

@@ -84,7 +84,8 @@ def test_videos_that_stay_get_higher_probabilities(spark, data_dir, large_dir):
     assert_same_rows([row[:4] for row in result], expected)
     assert all(0 <= row.stay_probability <= 1 for row in result)
     if data_dir == large_dir:
-        stayers, leavers = ([r[4] for r in result if r.stayed is outcome] for outcome in (True, False))
+        stayers = [row.stay_probability for row in result if row.stayed is True]
+        leavers = [row.stay_probability for row in result if row.stayed is False]
         assert np.greater.outer(stayers, leavers).mean() >= 0.62
 
 

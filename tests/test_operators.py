@@ -2,7 +2,7 @@
 
 import random
 from collections import Counter
-from itertools import combinations, permutations
+from itertools import combinations, permutations, product
 
 import numpy as np
 import pytest
@@ -34,9 +34,9 @@ def baskets(spark, contents):
 
 
 def counted_sets(contents, sizes, at_least):
-    found = Counter(
-        subset for items in contents.values() for n in sizes for subset in combinations(sorted(items), n)
-    )
+    found = Counter()
+    for items, size in product(contents.values(), sizes):
+        found.update(combinations(sorted(items), size))
     return [(subset, count) for subset, count in found.items() if count >= at_least]
 
 
@@ -99,7 +99,8 @@ def solved_page_rank(links):
 
 
 def test_page_rank_holds_its_tolerance_with_a_sliced_hub(spark):
-    links = [(0, n, n) for n in range(1, 60)] + [(n, n + 1, 1) for n in range(59, 90)] + [(98, 99, 5)]
+    star, chain = [(0, n, n) for n in range(1, 60)], [(n, n + 1, 1) for n in range(59, 90)]
+    links = [*star, *chain, (98, 99, 5)]
     ranks = page_rank(spark.createDataFrame(links, "a int, b int, weight int"), links_per_slice=7)
     assert_same_rows(ranks, solved_page_rank(links), tolerance=5e-4)
 
@@ -119,7 +120,7 @@ def test_running_totals_cross_bands_of_any_sign_and_size(spark):
 
 
 def test_mapping_renames_converts_and_pads(spark):
-    rows = spark.createDataFrame([(" 7", 1, "x"), ("oops", None, "y")], "seen string, n int, z string")
+    rows = spark.createDataFrame([(" 7", 1, "x"), ("oops", None, "y")], ["seen", "n", "unmapped"])
     schema = StructType().add("views", "long").add("n", "string").add("tags", "string")
     mapped = conform.apply_mapping(rows, schema, {"views": "seen"})
     assert mapped.schema == schema

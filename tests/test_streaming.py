@@ -27,9 +27,10 @@ def deliver(spark, lake, odd_dir, tmp_path, monkeypatch):
     monkeypatch.setattr(merge, "BATCHES_PER_COHORT", 1)
     inbox, run = tmp_path / "inbox", StreamRun(str(tmp_path / "progress"))
 
-    def feed(name, start):
+    def feed(name, start, *arguments):
         def restart():
-            start(file_stream(spark, INPUT_TABLES[name]).parquet(str(inbox)), run).awaitTermination()
+            arriving = file_stream(spark, INPUT_TABLES[name]).parquet(str(inbox))
+            start(arriving, *arguments, run).awaitTermination()
 
         rows = table_rows(odd_dir, name)
         random.Random(0).shuffle(rows)
@@ -54,15 +55,13 @@ def assert_holds_result_of(spark, table, query, data_dir):
 
 def test_repeats_are_dropped_across_batches(spark, lake, odd_dir, deliver):
     table = lake.clean_table("distinct_statistics", "region", "chart_month")
-    deliver("raw_statistics", lambda rows, run: statistics.start_deduplication(rows, table, run))
+    deliver("raw_statistics", statistics.start_deduplication, table)
     assert_holds_result_of(spark, table, statistics.stream_dedupe_snapshots, odd_dir)
 
 
 def test_the_analytics_table_gets_each_row_once(spark, lake, odd_dir, deliver):
     table, lists = lake.analytics, read_listed_categories(spark, odd_dir)
-    deliver(
-        "raw_statistics", lambda rows, run: statistics.start_analytics_stream(rows, lists, table, run)
-    )
+    deliver("raw_statistics", statistics.start_analytics_stream, lists, table)
     assert_holds_result_of(spark, table, statistics.stream_analytics_table, odd_dir)
 
 
@@ -81,30 +80,26 @@ def test_incremental_runs_clean_each_file_once(spark, lake, odd_dir, deliver):
 
 def test_late_rows_correct_earlier_days(spark, lake, odd_dir, deliver):
     table = lake.analytics_table("daily_engagement", "chart_month")
-    deliver("raw_statistics", lambda rows, run: live_tables.start_daily_engagement(rows, table, run))
+    deliver("raw_statistics", live_tables.start_daily_engagement, table)
     assert_holds_result_of(spark, table, live_tables.stream_daily_engagement, odd_dir)
 
 
 def test_late_rows_never_replace_newer_counters(spark, lake, odd_dir, deliver):
     table = lake.analytics_table("video_state", merge.COHORT)
-    deliver("raw_statistics", lambda rows, run: live_tables.start_video_state(rows, table, run))
+    deliver("raw_statistics", live_tables.start_video_state, table)
     assert_holds_result_of(spark, table, live_tables.stream_video_state, odd_dir)
 
 
 def test_the_ranking_counts_each_videos_peak_once(spark, lake, odd_dir, deliver):
     peaks = lake.analytics_table("peaks", merge.COHORT)
     ranking = lake.analytics_table("ranking", "region")
-
-    def start(rows, run):
-        return live_tables.start_creator_ranking(rows, peaks, ranking, run)
-
-    deliver("raw_statistics", start)
+    deliver("raw_statistics", live_tables.start_creator_ranking, peaks, ranking)
     assert_holds_result_of(spark, ranking, live_tables.stream_top_creators, odd_dir)
 
 
 def test_each_document_is_cleaned_once(spark, lake, odd_dir, deliver):
     table = lake.clean_categories
-    deliver("category_objects", lambda rows, run: categories.start_category_stream(rows, table, run))
+    deliver("category_objects", categories.start_category_stream, table)
     documents = [row["document"] for row in plain.documents(odd_dir)]
     expected = [item for document in documents for item in plain.category_rows(document)]
     assert_same_rows(read_table(spark, table).select(*CATEGORY_COLUMNS), expected)
@@ -113,11 +108,8 @@ def test_each_document_is_cleaned_once(spark, lake, odd_dir, deliver):
 def test_a_redelivery_in_a_later_batch_loads_nothing(spark, lake, odd_dir, deliver):
     table, log = (lake.clean_table(name, "batch_id") for name in ("categories", "loads"))
     objects = read_input(spark, odd_dir, "category_objects")
+    deliver("arrival_events", categories.start_notification_stream, objects, table, log)
 
-    def start(events, run):
-        return categories.start_notification_stream(events, objects, table, log, run)
-
-    deliver("arrival_events", start)
     documents = {("raw", row["object_key"]): row["document"] for row in plain.objects(odd_dir)}
     events = {event["event_id"]: event for event in table_rows(odd_dir, "arrival_events")}
     named = [address for event in events.values() for address in plain.addresses(event)]

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from trendlake.catalog import read_table, register_table
 from trendlake.lake import Lake
+from trendlake.operators.conform import drop_null_columns, select_present_columns
 from trendlake.plans.analytics import run_analytics_job
 from trendlake.plans.categories import run_category_job, run_notification_job
 from trendlake.plans.crawl import crawl_documents, profile_csv_columns
@@ -20,7 +21,7 @@ from trendlake.reports.lookups import most_viewed_rows
 from trendlake.reports.registry import STATISTICS_REPORTS
 from trendlake.schemas import DEFAULT_REGIONS, INPUT_TABLES
 from trendlake.session import build_session
-from trendlake.sinks.files import compact_table
+from trendlake.sinks.files import compact_table, export_single_files
 from trendlake.sinks.tables import WRITE_MODES
 from trendlake.sources.documents import read_documents, watch_documents
 from trendlake.sources.downloads import read_download_folder
@@ -112,6 +113,16 @@ def compact(spark: SparkSession, lake: Lake, options: Options) -> DataFrame:
     return compact_table(spark, tables[options.zone])
 
 
+def export(spark: SparkSession, lake: Lake, options: Options) -> None:
+    """Copy the clean statistics to ``clean/statistics_export`` as one file per region."""
+    rows, _ = _clean_tables(spark, lake)
+    if options.columns:
+        rows = select_present_columns(rows, {name: name for name in [*options.columns, "region"]})
+    if options.without_null_columns:
+        rows = drop_null_columns(rows)
+    export_single_files(rows, lake.clean_table("statistics_export", "region"))
+
+
 def top_videos(spark: SparkSession, lake: Lake, options: Options) -> DataFrame:
     """List a region's most-viewed chart rows with their category names."""
     return most_viewed_rows(*_clean_tables(spark, lake), options.region, options.limit)
@@ -149,11 +160,12 @@ def build_parser() -> argparse.ArgumentParser:
     parser.add_argument("--clean-database", default=Lake.clean_database)
     parser.add_argument("--analytics-database", default=Lake.analytics_database)
     parser.add_argument("--job-name", default="trendlake")
-    parser.add_argument("--output", help="a new folder for the whole result; else 20 rows are shown")
+    parser.add_argument("--output", help="a new folder for the result; else 20 rows are shown")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def command(run: Callable, *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
-        added = commands.add_parser(run.__name__.replace("_", "-"), help=run.__doc__, parents=shared)
+        name = run.__name__.replace("_", "-")
+        added = commands.add_parser(name, help=run.__doc__, parents=shared)
         added.set_defaults(run=run)
         return added
 
@@ -187,6 +199,9 @@ def build_parser() -> argparse.ArgumentParser:
     command(dashboard)
     command(reconcile, regions)
     command(compact).add_argument("zone", choices=["clean", "analytics"])
+    exporting = command(export)
+    exporting.add_argument("--columns", nargs="+")
+    exporting.add_argument("--without-null-columns", action="store_true")
     ranking = command(top_videos)
     ranking.add_argument("region")
     ranking.add_argument("--limit", type=int, default=10)

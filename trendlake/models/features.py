@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from trendlake.functions.tags import tag_list
 from trendlake.operators.snapshots import latest_rows
-from trendlake.session import shuffle_width
 from trendlake.storage import checkpoint
 
 # Unless told otherwise, models learn from the chart days before this one.
@@ -15,6 +14,9 @@ FIRST_HELD_OUT_DAY = date(2024, 2, 15)
 
 TAG_MARK = "#"
 
+_MIN_PARTITIONS = 8
+_ROWS_PER_PARTITION = 500_000
+
 
 def video_texts(rows: DataFrame) -> DataFrame:
     """Per video, the ``trending_day``, category and texts of its latest row in any region."""
@@ -35,6 +37,7 @@ def tag_terms() -> Column:
 
 
 def in_fixed_order(rows: DataFrame, key: str) -> DataFrame:
-    """Store rows in the same partitions and order on every run, as seeded sampling needs."""
-    spread = rows.repartition(shuffle_width(rows.sparkSession), key)
-    return checkpoint(spread.sortWithinPartitions(key))
+    """Store rows in the same partitions and order on any cluster, as seeded sampling needs."""
+    rows = checkpoint(rows)
+    partitions = max(_MIN_PARTITIONS, rows.count() // _ROWS_PER_PARTITION)
+    return checkpoint(rows.repartition(partitions, key).sortWithinPartitions(key))

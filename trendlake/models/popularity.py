@@ -98,7 +98,7 @@ def predict_staying(statistics: DataFrame, held_out_from: date = FIRST_HELD_OUT_
 
 
 def _chart_entries(statistics: DataFrame) -> DataFrame:
-    """Per region and video: ``first_day``, that day's highest reading, and whether it ``stayed``."""
+    """Per region and video: ``first_day``, that day's highest reading, and ``stayed``."""
     earliest_first = (-F.unix_date("trending_day")).alias("order")
     reading = F.struct(earliest_first, *COUNTERS, "category_id", publish_date().alias("published"))
     videos = dated(statistics, "video_id").groupBy(*VIDEO_KEY)

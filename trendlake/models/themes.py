@@ -4,6 +4,8 @@ A video has only a few dozen terms. On texts that short, the centres of cosine c
 categories apart far better than latent Dirichlet allocation does.
 """
 
+import operator
+
 import numpy as np
 import pandas as pd
 from pyspark.ml.clustering import KMeans
@@ -86,7 +88,7 @@ def _mixes(videos: DataFrame, keywords: list[str]) -> DataFrame:
     mixed = (
         computed_once(videos, "least", _MIN_CLOSENESS * F.array_max("similarities"))
         .withColumn("mix", F.sort_array(F.filter(entries, is_close), asc=False))
-        .withColumn("total", F.aggregate("mix.pull", F.lit(0.0), lambda so_far, pull: so_far + pull))
+        .withColumn("total", F.aggregate("mix.pull", F.lit(0.0), operator.add))
     )
     return mixed.select("video_id", "total", F.posexplode_outer("mix")).select(
         "video_id",

@@ -1,13 +1,13 @@
 """Exact counts of items that occur together, such as the tags of a video.
 
-A basket may be arbitrarily wide: a mangled id gathers the tags of thousands of videos. No basket
-is collected in one task, and the widest ones are looked up instead of being paired.
+A basket may be arbitrarily wide: a mangled id gathers the tags of thousands of videos. Only a
+bounded part of one is ever held in a row, and the widest are looked up instead of being paired.
 """
 
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendlake.operators.ranking import top_rows
@@ -84,7 +84,8 @@ def _pairs_by_blocks(members: DataFrame, block_items: int) -> DataFrame:
     """The pairs of wide baskets, cut into tiles of two blocks that any task can take."""
     block_count = F.ceil(F.col("width") / block_items).alias("block_count")
     block = F.pmod(F.xxhash64("item"), block_count).alias("block")
-    blocks = members.groupBy("basket", block_count, block).agg(F.collect_list("item").alias("items"))
+    by_block = members.groupBy("basket", block_count, block)
+    blocks = by_block.agg(F.collect_list("item").alias("items"))
     onward = F.explode(F.sequence("block", F.col("block_count") - 1)).alias("block")
     tiles = (
         blocks.select("basket", F.col("block").alias("side"), F.col("items").alias("mates"), onward)
@@ -110,34 +111,44 @@ def _add_held_baskets(
         holders = wide.select("basket", "item", F.lit(True)).toDF("basket", side, f"has_{side}")
         probes = probes.join(holders, ["basket", side], "left")
     shared = F.max("shared") + F.count_if(F.col("has_a") & F.col("has_b"))
-    return probes.groupBy("a", "b").agg(shared.alias("shared")).where(F.col("shared") >= min_baskets)
+    completed = probes.groupBy("a", "b").agg(shared.alias("shared"))
+    return completed.where(F.col("shared") >= min_baskets)
 
 
 def frequent_sets(baskets: Baskets, min_baskets: int, max_size: int) -> DataFrame:
     """The sets of 2 to ``max_size`` ``items`` in at least ``min_baskets`` baskets, with ``shared``.
 
-    Sets grow one item at a time, by joins alone. A set is tried only if it is frequent without
-    its first and without its last item, and only in baskets that hold all but the last. Starting
-    from the rarest item keeps the most popular ones from fanning out.
+    This is pattern growth (Han, Pei and Yin, 2000) with the limit on size that MLlib's version
+    lacks. A set carries the ``tail`` of commoner items that follow it in a basket. Equal tails
+    merge into one weighted row, so items that many baskets share are combined only once.
+
+    ``min_baskets`` should be a share of all baskets: at one in a thousand, at most a thousand times
+    the mean basket's items can be frequent, which bounds every array here at any size of data.
     """
-    members = baskets.members.where(F.col("frequency") >= min_baskets).drop("frequency")
-    pairs = checkpoint(frequent_pairs(baskets, min_baskets))
-    levels = [pairs.select(F.array("a", "b").alias("items"), "shared")]
-
-    def extend(found: DataFrame, candidates: DataFrame) -> DataFrame:
-        longer = found.join(candidates, "items").join(members, ["basket", "item"], "left_semi")
-        return longer.select("basket", F.array_append("items", F.col("item")).alias("items"))
-
-    singles = members.select("basket", F.array("item").alias("items"))
-    found = extend(singles, pairs.select(F.array("a").alias("items"), F.col("b").alias("item")))
-    for size in range(3, max_size + 1):
-        heads = levels[-1].select("items", F.slice("items", 2, size - 2).alias("middle"))
-        tails = levels[-1].select(
-            F.slice("items", 1, size - 2).alias("middle"), F.element_at("items", -1).alias("item")
-        )
-        ends_are_frequent = (F.col("items")[0] == F.col("a")) & (F.col("item") == F.col("b"))
-        candidates = heads.join(tails, "middle").join(pairs, ends_are_frequent, "left_semi")
-        found = checkpoint(extend(found, candidates.drop("middle")))
-        counted = found.groupBy("items").agg(F.count("*").alias("shared"))
-        levels.append(counted.where(F.col("shared") >= min_baskets))
+    members = baskets.members.where(F.col("frequency") >= min_baskets)
+    whole = members.groupBy("basket").agg(F.sort_array(F.collect_list("item")).alias("tail"))
+    branches = whole.withColumns({"items": F.array().cast("array<bigint>"), "weight": F.lit(1)})
+    levels = []
+    for _ in range(2, max_size + 1):
+        grown = checkpoint(_grow_by_one(branches))
+        followers = grown.withColumn("item", F.explode("tail")).groupBy("items", "item")
+        counted = followers.agg(F.sum("weight").alias("shared"))
+        frequent = checkpoint(counted.where(F.col("shared") >= min_baskets))
+        levels.append(frequent.select(_with_item(), "shared"))
+
+        useful = frequent.groupBy("items").agg(F.collect_list("item").alias("useful"))
+        pruned_tail = F.array_intersect("tail", "useful")
+        branches = grown.join(useful, "items").withColumn("tail", pruned_tail)
     return reduce(DataFrame.unionByName, levels)
+
+
+def _grow_by_one(branches: DataFrame) -> DataFrame:
+    """Move each item of a tail into the set, leaving the items after it, if any, as the tail."""
+    steps = branches.select("*", F.posexplode("tail").alias("position", "item"))
+    rest = F.slice("tail", F.col("position") + 2, F.size("tail")).alias("tail")
+    growing = steps.where(F.col("position") + 1 < F.size("tail")).groupBy(_with_item(), rest)
+    return growing.agg(F.sum("weight").alias("weight"))
+
+
+def _with_item() -> Column:
+    return F.array_append("items", F.col("item")).alias("items")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from trendlake.session import scoped_settings
 from trendlake.storage import checkpoint, stage
 
-_STEPS_PER_CHECKPOINT = 9
+_STEPS_PER_CHECKPOINT = 7
 _MAX_CHECKPOINTS = 100
 LINKS_PER_SLICE = 100_000
 _MIN_LINKS_PER_TASK, _MAX_LINKS_PER_TASK = 20_000, 2_000_000
@@ -62,17 +62,21 @@ def page_rank(
     tolerance: float = 5e-4,
     links_per_slice: int = LINKS_PER_SLICE,
 ) -> DataFrame:
-    """Each ``node`` with its ``strength`` (the sum of its links' ``weight``) and PageRank ``score``.
+    """Each ``node`` with its ``strength`` (the sum of its links' ``weight``) and its ``score``.
 
-    The scores sum to 1. Iteration stops once no node's equation is off by more than ``tolerance``
-    times the teleport term, which proves every score to be within that relative error. On an
+    The scores sum to 1, and each is proven to be within the relative ``tolerance``. On an
     undirected graph, Chebyshev weights get there in a third of the plain iteration's steps.
     """
     spark = links.sparkSession
     edges = both_directions(checkpoint(links))
-    nodes = edges.groupBy("node").agg(F.sum("weight").alias("strength"), F.count("*").alias("links"))
-    nodes = checkpoint(nodes.withColumn("slices", F.ceil(F.col("links") / links_per_slice)))
-    node_count, edge_count = nodes.agg(F.count("*"), F.sum("links")).first()
+    nodes = checkpoint(
+        edges.groupBy("node").agg(
+            F.sum("weight").alias("strength"),
+            F.count("*").alias("links"),
+            F.ceil(F.count("*") / links_per_slice).alias("slices"),
+        )
+    )
+    node_count, edge_count, slices = nodes.agg(F.count("*"), F.sum("links"), F.max("slices")).head()
     if node_count == 0:
         return nodes.select("node", "strength", F.lit(0.0).alias("score"))
 
@@ -81,15 +85,15 @@ def page_rank(
     busy_cores = min(spark.sparkContext.defaultParallelism, edge_count / _MIN_LINKS_PER_TASK)
     tasks = math.ceil(max(busy_cores, edge_count / _MAX_LINKS_PER_TASK))
     fixed_plan = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": str(tasks)}
-    flows = stage(_flows(edges, nodes))
+    keys = ["node", "slice"] if slices > 1 else ["node"]
+    flows = stage(_flows(edges, nodes).select(*keys, "neighbour", "share"))
     with scoped_settings(spark, fixed_plan):
-        flows = flows.repartition("node", "slice").persist()
+        flows = flows.repartition(*keys).persist()
         try:
-            scores = _converged_scores(nodes, flows, damping, tolerance)
+            scores = _converged_scores(nodes, flows, keys, damping, tolerance)
         finally:
             flows.unpersist()
-    score = (F.col("score") / node_count).alias("score")
-    return nodes.join(scores, "node").select("node", "strength", score)
+    return scores.withColumn("score", F.col("score") / node_count)
 
 
 def _flows(edges: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -109,30 +113,48 @@ def _flows(edges: DataFrame, nodes: DataFrame) -> DataFrame:
 
 
 def _converged_scores(
-    nodes: DataFrame, flows: DataFrame, damping: float, tolerance: float
+    nodes: DataFrame, flows: DataFrame, keys: list[str], damping: float, tolerance: float
 ) -> DataFrame:
-    """Each ``node`` with its ``score``, scaled to a mean of 1."""
+    """Each ``node`` with its ``strength`` and its ``score``, scaled to a mean of 1."""
+
+    def own(name: str) -> Column:
+        return F.max(F.when(F.col("share").isNull(), F.col(name)))
+
     every_slice = F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice")
     receiver = F.col("neighbour").alias("node")
     plain = (1 - damping) + damping * F.sum(F.col("score") * F.col("share"))
-    slices, score, previous = (
-        F.max(F.when(F.col("share").isNull(), F.col(name)))
-        for name in ("slices", "score", "previous")
-    )
-    carried = [slices.alias("slices"), score.alias("previous"), (plain - score).alias("residual")]
-
-    state = nodes.select("node", "slices", F.lit(1.0).alias("score"), F.lit(1.0).alias("previous"))
-    weights, change = _chebyshev_weights(damping), plain - previous
+    carried = [
+        own("strength").alias("strength"),
+        own("slices").alias("slices"),
+        own("score").alias("previous"),
+        (plain - own("score")).alias("residual"),
+    ]
+    before, change = own("previous"), plain - own("previous")
+
+    state = nodes.withColumns({"score": F.lit(1.0), "previous": F.lit(1.0)})
+    weights = _chebyshev_weights(damping)
     for _ in range(_MAX_CHECKPOINTS):
         for weight in islice(weights, _STEPS_PER_CHECKPOINT):
-            sent = flows.join(state.select("*", every_slice).hint("shuffle_hash"), ["node", "slice"])
-            state = sent.groupBy(receiver).agg((previous + weight * change).alias("score"), *carried)
+            sent = flows.join(state.select("*", every_slice).hint("shuffle_hash"), keys)
+            state = sent.groupBy(receiver).agg((before + weight * change).alias("score"), *carried)
         state = checkpoint(state)
-        if state.where(F.abs("residual") > tolerance * (1 - damping)).isEmpty():
-            return state.select("node", F.col("previous").alias("score"))
+        checked = state.select("node", "strength", F.col("previous").alias("score"), "residual")
+        if _is_within(tolerance, checked, damping):
+            return checked.drop("residual")
     raise RuntimeError(f"PageRank did not reach a relative error of {tolerance}.")
 
 
+def _is_within(tolerance: float, scores: DataFrame, damping: float) -> bool:
+    """Whether the amounts by which the equations are off prove the scores close enough.
+
+    Residuals of up to ``(1 - damping) * (e + c * strength)`` give errors of up to
+    ``e * score + c * strength``. Each of the two parts may use half of the tolerance.
+    """
+    needed = (F.abs("residual") / (1 - damping) - tolerance / 2) / F.col("strength")
+    allowed = tolerance / 2 * F.col("score") / (1 + tolerance) / F.col("strength")
+    return scores.agg(F.max(needed) <= F.min(allowed)).first()[0]
+
+
 def _chebyshev_weights(radius: float) -> Iterator[float]:
     yield 1.0
     weight = 2.0

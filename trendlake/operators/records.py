@@ -103,6 +103,6 @@ def field_columns(schema: StructType) -> dict[str, str]:
 
 
 def stack_fields(values: Mapping[str, Column], kind: str) -> Column:
-    """A generator of one row per entry, if any: the ``field_name`` and the ``value`` as ``kind``."""
-    pairs = [F.struct(F.lit(name), value.cast(kind).alias("value")) for name, value in values.items()]
+    """A generator of a row per entry, if any: the ``field_name`` and the ``value`` as ``kind``."""
+    pairs = [F.struct(F.lit(name), values[name].cast(kind).alias("value")) for name in values]
     return F.inline(F.array(*pairs).cast(f"array<struct<field_name: string, value: {kind}>>"))

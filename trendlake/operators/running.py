@@ -22,7 +22,8 @@ def with_totals_below(
     A group is cut into narrow bands of values, which are sorted in parallel. Only one row per
     band passes through the window over the whole group.
     """
-    band = F.floor(F.signum(value) * F.log1p(F.abs(F.col(value).cast("double"))) * _BANDS_PER_E_FOLD)
+    magnitude = F.log1p(F.abs(F.col(value).cast("double")))
+    band = F.floor(F.signum(value) * magnitude * _BANDS_PER_E_FOLD)
     banded = checkpoint(histogram.withColumn("_band", band))
     group = Window.partitionBy(*keys)
     bands = (

@@ -2,20 +2,22 @@
 
 Candidates come from prefix, length and position filters (Xiao, Wang, Lin and Yu, "Efficient
 Similarity Joins for Near Duplicate Detection", 2008): two similar baskets must share one of
-their rarest items. The filters never lose a pair; they only spare work.
+their rarest items. The holders of a crowded item are not paired with each other. Each first meets
+a few of them, and then only those that could beat the partners that it already has. No filter
+loses a result; they only spare work.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendlake.operators.baskets import Baskets
+from trendlake.operators.graphs import both_directions
 from trendlake.operators.ranking import top_rows
+from trendlake.operators.tuning import broadcast_if_small
 from trendlake.session import shuffle_width
 from trendlake.storage import checkpoint
 
-PIECE_SIZE = 512
-# Lowers the threshold inside the filters, so that floating-point error cannot drop a pair.
-_SLACK = 1e-9
+PIECE_SIZE = 256
 
 
 def nearest_baskets(
@@ -28,20 +30,14 @@ def nearest_baskets(
     owners, profiles = _profiles(baskets, min_size)
     examples = profiles.select("basket", "profile", "size")
     items = checkpoint(baskets.members.where(F.col("frequency") > 1).join(examples, "basket"))
-    candidates = _candidates(items, min_similarity - _SLACK, piece_size)
-    overlaps = _overlaps(candidates, items, piece_size)
-
-    both_ways = F.array(
-        F.struct("profile", "other"),
-        F.struct(F.col("other").alias("profile"), F.col("profile").alias("other")),
-    )
-    between = overlaps.select(F.inline(both_ways), "shared", "sizes")
+    between = _similar_profiles(items, min_similarity, limit, piece_size)
     within = profiles.where(F.col("owners") > 1).select(
-        "profile", F.col("profile").alias("other"), "shared", (2 * F.col("size")).alias("sizes")
+        "profile",
+        F.col("profile").alias("other"),
+        "shared",
+        _jaccard(F.col("shared"), 2 * F.col("size")).alias("similarity"),
     )
-    similarity = F.col("shared") / (F.col("sizes") - F.col("shared"))
-    similar = between.unionByName(within).withColumn("similarity", similarity)
-    similar = similar.where(F.col("similarity") >= min_similarity)
+    similar = between.unionByName(within.where(F.col("similarity") >= min_similarity))
 
     # One more than the limit is kept, because one of a profile's best may be the basket itself.
     order = [F.desc("similarity"), "partner"]
@@ -57,62 +53,116 @@ def _profiles(baskets: Baskets, min_size: int) -> tuple[DataFrame, DataFrame]:
     """Group the baskets that are equally similar to all others, so that one stands for them all.
 
     They have the same size and the same items, apart from items that no other basket holds.
-    Returns each basket's ``profile``, and a row per profile with one example ``basket``.
+    Returns each basket's ``profile``, and a row per profile with its least ``basket``. Profiles
+    are numbered in the order of these.
     """
     common = F.when(F.col("frequency") > 1, F.col("item"))
     halves = [F.bit_xor(F.when(common.isNotNull(), F.xxhash64(F.lit(n), common))) for n in (1, 2)]
     described = baskets.members.groupBy("basket").agg(
-        F.count("*").alias("size"), F.count(common).alias("shared"), F.struct(*halves).alias("print")
+        F.count("*").alias("size"),
+        F.count(common).alias("shared"),
+        F.struct(*halves).alias("fingerprint"),
     )
     described = described.where((F.col("size") >= min_size) & (F.col("shared") > 0))
-    identity = ["size", "shared", "print"]
+    identity = ["size", "shared", "fingerprint"]
     grouped = described.groupBy(identity).agg(
         F.min("basket").alias("basket"), F.count("*").alias("owners")
     )
-    profiles = checkpoint(grouped.withColumn("profile", F.monotonically_increasing_id()))
+    numbered = grouped.orderBy("basket").withColumn("profile", F.monotonically_increasing_id())
+    profiles = checkpoint(numbered)
     owners = described.join(profiles.select(*identity, "profile"), identity)
     return checkpoint(owners.select("basket", "profile")), profiles
 
 
-def _candidates(items: DataFrame, threshold: float, piece_size: int) -> DataFrame:
-    """The pairs ``profile`` and ``other`` that may reach the threshold, and their added ``sizes``."""
-    # An item's reach counts the profile's items that are not rarer. If it is the rarest item
-    # that two profiles share, they share no more than that. The window sees only one row per
-    # distinct frequency, however large the profile is.
+def _similar_profiles(items: DataFrame, threshold: float, limit: int, piece_size: int) -> DataFrame:
+    """Pairs of ``profile`` and ``other`` that include each profile's ``limit`` most similar."""
+    prefixes = checkpoint(_with_reach(items).where(F.col("reach") / F.col("size") >= threshold))
+    # The smaller profile of a pair needs a shorter prefix.
+    smaller = prefixes.where(_jaccard(F.col("reach"), 2 * F.col("size")) >= threshold)
+    holder_counts = smaller.groupBy("item").count()
+    crowded = broadcast_if_small(holder_counts.where(F.col("count") > piece_size).select("item"))
+    met = prefixes.join(_as_others(smaller.join(crowded, "item", "left_anti")), "item")
+    met = met.where(F.col("other_size") <= F.col("size"))
+    if crowded.isEmpty():
+        return _scored(met, items, threshold, piece_size)
+
+    crowd = checkpoint(prefixes.join(crowded, "item"))
+    smallest = top_rows(crowd, ["item"], ["size", "profile"], limit + 1, "rank").drop("rank")
+    smallest = broadcast_if_small(_as_others(smallest))
+    met = met.unionByName(crowd.join(smallest, "item"))
+    known = checkpoint(_scored(met, items, threshold, piece_size))
+
+    best = top_rows(known, ["profile"], [F.desc("similarity"), "other"], limit, "rank")
+    last = best.where(F.col("rank") == limit).select("profile", "other", "similarity")
+    visitors = crowd.join(last.toDF("profile", "last_partner", "to_beat"), "profile", "left")
+    unmet = _as_others(crowd).join(smallest, ["item", "other"], "left_anti")
+    challengers = _challengers(visitors.fillna({"to_beat": threshold}), unmet, piece_size)
+    return known.unionByName(_scored(challengers, items, threshold, piece_size)).distinct()
+
+
+def _with_reach(items: DataFrame) -> DataFrame:
+    """``item``, ``profile``, ``size`` and ``reach``, the profile's items that are not rarer.
+
+    If an item is the rarest that two profiles share, they share no more than its reach. The window
+    sees only one row per distinct frequency, however large the profile is.
+    """
     not_rarer = Window.partitionBy("profile").orderBy(F.desc("frequency"))
     reaches = items.groupBy("profile", "frequency").count()
     reaches = reaches.select("profile", "frequency", F.sum("count").over(not_rarer).alias("reach"))
-    placed = items.join(reaches, ["profile", "frequency"]).select("item", "profile", "size", "reach")
-    prefixes = checkpoint(placed.where(F.col("reach") >= threshold * F.col("size")))
-
-    def needed(sizes: Column) -> Column:
-        return threshold / (1 + threshold) * sizes
-
-    # The smaller profile of a pair needs a shorter prefix. A popular item's holders are cut into
-    # pieces, and each larger profile visits every piece.
-    smaller = prefixes.where(F.col("reach") >= needed(2 * F.col("size")))
-    smaller = smaller.toDF("item", "other", "other_size", "other_reach")
-    pieces = smaller.groupBy("item").agg(F.ceil(F.count("*") / piece_size).alias("pieces"))
-    pieces = checkpoint(pieces)
-    held = smaller.join(pieces, "item").withColumn("piece", F.pmod(F.xxhash64("other"), "pieces"))
-    every_piece = F.explode(F.sequence(F.lit(0), F.col("pieces") - 1))
-    visitors = prefixes.join(pieces, "item").withColumn("piece", every_piece)
-    visitors = visitors.repartition(shuffle_width(items.sparkSession), "item", "piece")
-
-    sizes = F.col("size") + F.col("other_size")
-    is_smaller = (F.col("other_size") < F.col("size")) | (
-        (F.col("other_size") == F.col("size")) & (F.col("other") < F.col("profile"))
+    return items.join(reaches, ["profile", "frequency"]).select("item", "profile", "size", "reach")
+
+
+def _challengers(visitors: DataFrame, holders: DataFrame, piece_size: int) -> DataFrame:
+    """Pair visitors with those holders of an item that might displace their ``last_partner``.
+
+    Holders of equal size and reach have the same bound, so they are ruled out together. The
+    groups that remain are cut into pieces, and a visitor goes to every piece.
+    """
+    alike = ["item", "other_size", "other_reach"]
+    pieces = F.ceil(F.count("*") / piece_size).alias("pieces")
+    groups = broadcast_if_small(holders.groupBy(alike).agg(F.min("other").alias("first"), pieces))
+    wins_tie = F.col("last_partner").isNull() | (F.col("first") < F.col("last_partner"))
+    bound, to_beat = _best_possible(), F.col("to_beat")
+    visits = (
+        visitors.join(groups, "item")
+        .where((bound > to_beat) | ((bound == to_beat) & wins_tie))
+        .withColumn("piece", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)))
+        .repartition(shuffle_width(visitors.sparkSession), *alike, "piece")
     )
-    met = visitors.join(held, ["item", "piece"])
-    hopeful = met.where(is_smaller & (F.least("reach", "other_reach") >= needed(sizes)))
-    return hopeful.select("profile", "other", sizes.alias("sizes")).distinct()
+    held = holders.join(groups, alike).withColumn("piece", F.pmod(F.xxhash64("other"), "pieces"))
+    return visits.join(held.select(*alike, "piece", "other"), [*alike, "piece"])
+
 
+def _scored(met: DataFrame, items: DataFrame, threshold: float, piece_size: int) -> DataFrame:
+    """The pairs that prove similar enough, both ways, with ``shared`` and ``similarity``.
 
-def _overlaps(candidates: DataFrame, items: DataFrame, piece_size: int) -> DataFrame:
-    """Count the ``shared`` items of each candidate, intersecting large profiles piece by piece."""
+    Large profiles are intersected piece by piece.
+    """
+    hopeful = met.where((F.col("profile") != F.col("other")) & (_best_possible() >= threshold))
+    pairs = hopeful.select(
+        F.least("profile", "other").alias("a"),
+        F.greatest("profile", "other").alias("b"),
+        (F.col("size") + F.col("other_size")).alias("sizes"),
+    ).distinct()
     piece = F.pmod(F.xxhash64("item"), F.ceil(F.col("size") / piece_size))
     pieces = items.groupBy("profile", piece).agg(F.collect_list("item").alias("items"))
-    pieces = pieces.select("profile", "items")
-    loaded = candidates.join(pieces, "profile").join(pieces.toDF("other", "other_items"), "other")
-    shared = F.sum(F.size(F.array_intersect("items", "other_items")))
-    return loaded.groupBy("profile", "other", "sizes").agg(shared.alias("shared"))
+    for end in "ab":
+        pairs = pairs.join(pieces.select("profile", "items").toDF(end, f"{end}_items"), end)
+    shared = F.sum(F.size(F.array_intersect("a_items", "b_items")))
+    counted = pairs.groupBy("a", "b", "sizes").agg(
+        shared.alias("shared"), _jaccard(shared, F.col("sizes")).alias("similarity")
+    )
+    similar = both_directions(counted.where(F.col("similarity") >= threshold).drop("sizes"))
+    return similar.withColumnsRenamed({"node": "profile", "neighbour": "other"})
+
+
+def _as_others(holders: DataFrame) -> DataFrame:
+    return holders.toDF("item", "other", "other_size", "other_reach")
+
+
+def _best_possible() -> Column:
+    return _jaccard(F.least("reach", "other_reach"), F.col("size") + F.col("other_size"))
+
+
+def _jaccard(shared: Column, sizes: Column) -> Column:
+    return shared / (sizes - shared)

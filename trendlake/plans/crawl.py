@@ -15,7 +15,7 @@ from trendlake.functions.text import to_boolean, to_integer
 from trendlake.lake import Lake
 from trendlake.operators.records import schema_rows
 from trendlake.plans.landing import land_files
-from trendlake.schemas import BIGINT, FLAG, STATISTICS, STATISTICS_COLUMNS, TEXT
+from trendlake.schemas import BIGINT, FLAG, STATISTICS, TEXT
 from trendlake.sinks.tables import recreate_table
 from trendlake.sources.documents import category_documents, parse_bodies, ready_to_parse
 from trendlake.sources.downloads import csv_records, has_all_fields, is_header
@@ -87,7 +87,8 @@ def crawl_documents(objects: DataFrame, table: Table) -> DataFrame:
     )
     schema = _struct_of(schema_rows(counted), 0) or StructType().add("items", ArrayType(TEXT))
     typed = parse_bodies(documents, f"struct<{column_definitions(schema)}>")
-    recreate_table(typed.where(F.col("document.value").isNotNull()).select("document.value.*"), table)
+    roots = typed.where(F.col("document.value").isNotNull())
+    recreate_table(roots.select("document.value.*"), table)
     return _profile_paths(counted)
 
 

@@ -57,7 +57,7 @@ def balance_zones(
 
 
 def reconcile_zones(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill the clean and the analytics zone, then account for every raw row in the stored tables."""
+    """Fill the clean and analytics zones, then account for every raw row in their tables."""
     lake, categories = Lake.scratch(spark), read_listed_categories(spark, data_dir)
     raw = register_delivered_statistics(spark, data_dir, lake)
     run_statistics_job(spark, raw, lake.clean_statistics)

@@ -90,7 +90,8 @@ def metadata_edits(statistics: DataFrame) -> DataFrame:
     keys = (*VIDEO_KEY, "trending_day")
     daily = latest_rows(dated(statistics, "video_id"), WATCHED_COLUMNS, keys=keys)
     values = F.array(*(F.col(name).cast("string") for name in WATCHED_COLUMNS))
-    paired = daily.select(*keys, F.lag(values).over(by_video_day()).alias("old"), values.alias("new"))
+    earlier = F.lag(values).over(by_video_day())
+    paired = daily.select(*keys, earlier.alias("old"), values.alias("new"))
     cells = F.inline(F.arrays_zip(F.lit(list(WATCHED_COLUMNS)), "old", "new"))
     edits = paired.where(F.col("old") != F.col("new")).select(
         "region", "video_id", "trending_day", cells.alias("column_name", "old_value", "new_value")
@@ -153,7 +154,7 @@ def waits_before_trending(statistics: DataFrame) -> DataFrame:
 
 
 def views_by_publish_slot(statistics: DataFrame) -> DataFrame:
-    """The mean and the exact median of peak views by region, UTC weekday and hour of publication."""
+    """The mean and exact median of peak views by region, UTC weekday and hour of publication."""
     rows = computed_once(statistics, "published", publish_moment())
     videos = complete(rows, "video_id", "views", "published").groupBy(*VIDEO_KEY)
     videos = videos.agg(F.min("published").alias("published"), F.max("views").alias("views"))
@@ -187,10 +188,12 @@ def shared_videos_between_regions(statistics: DataFrame) -> DataFrame:
         F.sort_array(F.collect_list(F.struct("region", "day"))).alias("entries"),
         F.min("day").alias("start"),
     )
-    pattern = F.transform("entries", lambda entry: entry.withField("day", entry.day - F.col("start")))
+    start = F.col("start")
+    pattern = F.transform("entries", lambda entry: entry.withField("day", entry.day - start))
     patterns = by_video.groupBy(pattern.alias("entries")).agg(F.count("*").alias("videos"))
     firsts = checkpoint(patterns).withColumn("a", F.explode("entries"))
-    pairs = firsts.withColumn("b", F.explode("entries")).where(F.col("a.region") < F.col("b.region"))
+    in_order = F.col("a.region") < F.col("b.region")
+    pairs = firsts.withColumn("b", F.explode("entries")).where(in_order)
 
     lag, videos = F.col("b.day") - F.col("a.day"), F.col("videos")
     orders = {"a_first": lag > 0, "b_first": lag < 0, "same_day": lag == 0}

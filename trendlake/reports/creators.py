@@ -32,7 +32,7 @@ def rank_channels(videos: DataFrame, limit: int, *more_totals: Column) -> DataFr
 
 
 def leading_channels(videos: DataFrame, limit: int = 10) -> DataFrame:
-    """Each region's leading channels by the views of their videos' latest rows, with their likes."""
+    """Each region's leading channels and their likes, from their videos' latest rows."""
     named = complete(videos, "channel_title")
     return rank_channels(named, limit, total("likes").alias("total_likes"))
 

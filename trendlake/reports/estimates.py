@@ -79,7 +79,8 @@ def heavy_tags(
     ``capacity`` counters cannot promise the error, the tags are counted exactly instead.
     """
     marked = F.array_append(F.coalesce(tag_list(), F.array()), _ANY_ROW)
-    tags = spread(statistics.select("region", "tags")).select("region", F.explode(marked).alias("tag"))
+    rows = spread(statistics.select("region", "tags"))
+    tags = rows.select("region", F.explode(marked).alias("tag"))
     is_row = F.col("tag") == _ANY_ROW
     summary = F.call_function("approx_top_k", F.col("tag"), F.lit(capacity), F.lit(capacity))
     merge_no = F.floor(F.spark_partition_id() / _SUMMARIES_PER_MERGE)

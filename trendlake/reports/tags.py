@@ -84,7 +84,9 @@ def tag_bundles(
     )
 
 
-def cluster_tags(statistics: DataFrame, min_videos: int = 2, min_overlap: float = 0.25) -> DataFrame:
+def cluster_tags(
+    statistics: DataFrame, min_videos: int = 2, min_overlap: float = 0.25
+) -> DataFrame:
     """Topics, as chains of tags that share at least ``min_overlap`` of the videos having either."""
     videos = tag_baskets(statistics)
     with_either = F.col("a_frequency") + F.col("b_frequency") - F.col("shared")

@@ -21,6 +21,8 @@ from trendlake.sources.inputs import stream_input
 from trendlake.streaming.runs import StreamRun
 
 _ENGAGEMENT_KEY = ("region", "trending_day", "category_id")
+_DAY_COLUMNS = ("first_day", "last_day", "days_trending")
+_STATE_COLUMNS = ("region", "video_id", *_DAY_COLUMNS, *COUNTERS, "peak_views")
 
 
 def start_daily_engagement(statistics: DataFrame, table: Table, run: StreamRun) -> StreamingQuery:
@@ -45,7 +47,7 @@ def start_video_state(statistics: DataFrame, table: Table, run: StreamRun) -> St
         F.max("trending_day").alias("last_day"),
         days_trending(),
         F.max("views").alias("peak_views"),
-    ).select("region", "video_id", "first_day", "last_day", "days_trending", *COUNTERS, "peak_views")
+    ).select(*_STATE_COLUMNS)
     declare_table(statistics.sparkSession, table, with_cohort(states, 0).schema)
 
     def store(changed: DataFrame, batch_id: int) -> None:

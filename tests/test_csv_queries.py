@@ -49,6 +49,7 @@ def test_a_large_file_gives_the_same_rows_when_read_in_pieces(spark, lake, odd_d
 
 
 def test_pieces_lose_no_byte_even_where_quoting_is_broken(spark, tmp_path):
+    # Made up for the test: the inch mark opens a quote that never closes.
     content = b'a,b\n5" disk,x\n' + b'"two\nlines",y\n' * 20 + b"plain,z\n" * 20
     (tmp_path / "stray quote.csv").write_bytes(content)
     files = read_files(spark, str(tmp_path)).select("source_uri", "size")

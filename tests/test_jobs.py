@@ -1,4 +1,7 @@
-"""What the batch jobs leave in storage and in the catalog, also when they run again."""
+"""What the batch jobs leave in storage and in the catalog, also when they run again.
+
+The rows and the damaged documents written out here are made up for the tests.
+"""
 
 import hashlib
 from collections import Counter

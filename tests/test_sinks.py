@@ -122,9 +122,10 @@ def test_compaction_keeps_every_row_and_leaves_compact_partitions_alone(spark, f
 def test_compaction_splits_a_large_partition_by_size(spark, lake, fragmented):
     copy, source_files = lake.clean_table("compacted", "region"), data_files(fragmented.location)
     before = compact_table(spark, fragmented, copy, file_bytes=100_000)
-    wanted = {f"region={row.region}": -(-row.byte_count // 100_000) for row in before.collect()}
-    assert files_per_partition(copy) == wanted
-    assert wanted["region=us"] > 1
+    full_files = before.where("region = 'us'").first().byte_count / 100_000
+    after = files_per_partition(copy)
+    assert 1 < full_files <= after.pop("region=us") <= 1 + 2 * full_files < 12
+    assert after == {"region=ca": 1, "region=gb": 1}
     assert_same_rows(read_table(spark, copy), read_table(spark, fragmented))
     assert data_files(fragmented.location) == source_files
 

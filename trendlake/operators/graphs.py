@@ -15,6 +15,10 @@ _MAX_CHECKPOINTS = 100
 LINKS_PER_SLICE = 100_000
 _MIN_LINKS_PER_TASK, _MAX_LINKS_PER_TASK = 20_000, 2_000_000
 
+# PageRank's steps are alike, so they share their generated code and are planned for the measured
+# size, not anew after every shuffle. The edges then keep their partitioning and only scores move.
+_FIXED_PLAN = {"spark.sql.adaptive.enabled": "false", "spark.sql.codegen.useIdInClassName": "false"}
+
 
 def both_directions(links: DataFrame) -> DataFrame:
     """Two rows per link, as ``node`` and ``neighbour``, with the link's other columns."""
@@ -80,14 +84,11 @@ def page_rank(
     if node_count == 0:
         return nodes.select("node", "strength", F.lit(0.0).alias("score"))
 
-    # All steps are alike, so they are planned for the measured size and not anew after every
-    # shuffle. That also lets the edges keep their partitioning: a step shuffles only scores.
     busy_cores = min(spark.sparkContext.defaultParallelism, edge_count / _MIN_LINKS_PER_TASK)
     tasks = math.ceil(max(busy_cores, edge_count / _MAX_LINKS_PER_TASK))
-    fixed_plan = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": str(tasks)}
     keys = ["node", "slice"] if slices > 1 else ["node"]
     flows = stage(_flows(edges, nodes).select(*keys, "neighbour", "share"))
-    with scoped_settings(spark, fixed_plan):
+    with scoped_settings(spark, _FIXED_PLAN | {"spark.sql.shuffle.partitions": str(tasks)}):
         flows = flows.repartition(*keys).persist()
         try:
             scores = _converged_scores(nodes, flows, keys, damping, tolerance)

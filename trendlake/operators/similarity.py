@@ -136,22 +136,34 @@ def _challengers(visitors: DataFrame, holders: DataFrame, piece_size: int) -> Da
 def _scored(met: DataFrame, items: DataFrame, threshold: float, piece_size: int) -> DataFrame:
     """The pairs that prove similar enough, both ways, with ``shared`` and ``similarity``.
 
-    Large profiles are intersected piece by piece.
+    A large profile is cut into a power of two of pieces by hash. Each piece of the larger profile
+    of a pair can then share items with just one piece of the other.
     """
+
+    def piece_count(size: str) -> Column:
+        return F.pow(2, F.ceil(F.log2(F.ceil(F.col(size) / piece_size)))).cast("bigint")
+
+    piece = F.pmod(F.xxhash64("item"), piece_count("size"))
+    pieces = items.groupBy("profile", piece).agg(F.collect_list("item"))
+
     hopeful = met.where((F.col("profile") != F.col("other")) & (_best_possible() >= threshold))
+    own = F.struct("size", "profile")
+    other = F.struct(F.col("other_size").alias("size"), F.col("other").alias("profile"))
+    ends = {"a": F.least(own, other), "b": F.greatest(own, other)}
     pairs = hopeful.select(
-        F.least("profile", "other").alias("a"),
-        F.greatest("profile", "other").alias("b"),
-        (F.col("size") + F.col("other_size")).alias("sizes"),
+        *(end["profile"].alias(name) for name, end in ends.items()),
+        *(end["size"].alias(f"{name}_size") for name, end in ends.items()),
     ).distinct()
-    piece = F.pmod(F.xxhash64("item"), F.ceil(F.col("size") / piece_size))
-    pieces = items.groupBy("profile", piece).agg(F.collect_list("item").alias("items"))
-    for end in "ab":
-        pairs = pairs.join(pieces.select("profile", "items").toDF(end, f"{end}_items"), end)
+    pairs = pairs.withColumn("b_piece", F.explode(F.sequence(F.lit(0), piece_count("b_size") - 1)))
+    pairs = pairs.withColumn("a_piece", F.col("b_piece") % piece_count("a_size"))
+    for name in ends:
+        keys = [name, f"{name}_piece"]
+        pairs = pairs.join(pieces.toDF(*keys, f"{name}_items"), keys)
+
     shared = F.sum(F.size(F.array_intersect("a_items", "b_items")))
-    counted = pairs.groupBy("a", "b", "sizes").agg(
-        shared.alias("shared"), _jaccard(shared, F.col("sizes")).alias("similarity")
-    )
+    sizes = (F.col("a_size") + F.col("b_size")).alias("sizes")
+    counted = pairs.groupBy("a", "b", sizes).agg(shared.alias("shared"))
+    counted = counted.withColumn("similarity", _jaccard(F.col("shared"), F.col("sizes")))
     similar = both_directions(counted.where(F.col("similarity") >= threshold).drop("sizes"))
     return similar.withColumnsRenamed({"node": "profile", "neighbour": "other"})
 

@@ -1,11 +1,13 @@
 """Controlling the number of files in a table's partitions."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from trendlake.catalog import Table, belongs_to_stream, has_partitions
-from trendlake.operators.tuning import broadcast_if_small
 from trendlake.session import scoped_settings
 from trendlake.sinks.merge import open_for_rewrite, rewrite_partitions
 from trendlake.sinks.tables import replace_table
@@ -35,42 +37,43 @@ def compact_table(
     into: Table | None = None,
     file_bytes: int = TARGET_FILE_BYTES,
 ) -> DataFrame:
-    """Rewrite a partitioned table in files of about ``file_bytes``; return its former inventory.
+    """Rewrite a partitioned table in files of up to ``file_bytes``; return its former inventory.
 
-    In place, only partitions with too many files are rewritten, and a full copy of them exists
-    before any is replaced. With ``into``, the table is left alone and the other gets all its rows.
-    Every file is written by a task of its own, however uneven the partitions are.
+    In place, only partitions whose files average under half of that are rewritten, and a full copy
+    of them exists before any is replaced. With ``into``, the table is left alone and the other
+    gets all its rows. Nothing is shuffled: each partition has a scan of its own, which packs its
+    files into tasks of the wanted size, and each task writes one file.
     """
     if into is None and belongs_to_stream(spark, table):
         raise ValueError("A stream keeps a log of this table's files; compact it into another.")
     rows = open_for_rewrite(spark, table)
     inventory = checkpoint(file_inventory(spark, table))
-    wanted = inventory.withColumn("_files", F.ceil(F.col("byte_count") / file_bytes))
-    if into is None:
-        wanted = wanted.where(F.col("file_count") > F.col("_files"))
-
-    # One row per partition, which numbers the files of all partitions consecutively.
-    partition = F.struct(*table.partition_by).alias("_partition")
-    last_file = F.sum("_files").over(Window.orderBy(*table.partition_by)) - 1
-    plan = broadcast_if_small(wanted.select(partition, "_files", last_file.alias("_last_file")))
-    file_count = plan.agg(F.sum("_files")).first()[0]
-
-    def planned(some: DataFrame) -> DataFrame:
-        return some.select("*", partition).join(plan, "_partition")
-
-    def one_task_per_file(some: DataFrame, _: Table) -> DataFrame:
-        place = F.xxhash64("_metadata.file_path", "_metadata.row_index")
-        placed = planned(some.withColumn("_place", place))
-        file_no = F.col("_last_file") - F.pmod("_place", "_files")
-        return placed.repartitionById(file_count, file_no.cast("int")).select(*rows.columns)
-
-    if into is not None:
-        replace_table(one_task_per_file(rows, into) if file_count else rows, into)
-    elif file_count:
-        rewrite_partitions(planned(rows).select(*rows.columns), table, one_task_per_file)
+    is_scattered = F.col("file_count") > 1 + 2 * F.col("byte_count") / file_bytes
+    wanted = inventory if into else inventory.where(is_scattered)
+    partitions = wanted.select(*table.partition_by).collect()
+
+    def scanned_apart(stored: DataFrame, _: Table) -> DataFrame:
+        scans = (stored.where(_is_in(partition)) for partition in partitions)
+        return reduce(DataFrame.union, scans, stored.limit(0))
+
+    packing = {
+        "spark.sql.files.maxPartitionBytes": str(file_bytes),
+        "spark.sql.files.openCostInBytes": "0",
+        "spark.sql.files.minPartitionNum": "1",
+    }
+    with scoped_settings(spark, packing):
+        if into:
+            replace_table(scanned_apart(rows, table), into)
+        elif partitions:
+            rewrite_partitions(scanned_apart(rows, table), table, scanned_apart)
     return inventory
 
 
+def _is_in(partition: Row) -> Column:
+    values = partition.asDict()
+    return reduce(and_, (F.col(name).eqNullSafe(value) for name, value in values.items()))
+
+
 def export_single_files(
     rows: DataFrame, table: Table, max_rows_per_file: int = MAX_ROWS_IN_ONE_FILE
 ) -> None:

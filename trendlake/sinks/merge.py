@@ -91,7 +91,7 @@ def rewrite_partitions(rows: DataFrame, table: Table, layout: Layout = clustered
     """Replace partitions by ``rows`` derived from them; ``layout`` spreads these over files."""
     spark = rows.sparkSession
     with Folder(spark, table.location).child(_PENDING).working_child("rewrite") as pending:
-        rows.write.mode("append").parquet(pending.uri)
+        rows.write.mode("append").partitionBy(*table.partition_by).parquet(pending.uri)
         pending.mark(_READY)
         _publish(spark, pending, table, layout)
 

@@ -52,6 +52,14 @@ def test_a_built_lake_answers_questions(run, downloads):
     trend = run("report", "engagement_trend").select("region", "total_likes")
     assert_same_rows(trend, [("ca", 200), ("ru", 100)])
 
+    across_zones = """
+        SELECT chart.views, category.snippet_title
+        FROM "trending_raw"."raw_statistics" AS chart
+        JOIN "trending_clean"."cleaned_statistics_reference_data" AS category
+            ON chart.category_id = category.id
+        WHERE chart.region = 'ca'"""
+    assert_same_rows(run("sql", across_zones), [(5, "Film")] * 2)
+
     run("dashboard")
     statement = "SELECT region, category, total_views FROM trending_analytics.category_popularity"
     assert_same_rows(run("sql", statement), [("ca", "Film", 5), ("ru", "Film", 1000)])
@@ -82,6 +90,17 @@ def test_the_jobs_can_be_run_one_by_one(run, downloads):
     assert_same_rows(stored, [(5, "Film")] * 2)
 
 
+def test_faulty_records_and_documents_are_listed(run, downloads):
+    write_chart(downloads / "USvideos.csv", {}, {"likes": "many"})
+    faulty = run("quarantine", downloads).select("file_path", "record_no", "bad_column")
+    assert_same_rows(faulty, [("USvideos.csv", 2, "likes")])
+
+    run("land", downloads)
+    for times in (1, 2):
+        failed = run("flatten-categories", "append").select("error")
+        assert_same_rows(failed, [("the body is not JSON",)] * times)
+
+
 def test_following_cleans_only_what_is_new(run, downloads):
     for day in (2, 3):
         write_chart(downloads / f"day {day}" / "CAvideos.csv", {"views": day})

@@ -4,6 +4,7 @@ import re
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests import plain_python as plain
 from tests.support import assert_same_rows
@@ -13,7 +14,7 @@ from trendlake.plans.quarantine import quarantine_csv_records
 from trendlake.plans.statistics import clean_statistics_from_csv
 from trendlake.plans.whole_lake import build_lake
 from trendlake.schemas import DEFAULT_REGIONS, STATISTICS_COLUMNS
-from trendlake.sources.csv_pieces import csv_pieces
+from trendlake.sources.csv_pieces import read_in_pieces
 from trendlake.sources.downloads import scan_csv_encodings
 from trendlake.sources.folders import read_files
 from trendlake.sources.inputs import read_input
@@ -48,14 +49,12 @@ def test_a_large_file_gives_the_same_rows_when_read_in_pieces(spark, lake, odd_d
     assert_same_rows(rows, plain.csv_statistics(odd_dir, regions))
 
 
-def test_pieces_lose_no_byte_even_where_quoting_is_broken(spark, tmp_path):
-    # Made up for the test: the inch mark opens a quote that never closes.
-    content = b'a,b\n5" disk,x\n' + b'"two\nlines",y\n' * 20 + b"plain,z\n" * 20
-    (tmp_path / "stray quote.csv").write_bytes(content)
-    files = read_files(spark, str(tmp_path)).select("source_uri", "size")
-    pieces = [row.content.removeprefix(b"header\n") for row in csv_pieces(files, 32).collect()]
-    assert sorted(b"".join(pieces).splitlines()) == sorted(content.splitlines())
-    assert max(map(len, pieces)) < 64
+def test_a_stray_quote_costs_no_record_of_one_line(spark, tmp_path):
+    # Made up for the test: the inch mark looks like a quote that never closes.
+    (tmp_path / "stray quote.csv").write_text('a,b\n5" disk,x\n' + '"one, two",y\n' * 20)
+    described = {"region": F.lit("ca"), "charset_name": F.lit("UTF-8")}
+    rows = read_in_pieces(read_files(spark, str(tmp_path)).withColumns(described), ["a", "b"], 32)
+    assert_same_rows(rows, [('5" disk', "x", "ca"), *[("one, two", "y", "ca")] * 20])
 
 
 def test_quarantine_names_the_place_and_the_first_fault(spark, data_dir):

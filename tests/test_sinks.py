@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from tests.support import Stop, assert_same_rows, data_files, partitions, stop
 from trendlake.catalog import read_table
-from trendlake.sinks import merge
+from trendlake.sinks import merge, tables
 from trendlake.sinks.files import compact_table, export_single_files
-from trendlake.sinks.tables import append_rows, evolve_schema, replace_partitions, write_batch
+from trendlake.sinks.tables import append_rows, evolve_schema, write_batch
 
 STORED = [("a", 1, "ca"), ("b", 2, "ca"), ("c", 3, "gb")]
 
@@ -74,18 +74,32 @@ def test_an_upsert_rewrites_only_its_own_partitions(spark, rows, table):
     assert data_files(f"{table.location}/region=gb") == untouched
 
 
-def test_a_merge_that_stops_while_swapping_partitions_loses_no_row(spark, rows, table, monkeypatch):
-    def swap_half(merged, target):
-        replace_partitions(merged.where("key = 'a'"), target)
+@pytest.fixture
+def half_merged(spark, rows, table, monkeypatch):
+    """The table after a merge that stopped while it swapped partitions, with a row missing."""
+    overwrite = tables._overwrite
+
+    def swap_half(merged, *target):
+        overwrite(merged.where("key = 'a'"), *target)
         stop()
 
     with monkeypatch.context() as patch, pytest.raises(Stop):
-        patch.setattr(merge, "replace_partitions", swap_half)
+        patch.setattr(tables, "_overwrite", swap_half)
         merge.upsert(rows(("a", 10, "ca")), table, ["key"])
     assert read_table(spark, table).count() == 2
+    return table
+
+
+def test_a_stopped_merge_loses_no_row_when_it_is_run_again(spark, rows, half_merged):
+    merge.upsert(rows(("a", 10, "ca")), half_merged, ["key"])
+    assert_same_rows(read_table(spark, half_merged), [("a", 10, "ca"), *STORED[1:]])
+
 
-    merge.upsert(rows(("a", 10, "ca")), table, ["key"])
-    assert_same_rows(read_table(spark, table), [("a", 10, "ca"), *STORED[1:]])
+def test_a_stopped_merge_never_undoes_a_later_write(spark, rows, half_merged):
+    append_rows(rows(("d", 4, "ca")), half_merged)
+    merge.upsert(rows(("e", 5, "ca")), half_merged, ["key"])
+    expected = [("a", 10, "ca"), *STORED[1:], ("d", 4, "ca"), ("e", 5, "ca")]
+    assert_same_rows(read_table(spark, half_merged), expected)
 
 
 def test_a_key_stays_in_the_cohort_that_first_stored_it(spark, lake, rows):

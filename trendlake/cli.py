@@ -6,7 +6,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendlake.catalog import read_table, register_table
+from trendlake.catalog import Table, read_table, register_table
 from trendlake.lake import Lake
 from trendlake.operators.conform import drop_null_columns, select_present_columns
 from trendlake.plans.analytics import run_analytics_job
@@ -14,13 +14,15 @@ from trendlake.plans.categories import run_category_job, run_notification_job
 from trendlake.plans.crawl import crawl_documents, profile_csv_columns
 from trendlake.plans.dashboard import DASHBOARD_TABLES, run_dashboard_job
 from trendlake.plans.landing import land_files
+from trendlake.plans.quarantine import run_quarantine_job
 from trendlake.plans.reconciliation import balance_zones
 from trendlake.plans.statistics import run_statistics_job
 from trendlake.plans.whole_lake import register_lake, run_lake_build
+from trendlake.plans.wide_categories import run_wide_category_job
 from trendlake.reports.lookups import most_viewed_rows
 from trendlake.reports.registry import STATISTICS_REPORTS
 from trendlake.schemas import DEFAULT_REGIONS, INPUT_TABLES
-from trendlake.session import build_session
+from trendlake.session import build_session, scoped_settings
 from trendlake.sinks.files import compact_table, export_single_files
 from trendlake.sinks.tables import WRITE_MODES
 from trendlake.sources.documents import read_documents, watch_documents
@@ -49,6 +51,14 @@ def profile_downloads(spark: SparkSession, _: Lake, options: Options) -> DataFra
     return profile_csv_columns(_downloads(spark, options))
 
 
+def quarantine(spark: SparkSession, lake: Lake, options: Options) -> DataFrame:
+    """Sort a download folder's CSV records into accepted and faulty, and list the faulty ones."""
+    accepted = lake.clean_table("accepted_statistics", "region")
+    faulty = lake.raw_table("quarantine", "region")
+    run_quarantine_job(_downloads(spark, options), accepted, faulty)
+    return read_table(spark, faulty)
+
+
 def crawl_categories(spark: SparkSession, lake: Lake, _: Options) -> DataFrame:
     """Discover the nested schema of the raw category documents and store them as a table."""
     documents = read_documents(spark, lake.raw_zone)
@@ -68,6 +78,14 @@ def clean_categories(spark: SparkSession, lake: Lake, options: Options) -> DataF
     return run_category_job(documents, lake.clean_categories, options.mode)
 
 
+def flatten_categories(spark: SparkSession, lake: Lake, options: Options) -> DataFrame:
+    """Store every field of the raw category documents, and list the documents that failed."""
+    table, failures = map(lake.clean_table, ["categories_all_fields", "category_failures"])
+    _register_if_stored(spark, table)
+    run_wide_category_job(read_documents(spark, lake.raw_zone), table, options.mode, failures)
+    return read_table(spark, failures)
+
+
 def load_announced(spark: SparkSession, lake: Lake, options: Options) -> DataFrame:
     """Append the raw category documents that a Parquet table of notifications names."""
     events = spark.read.schema(INPUT_TABLES["arrival_events"]).parquet(options.events)
@@ -114,7 +132,7 @@ def compact(spark: SparkSession, lake: Lake, options: Options) -> DataFrame:
 
 
 def export(spark: SparkSession, lake: Lake, options: Options) -> None:
-    """Copy the clean statistics to ``clean/statistics_export`` as one file per region."""
+    """Copy the clean statistics to the table statistics_export, as one file per region."""
     rows, _ = _clean_tables(spark, lake)
     if options.columns:
         rows = select_present_columns(rows, {name: name for name in [*options.columns, "region"]})
@@ -135,12 +153,18 @@ def report(spark: SparkSession, lake: Lake, options: Options) -> DataFrame:
 
 
 def sql(spark: SparkSession, lake: Lake, options: Options) -> DataFrame:
-    """Run a Spark SQL statement on the lake's tables."""
+    """Run a Spark SQL statement on the lake's tables. Double quotes enclose names."""
     register_lake(spark, lake)
-    for table in map(lake.analytics_table, DASHBOARD_TABLES):
-        if Folder(spark, table.location).exists():
-            register_table(spark, table, spark.read.parquet(table.location).schema)
-    return spark.sql(options.statement)
+    for name in DASHBOARD_TABLES:
+        _register_if_stored(spark, lake.analytics_table(name))
+    with scoped_settings(spark, {"spark.sql.ansi.doubleQuotedIdentifiers": "true"}):
+        return spark.sql(options.statement)
+
+
+def _register_if_stored(spark: SparkSession, table: Table) -> None:
+    """Make a table that an earlier session wrote known to this one, by its files' columns."""
+    if Folder(spark, table.location).children():
+        register_table(spark, table, spark.read.parquet(table.location, mergeSchema=True).schema)
 
 
 def _downloads(spark: SparkSession, options: Options) -> DataFrame:
@@ -185,11 +209,13 @@ def build_parser() -> argparse.ArgumentParser:
     command(build, downloads, regions)
     command(land, downloads)
     command(profile_downloads, downloads)
+    command(quarantine, downloads)
     command(crawl_categories)
     cleaning = command(clean_statistics, regions)
     cleaning.add_argument("--format", choices=FILE_READERS, default="csv")
     cleaning.add_argument("--mode", choices=WRITE_MODES, default="overwrite_partitions")
     command(clean_categories).add_argument("--mode", choices=WRITE_MODES, default="append")
+    command(flatten_categories).add_argument("mode", choices=WRITE_MODES)
     announced = command(load_announced)
     announced.add_argument("events", help="the folder of the notifications")
     announced.add_argument("bucket", help="the name by which they call the raw zone")

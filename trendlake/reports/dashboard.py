@@ -105,7 +105,7 @@ def correlate_with_views(videos: DataFrame) -> DataFrame:
     pairs = factors.unpivot(["region", "views"], None, "factor", "value")
     both = F.col("views").isNotNull() & F.col("value").isNotNull()
     views, value = F.when(both, F.col("views")), F.when(both, F.col("value"))
-    # For a constant column, Spark's corr raises an error and a deviation can round to above 0.
+    # For a constant column, Spark's corr raises an error and the deviation may not be quite 0.
     varies = (F.min(views) < F.max(views)) & (F.min(value) < F.max(value))
     spread = F.when(varies, F.stddev_pop(views) * F.stddev_pop(value))
     return pairs.groupBy("region", "factor").agg(

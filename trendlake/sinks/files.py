@@ -7,10 +7,9 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from trendlake.catalog import Table, belongs_to_stream, has_partitions
+from trendlake.catalog import Table, belongs_to_stream, has_partitions, read_table
 from trendlake.session import scoped_settings
-from trendlake.sinks.merge import open_for_rewrite, rewrite_partitions
-from trendlake.sinks.tables import replace_table
+from trendlake.sinks.tables import finish_rewrites, replace_table, rewrite_partitions
 from trendlake.sources.folders import WHOLE_FILES
 from trendlake.storage import checkpoint
 
@@ -46,7 +45,8 @@ def compact_table(
     """
     if into is None and belongs_to_stream(spark, table):
         raise ValueError("A stream keeps a log of this table's files; compact it into another.")
-    rows = open_for_rewrite(spark, table)
+    finish_rewrites(spark, table)
+    rows = read_table(spark, table)
     inventory = checkpoint(file_inventory(spark, table))
     is_scattered = F.col("file_count") > 1 + 2 * F.col("byte_count") / file_bytes
     wanted = inventory if into else inventory.where(is_scattered)

@@ -1,29 +1,23 @@
-"""Merging a batch into a stored table, rewriting only the partitions that it touches.
-
-A merge reads the partitions that it replaces, so a stop while they are swapped could lose rows
-that exist nowhere else. The merged partitions are therefore first written in full beside the
-table. If a run stops after that, the next merge into the table puts them in place first.
-"""
+"""Merging a batch into a stored table, rewriting only the partitions that it touches."""
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendlake.catalog import Table, declare_table, has_partitions, read_table
 from trendlake.operators.tuning import broadcast_if_small
-from trendlake.sinks.tables import clustered, replace_partitions
-from trendlake.storage import Folder, checkpoint
+from trendlake.sinks.tables import (
+    clustered,
+    finish_rewrites,
+    replace_partitions,
+    rewrite_partitions,
+)
+from trendlake.storage import checkpoint
 
 COHORT = "cohort"
 BATCHES_PER_COHORT = 8
 
-# Readers skip names that start with an underscore.
-_PENDING = "_pending"
-_READY, _PUBLISHED = "_READY", "_PUBLISHED"
-
-Layout = Callable[[DataFrame, Table], DataFrame]
-
 
 def merge_batch(
     batch: DataFrame, table: Table, combine: Callable[[DataFrame, DataFrame], DataFrame]
@@ -36,8 +30,8 @@ def merge_batch(
         return
     (column,) = table.partition_by
     batch = checkpoint(batch)
-    stored = with_values_of(open_for_rewrite(batch.sparkSession, table), batch, column)
-    rewrite_partitions(combine(stored, batch), table)
+    stored = with_values_of(read_table(batch.sparkSession, table), batch, column)
+    rewrite_partitions(combine(stored, batch), table, clustered)
 
 
 def with_values_of(stored: DataFrame, batch: DataFrame, column: str) -> DataFrame:
@@ -68,7 +62,7 @@ def upsert_by_cohort(batch: DataFrame, table: Table, keys: Sequence[str], batch_
     if _store_as_first(batch, table):
         return
     batch = checkpoint(batch)
-    homes = open_for_rewrite(batch.sparkSession, table).select(*keys, F.col(COHORT).alias("_home"))
+    homes = read_table(batch.sparkSession, table).select(*keys, F.col(COHORT).alias("_home"))
     homes = homes.join(broadcast_if_small(batch.select(*keys)), list(keys), "left_semi")
     placed = batch.join(homes, list(keys), "left").withColumn(COHORT, F.coalesce("_home", COHORT))
     upsert(placed.select(*batch.columns), table, keys)
@@ -79,34 +73,14 @@ def with_cohort(rows: DataFrame, batch_no: int) -> DataFrame:
     return rows.withColumn(COHORT, F.lit(batch_no // BATCHES_PER_COHORT).cast("bigint"))
 
 
-def open_for_rewrite(spark: SparkSession, table: Table) -> DataFrame:
-    """The stored rows, after finishing a rewrite that an earlier run left half done."""
-    for pending in Folder(spark, table.location).child(_PENDING).children():
-        if pending.is_marked(_READY) and not pending.is_marked(_PUBLISHED):
-            _publish(spark, pending, table, clustered)
-    return read_table(spark, table)
-
-
-def rewrite_partitions(rows: DataFrame, table: Table, layout: Layout = clustered) -> None:
-    """Replace partitions by ``rows`` derived from them; ``layout`` spreads these over files."""
-    spark = rows.sparkSession
-    with Folder(spark, table.location).child(_PENDING).working_child("rewrite") as pending:
-        rows.write.mode("append").partitionBy(*table.partition_by).parquet(pending.uri)
-        pending.mark(_READY)
-        _publish(spark, pending, table, layout)
-
-
 def _store_as_first(batch: DataFrame, table: Table) -> bool:
-    """Write a table's first batch, often its largest, without the copy: nothing can be lost yet."""
+    """Get the table ready for a merge, and if it is empty, store the batch and say so.
+
+    The first batch is often the largest, and needs no safety copy because nothing can be lost yet.
+    """
     declare_table(batch.sparkSession, table, batch.schema)
-    is_rewritten = Folder(batch.sparkSession, table.location).is_marked(_PENDING)
-    if is_rewritten or has_partitions(batch.sparkSession, table):
+    finish_rewrites(batch.sparkSession, table)
+    if has_partitions(batch.sparkSession, table):
         return False
     replace_partitions(clustered(batch, table), table)
     return True
-
-
-def _publish(spark: SparkSession, pending: Folder, table: Table, layout: Layout) -> None:
-    schema = spark.table(table.qualified_name).schema
-    replace_partitions(layout(spark.read.schema(schema).parquet(pending.uri), table), table)
-    pending.mark(_PUBLISHED)

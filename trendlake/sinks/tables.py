@@ -3,7 +3,9 @@
 Rows go in through the catalog, which keeps the registered partitions in step with the files.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -17,19 +19,25 @@ from trendlake.catalog import (
     redeclare_table,
 )
 from trendlake.session import scoped_settings
+from trendlake.storage import Folder
 
 _OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
 
+# Readers skip names that start with an underscore.
+_PENDING = "_pending"
+_READY, _PUBLISHED = "_READY", "_PUBLISHED"
+
+Layout = Callable[[DataFrame, Table], DataFrame]
+
 
 def append_rows(rows: DataFrame, table: Table) -> None:
     """Add files to the table and leave the earlier ones alone."""
-    _aligned(rows, table).write.insertInto(table.qualified_name)
+    _prepared(rows, table).write.insertInto(table.qualified_name)
 
 
 def replace_table(rows: DataFrame, table: Table) -> None:
     """Make ``rows`` the whole content of the table, even if there are none."""
-    with scoped_settings(rows.sparkSession, {_OVERWRITE_MODE: "static"}):
-        _aligned(rows, table).write.insertInto(table.qualified_name, overwrite=True)
+    _overwrite(_prepared(rows, table), table, "static")
 
 
 def recreate_table(rows: DataFrame, table: Table) -> None:
@@ -40,8 +48,27 @@ def recreate_table(rows: DataFrame, table: Table) -> None:
 
 def replace_partitions(rows: DataFrame, table: Table) -> None:
     """Replace the partitions for which there are rows, and touch no other."""
-    with scoped_settings(rows.sparkSession, {_OVERWRITE_MODE: "dynamic"}):
-        _aligned(rows, table).write.insertInto(table.qualified_name, overwrite=True)
+    _overwrite(_prepared(rows, table), table, "dynamic")
+
+
+def rewrite_partitions(rows: DataFrame, table: Table, layout: Layout) -> None:
+    """Replace partitions by ``rows`` derived from them; ``layout`` spreads these over files.
+
+    A stop while partitions are swapped could lose rows that exist nowhere else, so the new rows
+    are first written in full beside the table, for :func:`finish_rewrites` to find.
+    """
+    spark = rows.sparkSession
+    with Folder(spark, table.location).child(_PENDING).working_child("rewrite") as pending:
+        rows.write.mode("append").partitionBy(*table.partition_by).parquet(pending.uri)
+        pending.mark(_READY)
+        _publish(spark, pending, table, layout)
+
+
+def finish_rewrites(spark: SparkSession, table: Table) -> None:
+    """Put in place what a stopped rewrite left ready. Every write to the table does this first."""
+    for pending in Folder(spark, table.location).child(_PENDING).children():
+        if pending.is_marked(_READY) and not pending.is_marked(_PUBLISHED):
+            _publish(spark, pending, table, clustered)
 
 
 def replace_branch(rows: DataFrame, table: Table, value: str) -> None:
@@ -50,7 +77,7 @@ def replace_branch(rows: DataFrame, table: Table, value: str) -> None:
     Unlike :func:`replace_partitions`, this also retires the partitions below it that get no rows.
     """
     column, *deeper = table.partition_by
-    branch = _aligned(rows, table).where(F.col(column) == value).drop(column)
+    branch = _prepared(rows, table).where(F.col(column) == value).drop(column)
     levels = ", ".join([f"{quote_name(column)} = {quote_text(value)}", *map(quote_name, deeper)])
     target = f"{table.qualified_name} PARTITION ({levels})".replace("{", "{{").replace("}", "}}")
     with scoped_settings(rows.sparkSession, {_OVERWRITE_MODE: "static"}):
@@ -98,12 +125,24 @@ def clustered(rows: DataFrame, table: Table) -> DataFrame:
     return rows.hint("rebalance", *table.partition_by)
 
 
-def _aligned(rows: DataFrame, table: Table) -> DataFrame:
-    """``rows`` in the table's column order, with nulls for the columns that they lack."""
+def _overwrite(rows: DataFrame, table: Table, mode: str) -> None:
+    with scoped_settings(rows.sparkSession, {_OVERWRITE_MODE: mode}):
+        rows.write.insertInto(table.qualified_name, overwrite=True)
+
+
+def _publish(spark: SparkSession, pending: Folder, table: Table, layout: Layout) -> None:
+    schema = spark.table(table.qualified_name).schema
+    _overwrite(layout(spark.read.schema(schema).parquet(pending.uri), table), table, "dynamic")
+    pending.mark(_PUBLISHED)
+
+
+def _prepared(rows: DataFrame, table: Table) -> DataFrame:
+    """Get the table ready, and put ``rows`` in its column order with nulls for what they lack."""
     spark = rows.sparkSession
     if belongs_to_stream(spark, table):
         raise ValueError(f"Only its stream may write to {table.qualified_name}.")
     declare_table(spark, table, rows.schema)
+    finish_rewrites(spark, table)
     stored = spark.table(table.qualified_name).schema
     unknown = [field.name for field in _new_fields(rows.schema, stored)]
     if unknown:

@@ -1,13 +1,16 @@
 """Sharing a very large CSV file between tasks.
 
 Spark reads a file with line breaks inside quotes in one task, because a task that starts midway
-cannot tell whether it is inside quotes. Counting the quotes before its start tells it.
+cannot tell whether it is inside quotes. Counting the quotes before its start tells it. A quote
+that RFC 4180 forbids upsets the count, and can tear a record of several lines where pieces meet.
 """
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from functools import partial
 
 import pyarrow as pa
+from pyarrow import csv
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,11 +25,13 @@ _UP_TO_RECORD_END = re.compile(rb'(?:[^"\n]*+"[^"]*+")*+[^"\n]*+\n')
 _LOOK_AHEAD_BYTES = (2**16, 2**26)
 
 
-def csv_pieces(files: DataFrame, piece_bytes: int = PIECE_BYTES) -> DataFrame:
-    """One row per piece of the files at ``source_uri``, whose ``size`` is given.
+def read_in_pieces(
+    files: DataFrame, columns: Sequence[str], piece_bytes: int = PIECE_BYTES
+) -> DataFrame:
+    """The records after each header that have a field for each of ``columns``, as text.
 
-    A piece's ``content`` is whole records. Its first is the header or stands in for it, so that a
-    piece reads like a file. The other columns of ``files`` are kept.
+    ``files`` has ``source_uri``, ``size``, ``charset_name`` and ``region``, which is passed on.
+    Empty fields are null.
     """
     tasks = _TASKS_PER_CORE * files.sparkSession.sparkContext.defaultParallelism
     starts = F.explode(F.sequence(F.lit(0), "size", F.lit(piece_bytes)))
@@ -37,8 +42,8 @@ def csv_pieces(files: DataFrame, piece_bytes: int = PIECE_BYTES) -> DataFrame:
     # This window sees one row per piece, not the content.
     so_far = F.sum("quotes").over(Window.partitionBy("source_uri").orderBy("start"))
     placed = counted.withColumn("quotes_before", so_far - F.col("quotes")).repartition(tasks)
-    schema = placed.withColumn("content", F.lit(None).cast("binary")).schema
-    return placed.mapInArrow(_add_contents, schema).select(*files.columns, "content")
+    schema = ", ".join(f"{name} string" for name in [*columns, "region"])
+    return placed.mapInArrow(partial(_read_pieces, list(columns)), schema)
 
 
 def _open(uri: str) -> pa.NativeFile:
@@ -51,14 +56,34 @@ def _count_quotes(uri: str, start: int, end: int) -> int:
         return file.read_at(end - start, start).count(b'"')
 
 
-def _add_contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for row_no, piece in enumerate(batch.to_pylist()):
-            with _open(piece["source_uri"]) as file:
-                start = _next_record(file, piece["start"], piece["quotes_before"])
-                end = _next_record(file, piece["end"], piece["quotes_before"] + piece["quotes"])
-                content = (b"header\n" if start else b"") + file.read_at(end - start, start)
-            yield batch.slice(row_no, 1).append_column("content", pa.array([content], pa.binary()))
+def _read_pieces(columns: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for piece in (piece for batch in batches for piece in batch.to_pylist()):
+        with _open(piece["source_uri"]) as file:
+            start = _next_record(file, piece["start"], piece["quotes_before"])
+            end = _next_record(file, piece["end"], piece["quotes_before"] + piece["quotes"])
+            content = file.read_at(end - start, start)
+        text = content.decode(piece["charset_name"] or "utf-8", "replace")
+        records = _parse(text.encode() + b"\n", columns, has_header=start == 0)
+        region = pa.repeat(piece["region"], len(records))
+        yield from records.append_column("region", region).to_batches()
+
+
+def _parse(content: bytes, columns: list[str], has_header: bool) -> pa.Table:
+    return csv.read_csv(
+        pa.BufferReader(content),
+        csv.ReadOptions(
+            column_names=columns,
+            skip_rows_after_names=int(has_header),
+            block_size=len(content),
+            use_threads=False,
+        ),
+        csv.ParseOptions(newlines_in_values=True, invalid_row_handler=lambda _: "skip"),
+        csv.ConvertOptions(
+            column_types=dict.fromkeys(columns, pa.string()),
+            null_values=[""],
+            strings_can_be_null=True,
+        ),
+    )
 
 
 def _next_record(file: pa.NativeFile, position: int, quotes_before: int) -> int:

@@ -17,8 +17,8 @@ from trendlake.operators.snapshots import in_regions
 from trendlake.operators.tuning import computed_once
 from trendlake.schemas import CLEAN_COLUMNS, CLEAN_STATISTICS, REGIONS, STATISTICS_COLUMNS, TEXT
 from trendlake.session import scoped_settings
-from trendlake.sources.csv_pieces import PIECE_BYTES, csv_pieces
-from trendlake.sources.downloads import LENIENT_DECODING, split_contents, typed_records, with_fields
+from trendlake.sources.csv_pieces import PIECE_BYTES, read_in_pieces
+from trendlake.sources.downloads import LENIENT_DECODING
 from trendlake.sources.folders import read_files, relative_path
 from trendlake.sources.inputs import file_stream
 from trendlake.storage import Folder
@@ -81,8 +81,9 @@ def read_statistics_csv(
     large = large.withColumns(
         {"region": folder_region(), "charset_name": _marked_charset(last_segment("file_path"))}
     )
-    pieces = csv_pieces(in_regions(large, regions), min(PIECE_BYTES, max_bytes_per_task))
-    return rows.unionByName(typed_records(with_fields(split_contents(pieces))))
+    piece_bytes = min(PIECE_BYTES, max_bytes_per_task)
+    texts = read_in_pieces(in_regions(large, regions), STATISTICS_COLUMNS, piece_bytes)
+    return rows.unionByName(apply_mapping(texts, CLEAN_STATISTICS))
 
 
 def watch_statistics_csv(spark: SparkSession, path: str) -> DataFrame:

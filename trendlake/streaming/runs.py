@@ -46,7 +46,13 @@ class StreamRun:
         self, rows: DataFrame, write: Callable[[DataFrame, int], None]
     ) -> StreamingQuery:
         """Hand each batch's new or changed rows to ``write``, which must be safe to repeat."""
-        writer = rows.writeStream.outputMode("update").foreachBatch(write)
+
+        def write_adaptively(batch: DataFrame, batch_id: int) -> None:
+            # A stream with state turns this off, but the writes need it to split hot keys.
+            with scoped_settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+                write(batch, batch_id)
+
+        writer = rows.writeStream.outputMode("update").foreachBatch(write_adaptively)
         return self._start(rows.sparkSession, writer)
 
     def _start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:

@@ -7,11 +7,11 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tests.support import assert_same_rows, run_sql, shared_relation
+from tests.support import assert_same_rows, chart_row, frame, run_sql, shared_relation
 from trendlake.functions.dates import chart_day
 from trendlake.models import advertising, categorization, creators, popularity, themes
 from trendlake.models.features import FIRST_HELD_OUT_DAY
-from trendlake.schemas import COUNTERS, DELIVERED_STATISTICS
+from trendlake.schemas import COUNTERS, DELIVERED_STATISTICS, STATISTICS_COLUMNS
 from trendlake.sources.inputs import read_input
 
 
@@ -183,6 +183,25 @@ def test_no_shift_of_money_would_buy_more(spark, data_dir):
         assert row.marginal_return == pytest.approx(max(other.marginal_return for other in plan))
 
 
+@pytest.mark.parametrize(
+    ("model", "row_count"),
+    [
+        (categorization.predict_categories, 2),
+        (popularity.fit_log_views, 6),
+        (popularity.predict_staying, 2),
+        (popularity.forecast_views, 1),
+        (creators.reaction_segments, 1),
+        (creators.recommend_regions, 0),
+        (themes.theme_mixes, 3),
+    ],
+)
+def test_one_training_video_is_enough_to_answer(spark, model, row_count):
+    later = {"trending_date": "24.01.03"}
+    blank = dict.fromkeys(STATISTICS_COLUMNS) | later | {"video_id": "blank"}
+    rows = [chart_row(), chart_row(video_id="new", **later), chart_row(**blank)]
+    assert len(model(frame(spark, "raw_statistics", rows)).collect()) == row_count
+
+
 @pytest.mark.parametrize(
     "query",
     [

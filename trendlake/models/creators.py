@@ -34,7 +34,8 @@ def reaction_segments(statistics: DataFrame, segments: int = 4) -> DataFrame:
     if channels.isEmpty():
         return channels.withColumn("segment", F.lit(0))
     points = channels.withColumn("features", array_to_vector(F.array(*_RATES)))
-    model = KMeans(k=segments, seed=0, maxIter=100, tol=1e-3).fit(points)
+    # The default solver fails if there are fewer different points than segments.
+    model = KMeans(k=segments, seed=0, maxIter=100, tol=1e-3, solver="row").fit(points)
     centres = [tuple(centre) for centre in model.clusterCenters()]
     numbers = F.lit([sorted(centres).index(centre) for centre in centres])
     segment = F.get(numbers, "prediction").alias("segment")

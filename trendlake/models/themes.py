@@ -4,10 +4,7 @@ A video has only a few dozen terms. On texts that short, the centres of cosine c
 categories apart far better than latent Dirichlet allocation does.
 """
 
-import operator
-
 import numpy as np
-import pandas as pd
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import IDF, CountVectorizer, ElementwiseProduct
 from pyspark.ml.linalg import Vectors
@@ -16,15 +13,15 @@ from pyspark.sql import functions as F
 
 from trendlake.models.features import TAG_MARK, in_fixed_order, tag_terms, video_texts, words
 from trendlake.operators.snapshots import complete, with_day
-from trendlake.operators.tuning import computed_once
 from trendlake.sources.inputs import read_input
 from trendlake.storage import checkpoint
 
 # Creators choose tags to say what a video is about, so a tag counts for more than a word.
 _TAG_WEIGHT = 1.5
-# A theme is part of a video's mix if it is at least this similar, relative to the closest one.
+# A theme is in a video's mix if it has more than this share of the closest one's similarity.
 _MIN_CLOSENESS = 0.5
 _KEYWORDS = 5
+_MIX = "array<struct<theme: int, weight: double>>"
 
 
 def theme_mixes(
@@ -48,7 +45,7 @@ def theme_mixes(
     ).fit(videos)
     vocabulary = counter.vocabulary
     if not vocabulary:
-        return _mixes(videos.withColumn("similarities", F.array().cast("array<double>")), [])
+        return _one_row_per_theme(videos, F.lit(None).cast(_MIX), [])
 
     counted = checkpoint(counter.transform(videos).drop("terms"))
     counted = counted.withColumn("known", F.unwrap_udt("counts").indices)
@@ -57,44 +54,44 @@ def theme_mixes(
     weigher = ElementwiseProduct(
         scalingVec=Vectors.dense(scale), inputCol="counts", outputCol="features"
     )
-    clustering = KMeans(k=themes, distanceMeasure="cosine", initMode="random", maxIter=15, seed=0)
+    clustering = KMeans(
+        k=themes, distanceMeasure="cosine", initMode="random", maxIter=15, seed=0, solver="row"
+    )
     model = clustering.fit(weigher.transform(counted.where(F.size("known") > 0)))
 
-    centres = np.array(model.clusterCenters())
+    # The last digits depend on the order in which tasks finish, and must not decide a tie.
+    centres = np.round(model.clusterCenters(), 9)
     strongest = np.argsort(-centres, kind="stable")[:, :_KEYWORDS]
     keywords = [", ".join(vocabulary[number] for number in theme) for theme in strongest]
-    similarities = _summed_rows(statistics.sparkSession, (centres * scale).T, "known")
-    return _mixes(counted.withColumn("similarities", similarities), keywords)
+    mix = _mix(statistics.sparkSession, (centres * scale).T, "known")
+    return _one_row_per_theme(counted, mix, keywords)
 
 
-def _summed_rows(spark: SparkSession, matrix: np.ndarray, row_numbers: str) -> Column:
-    """The sum of the listed rows of a matrix, whose size the model's parameters fix."""
-    shared = spark.sparkContext.broadcast(np.ascontiguousarray(matrix))
+def _mix(spark: SparkSession, pulls: np.ndarray, term_numbers: str) -> Column:
+    """A video's close themes, the closest first, weighted by their similarity to it.
 
-    @F.pandas_udf("array<double>")
-    def add_up(lists: pd.Series) -> pd.Series:
-        return lists.map(lambda numbers: shared.value[numbers].sum(axis=0))
+    ``pulls`` has a row per term and a column per theme, so the model's parameters fix its size.
+    """
+    shared = spark.sparkContext.broadcast(np.ascontiguousarray(pulls))
 
-    return add_up(row_numbers)
+    @F.udf(_MIX, useArrow=True)
+    def close_themes(numbers: list[int]) -> list[tuple[int, float]]:
+        similarity = shared.value[numbers].sum(axis=0)
+        close = np.flatnonzero(similarity > _MIN_CLOSENESS * similarity.max())
+        close = close[np.argsort(-similarity[close], kind="stable")]
+        weights = similarity[close] / similarity[close].sum()
+        return list(zip(close.tolist(), weights.round(6).tolist()))
 
+    return close_themes(term_numbers)
 
-def _mixes(videos: DataFrame, keywords: list[str]) -> DataFrame:
-    def is_close(entry: Column) -> Column:
-        return (entry.pull > 0) & (entry.pull >= F.col("least"))
 
-    entries = F.transform(
-        "similarities", lambda pull, theme: F.struct(pull.alias("pull"), theme.alias("theme"))
-    )
-    mixed = (
-        computed_once(videos, "least", _MIN_CLOSENESS * F.array_max("similarities"))
-        .withColumn("mix", F.sort_array(F.filter(entries, is_close), asc=False))
-        .withColumn("total", F.aggregate("mix.pull", F.lit(0.0), operator.add))
-    )
-    return mixed.select("video_id", "total", F.posexplode_outer("mix")).select(
+def _one_row_per_theme(videos: DataFrame, mix: Column, keywords: list[str]) -> DataFrame:
+    ranked = videos.withColumn("mix", mix).select("video_id", F.posexplode_outer("mix"))
+    return ranked.select(
         "video_id",
         "col.theme",
         (F.col("pos") + 1).alias("theme_rank"),
-        F.round(F.col("col.pull") / F.col("total"), 6).alias("weight"),
+        "col.weight",
         F.get(F.lit(keywords).cast("array<string>"), "col.theme").alias("keywords"),
     )
 

@@ -10,7 +10,6 @@ from collections.abc import Iterator
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,10 +18,10 @@ from trendlake.lake import Lake
 from trendlake.schemas import CATEGORY_FOLDER, STATISTICS_FOLDER
 from trendlake.session import ship_with_tasks
 from trendlake.sources.downloads import csv_region
-from trendlake.sources.folders import arrow_uri
 from trendlake.sources.inputs import read_input
 from trendlake.sources.raw_statistics import CHARSET_MARK, folder_region
 from trendlake.storage import Folder
+from trendlake.task_files import locate, open_file
 
 ship_with_tasks(__name__)
 
@@ -61,7 +60,7 @@ def land_files(files: DataFrame, raw_zone: str) -> DataFrame:
     zone = Folder(files.sparkSession, raw_zone)
     for folder in (STATISTICS_FOLDER, CATEGORY_FOLDER):
         zone.child(folder).create()
-    zone_uri = arrow_uri(F.lit(quote(zone.uri, safe=":/@")))
+    zone_uri = F.lit(quote(zone.uri, safe=":/@"))
     planned = plan_landing(files).withColumn("target", F.concat_ws("/", zone_uri, "zone_path"))
     source = "source_uri" if "source_uri" in files.columns else "content"
     planned.select("target", source).mapInArrow(_copy_files, "target string").count()
@@ -73,16 +72,13 @@ def land_files(files: DataFrame, raw_zone: str) -> DataFrame:
 
 def _open(source: str | bytes) -> pa.NativeFile:
     """A file, given by its URI or its content."""
-    if isinstance(source, bytes):
-        return pa.BufferReader(source)
-    system, path = FileSystem.from_uri(source)
-    return system.open_input_file(path)
+    return pa.BufferReader(source) if isinstance(source, bytes) else open_file(source)
 
 
 def _copy_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for target, source in zip(*batch.columns):
-            system, path = FileSystem.from_uri(target.as_py())
+            system, path = locate(target.as_py())
             folder = path.rpartition("/")[0]
             system.create_dir(folder)
             # Under a hidden name until complete, so a lost task leaves no torn file in view.
@@ -94,7 +90,7 @@ def _copy_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _measure_file(uri: str) -> tuple[int, str]:
-    with _open(uri) as landed:
+    with open_file(uri) as landed:
         return landed.size(), hashlib.file_digest(landed, "sha256").hexdigest()
 
 

@@ -11,11 +11,11 @@ from functools import partial
 
 import pyarrow as pa
 from pyarrow import csv
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendlake.session import ship_with_tasks
+from trendlake.task_files import open_file
 
 ship_with_tasks(__name__)
 
@@ -46,19 +46,14 @@ def read_in_pieces(
     return placed.mapInArrow(partial(_read_pieces, list(columns)), schema)
 
 
-def _open(uri: str) -> pa.NativeFile:
-    system, path = FileSystem.from_uri(uri)
-    return system.open_input_file(path)
-
-
 def _count_quotes(uri: str, start: int, end: int) -> int:
-    with _open(uri) as file:
+    with open_file(uri) as file:
         return file.read_at(end - start, start).count(b'"')
 
 
 def _read_pieces(columns: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for piece in (piece for batch in batches for piece in batch.to_pylist()):
-        with _open(piece["source_uri"]) as file:
+        with open_file(piece["source_uri"]) as file:
             start = _next_record(file, piece["start"], piece["quotes_before"])
             end = _next_record(file, piece["end"], piece["quotes_before"] + piece["quotes"])
             content = file.read_at(end - start, start)

@@ -26,8 +26,8 @@ WHOLE_FILES = (
 def read_files(spark: SparkSession, root: str, pattern: str = "*", below: str = "") -> DataFrame:
     """The files at any depth of ``root/below`` whose name matches the glob ``pattern``.
 
-    Gives ``file_path`` (relative to ``root``), ``source_uri`` (for Arrow), ``size``,
-    ``modified_at`` and ``content``. A file is opened only if its content is used.
+    Gives ``file_path`` (relative to ``root``), ``source_uri``, ``size``, ``modified_at`` and
+    ``content``. A file is opened only if its content is used.
     """
     reader = spark.read.format("binaryFile")
     files = reader.options(recursiveFileLookup=True, pathGlobFilter=pattern).load(f"{root}/{below}")
@@ -50,15 +50,10 @@ def relative_path(spark: SparkSession, root: str) -> Column:
     return F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
 
 
-def arrow_uri(hadoop_uri: Column) -> Column:
-    """An escaped URI for Arrow's file systems, which have another name for one of the schemes."""
-    return F.regexp_replace(hadoop_uri, "^s3[an]:", "s3:")
-
-
 def _described(files: DataFrame, root: str) -> DataFrame:
     return files.select(
         relative_path(files.sparkSession, root).alias("file_path"),
-        arrow_uri(F.col("_metadata.file_path")).alias("source_uri"),
+        F.col("_metadata.file_path").alias("source_uri"),
         F.col("length").alias("size"),
         F.col("modificationTime").alias("modified_at"),
         "content",

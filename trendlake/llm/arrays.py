@@ -97,9 +97,11 @@ def slices_by_size(texts: pa.Array, size: int = SLICE_BYTES) -> list[slice]:
     return [slice(first, end) for first, end in zip(cuts, [*cuts[1:], len(texts)])]
 
 
-def small_batches(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
+def small_batches(
+    batches: Iterable[pa.RecordBatch], column: str, size: int = SLICE_BYTES
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for rows in slices_by_size(batch[column]):
+        for rows in slices_by_size(batch[column], size):
             yield batch[rows]
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 
 from trendlake.llm import training
 from trendlake.llm.arrays import Words, as_binary, mix, slices_by_size, small_batches
-from trendlake.llm.corpus import valid_text
+from trendlake.llm.corpus import valid_text, with_fields
 from trendlake.llm.training import balanced_weights, minimize, sigmoid
 from trendlake.session import ship_with_tasks
 
@@ -75,7 +75,14 @@ def score_quality(
     The score depends on the whole text alone, so repeated texts score alike. Null, empty and
     blank texts have nothing to learn from and score 0. No shuffle is needed.
     """
-    return training.with_scores(docs, model.probabilities, threshold)
+    return with_fields(docs, training.verdict(docs, model.probabilities, threshold))
+
+
+def keep_accepted(
+    docs: DataFrame, model: QualityModel, threshold: float = training.THRESHOLD
+) -> DataFrame:
+    """The rows that :func:`score_quality` predicts to be good, unchanged."""
+    return docs.where(training.verdict(docs, model.probabilities, threshold)["predicted"] == 1)
 
 
 def word_vectors(docs: DataFrame) -> np.ndarray:

@@ -5,10 +5,14 @@ The folder holds ``documents``, ``labels`` and ``benchmark``, each as ``<name>.p
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendlake.llm import bpe, quality, toxicity, training_shards
+from trendlake.llm import bpe, pii, quality, toxicity, training_shards
+from trendlake.llm.decontamination import flag_contaminated
+from trendlake.llm.similarity_join import similarity_classes
+from trendlake.llm.substring_dedup import remove_repeated_passages
+from trendlake.llm.suffix_dedup import remove_repeated_bytes
 from trendlake.llm.training import in_fold
 from trendlake.llm.vocabulary import CompiledTokenizer, read_ranks
 from trendlake.sources.inputs import input_path
@@ -34,6 +38,54 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, whether it holds passages of the benchmark, and of which items."""
+    docs = read_table(spark, data_dir).select("doc_id", "text")
+    return flag_contaminated(docs, read_table(spark, data_dir, "benchmark")).drop("text")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, the words that earlier ones already have, and a digest of the rest."""
+    return remove_repeated_passages(read_table(spark, data_dir)).select(
+        "doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256")
+    )
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, its personal data by kind, and all the spans that sanitising replaces."""
+
+    def of_kind(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        parts = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(parts, ",")
+
+    return pii.sanitise(read_table(spark, data_dir)).select(
+        "doc_id",
+        *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in pii.ENTITY_KINDS),
+        F.sha2(listed(of_kind(*pii.ENTITY_KINDS)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+        F.sha2("sanitised_text", 256).alias("sanitised_sha256"),
+    )
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, its class of near copies and the number of documents that are like it."""
+    return similarity_classes(read_table(spark, data_dir))
+
+
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, the bytes in long strings that occur twice, and a digest of the rest."""
+    return remove_repeated_bytes(read_table(spark, data_dir)).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("removed_spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's quality, by a model that saw no label of the held-out quarter."""
     docs, held_out = read_table(spark, data_dir), in_fold(2, 4)

@@ -26,6 +26,7 @@ from trendlake.llm.arrays import (
     run_starts,
     slices_by_size,
 )
+from trendlake.llm.corpus import with_fields
 from trendlake.llm.training import balanced_weights, minimize, sigmoid
 from trendlake.session import ship_with_tasks
 
@@ -149,7 +150,8 @@ def score_toxicity(
     The score depends on the whole text alone, so repeated texts score alike. Null, empty and
     blank texts have no n-gram and get the score of the bias. No shuffle is needed.
     """
-    return training.with_scores(docs, partial(_probabilities, *model.log_odds()), threshold)
+    score = partial(_probabilities, *model.log_odds())
+    return with_fields(docs, training.verdict(docs, score, threshold))
 
 
 def _probabilities(by_bucket: np.ndarray, constant: float, texts: pa.Array) -> np.ndarray:

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trendlake.llm.corpus import batch_function, settle, share, valid_text, with_fields
+from trendlake.llm.corpus import batch_function, settle, share, valid_text
 from trendlake.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -52,15 +52,15 @@ def labelled_sample(
     return sample["text"].combine_chunks(), sample["label"].to_numpy()
 
 
-def with_scores(docs: DataFrame, score: Callable[[pa.Array], np.ndarray], threshold: float) -> DataFrame:
-    """Add ``score`` and ``predicted``. The model behind ``score`` has a fixed size."""
+def verdict(docs: DataFrame, score: Callable[[pa.Array], np.ndarray], threshold: float) -> Column:
+    """A struct of ``score`` and ``predicted``. The model behind ``score`` has a fixed size."""
     shared = share(docs, score)
 
     def judge(texts: pa.Array):
         scores = shared.value(texts).astype(np.float64)
         return scores, (scores >= threshold).astype(np.int32)
 
-    return with_fields(docs, batch_function(judge, "score double, predicted int")(valid_text()))
+    return batch_function(judge, "score double, predicted int")(valid_text())
 
 
 def balanced_weights(labels: np.ndarray) -> np.ndarray:

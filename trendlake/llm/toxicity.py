@@ -39,7 +39,7 @@ DIMENSIONS = 8
 # Every bag also holds this many empty n-grams, so that one n-gram cannot condemn a short text.
 _PADDING = 500
 _EMBEDDING_RATE, _SOFTMAX_RATE = 0.5, 0.05
-_STANDARD_ERRORS = 2.5
+_STANDARD_ERRORS = 2
 
 
 @dataclass(frozen=True)

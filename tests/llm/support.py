@@ -41,7 +41,7 @@ def odd_rows():
         (9002, ""),
         (9003, " \t\n\r\x0b\x0c"),
         (9004, "one"),
-        (9005, "﻿😀 漢字 é́ \x00 İß x\x1cy"),
+        (9005, "\ufeff😀 漢字\xa0é\u0301 \x00 İß\u2028x\x1cy"),
         (None, shared),
         (None, text(70, "no id")),
         (None, None),

@@ -100,7 +100,7 @@ def test_the_sample_is_bounded_balanced_and_of_whole_texts(spark):
 
 
 def test_words_with_the_same_neighbours_have_the_same_vector(spark):
-    rows = [(n, f"the {pet} {verb}") for n, pet in enumerate(["cat", "dog"]) for verb in prose(30, 0)]
+    rows = [(1, f"the {pet} {verb}") for pet in ("cat", "dog") for verb in prose(30, 0)]
     rows += [(2, f"{word} therefore so") for word in prose(30, 1)]
     vectors = quality.word_vectors(frame(spark, rows))
     assert np.array_equal(vectors, quality.word_vectors(frame(spark, rows).repartition(5)))

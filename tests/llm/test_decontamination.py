@@ -45,7 +45,8 @@ def benchmark(spark, items):
 def test_every_pattern_of_substitutions_leaves_a_mask_whole():
     masks = [[at for at, used in enumerate(mask) if used == "1"] for mask in decontamination.MASKS]
     for agreeing in combinations(range(decontamination.WINDOW), decontamination.MIN_AGREEING):
-        assert any({start + at for at in mask} <= set(agreeing) for mask in masks for start in agreeing)
+        placed = ({start + at for at in mask} for mask in masks for start in agreeing)
+        assert any(seed <= set(agreeing) for seed in placed)
 
 
 @pytest.mark.parametrize("broadcast", [True, False])
@@ -75,7 +76,8 @@ def test_an_overlap_is_located_despite_case_and_punctuation(spark):
 
 
 def test_odd_rows(spark):
-    items = [(1, text(30, "shared")), (None, text(20, "no id")), (2, None), (3, ""), (4, "la " * 20)]
+    items = [(1, text(30, "shared")), (None, text(20, "no id"))]
+    items += [(2, None), (3, ""), (4, "la " * 20)]
     rows, extra = support.odd_rows() + [(1, "la " * 500)], support.clashing("item_ids", "overlaps")
     docs, expected = frame(spark, rows, **extra), bag(brute_force(rows, items))
     result = flag_contaminated(docs, benchmark(spark, items))

@@ -50,8 +50,8 @@ def check(result):
 
 
 def test_fragments_glued_together_at_random(spark):
-    parts = ["a@b.co", "@", ".", "-", " ", "+", "+1 (555) 010-0199", "4111 1111 1111 1111", "1.2.3.4"]
-    parts += ["256", "0", "00000000000000000000001", "_x", "😀", "é", "﻿", "\n", "٣", "7."]
+    parts = ["a@b.co", "+1 (555) 010-0199", "4111 1111 1111 1111", "1.2.3.4", *"@.- +"]
+    parts += ["256", "0", "00000000000000000000001", "_x", "😀", "é", "\ufeff", "\n", "٣", "7."]
     rng = random.Random(0)
     rows = [(n, "".join(rng.choices(parts, k=rng.randrange(25)))) for n in range(1500)]
     result = pii.sanitise(frame(spark, rows))
@@ -74,7 +74,8 @@ def test_odd_rows(spark):
 
 
 def test_endless_runs_neither_overflow_the_stack_nor_take_quadratic_time(spark):
-    rows = [(1, "1" * 500_000), (2, "1 " * 250_000), (3, "a" * 500_000 + "@"), (4, "a@b" + ".c" * 250_000)]
+    runs = ["1" * 500_000, "1 " * 250_000, "a" * 500_000 + "@", "a@b" + ".c" * 250_000]
+    rows = list(enumerate(runs, start=1))
     found = tuples(pii.sanitise(frame(spark, rows)), "doc_id", "spans.end")
     assert found == [(1, []), (2, []), (3, []), (4, [500_003])]
 

@@ -41,7 +41,8 @@ def check(result, rows, window):
 @pytest.mark.parametrize("window", [2, 7, 12])
 def test_a_graph_full_of_branches_and_cycles(spark, window):
     rng = random.Random(window)
-    rows = [(rng.randrange(60), " ".join(rng.choices("ab", k=rng.randrange(70)))) for _ in range(80)]
+    texts = [" ".join(rng.choices("ab", k=rng.randrange(70))) for _ in range(80)]
+    rows = [(rng.randrange(60), body) for body in texts]
     check(remove_repeated_passages(frame(spark, rows), window), rows, window)
 
 

@@ -41,7 +41,9 @@ def test_a_fibonacci_word_recurses_deeply():
 
 def brute_force(rows, window):
     texts = [(doc_id, (body or "").encode()) for doc_id, body in rows]
-    counts = Counter(data[at : at + window] for _, data in texts for at in range(len(data) - window + 1))
+    counts = Counter(
+        data[at : at + window] for _, data in texts for at in range(len(data) - window + 1)
+    )
     for doc_id, data in texts:
         gone = [False] * len(data)
         for start in range(len(data) - window + 1):

@@ -25,12 +25,12 @@ from trendlake.llm.training_shards import (
 )
 from trendlake.llm.vocabulary import SPLIT_PATTERN, CompiledTokenizer, read_ranks
 
-FRAGMENTS = [*" \n\t\r\x1c\x85\xa0 　'.-=<>0a", "'s", "'ll", "the", "ing", "é", "漢", "😀"]
+FRAGMENTS = [*" \n\t\r\x1c\x85\xa0\u2003\u3000'.-=<>0aé漢😀", "'s", "'ll", "the", "ing"]
 AWKWARD = st.lists(st.sampled_from([*FRAGMENTS, "<|endoftext|>", "< >"]), max_size=40).map("".join)
 
 
 def library(ranks):
-    return tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
 def encoded(tokenizer, texts):
@@ -55,14 +55,14 @@ def compiled():
 
 
 @settings(max_examples=400, deadline=None, database=None)
-@given(texts=st.lists(AWKWARD | st.text(st.characters(max_codepoint=0x4FF)), min_size=1, max_size=4))
+@given(st.lists(AWKWARD | st.text(st.characters(max_codepoint=0x4FF)), min_size=1, max_size=4))
 def test_any_text_is_encoded_as_the_library_does(backtracking, compiled, expected, texts):
     assert encoded(backtracking, texts) == encoded(compiled, texts) == list(map(expected, texts))
 
 
 def test_long_runs_and_every_token_of_the_vocabulary(backtracking, expected):
     rng = random.Random(0)
-    texts = [unit * count for unit in ["a", "-", "=", "0", "ab", " ", "\n"] for count in range(1, 140)]
+    texts = [unit * count for unit in [*"a-=0 \n", "ab"] for count in range(1, 140)]
     texts += ["".join(rng.choices("aeinrst", k=20_000)), "." * 20_001]
     tokens = [token.decode(errors="ignore") for token in queries.default_ranks()]
     texts += tokens + [rng.choice(tokens) + rng.choice(tokens).strip() for _ in range(20_000)]
@@ -78,7 +78,8 @@ def test_a_vocabulary_for_many_languages():
 
 def test_odd_rows_go_there_and_back(spark, backtracking, expected):
     rows, extra = support.odd_rows(), support.clashing("n_tokens", "decoded")
-    result = decode_documents(encode_documents(frame(spark, rows, **extra), backtracking), backtracking)
+    with_ids = encode_documents(frame(spark, rows, **extra), backtracking)
+    result = decode_documents(with_ids, backtracking)
     assert tuples(result, "doc_id", "text") == bag(rows)
     for row in result.collect():
         assert row.token_ids == expected(row.text or "") and row.n_tokens == len(row.token_ids)
@@ -91,8 +92,9 @@ def test_broken_bytes_and_unknown_ids(spark, backtracking):
     # The text is deliberately not UTF-8.
     broken = spark.sql("SELECT 1 AS doc_id, CAST(X'61FF62' AS STRING) AS text")
     packed = encode_documents(broken, backtracking, packed=True)
-    assert decode_documents(packed, backtracking).first().decoded == "a�b".encode()
-    ids = spark.createDataFrame([(None,), ([],), ([64],), ([None],), ([10**6],)], "token_ids array<int>")
+    assert decode_documents(packed, backtracking).first().decoded == "a\ufffdb".encode()
+    lists = [None, [], [64], [None], [10**6]]
+    ids = spark.createDataFrame([(ids,) for ids in lists], "token_ids array<int>")
     decoded = [row.decoded for row in decode_documents(ids, backtracking).collect()]
     assert decoded == [b"", b"", b"a", None, None]
 
@@ -100,7 +102,8 @@ def test_broken_bytes_and_unknown_ids(spark, backtracking):
 def test_the_round_trip_query(spark, sample_dir, expected):
     def digests(doc_id, body):
         ids = np.array(expected(body), "<u4")
-        return doc_id, len(ids), *(hashlib.sha256(data).hexdigest() for data in (ids, body.encode()))
+        hashes = (hashlib.sha256(data).hexdigest() for data in (ids, body.encode()))
+        return doc_id, len(ids), *hashes
 
     wanted = bag(digests(*row) for row in support.stored_rows(spark, sample_dir))
     assert tuples(queries.token_round_trip(spark, sample_dir), "*") == wanted
@@ -123,17 +126,20 @@ def test_shards_hold_every_document_in_shuffled_slots(spark, compiled, expected,
     rows, folder = support.odd_rows() + [(n, text(n, n)) for n in range(99)], tmp_path / "a b%20"
     docs = frame(spark, rows, **support.clashing("slot", "ids", "part"))
     index = write_shards(docs, compiled, str(folder), 5, 500, 128).collect()
-    layout, sequences = read_layout(folder.as_uri()), np.array(list(iter_sequences(folder.as_uri())))
+    layout = read_layout(folder.as_uri())
+    sequences = np.array(list(iter_sequences(folder.as_uri())))
     slots = permute(np.arange(layout.n_sequences), layout.n_sequences, 5)
     stream = sequences[slots].ravel()
     assert set(stream[layout.n_tokens - 1 :]) == {compiled.end_of_text}
 
     owners = []
     for part in sorted(index, key=lambda part: (part.sequence, part.position)):
-        assert (part.slot, part.sequence * 500 + part.position) == (slots[part.sequence], len(owners))
+        assert part.slot == slots[part.sequence]
+        assert part.sequence * 500 + part.position == len(owners)
         owners += [part.doc_id] * part.n_tokens
     ends = np.flatnonzero(stream[: layout.n_tokens] == compiled.end_of_text)
-    stored = [(owners[end], stream[start:end].tolist()) for start, end in zip([0, *(ends + 1)], ends)]
+    starts = [0, *(ends + 1)]
+    stored = [(owners[end], stream[start:end].tolist()) for start, end in zip(starts, ends)]
     assert bag(stored) == bag((doc_id, expected(body or "")) for doc_id, body in rows)
     ids = [doc_id for doc_id, _ in stored]
     assert ids == [None] * 3 + sorted(ids[3:])
@@ -141,7 +147,8 @@ def test_shards_hold_every_document_in_shuffled_slots(spark, compiled, expected,
     sizes = [path.stat().st_size for path in sorted(folder.glob("shard-*"))]
     assert set(sizes[:-1]) == {128 * 500 * 2} and len(sizes) == layout.n_shards > 3
     for first in (1, 128, 300, layout.n_sequences):
-        assert np.array_equal(np.reshape(list(iter_sequences(folder.as_uri(), first)), (-1, 500)), sequences[first:])
+        rest = list(iter_sequences(folder.as_uri(), first))
+        assert np.array_equal(np.reshape(rest, (-1, 500)), sequences[first:])
     resumed = read_shards(spark, str(folder), 300).orderBy("slot").collect()
     assert b"".join(row.ids for row in resumed) == sequences[300:].tobytes()
 
@@ -160,7 +167,8 @@ def test_shards_do_not_depend_on_partitions_or_waves(spark, compiled, tmp_path):
 
 def test_an_empty_table_gives_no_shard(spark, compiled, tmp_path):
     assert write_shards(frame(spark, []), compiled, str(tmp_path)).isEmpty()
-    assert read_shards(spark, str(tmp_path)).isEmpty() and not list(iter_sequences(tmp_path.as_uri()))
+    assert read_shards(spark, str(tmp_path)).isEmpty()
+    assert not list(iter_sequences(tmp_path.as_uri()))
 
 
 def test_the_training_order_query(spark, sample_dir, expected):

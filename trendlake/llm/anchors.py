@@ -83,7 +83,8 @@ def span_lists(
     texts: np.ndarray, starts: np.ndarray, ends: np.ndarray, bounds: np.ndarray
 ) -> tuple[pa.Array, np.ndarray]:
     """Merged spans as a list per text, counted from its start, and their total length per text."""
-    spans = pa.StructArray.from_arrays([starts - bounds[texts], ends - bounds[texts]], ["start", "end"])
+    edges = [starts - bounds[texts], ends - bounds[texts]]
+    spans = pa.StructArray.from_arrays(edges, ["start", "end"])
     list_bounds = np.searchsorted(texts, np.arange(len(bounds)))
     lists = pa.ListArray.from_arrays(pa.array(list_bounds, pa.int32()), spans)
     return lists, np.diff(bounds_of(ends - starts)[list_bounds])

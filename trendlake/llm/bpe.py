@@ -94,7 +94,7 @@ class BacktrackingTokenizer(Tokenizer):
         return array(self.id_type.char, tokens).tobytes()
 
     def _compatible(self, left: int, right: int) -> bool:
-        """Undo the merges of both tokens, latest first, and see if one across them comes earlier."""
+        """Undo both tokens' merges, latest first, and see if one across them comes earlier."""
         limit = self.end_of_text
         while self._merged.get((left, right), limit) >= limit:
             left_parts, right_parts = self._parts.get(left), self._parts.get(right)

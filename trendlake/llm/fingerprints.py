@@ -56,7 +56,8 @@ def fingerprint(column: str, samples: int = SAMPLES, seed: int = 0) -> Column:
 
 def likeness(left: Column, right: Column) -> Column:
     """The share of equal samples in two fingerprints, which estimates the texts' similarity."""
-    samples = [F.regexp_extract_all(side, F.lit(f".{{{_HEX_DIGITS}}}"), 0) for side in (left, right)]
+    one_sample = F.lit(f".{{{_HEX_DIGITS}}}")
+    samples = [F.regexp_extract_all(side, one_sample, 0) for side in (left, right)]
     agreeing = F.array_remove(F.zip_with(*samples, lambda a, b: a == b), False)
     return F.try_divide(F.array_size(agreeing) * _HEX_DIGITS, F.octet_length(left))
 

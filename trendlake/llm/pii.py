@@ -57,7 +57,7 @@ class _Kind(NamedTuple):
     is_valid: Callable[[Column], Column]
 
 
-# Look-behinds and possessive repeats change no match. They keep the search linear and off the stack.
+# Look-behinds and possessive repeats change no match, but keep the search linear and off the stack.
 _EMAIL = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
 _IP = r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 _CARD = r"[0-9](?:[ -]?[0-9])++"
@@ -151,19 +151,24 @@ def _generalised(term: Column) -> Column:
 
 
 def _with_generalisations(distinct_terms: Column) -> Column:
-    return let(distinct_terms, lambda own: F.concat(own, F.array_distinct(F.transform(own, _generalised))))
+    def extended(own: Column) -> Column:
+        return F.concat(own, F.array_distinct(F.transform(own, _generalised)))
+
+    return let(distinct_terms, extended)
 
 
 def _mentions(docs: DataFrame) -> DataFrame:
-    """Each document's ``copies``, each ``entity`` in it, and the distinct terms in its ``context``."""
+    """Each document's ``copies``, each ``entity`` in it, and the terms in its ``context``."""
 
     def describe(rank: int, kind: _Kind, match: Column) -> Column:
         before = F.slice(F.reverse(terms(match["before"])), 1, CONTEXT_WORDS)
         after = F.slice(terms(match["after"]), 1, CONTEXT_WORDS)
         entity = F.concat(F.lit(f"{kind.name}:"), kind.normal_form(match["value"]))
-        return F.struct(entity.alias("entity"), match["start"].alias("start"), F.concat(before, after).alias("context"))
+        context = F.concat(before, after).alias("context")
+        return F.struct(entity.alias("entity"), match["start"].alias("start"), context)
 
-    found = docs.select(*row_key(), F.inline(let(valid_text(), lambda text: _entities(text, describe))))
+    described = let(valid_text(), lambda text: _entities(text, describe))
+    found = docs.select(*row_key(), F.inline(described))
     context = _with_generalisations(F.array_distinct(F.flatten(F.collect_list("context"))))
     return settle(
         found.groupBy(*found.columns)
@@ -193,7 +198,8 @@ def _disclosing_terms(
     scored = pairs.join(frequencies, "term").withColumn("disclosure", F.try_divide(mutual, content))
     risky = settle(scored.where(F.col("disclosure") > max_disclosure))
     is_general = F.col("term").endswith("*")
-    general = risky.where(is_general).select("entity", F.col("term").alias("general"), F.lit(True).alias("discloses"))
+    general = risky.where(is_general).select("entity", "term", F.lit(True))
+    general = general.toDF("entity", "general", "discloses")
     return (
         risky.where(~is_general)
         .withColumn("general", _generalised(F.col("term")))
@@ -244,7 +250,8 @@ def _results(text: Column, spans: Column) -> Column:
         return span["end"] > span["covered"]
 
     def public(span: Column) -> Column:
-        return F.struct(*(span[name].alias(name) for name in ("kind", "start", "end", "replacement")))
+        fields = ("kind", "start", "end", "replacement")
+        return F.struct(*(span[name].alias(name) for name in fields))
 
     def rewritten(wide: Column) -> Column:
         def between(start: Column, end: Column) -> Column:

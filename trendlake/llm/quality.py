@@ -124,7 +124,8 @@ def _rows(words: Words, hashes: np.ndarray) -> np.ndarray:
         kinds[first : last + 1] = first
     kinds[128:] = ord("a")
     last_but_one = np.maximum(words.ends - 2, words.starts)
-    first, inner, last = (kinds[words.data[at]] for at in (words.starts, last_but_one, words.ends - 1))
+    places = words.starts, last_but_one, words.ends - 1
+    first, inner, last = (kinds[words.data[place]] for place in places)
     outlines = mix(first << 16 | inner << 8 | last) & (OUTLINE_ROWS - 1)
     return np.column_stack([hashes & (WORD_ROWS - 1), WORD_ROWS + outlines]).astype(np.int64)
 

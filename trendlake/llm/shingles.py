@@ -1,5 +1,7 @@
 """Sets of word n-grams within a task: making them, signing them and intersecting them."""
 
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -29,7 +31,7 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     missing = np.maximum(width - np.diff(words.bounds), 0)
     padded = np.insert(words.hashes(), np.repeat(words.bounds[1:], missing), 0)
     bounds, shingles = words.bounds + bounds_of(missing), mix(window_hashes(padded, width))
-    in_order = (np.sort(shingles[start : end - width + 1]) for start, end in zip(bounds, bounds[1:]))
+    in_order = (np.sort(shingles[start : end - width + 1]) for start, end in pairwise(bounds))
     return [own[run_starts(own)] for own in in_order]
 
 

@@ -5,7 +5,7 @@ as sorted labels. Texts under one node are candidates. A text's prefix is shorte
 the threshold would meet with the target recall, and beyond that wherever the trie is so sparse that
 more recall costs little. Candidates are then compared exactly.
 
-Pairs are never rows, since a group of near copies has too many. Texts are put in *blocks* of bounded
+Pairs are never rows, as a group of near copies has too many. Texts are put in *blocks* of bounded
 size, near neighbours together, and a text visits every block that holds one of its candidates.
 """
 
@@ -90,7 +90,7 @@ def similarity_classes(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
 def keep_one_per_class(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
     """Of each class of :func:`similarity_classes`, the one row with the least id, unchanged.
 
-    A null id comes last. Between rows with equal ids, a hash of the text and then of the row decides.
+    A null id comes last. Between equal ids, a hash of the text and then of the row decides.
     """
     keepers = _classes(docs, _distinct_sets(_signed(docs, forest)), forest)[1]
     rows = docs.select(*row_key(), F.struct("*").alias("row"))
@@ -132,7 +132,7 @@ def _signed(docs: DataFrame, forest: Forest) -> DataFrame:
         for level in depths[:-1]:
             labels = labels << _DIGIT_BITS | paths[:, level] >> 64 - _DIGIT_BITS
         bounds = np.arange(len(texts) + 1) * forest.trees
-        return set_digests(sets), [len(own) for own in sets], as_lists(labels.view(np.int64), bounds)
+        return set_digests(sets), list(map(len, sets)), as_lists(labels.view(np.int64), bounds)
 
     rows = docs.select("doc_id", *row_key(), valid_text().alias("text"))
     signature = batch_function(sign, "digest binary, shingles long, labels array<long>")("text")
@@ -149,9 +149,10 @@ def _distinct_sets(signed: DataFrame) -> DataFrame:
 
 
 def _nodes(sets: DataFrame, forest: Forest) -> DataFrame:
-    """For each ``set`` and tree, the ``node`` at which it has company, and the ``least`` set there."""
+    """For each ``set`` and tree, the ``node`` where it has company, and its ``least`` set."""
     entries = sets.select("set", F.posexplode("labels").alias("tree", "label"))
-    leaves = entries.groupBy("tree", "label").agg(F.count("*").alias("sets"), F.min("set").alias("least"))
+    below = F.count("*").alias("sets"), F.min("set").alias("least")
+    leaves = entries.groupBy("tree", "label").agg(*below)
 
     def prefix(depth: int) -> Column:
         return F.shiftright("label", _DIGIT_BITS * (forest.depths[-1] - depth))
@@ -179,10 +180,12 @@ def _visits(docs: DataFrame, sets: DataFrame, forest: Forest) -> DataFrame:
     """Texts sorted by the block that is their ``host``: first its members, then its visitors."""
     nodes = settle(_nodes(sets, forest))
     homes = nodes.groupBy("set").agg(F.min("least").alias("home")).join(sets, "set")
-    loads = homes.groupBy("home").agg(F.sum(F.greatest("shingles", F.lit(_MIN_TEXT_LOAD))).alias("load"))
+    load = F.sum(F.greatest("shingles", F.lit(_MIN_TEXT_LOAD)))
+    loads = homes.groupBy("home").agg(load.alias("load"))
     part = F.pmod(F.xxhash64("digest"), F.ceil(F.col("load") / forest.block_shingles))
     block = F.struct("load", "home", part.alias("part"))
-    placed = settle(homes.join(loads, "home").select("set", "copies", "first.*", block.alias("block")))
+    placed = homes.join(loads, "home").select("set", "copies", "first.*", block.alias("block"))
+    placed = settle(placed)
 
     # Of two blocks, the texts of the lighter one travel.
     members = nodes.join(placed, "set").select("node", "set", "block")
@@ -232,7 +235,7 @@ def _comparisons(batches: Iterator[pa.RecordBatch], forest: Forest):
 
 
 def _link_totals(batches: Iterator[pa.RecordBatch], forest: Forest) -> Iterator[tuple[int, ...]]:
-    """For each block and linked set: the set, its links there, and a set that it is connected to."""
+    """For each block and linked set: the set, its links there, and a set connected to it."""
     for members, visits in _comparisons(batches, forest):
         roots, links = members["set"].copy(), np.zeros_like(members["copies"])
         for row, linked, _ in visits:
@@ -246,15 +249,17 @@ def _link_totals(batches: Iterator[pa.RecordBatch], forest: Forest) -> Iterator[
 
 
 def _classes(docs: DataFrame, sets: DataFrame, forest: Forest) -> tuple[DataFrame, DataFrame]:
-    """Each set with its ``class`` and ``n_links``, and each class with its first row, ``keeper``."""
+    """Each set with its ``class`` and ``n_links``, and each class with its ``keeper``."""
 
     def totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = _link_totals(batches, forest)
         while part := list(islice(rows, 10_000)):
             yield pa.record_batch(list(np.array(part, np.int64).T), ["set", "links", "root"])
 
-    found = settle(_visits(docs, sets, forest).mapInArrow(totals, "set long, links long, root long"))
-    linked = settle(found.groupBy("set").agg(F.sum("links").alias("links"), F.min("root").alias("node")))
+    visits = _visits(docs, sets, forest)
+    found = settle(visits.mapInArrow(totals, "set long, links long, root long"))
+    over_blocks = F.sum("links").alias("links"), F.min("root").alias("node")
+    linked = settle(found.groupBy("set").agg(*over_blocks))
     # Blocks have connected their own texts, so only the links between their roots remain.
     bridges = found.join(linked, "set").where(F.col("root") != F.col("node"))
     components = connected_components(bridges.select("root", "node").toDF("a", "b").distinct())

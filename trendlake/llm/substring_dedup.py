@@ -86,7 +86,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> Dat
         words = Words.of(texts)
         owners, starts, ends = merged_spans(removed, words.bounds)
         lists, n_removed = span_lists(owners, starts, ends, words.bounds)
-        kept, n_words = np.flatnonzero(outside(starts, ends, len(words.starts))), np.diff(words.bounds)
+        kept = np.flatnonzero(outside(starts, ends, len(words.starts)))
+        n_words = np.diff(words.bounds)
         return n_words, n_removed, lists, words.joined(kept, bounds_of(n_words - n_removed))
 
     name = free_name(docs, "removals")
@@ -163,7 +164,7 @@ def _walks(reads: DataFrame, window: int) -> DataFrame:
 
 
 def _unitigs(reads: DataFrame, window: int) -> DataFrame:
-    """Each read cut at junctions: the first ``node`` and ``edge`` of each part, and its ``edges``."""
+    """Reads cut at junctions: the first ``node`` and ``edge`` of each part, and its ``edges``."""
     walks = _walks(reads, window)
     branches = (F.min("turn") != F.max("turn")) | (F.min("turn") == 0)
     junctions = settle(walks.groupBy("node").agg(branches.alias("branches")).where("branches"))
@@ -178,7 +179,7 @@ def _unitigs(reads: DataFrame, window: int) -> DataFrame:
 
 
 def _sourced_spans(unitigs: DataFrame) -> DataFrame:
-    """Maximal paths in a read that also lie at ``source_offset`` in the earliest ``source`` read."""
+    """Maximal paths in a read that lie at ``source_offset`` in their earliest ``source``."""
     identity = ["node", "edge", "edges"]
     earliest = unitigs.groupBy(*identity).agg(
         F.min(F.struct("first_doc", "read", "offset")).alias("earliest")
@@ -209,7 +210,8 @@ def _verified(spans: DataFrame, reads: DataFrame, window: int) -> DataFrame:
 
     def words_from(offset: str) -> Column:
         size = f"(edges + {window - 1})"
-        return F.expr(f"substring_index(substring_index(words, ' ', {offset} + {size}), ' ', -{size})")
+        up_to_end = f"substring_index(words, ' ', {offset} + {size})"
+        return F.expr(f"substring_index({up_to_end}, ' ', -{size})")
 
     own = spans.join(reads, "read").withColumn("passage", words_from("offset")).drop("words")
     return (

@@ -81,7 +81,8 @@ def remove_repeated_bytes(
     repeats = settle(_repeats(settle(_pieces(suspects, texts, window)), window, shard_bytes))
 
     span = F.struct(*((F.col("offset") + F.col(edge)).alias(edge) for edge in ("start", "end")))
-    removals = suspects.join(repeats, _PIECE).groupBy(*ROW_KEY).agg(F.collect_set(span).alias("spans"))
+    by_document = suspects.join(repeats, _PIECE).groupBy(*ROW_KEY)
+    removals = by_document.agg(F.collect_set(span).alias("spans"))
     name = free_name(docs, "removals")
     results = batch_function(_cut, _RESULTS)(whole_text(), F.col(name)["spans"])
     return with_fields(attach(docs, settle(removals), name), results).drop(name)
@@ -104,9 +105,11 @@ def _runs(texts: DataFrame, window: int) -> DataFrame:
             parts = []
             for first in range(0, len(data), _WINDOWS_AT_ONCE):
                 block = data[first : first + _WINDOWS_AT_ONCE + window - 1]
-                owners, starts, found = _block_runs(block, (bounds - first).clip(0, len(block)), window)
+                block_bounds = (bounds - first).clip(0, len(block))
+                owners, starts, found = _block_runs(block, block_bounds, window)
                 keys = {key: batch[key].take(owners) for key in ROW_KEY}
-                parts.append(pa.record_batch(keys | {"offset": first + starts - bounds[owners]} | found))
+                offsets = first + starts - bounds[owners]
+                parts.append(pa.record_batch(keys | {"offset": offsets} | found))
             if parts:
                 yield pa.concat_batches(parts)
 
@@ -132,7 +135,7 @@ def _block_runs(data: np.ndarray, bounds: np.ndarray, window: int):
 
 
 def _pieces(suspects: DataFrame, texts: DataFrame, window: int) -> DataFrame:
-    """Each distinct piece with its ``copies`` and its ``bytes``, from the first text that has it."""
+    """Each distinct piece with its ``copies`` and its ``bytes``, from the first text with it."""
     first = F.min(F.struct(*ROW_KEY, "offset", "windows")).alias("first")
     wanted = (
         suspects.groupBy(*_PIECE)
@@ -146,7 +149,8 @@ def _pieces(suspects: DataFrame, texts: DataFrame, window: int) -> DataFrame:
     return (
         sources.join(wanted, ROW_KEY)
         .select("text", F.inline(F.sort_array("wanted")))
-        .select(*_PIECE, "copies", F.substring("text", start.cast("int"), length.cast("int")).alias("bytes"))
+        .withColumn("bytes", F.substring("text", start.cast("int"), length.cast("int")))
+        .select(*_PIECE, "copies", "bytes")
     )
 
 
@@ -164,12 +168,14 @@ def _repeats(pieces: DataFrame, window: int, shard_bytes: int) -> DataFrame:
         .withColumn("bytes", F.substring("bytes", F.col("start") + 1, F.lit(window)))
         .withColumns({"route": F.xxhash64("bytes"), "check": F.xxhash64(F.lit(1), "bytes")})
     )
-    singles = windows.groupBy("route", "check", "bytes").sum("copies").toDF(*_PIECE, "bytes", "copies")
+    singles = windows.groupBy("route", "check", "bytes").sum("copies")
+    singles = singles.toDF(*_PIECE, "bytes", "copies")
     repeated = _search_shards(singles, window, shard_bytes).select(*_PIECE).toDF("route", "check")
     in_crowded = windows.join(repeated, ["route", "check"]).select(
         *_PIECE, "start", (F.col("start") + window).alias("end")
     )
-    return _search_shards(pieces.join(crowded, "anchor", "anti"), window, shard_bytes).union(in_crowded)
+    others = pieces.join(crowded, "anchor", "anti")
+    return _search_shards(others, window, shard_bytes).union(in_crowded)
 
 
 def _search_shards(pieces: DataFrame, window: int, shard_bytes: int) -> DataFrame:

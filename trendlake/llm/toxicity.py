@@ -79,7 +79,8 @@ class _Bags(NamedTuple):
         ngrams, bounds = _ngrams(spelled.dictionary)
         totals = np.bincount(owners, counts * np.diff(bounds)[words], len(texts)) + _PADDING
         shares = (counts / totals[owners]).astype(np.float32)
-        return cls(len(texts), owners.astype(np.int32), words.astype(np.int32), shares, ngrams, bounds)
+        entries = owners.astype(np.int32), words.astype(np.int32), shares
+        return cls(len(texts), *entries, ngrams, bounds)
 
     def mean(self, by_ngram: np.ndarray) -> np.ndarray:
         """For each text, the mean of a value over its n-grams."""
@@ -159,7 +160,7 @@ def _probabilities(by_bucket: np.ndarray, constant: float, texts: pa.Array) -> n
 
 
 def fit_toxicity(texts: pa.Array, labels: np.ndarray, steps: int = 100) -> ToxicityModel:
-    """Train embeddings and softmax together on the cross-entropy, with both classes weighing alike."""
+    """Train embeddings and softmax together on the cross-entropy. Both classes weigh alike."""
     parts = [(rows, _Bags.of(texts[rows])) for rows in slices_by_size(texts, 2**19)]
     evidence = _evidence(parts, labels)
     buckets = np.flatnonzero(evidence)
@@ -175,7 +176,8 @@ def fit_toxicity(texts: pa.Array, labels: np.ndarray, steps: int = 100) -> Toxic
         # With two classes, the errors of the two logits are opposite, and one pass serves both.
         by_ngram, pulls, total = embeddings @ weights @ signs, np.zeros(len(buckets)), 0.0
         for rows, bags in parts:
-            errors = (sigmoid(bags.mean(by_ngram) + bias @ signs) - labels[rows]) * row_weights[rows]
+            predicted = sigmoid(bags.mean(by_ngram) + bias @ signs)
+            errors = (predicted - labels[rows]) * row_weights[rows]
             pulls += bags.spread(errors, len(buckets))
             total += errors.sum()
         by_logit = np.outer(pulls, signs)

@@ -32,7 +32,8 @@ def labelled_sample(
     with both labels has label 1, and a repeated text counts once.
     """
     known = labels.select("doc_id", F.col(label).cast("int").alias("label"))
-    known = known.where(F.col("label").isin(0, 1)).groupBy("doc_id").agg(F.max("label").alias("label"))
+    known = known.where(F.col("label").isin(0, 1))
+    known = known.groupBy("doc_id").agg(F.max("label").alias("label"))
     known = known.join(docs.select("doc_id").distinct(), "doc_id")
     negative, positive = (
         known.where(F.col("label") == value).orderBy(F.xxhash64("doc_id")).limit(max_rows // 2)
@@ -83,7 +84,8 @@ def minimize(
     squares = [np.zeros_like(parameter) for parameter in parameters]
     for step in range(1, steps + 1):
         correction = (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
-        for value, gradient, rate, mean, square in zip(parameters, gradients(), rates, means, squares):
+        state = zip(parameters, gradients(), rates, means, squares)
+        for value, gradient, rate, mean, square in state:
             mean += 0.1 * (gradient - mean)
             square += 0.01 * (gradient * gradient - square)
             value -= rate * correction * mean / (np.sqrt(square) + 1e-12)

@@ -12,7 +12,7 @@ from trendlake.llm.queries import default_ranks, read_table
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier, trained on the folder's labels, rejects; that includes empty texts."""
+    """Drop empty texts, and what a classifier that learns from the folder's labels rejects."""
     model = quality.train_quality(docs, read_table(spark, sf_dir, "labels"))
     return quality.keep_accepted(docs, model)
 
@@ -34,7 +34,8 @@ def remove_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's token ids, and whether they decode to its text. A null text has none."""
-    encoded = bpe.encode_documents(docs, bpe.BacktrackingTokenizer(default_ranks()), round_trip=True)
+    tokenizer = bpe.BacktrackingTokenizer(default_ranks())
+    encoded = bpe.encode_documents(docs, tokenizer, round_trip=True)
     round_trips = F.col("decoded") == valid_text().cast("binary")
     return encoded.select("doc_id", "n_tokens", "token_ids", round_trips.alias("round_trips"))
 

@@ -50,6 +50,14 @@ def settle(rows: DataFrame) -> DataFrame:
         return stage(rows)
 
 
+def join_totals(rows: DataFrame, totals: DataFrame, keys: str | list[str]) -> DataFrame:
+    """Join rows with an aggregate by their keys, in such a way that a hot key can be split.
+
+    Adaptive execution splits a key only if neither side is aggregated in the stage of the join.
+    """
+    return rows.join(settle(totals), keys)
+
+
 def free_name(rows: DataFrame, name: str) -> str:
     """A name for a working column that ``rows`` does not use."""
     taken = {column.lower() for column in rows.columns}

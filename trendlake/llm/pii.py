@@ -19,6 +19,7 @@ from trendlake.llm.corpus import (
     ROW_KEY,
     attach,
     free_name,
+    join_totals,
     row_key,
     settle,
     valid_text,
@@ -186,7 +187,7 @@ def _disclosing_terms(
         return rows.groupBy(*keys).agg(*counts).where(F.col("texts") >= min_support).drop("texts")
 
     entities = supported(mentions, ["entity"], "with_entity")
-    near = mentions.join(entities, "entity").withColumn("term", F.explode("context"))
+    near = join_totals(mentions, entities, "entity").withColumn("term", F.explode("context"))
     pairs = settle(supported(near, ["entity", "with_entity", "term"], "with_both"))
 
     own_terms = _with_generalisations(F.array_distinct(terms(valid_text())))
@@ -195,7 +196,8 @@ def _disclosing_terms(
 
     content = F.log(docs.count() / F.col("with_entity"))
     mutual = F.log(F.col("with_both") / F.col("with_term")) + content
-    scored = pairs.join(frequencies, "term").withColumn("disclosure", F.try_divide(mutual, content))
+    scored = join_totals(pairs, frequencies, "term")
+    scored = scored.withColumn("disclosure", F.try_divide(mutual, content))
     risky = settle(scored.where(F.col("disclosure") > max_disclosure))
     is_general = F.col("term").endswith("*")
     general = risky.where(is_general).select("entity", "term", F.lit(True))

@@ -27,7 +27,7 @@ HIDDEN_UNITS = 32
 
 _ROWS = WORD_ROWS + OUTLINE_ROWS
 _INDEX_ENTRIES = 2
-_BLOCKS = 256
+_BLOCKS, _TASKS_PER_GROUP = 256, 1024
 _WORDS_AT_ONCE = 4096
 _POOLED = 2 * DIMENSIONS + 3
 _WEIGHT_DECAY = 1e-3
@@ -88,8 +88,8 @@ def keep_accepted(
 def word_vectors(docs: DataFrame) -> np.ndarray:
     """The context vectors of the whole corpus, scaled to length 1.
 
-    Each task sums into its own table of fixed size, and the tables are added up block by block.
-    The sums are integers, so the result does not depend on partitions.
+    Each task sums into its own table of fixed size, and the tables are added up block by block,
+    first in groups. The sums are integers, so the result does not depend on partitions.
     """
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -109,8 +109,10 @@ def word_vectors(docs: DataFrame) -> np.ndarray:
 
     schema = "block long, sums binary"
     by_task = docs.select(valid_text().alias("text")).mapInArrow(gather, schema)
+    by_task = by_task.withColumn("group", F.floor(F.spark_partition_id() / _TASKS_PER_GROUP))
+    by_group = by_task.repartition("block", "group").mapInArrow(add_up, schema)
     contexts = np.zeros((_BLOCKS, _ROWS * DIMENSIONS // _BLOCKS))
-    for block, sums in by_task.repartition("block").mapInArrow(add_up, schema).collect():
+    for block, sums in by_group.repartition("block").mapInArrow(add_up, schema).collect():
         contexts[block] = np.frombuffer(sums, np.int64)
     contexts = contexts.reshape(_ROWS, DIMENSIONS)
     lengths = np.linalg.norm(contexts, axis=1, keepdims=True)

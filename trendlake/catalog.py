@@ -1,7 +1,7 @@
 """Declaring databases and external tables in Spark's catalog. Every call can be repeated."""
 
 from collections.abc import Iterable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
@@ -47,6 +47,11 @@ class Table:
     def qualified_name(self) -> str:
         return f"{quote_name(self.database)}.{quote_name(self.name)}"
 
+    def beside(self, suffix: str, *partition_by: str) -> "Table":
+        """A table next to this one, for what a job must remember about it."""
+        name, location = f"{self.name}_{suffix}", f"{self.location.rstrip('/')}_{suffix}"
+        return replace(self, name=name, location=location, partition_by=partition_by)
+
 
 def create_database(spark: SparkSession, name: str, location: str | None = None) -> None:
     """Create a database unless it exists; without a location it lies in the warehouse."""

@@ -1,15 +1,18 @@
 """Writing to registered tables. Each writer creates the database and the table if missing.
 
-Rows go in through the catalog, which keeps the registered partitions in step with the files.
+The registered partitions are kept in step with the files, and no stored row is removed before what
+replaces it has been written in full.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from trendlake.catalog import (
+    PARQUET_OPTIONS,
     Table,
     belongs_to_stream,
     column_definitions,
@@ -17,6 +20,7 @@ from trendlake.catalog import (
     quote_name,
     quote_text,
     redeclare_table,
+    repair_partitions,
 )
 from trendlake.session import scoped_settings
 from trendlake.storage import Folder
@@ -24,10 +28,13 @@ from trendlake.storage import Folder
 _OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
 
 # Readers skip names that start with an underscore.
-_PENDING = "_pending"
-_READY, _PUBLISHED = "_READY", "_PUBLISHED"
+_READY, _CLEARED, _PUBLISHED = "_READY", "_CLEARED", "_PUBLISHED"
+
+# What a pending folder replaces is the first part of its name.
+_TABLE, _BRANCH, _PARTITIONS = "table", "branch", "partitions"
 
 Layout = Callable[[DataFrame, Table], DataFrame]
+Writer = Callable[[DataFrame, Folder], None]
 
 
 def append_rows(rows: DataFrame, table: Table) -> None:
@@ -35,15 +42,57 @@ def append_rows(rows: DataFrame, table: Table) -> None:
     _prepared(rows, table).write.insertInto(table.qualified_name)
 
 
+def append_once(rows: DataFrame, table: Table, receipt: Folder) -> None:
+    """Append, unless a call with this ``receipt`` has done so; one that stopped is completed.
+
+    The files are written in the receipt's folder and then moved, so it must be on the table's
+    file system. They are ordinary files of the table afterwards, and may be compacted.
+    """
+    if is_appended(receipt):
+        return
+    rows = _prepared(rows, table)
+
+    def publish(attempt: Folder) -> None:
+        _move_in(rows.sparkSession, attempt, table)
+        receipt.mark(_PUBLISHED)
+
+    if stopped := [attempt for attempt in receipt.children() if attempt.is_marked(_READY)]:
+        publish(*stopped)
+        return
+    with receipt.working_child("attempt") as attempt:
+        _write_parquet(table, rows, attempt)
+        attempt.mark(_READY)
+        publish(attempt)
+
+
+def is_appended(receipt: Folder) -> bool:
+    return receipt.is_marked(_PUBLISHED)
+
+
 def replace_table(rows: DataFrame, table: Table) -> None:
     """Make ``rows`` the whole content of the table, even if there are none."""
-    _overwrite(_prepared(rows, table), table, "static")
+    replace_files(rows, table, partial(_write_parquet, table))
+
 
+def replace_files(rows: DataFrame, table: Table, write: Writer) -> None:
+    """:func:`replace_table`, with the files that ``write`` makes of the rows in a given folder."""
+    _replace(_prepared(rows, table), table, write, _TABLE)
 
-def recreate_table(rows: DataFrame, table: Table) -> None:
+
+def recreate_table(
+    rows: DataFrame,
+    table: Table,
+    file_format: str = "parquet",
+    options: Mapping[str, str] = PARQUET_OPTIONS,
+) -> None:
     """Like :func:`replace_table`, but the table also takes on the columns of ``rows``."""
-    redeclare_table(rows.sparkSession, table, rows.schema)
-    replace_table(rows, table)
+
+    def write_and_declare(new: DataFrame, folder: Folder) -> None:
+        new.write.save(folder.uri, file_format, "append", list(table.partition_by), **options)
+        redeclare_table(new.sparkSession, table, new.schema, file_format, options)
+
+    _make_writable(rows, table)
+    _replace(rows, table, write_and_declare, _TABLE)
 
 
 def replace_partitions(rows: DataFrame, table: Table) -> None:
@@ -58,15 +107,16 @@ def rewrite_partitions(rows: DataFrame, table: Table, layout: Layout) -> None:
     are first written in full beside the table, for :func:`finish_rewrites` to find.
     """
     spark = rows.sparkSession
-    with Folder(spark, table.location).child(_PENDING).working_child("rewrite") as pending:
-        rows.write.mode("append").partitionBy(*table.partition_by).parquet(pending.uri)
+    _make_writable(rows, table)
+    with _pending(spark, table).working_child(_PARTITIONS) as pending:
+        _write_parquet(table, rows, pending)
         pending.mark(_READY)
         _publish(spark, pending, table, layout)
 
 
 def finish_rewrites(spark: SparkSession, table: Table) -> None:
     """Put in place what a stopped rewrite left ready. Every write to the table does this first."""
-    for pending in Folder(spark, table.location).child(_PENDING).children():
+    for pending in _pending(spark, table).children():
         if pending.is_marked(_READY) and not pending.is_marked(_PUBLISHED):
             _publish(spark, pending, table, clustered)
 
@@ -76,12 +126,8 @@ def replace_branch(rows: DataFrame, table: Table, value: str) -> None:
 
     Unlike :func:`replace_partitions`, this also retires the partitions below it that get no rows.
     """
-    column, *deeper = table.partition_by
-    branch = _prepared(rows, table).where(F.col(column) == value).drop(column)
-    levels = ", ".join([f"{quote_name(column)} = {quote_text(value)}", *map(quote_name, deeper)])
-    target = f"{table.qualified_name} PARTITION ({levels})".replace("{", "{{").replace("}", "}}")
-    with scoped_settings(rows.sparkSession, {_OVERWRITE_MODE: "static"}):
-        rows.sparkSession.sql(f"INSERT OVERWRITE {target} SELECT * FROM {{rows}}", rows=branch)
+    branch = _prepared(rows, table).where(F.col(table.partition_by[0]) == value)
+    _replace(branch, table, partial(_write_parquet, table), f"{_BRANCH}-{value.encode().hex()}")
 
 
 WRITE_MODES = {
@@ -130,20 +176,70 @@ def _overwrite(rows: DataFrame, table: Table, mode: str) -> None:
         rows.write.insertInto(table.qualified_name, overwrite=True)
 
 
+def _write_parquet(table: Table, rows: DataFrame, folder: Folder) -> None:
+    writer = rows.write.mode("append").partitionBy(*table.partition_by)
+    writer.parquet(folder.uri, **PARQUET_OPTIONS)
+
+
+def _pending(spark: SparkSession, table: Table) -> Folder:
+    """Where replacements wait. It is beside the table, whose own folder an overwrite empties."""
+    folder = Folder(spark, table.location)
+    return folder.sibling(f"_pending_{folder.name}")
+
+
+def _replace(rows: DataFrame, table: Table, write: Writer, scope: str) -> None:
+    with _pending(rows.sparkSession, table).working_child(scope) as pending:
+        write(rows, pending)
+        pending.mark(_READY)
+        _publish(rows.sparkSession, pending, table, clustered)
+
+
 def _publish(spark: SparkSession, pending: Folder, table: Table, layout: Layout) -> None:
+    """Put a ready folder's rows in place. After a stop at any point, this can be done again."""
+    scope, *branch, _ = pending.name.split("-")
     schema = spark.table(table.qualified_name).schema
-    _overwrite(layout(spark.read.schema(schema).parquet(pending.uri), table), table, "dynamic")
+    if scope == _PARTITIONS:
+        _overwrite(layout(spark.read.schema(schema).parquet(pending.uri), table), table, "dynamic")
+    else:
+        if not pending.is_marked(_CLEARED) and not Folder(spark, table.location).is_empty():
+            values = [bytes.fromhex(value).decode() for value in branch]
+            _clear(spark.range(0).select().to(schema), table, values)
+        pending.mark(_CLEARED)
+        _move_in(spark, pending, table)
     pending.mark(_PUBLISHED)
 
 
-def _prepared(rows: DataFrame, table: Table) -> DataFrame:
-    """Get the table ready, and put ``rows`` in its column order with nulls for what they lack."""
+def _clear(no_rows: DataFrame, table: Table, branch: list[str]) -> None:
+    """Overwrite with no rows what lies below the given values of the first partition columns."""
+    fixed = {name: f" = {quote_text(value)}" for name, value in zip(table.partition_by, branch)}
+    levels = ", ".join(quote_name(name) + fixed.get(name, "") for name in table.partition_by)
+    target = f"{table.qualified_name} PARTITION ({levels})" if branch else table.qualified_name
+    target = target.replace("{", "{{").replace("}", "}}")
+    with scoped_settings(no_rows.sparkSession, {_OVERWRITE_MODE: "static"}):
+        statement = f"INSERT OVERWRITE {target} SELECT * FROM {{rows}}"
+        no_rows.sparkSession.sql(statement, rows=no_rows.drop(*fixed))
+
+
+def _move_in(spark: SparkSession, written: Folder, table: Table) -> None:
+    if folders := written.move_data_to(Folder(spark, table.location)):
+        known = {row[0] for row in spark.sql(f"SHOW PARTITIONS {table.qualified_name}").collect()}
+        if not folders <= known:
+            repair_partitions(spark, table)
+    spark.catalog.refreshTable(table.qualified_name)
+
+
+def _make_writable(rows: DataFrame, table: Table) -> None:
     spark = rows.sparkSession
     if belongs_to_stream(spark, table):
         raise ValueError(f"Only its stream may write to {table.qualified_name}.")
     declare_table(spark, table, rows.schema)
     finish_rewrites(spark, table)
-    stored = spark.table(table.qualified_name).schema
+
+
+def _prepared(rows: DataFrame, table: Table) -> DataFrame:
+    """Get the table ready, and put ``rows`` in its column order with nulls for what they lack."""
+    _make_writable(rows, table)
+    stored = rows.sparkSession.table(table.qualified_name).schema
     unknown = [field.name for field in _new_fields(rows.schema, stored)]
     if unknown:
         raise ValueError(f"{table.qualified_name} has no column {', '.join(unknown)}.")

@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,6 +22,18 @@ class Folder:
         """The location with its scheme, meaning the same on every machine."""
         return self._files.makeQualified(self._path).toString()
 
+    @property
+    def escaped_uri(self) -> str:
+        """The same, in the form that Python tasks need."""
+        return quote(self.uri, safe=":/@")
+
+    @property
+    def name(self) -> str:
+        return self._path.getName()
+
+    def sibling(self, name: str) -> "Folder":
+        return Folder(self._spark, f"{self.uri.rpartition('/')[0]}/{name}")
+
     def child(self, name: str) -> "Folder":
         return Folder(self._spark, f"{self.uri}/{name}")
 
@@ -34,9 +47,23 @@ class Folder:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
-    def size(self) -> int:
-        """The bytes of all files below."""
-        return self._files.getContentSummary(self._path).getLength()
+    def is_empty(self) -> bool:
+        return not self.exists() or not self._files.listStatus(self._path)
+
+    def move_data_to(self, target: "Folder") -> set[str]:
+        """Move the visible files to the same places below ``target``, and name their folders."""
+        folders = set()
+        target.create()
+        for entry in self._files.listStatus(self._path):
+            path = entry.getPath()
+            if (name := path.getName())[0] in "._":
+                continue
+            if entry.isDirectory():
+                below = self.child(name).move_data_to(target.child(name))
+                folders |= {f"{name}/{deeper}" for deeper in below} or {name}
+            elif not self._files.rename(path, target._path.suffix(f"/{name}")):
+                raise OSError(f"Could not move {name} to {target.uri}.")
+        return folders
 
     def create(self) -> None:
         self._files.mkdirs(self._path)

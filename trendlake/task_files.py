@@ -1,5 +1,8 @@
 """Reaching files from inside Python tasks, through Arrow's file systems."""
 
+import uuid
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from urllib.parse import unquote, urlsplit
 
 import pyarrow as pa
@@ -12,6 +15,8 @@ ship_with_tasks(__name__)
 # Hadoop's names for a protocol that Arrow calls otherwise.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
+_BATCH_BYTES, _ROW_BYTES = 8 * 2**20, 1024
+
 _connections: dict[str, tuple[FileSystem, str]] = {}
 
 
@@ -25,6 +30,34 @@ def locate(uri: str) -> tuple[FileSystem, str]:
     return system, root.rstrip("/") + unquote(parts.path)
 
 
-def open_file(uri: str) -> pa.NativeFile:
-    system, path = locate(uri)
+def open_file(source: str | bytes) -> pa.NativeFile:
+    """A file, given by its URI or its content."""
+    if isinstance(source, bytes):
+        return pa.BufferReader(source)
+    system, path = locate(source)
     return system.open_input_file(path)
+
+
+@contextmanager
+def new_file(uri: str) -> Iterator[pa.NativeFile]:
+    """Write a file under a hidden name until it is complete, so a lost task leaves none torn."""
+    system, path = locate(uri)
+    folder = path.rpartition("/")[0]
+    system.create_dir(folder)
+    unfinished = f"{folder}/.{uuid.uuid4().hex}"
+    with system.open_output_stream(unfinished) as output:
+        yield output
+    system.move(unfinished, path)
+
+
+def in_batches(rows: Iterable[dict]) -> Iterator[pa.RecordBatch]:
+    """Rows without nulls as Arrow batches, each with a bounded amount of ``content``."""
+    pending, size = [], 0
+    for row in rows:
+        pending.append(row)
+        size += _ROW_BYTES + len(row.get("content", b""))
+        if size >= _BATCH_BYTES:
+            yield pa.RecordBatch.from_pylist(pending)
+            pending, size = [], 0
+    if pending:
+        yield pa.RecordBatch.from_pylist(pending)

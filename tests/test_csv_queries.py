@@ -1,22 +1,25 @@
 """The jobs that read CSV downloads, against Python's CSV reader."""
 
+import random
 import re
 from collections import Counter, defaultdict
 
 import pytest
-from pyspark.sql import functions as F
 
+from tests import odd_data
 from tests import plain_python as plain
-from tests.support import assert_same_rows
+from tests.odd_data import csv_line
+from tests.support import assert_same_rows, moment, table_rows
+from trendlake.functions.csv_text import RECORD
 from trendlake.plans.crawl import crawl_raw_statistics
 from trendlake.plans.landing import land_files
 from trendlake.plans.quarantine import quarantine_csv_records
+from trendlake.plans.raw_table import query_raw_table_by_name
 from trendlake.plans.statistics import clean_statistics_from_csv
-from trendlake.plans.whole_lake import build_lake
-from trendlake.schemas import DEFAULT_REGIONS, STATISTICS_COLUMNS
-from trendlake.sources.csv_pieces import read_in_pieces
-from trendlake.sources.downloads import scan_csv_encodings
-from trendlake.sources.folders import read_files
+from trendlake.plans.whole_lake import build_lake, run_lake_build
+from trendlake.schemas import DEFAULT_REGIONS, REGIONS, STATISTICS_COLUMNS
+from trendlake.sources import csv_pieces
+from trendlake.sources.downloads import csv_records, read_download_folder, scan_csv_encodings
 from trendlake.sources.inputs import read_input
 from trendlake.sources.raw_statistics import read_statistics_csv
 
@@ -49,12 +52,57 @@ def test_a_large_file_gives_the_same_rows_when_read_in_pieces(spark, lake, odd_d
     assert_same_rows(rows, plain.csv_statistics(odd_dir, regions))
 
 
-def test_a_stray_quote_costs_no_record_of_one_line(spark, tmp_path):
+@pytest.mark.parametrize("piece_bytes", [1, 7, 50])
+def test_any_text_has_the_same_records_in_pieces(spark, tmp_path, monkeypatch, piece_bytes):
+    # Made up for the test: noise in which nearly every quote is misplaced.
+    pick, expected = random.Random(piece_bytes), []
+    for number in range(40):
+        text = "".join(pick.choices('""",,\n\n\rxé', k=pick.randrange(120)))
+        (tmp_path / str(number)).mkdir()
+        (tmp_path / f"{number}/CAvideos.csv").write_bytes(text.encode("utf-8-sig"))
+        in_one_piece = enumerate(re.findall(RECORD, text))
+        expected += [(f"{number}/CAvideos.csv", *row) for row in in_one_piece]
+    monkeypatch.setattr(csv_pieces, "PIECE_BYTES", piece_bytes)
+    records = csv_records(read_download_folder(spark, str(tmp_path)))
+    assert_same_rows(records.select("file_path", "record_no", "record"), expected)
+
+
+@pytest.mark.parametrize("piece_bytes", [61, csv_pieces.PIECE_BYTES])
+def test_all_queries_share_one_grammar_at_any_piece_size(spark, tmp_path, monkeypatch, piece_bytes):
+    def line(title, description):
+        return ",".join(["id", "d", title, "c", "1", *"x" * 10, csv_line([description], True)])
+
     # Made up for the test: the inch mark looks like a quote that never closes.
-    (tmp_path / "stray quote.csv").write_text('a,b\n5" disk,x\n' + '"one, two",y\n' * 20)
-    described = {"region": F.lit("ca"), "charset_name": F.lit("UTF-8")}
-    rows = read_in_pieces(read_files(spark, str(tmp_path)).withColumns(described), ["a", "b"], 32)
-    assert_same_rows(rows, [('5" disk', "x", "ca"), *[("one, two", "y", "ca")] * 20])
+    lines = ["", csv_line(STATISTICS_COLUMNS), line('5" disk', "ends in a return\r")]
+    lines += [line(f"title {n}", f'one,\n"two"\r\n\n{n}') for n in range(40)]
+    contents = {"CAvideos.csv": "\r\n".join(lines), "a.json": '{"items": [{"id": 1}]}'}
+    files = [
+        {"file_path": name, "modified_at": moment(1), "content": text.encode()}
+        for name, text in contents.items()
+    ]
+    data_dir = odd_data.write_tables(tmp_path, {"download_files": files})
+    assert len(plain.csv_statistics(data_dir, ["ca"])) == 41
+    monkeypatch.setattr(csv_pieces, "PIECE_BYTES", piece_bytes)
+    test_each_file_is_read_in_its_own_charset(spark, data_dir)
+    test_cleaning_keeps_complete_records_and_nulls_unfit_values(spark, data_dir)
+    test_quarantine_names_the_place_and_the_first_fault(spark, data_dir)
+    test_crawl_infers_types_from_all_records(spark, data_dir)
+    test_the_whole_lake_names_each_record_once(spark, data_dir)
+
+
+def test_the_raw_table_holds_the_true_records(spark, data_dir):
+    lists = [row["items"] or [] for row in table_rows(data_dir, "category_lists")]
+    ids = [item["id"] for items in lists for item in items if item]
+    matches = Counter(int(text) for text in ids if re.fullmatch("[0-9]+", text or ""))
+    expected = [(*row, matches[row[4]]) for row in plain.csv_statistics(data_dir, REGIONS)]
+    assert_same_rows(query_raw_table_by_name(spark, data_dir), expected)
+
+
+def test_sql_filters_the_raw_table_by_region_and_a_rerun_adds_nothing(spark, lake, odd_dir):
+    for _ in range(2):
+        run_lake_build(read_input(spark, odd_dir, "download_files"), lake)
+    rows = spark.sql(f"SELECT * FROM {lake.raw_statistics.qualified_name} WHERE region = 'ru'")
+    assert_same_rows(rows, plain.csv_statistics(odd_dir, ["ru"]))
 
 
 def test_quarantine_names_the_place_and_the_first_fault(spark, data_dir):

@@ -1,20 +1,23 @@
-"""Splitting RFC 4180 text, for jobs that need what Spark's CSV reader does not tell:
-the position of a record, its own text and its number of fields.
+"""Splitting RFC 4180 text, which tells what Spark's CSV reader does not: the position of a
+record, its own text and its number of fields.
+
+A quote opens a quoted part only at the start of a field, and one that is never closed runs to the
+end of the text. The patterns mean the same to Java and to Python.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Quantifiers are possessive, so matching takes linear time and no stack on long fields.
-_QUOTED = r'"(?:[^"]++|"")*+"'
+_QUOTED = r'"(?:[^"]++|"")*+"?+'
 _UNQUOTED = r"(?:[^,\r\n]++|\r(?!\n))*+"
 _FIELD = f"(?:{_QUOTED})?+{_UNQUOTED}"
-_RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
+RECORD = rf"(?!\r?\n)(?=[\s\S]){_FIELD}(?:,{_FIELD})*+"
 
 
 def split_records(text: Column) -> Column:
     """The records of a file without their line ends (LF or CRLF). Blank lines are none."""
-    return F.regexp_extract_all(text, F.lit(_RECORD), 0)
+    return F.regexp_extract_all(text, F.lit(RECORD), 0)
 
 
 def split_fields(record: Column) -> Column:

@@ -5,9 +5,7 @@ Spark has no writer for whole files, so tasks copy them through Arrow's file sys
 
 import hashlib
 import shutil
-import uuid
 from collections.abc import Iterator
-from urllib.parse import quote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -15,17 +13,19 @@ from pyspark.sql import functions as F
 
 from trendlake.functions.text import last_segment
 from trendlake.lake import Lake
+from trendlake.operators.tuning import spread
 from trendlake.schemas import CATEGORY_FOLDER, STATISTICS_FOLDER
 from trendlake.session import ship_with_tasks
 from trendlake.sources.downloads import csv_region
 from trendlake.sources.inputs import read_input
 from trendlake.sources.raw_statistics import CHARSET_MARK, folder_region
 from trendlake.storage import Folder
-from trendlake.task_files import locate, open_file
+from trendlake.task_files import new_file, open_file
 
 ship_with_tasks(__name__)
 
 _COPY_BYTES = 8 * 2**20
+_NAME_LENGTH = 200
 
 
 def plan_landing(files: DataFrame) -> DataFrame:
@@ -42,10 +42,10 @@ def plan_landing(files: DataFrame) -> DataFrame:
     digest = F.sha2("file_path", 256).substr(1, 32)
     charset = F.regexp_replace("charset_name", r"[^\w-]", "_")
     mark = F.when(~charset.rlike("(?i)^utf-?8$"), F.concat(F.lit(CHARSET_MARK), charset))
-    # Documents keep their name, which tells the country, less what would hide them from Spark.
-    visible = F.regexp_replace(F.regexp_replace(name, r"[^\w.-]", "-"), "^(?=[._])", "-")
+    # Documents keep their name, which tells the country, and are dealt into 16 folders.
+    plain_name = F.right(F.regexp_replace(name, r"[^\w.-]", "-"), F.lit(_NAME_LENGTH))
     landed = F.when(region.isNotNull(), F.concat_ws("", digest, mark, F.lit(".csv"))).otherwise(
-        F.concat_ws("/", digest, visible)
+        F.format_string("%s/%s.%s", digest.substr(1, 1), digest, plain_name)
     )
     planned = files.withColumns({"zone_folder": folder, "zone_path": F.concat(folder, landed)})
     return planned.where(F.col("zone_folder").isNotNull())
@@ -60,38 +60,32 @@ def land_files(files: DataFrame, raw_zone: str) -> DataFrame:
     zone = Folder(files.sparkSession, raw_zone)
     for folder in (STATISTICS_FOLDER, CATEGORY_FOLDER):
         zone.child(folder).create()
-    zone_uri = F.lit(quote(zone.uri, safe=":/@"))
+    zone_uri = F.lit(zone.escaped_uri)
     planned = plan_landing(files).withColumn("target", F.concat_ws("/", zone_uri, "zone_path"))
     source = "source_uri" if "source_uri" in files.columns else "content"
-    planned.select("target", source).mapInArrow(_copy_files, "target string").count()
+    copies = spread(planned.select("target", source), "target")
+    copies.mapInArrow(_copy_files, "target string").count()
 
-    measure = F.udf(_measure_file, "size_bytes bigint, sha256 string", useArrow=True)
+    measure = F.arrow_udf(_measure_files, "size_bytes bigint, sha256 string")
     measured = planned.select("file_path", "zone_folder", measure("target").alias("landed"))
     return measured.select("file_path", "zone_folder", "landed.*")
 
 
-def _open(source: str | bytes) -> pa.NativeFile:
-    """A file, given by its URI or its content."""
-    return pa.BufferReader(source) if isinstance(source, bytes) else open_file(source)
-
-
 def _copy_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for target, source in zip(*batch.columns):
-            system, path = locate(target.as_py())
-            folder = path.rpartition("/")[0]
-            system.create_dir(folder)
-            # Under a hidden name until complete, so a lost task leaves no torn file in view.
-            unfinished = f"{folder}/.{uuid.uuid4().hex}"
-            with _open(source.as_py()) as original, system.open_output_stream(unfinished) as copy:
+            with open_file(source.as_py() or b"") as original, new_file(target.as_py()) as copy:
                 shutil.copyfileobj(original, copy, _COPY_BYTES)
-            system.move(unfinished, path)
         yield batch.select(["target"])
 
 
-def _measure_file(uri: str) -> tuple[int, str]:
-    with open_file(uri) as landed:
-        return landed.size(), hashlib.file_digest(landed, "sha256").hexdigest()
+def _measure_files(uris: pa.Array) -> pa.Array:
+    sizes, digests = [], []
+    for uri in uris.to_pylist():
+        with open_file(uri) as landed:
+            sizes.append(landed.size())
+            digests.append(hashlib.file_digest(landed, "sha256").hexdigest())
+    return pa.StructArray.from_arrays([sizes, digests], ["size_bytes", "sha256"])
 
 
 def land_json_lines(lines: DataFrame, path: str) -> None:

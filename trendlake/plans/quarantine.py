@@ -6,11 +6,17 @@ from pyspark.sql import functions as F
 from trendlake.catalog import Table, read_table
 from trendlake.functions.text import from_text
 from trendlake.lake import Lake
-from trendlake.operators.conform import apply_mapping
-from trendlake.schemas import CLEAN_STATISTICS, STATISTICS, STATISTICS_COLUMNS, TEXT
+from trendlake.schemas import STATISTICS, STATISTICS_COLUMNS, TEXT
 from trendlake.sinks.tables import clustered, replace_table
-from trendlake.sources.downloads import csv_records, field_text, has_all_fields, is_header
+from trendlake.sources.downloads import (
+    csv_records,
+    field_text,
+    has_all_fields,
+    is_header,
+    typed_records,
+)
 from trendlake.sources.inputs import read_input
+from trendlake.storage import stage
 
 FAULT_COLUMNS = ("file_path", "record_no", "region", "field_count", "reason", "bad_column")
 
@@ -28,7 +34,6 @@ def check_records(files: DataFrame) -> DataFrame:
         .when(F.col("bad_column").isNotNull(), "bad_value")
     )
     measures = {
-        "record_no": F.col("record_no").cast("bigint"),
         "field_count": F.size("fields"),
         "bad_column": F.when(has_all_fields(), F.coalesce(*misfits)),
     }
@@ -37,11 +42,9 @@ def check_records(files: DataFrame) -> DataFrame:
 
 def run_quarantine_job(files: DataFrame, accepted: Table, quarantine: Table) -> None:
     """Store each record in exactly one table: typed if it fits, else as written with its fault."""
-    checked = check_records(files)
+    checked = stage(check_records(files))
     fits = F.col("reason").isNull()
-    texts = [field_text(name).alias(name) for name in STATISTICS_COLUMNS]
-    typed = apply_mapping(checked.where(fits).select(*texts, "region"), CLEAN_STATISTICS)
-    replace_table(typed, accepted)
+    replace_table(typed_records(checked.where(fits)), accepted)
     faulty = checked.where(~fits).select(*FAULT_COLUMNS, "record")
     replace_table(clustered(faulty, quarantine), quarantine)
 

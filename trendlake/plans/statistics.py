@@ -11,6 +11,7 @@ from trendlake.plans.landing import land_files, land_json_lines
 from trendlake.schemas import DEFAULT_REGIONS, DELIVERED_STATISTICS
 from trendlake.session import named_job
 from trendlake.sinks.tables import write_batch
+from trendlake.sources.downloads import csv_region
 from trendlake.sources.inputs import input_path, read_input
 from trendlake.sources.raw_statistics import read_raw_statistics
 
@@ -55,7 +56,8 @@ def clean_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_statistics_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the statistics job on landed CSV files that no catalog knows."""
     lake = Lake.scratch(spark)
-    land_files(read_input(spark, data_dir, "download_files"), lake.raw_zone)
+    files = read_input(spark, data_dir, "download_files")
+    land_files(files.where(csv_region().isin(*DEFAULT_REGIONS)), lake.raw_zone)
     run_statistics_job(spark, lake.raw_statistics, lake.clean_statistics)
     return read_table(spark, lake.clean_statistics)
 

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trendlake.catalog import read_table, register_table
 from trendlake.lake import Lake
+from trendlake.operators.snapshots import in_regions
 from trendlake.plans.analytics import run_analytics_job
 from trendlake.plans.landing import land_files
-from trendlake.plans.statistics import run_statistics_job
+from trendlake.plans.raw_table import refresh_raw_table, register_raw_table
 from trendlake.schemas import (
     ANALYTICS,
     ANALYTICS_COLUMNS,
@@ -18,17 +19,16 @@ from trendlake.schemas import (
     CLEAN_STATISTICS,
     DEFAULT_REGIONS,
 )
-from trendlake.sinks.tables import replace_table
+from trendlake.sinks.tables import replace_partitions, replace_table
 from trendlake.sources.documents import category_rows, read_documents, validate_documents
 from trendlake.sources.inputs import read_input
-from trendlake.sources.raw_statistics import CSV_OPTIONS
 
 _DOCUMENT_OPTIONS = {"multiLine": "true", "recursiveFileLookup": "true", "pathGlobFilter": "*.json"}
 
 
 def register_lake(spark: SparkSession, lake: Lake) -> None:
     """Make the lake's three databases, five tables and all their partitions known to a session."""
-    register_table(spark, lake.raw_statistics, CLEAN_STATISTICS, "csv", CSV_OPTIONS)
+    register_raw_table(spark, lake.raw_statistics)
     register_table(spark, lake.raw_categories, CATEGORY_DOCUMENT, "json", _DOCUMENT_OPTIONS)
     register_table(spark, lake.clean_statistics, CLEAN_STATISTICS)
     register_table(spark, lake.clean_categories, CLEAN_CATEGORIES)
@@ -43,10 +43,12 @@ def run_lake_build(files: DataFrame, lake: Lake, regions: Sequence[str] = DEFAUL
     spark = files.sparkSession
     land_files(files, lake.raw_zone)
     register_lake(spark, lake)
+    refresh_raw_table(spark, lake.raw_statistics)
 
     documents = validate_documents(read_documents(spark, lake.raw_zone))
     replace_table(category_rows(documents).select(*CATEGORY_COLUMNS), lake.clean_categories)
-    run_statistics_job(spark, lake.raw_statistics, lake.clean_statistics, regions)
+    wanted = in_regions(read_table(spark, lake.raw_statistics), regions)
+    replace_partitions(wanted, lake.clean_statistics)
 
     statistics = read_table(spark, lake.clean_statistics)
     run_analytics_job(statistics, read_table(spark, lake.clean_categories), lake.analytics)

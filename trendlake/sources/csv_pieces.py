@@ -1,95 +1,159 @@
-"""Sharing a very large CSV file between tasks.
+"""Reading CSV files of any size in pieces, by the one grammar of ``functions.csv_text``.
 
 Spark reads a file with line breaks inside quotes in one task, because a task that starts midway
-cannot tell whether it is inside quotes. Counting the quotes before its start tells it. A quote
-that RFC 4180 forbids upsets the count, and can tear a record of several lines where pieces meet.
+cannot tell whether it is inside quotes. At the start of a line there are only those two states. So
+each piece is scanned from both, the outcomes are chained from the start of the file, and every
+piece learns its true state and the number of its first record.
+
+Pieces are cut as bytes, so a charset must write quotes, commas and line ends as ASCII does.
 """
 
+import codecs
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator
 from functools import partial
 
 import pyarrow as pa
-from pyarrow import csv
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trendlake.session import ship_with_tasks
-from trendlake.task_files import open_file
+from trendlake.functions.csv_text import RECORD, split_fields, split_records
+from trendlake.operators.tuning import computed_once
+from trendlake.session import scoped_settings, ship_with_tasks, shuffle_width
+from trendlake.task_files import in_batches, open_file
 
 ship_with_tasks(__name__)
 
-PIECE_BYTES = 32 * 2**20
-_TASKS_PER_CORE = 4
-_UP_TO_RECORD_END = re.compile(rb'(?:[^"\n]*+"[^"]*+")*+[^"\n]*+\n')
-_LOOK_AHEAD_BYTES = (2**16, 2**26)
+PIECE_BYTES = 8 * 2**20
+
+# Lets ``decode`` use every Java charset and replace bad bytes instead of failing. Spark fixes
+# both when the expression is built, so they are needed only while a DataFrame is defined.
+_LENIENT_DECODING = {
+    "spark.sql.legacy.javaCharsets": "true",
+    "spark.sql.legacy.codingErrorAction": "true",
+}
+
+_RECORD = re.compile(RECORD.encode())
+_LINE = re.compile(rb"[^\n]*+\n?")
+_FIRST_LOOK_AHEAD = 2**14
+_CARRIED = ("file_path", "region", "charset_name")
+# What a scan finds if the piece starts outside quotes (0), and if it starts inside (1).
+_OUTCOMES = ("records_0", "quoted_0", "records_1", "quoted_1")
+_CHUNKS = "file_path string, region string, charset_name string, first_no long, content binary"
 
 
-def read_in_pieces(
-    files: DataFrame, columns: Sequence[str], piece_bytes: int = PIECE_BYTES
-) -> DataFrame:
-    """The records after each header that have a field for each of ``columns``, as text.
+def read_records(files: DataFrame, piece_bytes: int | None = None) -> DataFrame:
+    """One row per record, decoded in its file's charset. ``piece_bytes`` changes no result.
 
-    ``files`` has ``source_uri``, ``size``, ``charset_name`` and ``region``, which is passed on.
-    Empty fields are null.
+    ``files`` has ``file_path``, ``region``, ``charset_name``, and either ``source_uri`` and
+    ``size`` or ``content``. Gives the first two, ``record_no`` (0 for the header), the ``record``
+    as written and its ``fields``.
     """
-    tasks = _TASKS_PER_CORE * files.sparkSession.sparkContext.defaultParallelism
-    starts = F.explode(F.sequence(F.lit(0), "size", F.lit(piece_bytes)))
-    ranges = files.withColumn("start", starts).withColumn("end", F.col("start") + piece_bytes)
-    quotes = F.udf(_count_quotes, "bigint", useArrow=True)("source_uri", "start", "end")
-    counted = ranges.repartition(tasks).withColumn("quotes", quotes)
-
-    # This window sees one row per piece, not the content.
-    so_far = F.sum("quotes").over(Window.partitionBy("source_uri").orderBy("start"))
-    placed = counted.withColumn("quotes_before", so_far - F.col("quotes")).repartition(tasks)
-    schema = ", ".join(f"{name} string" for name in [*columns, "region"])
-    return placed.mapInArrow(partial(_read_pieces, list(columns)), schema)
-
-
-def _count_quotes(uri: str, start: int, end: int) -> int:
-    with open_file(uri) as file:
-        return file.read_at(end - start, start).count(b'"')
-
-
-def _read_pieces(columns: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for piece in (piece for batch in batches for piece in batch.to_pylist()):
-        with open_file(piece["source_uri"]) as file:
-            start = _next_record(file, piece["start"], piece["quotes_before"])
-            end = _next_record(file, piece["end"], piece["quotes_before"] + piece["quotes"])
-            content = file.read_at(end - start, start)
-        text = content.decode(piece["charset_name"] or "utf-8", "replace")
-        records = _parse(text.encode() + b"\n", columns, has_header=start == 0)
-        region = pa.repeat(piece["region"], len(records))
-        yield from records.append_column("region", region).to_batches()
-
-
-def _parse(content: bytes, columns: list[str], has_header: bool) -> pa.Table:
-    return csv.read_csv(
-        pa.BufferReader(content),
-        csv.ReadOptions(
-            column_names=columns,
-            skip_rows_after_names=int(has_header),
-            block_size=len(content),
-            use_threads=False,
-        ),
-        csv.ParseOptions(newlines_in_values=True, invalid_row_handler=lambda _: "skip"),
-        csv.ConvertOptions(
-            column_types=dict.fromkeys(columns, pa.string()),
-            null_values=[""],
-            strings_can_be_null=True,
-        ),
+    piece_bytes, tasks = piece_bytes or PIECE_BYTES, shuffle_width(files.sparkSession)
+    source = "source_uri" if "source_uri" in files.columns else "content"
+    charset = F.coalesce("charset_name", F.lit("UTF-8"))
+    files = files.withColumns({"source": F.col(source), "charset_name": charset})
+    if source == "content" or files.isStreaming:
+        # A file in a row is in one task already, and a stream cannot chain pieces in a window.
+        cut = partial(_cut_in_order, piece_bytes)
+        chunks = files.select(*_CARRIED, "source").mapInArrow(cut, _CHUNKS)
+        chunks = chunks.repartition(tasks, "file_path", "first_no")
+    else:
+        pieces = _placed_pieces(files, piece_bytes, tasks).repartition(tasks, "source", "start")
+        chunks = pieces.mapInArrow(lambda rows: in_batches(map(_chunk, _rows(rows))), _CHUNKS)
+
+    with scoped_settings(files.sparkSession, _LENIENT_DECODING):
+        chunks = chunks.withColumn("text", F.expr("decode(content, charset_name)"))
+    records = chunks.select("*", F.posexplode(split_records(F.col("text"))).alias("no", "record"))
+    record_no = (F.col("first_no") + F.col("no")).alias("record_no")
+    records = records.select("file_path", "region", record_no, "record")
+    return computed_once(records, "fields", split_fields(F.col("record")))
+
+
+def _placed_pieces(files: DataFrame, piece_bytes: int, tasks: int) -> DataFrame:
+    """Byte ranges, each with ``starts_quoted``, ``ends_quoted`` and its ``first_no``."""
+
+    def scan_both_ways(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def scanned(piece: dict) -> dict:
+            outcomes = [*_scan(piece, False), *_scan(piece, True)]
+            return piece | dict(zip(_OUTCOMES, outcomes))
+
+        return in_batches(map(scanned, _rows(batches)))
+
+    start = F.explode(F.sequence(F.lit(0), "size", F.lit(piece_bytes))).alias("start")
+    pieces = files.select(*_CARRIED, "source", "size", start)
+    pieces = pieces.withColumn("end", F.col("start") + piece_bytes)
+    schema = ", ".join([pieces.schema.toDDL(), *(f"{name} long" for name in _OUTCOMES)])
+    scanned = pieces.repartition(tasks, "source", "start").mapInArrow(scan_both_ways, schema)
+
+    # A piece keeps the state, turns it over, or sets it. The window sees one row per piece.
+    so_far = Window.partitionBy("source").orderBy("start")
+    from_outside, from_inside, turns = F.col("quoted_0"), F.col("quoted_1"), F.col("turns")
+    last_set = F.last(F.when(from_outside == from_inside, from_outside + turns), True).over(so_far)
+    records = F.when(F.col("starts_quoted"), F.col("records_1")).otherwise(F.col("records_0"))
+    return (
+        scanned.withColumn("turns", F.count_if(from_outside > from_inside).over(so_far))
+        .withColumn("ends_quoted", (F.coalesce(last_set, F.lit(0)) + turns) % 2 == 1)
+        .withColumn("starts_quoted", F.lag("ends_quoted", 1, False).over(so_far))
+        .withColumn("first_no", F.sum(records).over(so_far) - records)
     )
 
 
-def _next_record(file: pa.NativeFile, position: int, quotes_before: int) -> int:
-    """Where the first record after ``position`` starts. Neighbours agree, so no byte is lost."""
-    if not 0 < position < file.size():
-        return min(position, file.size())
-    opening = b'"' * (quotes_before % 2)
-    for length in _LOOK_AHEAD_BYTES:
-        ahead = file.read_at(length, position)
-        at_end = position + len(ahead) == file.size()
-        if found := _UP_TO_RECORD_END.match(opening + ahead + b"\n" * at_end):
-            return position + min(found.end() - len(opening), len(ahead))
-    # The file's quoting is broken, so any line end is as good as another.
-    return position + (ahead.find(b"\n") + 1 or len(ahead))
+def _cut_in_order(piece_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def chunks(file: dict) -> Iterator[dict]:
+        with open_file(file["source"]) as opened:
+            size, first_no, quoted = opened.size(), 0, False
+        for start in range(0, size, piece_bytes):
+            piece = file | {"size": size, "start": start, "end": start + piece_bytes}
+            piece |= {"starts_quoted": quoted, "first_no": first_no}
+            records, quoted = _scan(piece, quoted)
+            first_no += records
+            yield _chunk(piece | {"ends_quoted": quoted})
+
+    return in_batches(chunk for file in _rows(batches) for chunk in chunks(file))
+
+
+def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    return (row for batch in batches for row in batch.to_pylist() if row["source"])
+
+
+def _scan(piece: dict, quoted: bool) -> tuple[int, int]:
+    """How many records start in a piece's lines, and 1 if those end inside quotes, else 0.
+
+    No piece follows the last, so it need not be read.
+    """
+    if piece["end"] >= piece["size"]:
+        return 0, 0
+    text = b'"' * quoted + _read(piece, False, False)
+    ends = [found.end() for found in _RECORD.finditer(text)]
+    return len(ends) - quoted, int(ends[-1:] == [len(text)])
+
+
+def _chunk(piece: dict) -> dict:
+    """The whole records that start in a piece."""
+    content = _read(piece, piece["starts_quoted"], piece["ends_quoted"])
+    return {name: piece[name] for name in (*_CARRIED, "first_no")} | {"content": content}
+
+
+def _read(piece: dict, starts_quoted: bool, ends_quoted: bool) -> bytes:
+    with open_file(piece["source"]) as file:
+        start = _boundary(file, piece["start"], starts_quoted)
+        content = file.read_at(_boundary(file, piece["end"], ends_quoted) - start, start)
+    has_mark = start == 0 and piece["charset_name"].upper() in ("UTF-8", "UTF8")
+    return content.removeprefix(codecs.BOM_UTF8) if has_mark else content
+
+
+def _boundary(file: pa.NativeFile, position: int, quoted: bool) -> int:
+    """The first line start from ``position`` on; if it is in quotes, that after its record."""
+    position = _end_of(_LINE, file, position - 1) if position else 0
+    return _end_of(_LINE, file, _end_of(_RECORD, file, position, b'"')) if quoted else position
+
+
+def _end_of(pattern: re.Pattern, file: pa.NativeFile, start: int, opening: bytes = b"") -> int:
+    size, look_ahead = file.size(), _FIRST_LOOK_AHEAD
+    while start < size:
+        length = pattern.match(opening + file.read_at(look_ahead, start)).end() - len(opening)
+        if length < look_ahead:
+            return start + length
+        look_ahead *= 4
+    return size

@@ -14,7 +14,7 @@ from trendlake.functions.text import without_byte_order_mark
 from trendlake.operators.parsing import with_json
 from trendlake.operators.tuning import spread
 from trendlake.schemas import CATEGORY_FOLDER
-from trendlake.sources.folders import read_files, watch_files
+from trendlake.sources.folders import list_files, read_contents, watch_files
 
 # The members of an item that the clean category table keeps.
 ITEM_MEMBERS = ("kind", "etag", "id", "snippet.channelId", "snippet.title", "snippet.assignable")
@@ -28,7 +28,8 @@ OBSERVATION_ORDER = ("modified_at", "object_key", "item_no")
 
 def read_documents(spark: SparkSession, raw_zone: str) -> DataFrame:
     """The category documents of a raw zone."""
-    return _as_objects(read_files(spark, raw_zone, "*.json", CATEGORY_FOLDER))
+    files = list_files(spark, raw_zone, [CATEGORY_FOLDER])
+    return _as_objects(read_contents(files.where(F.col("file_path").endswith(".json"))))
 
 
 def watch_documents(spark: SparkSession, raw_zone: str) -> DataFrame:
@@ -108,7 +109,8 @@ def title_observations(objects: DataFrame) -> DataFrame:
 
     Gives ``country``, ``category_id``, ``title`` and the columns of ``OBSERVATION_ORDER``.
     """
-    code = F.regexp_extract("object_key", r"/([A-Z]{2})_category_id\.json\z", 1)
+    # Landing puts a digest before the name.
+    code = F.regexp_extract("object_key", r"/(?:[0-9a-f]{32}\.)?([A-Z]{2})_category_id\.json\z", 1)
     national = category_documents(objects).where(code != "").withColumn("country", F.lower(code))
     shape = "struct<items: array<struct<id: variant, snippet: struct<title: variant>>>>"
     documents = parse_bodies(national, shape).withColumn("items", F.col("document.value.items"))

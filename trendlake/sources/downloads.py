@@ -4,22 +4,15 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from trendlake.functions.csv_text import split_fields, split_records
-from trendlake.functions.text import REPLACEMENT_CHARACTER, last_segment, without_byte_order_mark
-from trendlake.operators.tuning import computed_once, spread
-from trendlake.schemas import REGIONS, STATISTICS_COLUMNS
-from trendlake.session import scoped_settings
-from trendlake.sources.folders import read_files
+from trendlake.functions.text import REPLACEMENT_CHARACTER, last_segment
+from trendlake.operators.conform import apply_mapping
+from trendlake.schemas import CLEAN_COLUMNS, CLEAN_STATISTICS, REGIONS, STATISTICS_COLUMNS
+from trendlake.sources.csv_pieces import read_records
+from trendlake.sources.folders import list_files
 from trendlake.sources.inputs import read_input
 
-# Lets ``decode`` use every Java charset and replace bad bytes instead of failing. Spark fixes
-# both when the expression is built, so they are needed only while a DataFrame is defined.
-LENIENT_DECODING = {
-    "spark.sql.legacy.javaCharsets": "true",
-    "spark.sql.legacy.codingErrorAction": "true",
-}
-
 
 def csv_region(file_path: Column | str = "file_path") -> Column:
     """The region of a file named exactly like ``CAvideos.csv``, else null."""
@@ -34,7 +27,7 @@ def read_download_folder(
     charset = F.lit(None).cast("string")
     for region, name in (charsets or {}).items():
         charset = F.when(csv_region() == region.lower(), name).otherwise(charset)
-    return read_files(spark, folder).withColumn("charset_name", charset)
+    return list_files(spark, folder).withColumn("charset_name", charset)
 
 
 def csv_records(files: DataFrame) -> DataFrame:
@@ -43,16 +36,7 @@ def csv_records(files: DataFrame) -> DataFrame:
     Gives ``file_path``, ``region``, ``record_no`` (0 for the header), the ``record`` as written
     and its ``fields``.
     """
-    regional = files.withColumn("region", csv_region()).where(F.col("region").isNotNull())
-    regional = spread(regional, "file_path")
-    with scoped_settings(files.sparkSession, LENIENT_DECODING):
-        charset = F.coalesce("charset_name", F.lit("UTF-8"))
-        decoded = regional.withColumn("text", F.call_function("decode", F.col("content"), charset))
-    records = F.posexplode(split_records(without_byte_order_mark(F.col("text"))))
-    numbered = decoded.select("file_path", "region", records.alias("record_no", "record"))
-    # Only the search for record ends needs a file in one piece; the rest of a large one is shared.
-    numbered = spread(numbered, "file_path", "record_no")
-    return computed_once(numbered, "fields", split_fields(F.col("record")))
+    return read_records(files.withColumn("region", csv_region()).where(F.col("region").isNotNull()))
 
 
 def is_header() -> Column:
@@ -68,6 +52,13 @@ def field_text(name: str) -> Column:
     return F.nullif(F.get("fields", STATISTICS_COLUMNS.index(name)), F.lit(""))
 
 
+def typed_records(records: DataFrame, schema: StructType = CLEAN_STATISTICS) -> DataFrame:
+    """The complete records as ``schema``, which has the fields by position and then the region."""
+    texts = {name: field_text(name) for name in STATISTICS_COLUMNS}
+    complete = records.where(~is_header() & has_all_fields()).withColumns(texts)
+    return apply_mapping(complete, schema, dict(zip(schema.names, CLEAN_COLUMNS)))
+
+
 def flag_damaged_text(files: DataFrame) -> DataFrame:
     """The text columns of all complete records; ``damaged`` marks bytes that did not decode."""
     texts = ("video_id", "trending_date", "title", "channel_title", "tags", "description")

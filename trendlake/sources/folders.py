@@ -1,17 +1,26 @@
 """Reading a folder tree as one row per file.
 
-Like every Spark scan, these skip zero-byte files and names that start with ``.`` or ``_``.
+Spark's scans skip zero-byte files and names that start with ``.`` or ``_``, and list on one
+machine. Batch jobs therefore list folders in tasks, through Arrow's file systems.
 """
 
+from collections.abc import Iterator, Sequence
+from functools import partial
 from urllib.parse import quote, urlsplit
 
+import pyarrow as pa
+from pyarrow.fs import FileSelector, FileType
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructType
 
 from trendlake.schemas import BIGINT, INSTANT, TEXT
+from trendlake.session import ship_with_tasks, shuffle_width
 from trendlake.sources.inputs import file_stream
-from trendlake.storage import Folder
+from trendlake.storage import Folder, checkpoint
+from trendlake.task_files import in_batches, locate, open_file
+
+ship_with_tasks(__name__)
 
 # The columns of Spark's binaryFile source.
 WHOLE_FILES = (
@@ -21,21 +30,81 @@ WHOLE_FILES = (
     .add("length", BIGINT)
     .add("content", BinaryType())
 )
+_ENTRIES = "file_path string, is_folder boolean, size long, modified long"
 
 
-def read_files(spark: SparkSession, root: str, pattern: str = "*", below: str = "") -> DataFrame:
-    """The files at any depth of ``root/below`` whose name matches the glob ``pattern``.
+def list_files(spark: SparkSession, root: str, below: Sequence[str] = ("",)) -> DataFrame:
+    """Every file at any depth of the folders ``below`` the root. No other folder is listed.
 
-    Gives ``file_path`` (relative to ``root``), ``source_uri``, ``size``, ``modified_at`` and
-    ``content``. A file is opened only if its content is used.
+    Gives ``file_path`` (relative to ``root``), ``source_uri``, ``size`` and ``modified_at``.
     """
-    reader = spark.read.format("binaryFile")
-    files = reader.options(recursiveFileLookup=True, pathGlobFilter=pattern).load(f"{root}/{below}")
-    return _described(files, root)
+    top = Folder(spark, root)
+    if not top.exists():
+        raise FileNotFoundError(f"There is no folder {root}.")
+    folder = F.get(F.lit(list(below)).cast("array<string>"), F.col("id").cast("int"))
+    entries = spark.range(0, len(below), 1, max(len(below), 1))
+    entries = entries.select(folder.alias("file_path"), F.lit(True).alias("is_folder"))
+    # The subfolders of the first level are shared out, and each is then listed by one task.
+    entries = entries.mapInArrow(partial(_list_folders, top.escaped_uri, False), _ENTRIES)
+    entries = entries.repartition(shuffle_width(spark), "file_path")
+    entries = entries.mapInArrow(partial(_list_folders, top.escaped_uri, True), _ENTRIES)
+    escaped = F.replace(F.url_encode("file_path"), F.lit("+"), F.lit("%20"))
+    return checkpoint(entries.where(~F.col("is_folder"))).select(
+        "file_path",
+        F.concat(F.lit(f"{top.escaped_uri}/"), escaped).alias("source_uri"),
+        "size",
+        F.timestamp_micros("modified").alias("modified_at"),
+    )
+
+
+def _list_folders(
+    root_uri: str, recursive: bool, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    system, root = locate(root_uri)
+
+    def contents(folder: str) -> Iterator[dict]:
+        selector = FileSelector(f"{root}/{folder}".rstrip("/"), True, recursive)
+        for found in system.get_file_info(selector):
+            if found.type in (FileType.File, FileType.Directory):
+                yield {
+                    "file_path": found.path[len(root) + 1 :],
+                    "is_folder": not found.is_file,
+                    "size": found.size or 0,
+                    "modified": (found.mtime_ns or 0) // 1000,
+                }
+
+    entries = (entry for batch in batches for entry in batch.to_pylist())
+    opened = (contents(entry["file_path"]) if entry["is_folder"] else [entry] for entry in entries)
+    return in_batches(entry for listing in opened for entry in listing)
+
+
+def read_contents(files: DataFrame) -> DataFrame:
+    """``file_path``, ``modified_at`` and ``content`` of the files that :func:`list_files` gave."""
+
+    def read(file: dict) -> dict:
+        with open_file(file.pop("source_uri")) as opened:
+            return file | {"content": opened.read()}
+
+    modified = F.unix_micros("modified_at").alias("modified_at")
+    listed = files.select("file_path", modified, "source_uri")
+    contents = listed.mapInArrow(
+        lambda batches: in_batches(read(file) for batch in batches for file in batch.to_pylist()),
+        "file_path string, modified_at long, content binary",
+    )
+    return contents.withColumn("modified_at", F.timestamp_micros("modified_at"))
+
+
+def data_files(spark: SparkSession, root: str) -> DataFrame:
+    """The files that Spark takes for data, with the columns of :func:`watch_files`."""
+    return _described(spark.read.format("binaryFile").load(root, recursiveFileLookup=True), root)
 
 
 def watch_files(spark: SparkSession, root: str, pattern: str = "*", below: str = "") -> DataFrame:
-    """:func:`read_files` as a stream, which delivers each path once."""
+    """A stream of the files below ``root/below`` whose name matches the glob ``pattern``.
+
+    Each path comes once, with the columns of :func:`list_files` and ``content``. A file is opened
+    only if its content is used.
+    """
     reader = file_stream(spark, WHOLE_FILES).format("binaryFile")
     files = reader.options(recursiveFileLookup=True, pathGlobFilter=pattern).load(f"{root}/{below}")
     return _described(files, root)
@@ -46,8 +115,12 @@ def relative_path(spark: SparkSession, root: str) -> Column:
     root_path = urlsplit(quote(Folder(spark, root).uri, safe=":/")).path
     depth = root_path.rstrip("/").count("/")
     up_to_root = f"^[^:/]+:(?://[^/]*)?(?:/[^/]+){{{depth}}}/"
-    escaped = F.regexp_replace("_metadata.file_path", up_to_root, "")
-    return F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
+    return unescaped(F.regexp_replace("_metadata.file_path", up_to_root, ""))
+
+
+def unescaped(path: Column) -> Column:
+    """Undo the percent escapes of a path, in which a plus stands for itself."""
+    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
 
 
 def _described(files: DataFrame, root: str) -> DataFrame:

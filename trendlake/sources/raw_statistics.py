@@ -4,9 +4,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.readwriter import DataFrameReader
-from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import StructField, StructType
 
 from trendlake.catalog import table_details, table_exists
 from trendlake.functions.json_values import quote_numbers, scalar_text
@@ -15,33 +12,14 @@ from trendlake.operators.conform import apply_mapping
 from trendlake.operators.parsing import with_json
 from trendlake.operators.snapshots import in_regions
 from trendlake.operators.tuning import computed_once
-from trendlake.schemas import CLEAN_COLUMNS, CLEAN_STATISTICS, REGIONS, STATISTICS_COLUMNS, TEXT
-from trendlake.session import scoped_settings
-from trendlake.sources.csv_pieces import PIECE_BYTES, read_in_pieces
-from trendlake.sources.downloads import LENIENT_DECODING
-from trendlake.sources.folders import read_files, relative_path
-from trendlake.sources.inputs import file_stream
-from trendlake.storage import Folder
-
-# RFC 4180 for Spark's CSV reader. Left to guess, it takes a file's first line end for all of
-# them, rewrites line ends inside quotes, and treats NUL as an escape character.
-CSV_OPTIONS = {
-    "header": "true",
-    "multiLine": "true",
-    "escape": '"',
-    "charToEscapeQuoteEscaping": '"',
-    "lineSep": "\n",
-}
+from trendlake.schemas import CLEAN_COLUMNS, CLEAN_STATISTICS, REGIONS, STATISTICS_COLUMNS
+from trendlake.sources.csv_pieces import read_records
+from trendlake.sources.downloads import typed_records
+from trendlake.sources.folders import list_files, relative_path, watch_files
 
 # A raw file that is not in UTF-8 says so in its name: ``<name>.charset-windows-1251.csv``.
 CHARSET_MARK = ".charset-"
 
-MAX_BYTES_PER_TASK = 512 * 2**20
-
-_BYTES_AS_THEY_ARE = "ISO-8859-1"
-# Read as text, a record is malformed only if it has the wrong number of fields.
-_CSV_TEXT = StructType([StructField(name, TEXT) for name in CLEAN_COLUMNS])
-
 
 def read_raw_statistics(
     spark: SparkSession,
@@ -55,75 +33,38 @@ def read_raw_statistics(
         raise ValueError(f"Unknown format {file_format!r}; choose from {', '.join(FILE_READERS)}.")
     if not table_exists(spark, table_name):
         return FILE_READERS[file_format](spark, path, regions)
-    details = table_details(spark, table_name)
-    if details.get("Provider", "").lower() == "csv":
-        # A CSV table knows one charset and pads torn records, so its files are read directly.
-        return read_statistics_csv(spark, details["Location"], regions)
+    if table_details(spark, table_name).get("Provider", "").lower() == "csv":
+        # A CSV table is a copy of the landed records, and more files may have landed since.
+        return read_statistics_csv(spark, path, regions)
     return in_regions(apply_mapping(spark.table(table_name), CLEAN_STATISTICS), regions)
 
 
 def read_statistics_csv(
-    spark: SparkSession,
-    path: str,
-    regions: Sequence[str] = REGIONS,
-    max_bytes_per_task: int = MAX_BYTES_PER_TASK,
+    spark: SparkSession, path: str, regions: Sequence[str] = REGIONS, piece_bytes: int | None = None
 ) -> DataFrame:
     """Typed rows from the CSV files in the ``region=<cc>`` folders of ``path``.
 
     Records with too few or too many fields are left out, and unfit values become null. The
-    folders of other regions are skipped, and a file too large for one task is read in pieces.
+    folders of other regions are not listed, and a large file is shared between tasks.
     """
-    fits = F.col("_metadata.file_size") <= max_bytes_per_task
-    rows = in_regions(_typed_csv(spark, spark.read.schema(_CSV_TEXT), path, fits), regions)
-    if Folder(spark, path).size() <= max_bytes_per_task:
-        return rows
-    large = read_files(spark, path).drop("content").where(F.col("size") > max_bytes_per_task)
-    large = large.withColumns(
-        {"region": folder_region(), "charset_name": _marked_charset(last_segment("file_path"))}
-    )
-    piece_bytes = min(PIECE_BYTES, max_bytes_per_task)
-    texts = read_in_pieces(in_regions(large, regions), STATISTICS_COLUMNS, piece_bytes)
-    return rows.unionByName(apply_mapping(texts, CLEAN_STATISTICS))
+    folders = sorted({f"region={region.lower()}" for region in regions})
+    return typed_records(read_records(_landed(list_files(spark, path, folders)), piece_bytes))
 
 
-def watch_statistics_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Typed rows from the same files as a stream, which gives each file to one task, once."""
-    return _typed_csv(spark, file_stream(spark, _CSV_TEXT), path, F.lit(True))
-
-
-def _marked_charset(file_name: Column) -> Column:
-    marked = F.substring_index(F.substring_index(file_name, CHARSET_MARK, -1), ".", 1)
-    return F.when(file_name.contains(CHARSET_MARK), marked)
+def watch_statistics_csv(
+    spark: SparkSession, path: str, regions: Sequence[str] = REGIONS
+) -> DataFrame:
+    """Typed rows from the same files as a stream, which reads each file once."""
+    return typed_records(read_records(in_regions(_landed(watch_files(spark, path)), regions)))
 
 
-def _typed_csv(
-    spark: SparkSession, reader: DataFrameReader | DataStreamReader, path: str, wanted: Column
-) -> DataFrame:
-    reader = reader.options(**CSV_OPTIONS, mode="DROPMALFORMED", columnPruning=False)
-    file_name = F.col("_metadata.file_name")
-    marked = file_name.contains(CHARSET_MARK)
-    in_utf8 = reader.csv(path, encoding="UTF-8").where(wanted & ~marked)
-
-    # One more scan serves all other charsets: it splits the bytes and then decodes each field.
-    as_bytes = reader.csv(path, encoding=_BYTES_AS_THEY_ARE).where(wanted & marked)
-    charset = _marked_charset(file_name)
-    with scoped_settings(spark, LENIENT_DECODING):
-        recoded = as_bytes.withColumns(
-            {
-                name: F.call_function("decode", F.encode(name, _BYTES_AS_THEY_ARE), charset)
-                for name in STATISTICS_COLUMNS
-            }
-        )
-
-    records = in_utf8.unionByName(recoded)
-    last = STATISTICS_COLUMNS[-1]
-    return apply_mapping(records.withColumn(last, _without_return(F.col(last))), CLEAN_STATISTICS)
-
-
-def _without_return(field: Column) -> Column:
-    """A record's last field without what is left of a CRLF line end."""
-    shortened = F.nullif(F.left(field, F.length(field) - 1), F.lit(""))
-    return F.when(field.endswith("\r"), shortened).otherwise(field)
+def _landed(files: DataFrame) -> DataFrame:
+    """Add ``region`` and ``charset_name``. Hidden files are unfinished copies or bookkeeping."""
+    name = last_segment("file_path")
+    marked = F.substring_index(F.substring_index(name, CHARSET_MARK, -1), ".", 1)
+    return files.where(~F.col("file_path").rlike("(^|/)[._]")).withColumns(
+        {"region": folder_region(), "charset_name": F.when(name.contains(CHARSET_MARK), marked)}
+    )
 
 
 def read_statistics_json(

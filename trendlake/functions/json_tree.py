@@ -95,6 +95,8 @@ def _count_paths(document: Any) -> list[tuple] | None:
 
 
 def _flatten(document: Any) -> dict[str, Any]:
+    if isinstance(document, RecursionError):
+        return {"error": "the body is nested too deeply to parse"}
     if isinstance(document, Exception):
         return {"error": "the body is not JSON"}
     items = document.get("items") if isinstance(document, dict) else None
@@ -104,7 +106,7 @@ def _flatten(document: Any) -> dict[str, Any]:
     path_of, fields, rows = {}, set(), []
     for item in items:
         rows.append({} if isinstance(item, dict) else None)
-        for path, value in _leaves(item, ()) if isinstance(item, dict) else ():
+        for path, value in _leaves(item) if isinstance(item, dict) else ():
             name = _utf8("_".join(path).lower())
             if path_of.setdefault(name, path) != path:
                 return {"error": f"several fields flatten to {name.decode()}"}
@@ -113,12 +115,14 @@ def _flatten(document: Any) -> dict[str, Any]:
     return {"items": rows, "fields": sorted(fields)}
 
 
-def _leaves(members: dict, parent: Path) -> Iterator[tuple[Path, Any]]:
-    for name, value in members.items():
+def _leaves(item: dict) -> Iterator[tuple[Path, Any]]:
+    unopened = [((), item)]
+    while unopened:
+        path, value = unopened.pop()
         if isinstance(value, dict):
-            yield from _leaves(value, (*parent, name))
+            unopened += [((*path, name), member) for name, member in reversed(value.items())]
         else:
-            yield (*parent, name), value
+            yield path, value
 
 
 def _type_name(value: Any) -> str:

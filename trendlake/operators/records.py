@@ -1,8 +1,12 @@
-"""Turning self-describing JSON records into columns that are found from the data."""
+"""Turning self-describing JSON records into columns that are found from the data.
+
+No table works with unboundedly many columns, and one stray record can bring thousands of names. So
+the ``MAX_COLUMNS`` commonest fields get columns, and any others share the map ``OTHER_FIELDS``.
+"""
 
 import hashlib
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -12,7 +16,8 @@ from trendlake.functions.json_values import OBJECT, json_type
 from trendlake.operators.parsing import with_json
 from trendlake.operators.tuning import spread
 
-MAX_COLUMNS = 10_000
+MAX_COLUMNS = 256
+OTHER_FIELDS = "_other_fields"
 
 # For each JSON type, its name as a member of a mixed column and the type in which it is stored.
 # Arrays and objects are kept as JSON text.
@@ -45,28 +50,41 @@ def field_census(records: DataFrame) -> DataFrame:
     )
 
 
-def field_types(census: DataFrame) -> dict[str, list[str]]:
-    """The ``types`` of each ``field_name`` of a census, in the order of the names."""
-    return dict(sorted(schema_rows(census.select("field_name", "types"))))
+def commonest(census: DataFrame, count: int, uses: str, *ties: Column | str) -> list[Row]:
+    return census.orderBy(F.desc(uses), *ties).take(count)
+
+
+def choose_columns(census: DataFrame, stored: Collection[str] = ()) -> tuple[dict[str, Row], bool]:
+    """The census rows of the fields that get columns, by name, and whether others are left over.
+
+    Fields that are ``stored`` in columns already keep them.
+    """
+    is_stored, room = F.col("field_name").isin(list(stored)), max(MAX_COLUMNS - len(stored), 0)
+    new = commonest(census.where(~is_stored), room + 1, "present_count", "field_name")
+    chosen = census.where(is_stored).collect() + new[:room]
+    return dict(sorted((row.field_name, row) for row in chosen)), len(new) > room
 
 
-def schema_rows(columns: DataFrame) -> list[Row]:
-    """Fetch one row per future column, refusing data that no table could hold."""
-    rows = columns.take(MAX_COLUMNS + 1)
-    if len(rows) > MAX_COLUMNS:
-        raise ValueError(f"The data has more than {MAX_COLUMNS} different fields.")
-    return rows
+def other_fields(fields: Column | str, chosen: Collection[str]) -> Column:
+    return F.map_filter(fields, lambda name, _: ~name.isin(list(chosen))).alias(OTHER_FIELDS)
 
 
-def typed_columns(records: DataFrame, types: Mapping[str, Sequence[str]]) -> DataFrame:
-    """One column per field of ``types``; the records' other columns get a leading underscore.
+def typed_columns(records: DataFrame, census: DataFrame) -> DataFrame:
+    """The fields of a census as columns; the records' other columns get a leading underscore.
 
     A field of one type becomes a plain column. A field of several becomes a struct with a member
-    per type, of which one is set, so that no value is converted or lost.
+    per type, of which one is set, so that no value is converted or lost. So does every non-null
+    value in ``OTHER_FIELDS``.
     """
-    origin = [F.col(name).alias(f"_{name}") for name in records.columns if name != "fields"]
-    fields = [as_column(_resolved(F.col("fields")[name], types[name]), name) for name in types]
-    return records.select(*origin, *fields)
+    chosen, has_others = choose_columns(census)
+    columns = [F.col(name).alias(f"_{name}") for name in records.columns if name != "fields"]
+    for name, field in chosen.items():
+        columns.append(as_column(_resolved(F.col("fields")[name], field.types), name))
+    if has_others:
+        filled = F.map_filter(other_fields("fields", chosen), lambda _, v: ~F.is_variant_null(v))
+        typed = F.transform_values(filled, lambda _, value: _resolved(value, list(STORED_AS)))
+        columns.append(typed.alias(OTHER_FIELDS))
+    return records.select(*columns)
 
 
 def _resolved(value: Column, types: Sequence[str]) -> Column:

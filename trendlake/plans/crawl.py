@@ -8,25 +8,33 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 
-from trendlake.catalog import Table, column_definitions, redeclare_table
+from trendlake.catalog import Table, column_definitions
 from trendlake.functions.json_tree import path_counts
 from trendlake.functions.measures import total
 from trendlake.functions.text import to_boolean, to_integer
 from trendlake.lake import Lake
-from trendlake.operators.records import schema_rows
+from trendlake.operators.parsing import with_json
+from trendlake.operators.records import MAX_COLUMNS, commonest
 from trendlake.plans.landing import land_files
+from trendlake.plans.raw_table import store_raw_records
 from trendlake.schemas import BIGINT, FLAG, STATISTICS, TEXT
 from trendlake.sinks.tables import recreate_table
-from trendlake.sources.documents import category_documents, parse_bodies, ready_to_parse
-from trendlake.sources.downloads import csv_records, has_all_fields, is_header
+from trendlake.sources.documents import category_documents, ready_to_parse
+from trendlake.sources.downloads import csv_records, has_all_fields, is_header, typed_records
 from trendlake.sources.inputs import read_input
-from trendlake.sources.raw_statistics import CSV_OPTIONS
-from trendlake.storage import checkpoint
+from trendlake.storage import checkpoint, stage
+
+# Deeper values are kept as JSON text, since planners and file formats recurse over a type.
+_MAX_TYPE_DEPTH = 16
 
 
 def profile_csv_columns(files: DataFrame) -> DataFrame:
     """Per region and field position: the header's name, the values by form, and their type."""
-    records = csv_records(files).where(is_header() | has_all_fields())
+    return _profile_records(csv_records(files))
+
+
+def _profile_records(records: DataFrame) -> DataFrame:
+    records = records.where(is_header() | has_all_fields())
     cells = records.select("region", "record_no", F.posexplode("fields").alias("position", "text"))
     text = F.col("text")
     form = (
@@ -56,11 +64,12 @@ def profile_csv_columns(files: DataFrame) -> DataFrame:
 
 
 def crawl_statistics(files: DataFrame, table: Table) -> DataFrame:
-    """Profile regional CSV files and register ``table`` over their landed copies.
+    """Profile regional CSV files and register their complete records as ``table``.
 
     A column whose type differs between regions is declared as text. Returns the profile.
     """
-    profile = checkpoint(profile_csv_columns(files))
+    records = stage(csv_records(files).drop("record"))
+    profile = checkpoint(_profile_records(records))
     columns = profile.groupBy("column_no").agg(F.min("column_name"), F.collect_set("inferred_type"))
     schema = StructType()
     for column_no, header, types in sorted(columns.collect()):
@@ -69,26 +78,34 @@ def crawl_statistics(files: DataFrame, table: Table) -> DataFrame:
             name = f"column_{column_no}"
         schema.add(name, {("bigint",): BIGINT, ("boolean",): FLAG}.get(tuple(types), TEXT))
     partitioned = StructType([*(schema or STATISTICS), StructField("region", TEXT)])
-    redeclare_table(files.sparkSession, table, partitioned, "csv", CSV_OPTIONS)
+    store_raw_records(typed_records(records, partitioned), table)
     return profile
 
 
 def crawl_documents(objects: DataFrame, table: Table) -> DataFrame:
     """Store the category documents as ``table``, a row each, with their discovered nested schema.
 
-    Returns the profile of every field path: its type and how often it occurs and is null.
+    The schema has the ``MAX_COLUMNS`` commonest paths. If there are more, or very deep ones, each
+    row also keeps its whole text as ``_document``. Returns the profile of every field path, in the
+    schema or not: its type and how often it occurs and is null.
     """
-    documents = category_documents(objects)
-    entries = ready_to_parse(documents).select(F.inline(path_counts(F.col("body"))))
+    bodies = ready_to_parse(category_documents(objects))
+    walked = bodies.select("body", path_counts(F.col("body")).alias("entries"))
+    documents = stage(walked.where(F.col("entries").isNotNull()))
     counted = checkpoint(
-        entries.groupBy("path", "field_path", "value_type").agg(
-            F.sum("uses").alias("uses"), F.count_if("is_first").alias("documents")
-        )
+        documents.select(F.inline("entries"))
+        .groupBy("path", "field_path", "value_type")
+        .agg(F.sum("uses").alias("uses"), F.count_if("is_first").alias("documents"))
     )
-    schema = _struct_of(schema_rows(counted), 0) or StructType().add("items", ArrayType(TEXT))
-    typed = parse_bodies(documents, f"struct<{column_definitions(schema)}>")
-    roots = typed.where(F.col("document.value").isNotNull())
-    recreate_table(roots.select("document.value.*"), table)
+    shallow = counted.where(F.size("path") <= _MAX_TYPE_DEPTH)
+    found = commonest(shallow, MAX_COLUMNS, "uses", F.size("path"), "field_path", "value_type")
+    schema = _struct_of(found, 0) or StructType().add("items", ArrayType(TEXT))
+    typed = with_json(documents, "document", F.col("body"), f"struct<{column_definitions(schema)}>")
+    row = F.col("document.value")
+    if len(found) < counted.count():
+        row = F.coalesce(row, F.from_json(F.lit("{}"), schema))
+        row = row.withField("_document", F.col("body"))
+    recreate_table(typed.select(row.alias("row")).select("row.*"), table)
     return _profile_paths(counted)
 
 
@@ -119,13 +136,17 @@ def _type_of(found: Sequence[Row], depth: int) -> DataType:
     """A container if that is the commonest type, else the only scalar type, else text."""
     uses = Counter({row.value_type: row.uses for row in found if len(row.path) == depth})
     del uses["void"]
-    commonest = max(sorted(uses), key=uses.get, default="string")
-    if commonest == "struct":
+    if not uses:
+        # The path may be too rare to have been fetched, unlike the paths below it.
+        below = [row.path[depth] for row in found if len(row.path) > depth]
+        uses.update("array" if step is None else "struct" for step in below)
+    usual = max(sorted(uses), key=uses.get, default="string")
+    if usual == "struct":
         return _struct_of(found, depth) or TEXT
-    if commonest == "array":
+    if usual == "array":
         elements = [row for row in found if row.path[depth : depth + 1] == [None]]
         return ArrayType(_type_of(elements, depth + 1))
-    return DataType.fromDDL(commonest) if len(uses) == 1 else TEXT
+    return DataType.fromDDL(usual) if len(uses) == 1 else TEXT
 
 
 def crawl_raw_statistics(spark: SparkSession, data_dir: str) -> DataFrame:

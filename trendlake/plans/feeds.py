@@ -1,6 +1,6 @@
 """Storing JSON-lines feeds whose fields vary in type, are never filled, or come and go."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -9,12 +9,13 @@ from trendlake.functions.dates import month_label, utc_date
 from trendlake.functions.json_values import json_text
 from trendlake.lake import Lake
 from trendlake.operators.records import (
+    OTHER_FIELDS,
     as_column,
+    choose_columns,
     field_census,
     field_columns,
-    field_types,
     json_records,
-    schema_rows,
+    other_fields,
     stack_fields,
     typed_columns,
 )
@@ -35,14 +36,14 @@ def store_typed_records(lines: DataFrame, table: Table, *, without_null_fields:
     records = json_records(lines)
     dropped = F.lit(without_null_fields) & (F.col("non_null_count") == 0)
     census = checkpoint(field_census(records).withColumn("dropped", dropped))
-    recreate_table(typed_columns(records, field_types(census.where(~F.col("dropped")))), table)
+    recreate_table(typed_columns(records, census.where(~F.col("dropped"))), table)
     return census
 
 
-def append_monthly_batches(lines: DataFrame, table: Table) -> dict[str, str]:
+def append_monthly_batches(lines: DataFrame, table: Table) -> DataFrame:
     """Append the records month by month as text, adding columns to ``table`` as fields appear.
 
-    The table is partitioned by ``_batch_month``. Returns the month that added each new field.
+    The table is partitioned by ``_batch_month``. Returns each ``field_name`` with its ``months``.
     """
     records = json_records(lines).select(
         F.col("file_path").alias("_file_path"),
@@ -52,36 +53,48 @@ def append_monthly_batches(lines: DataFrame, table: Table) -> dict[str, str]:
     # Parsed once; each month then reads its own partition only.
     records = stage(records, "_batch_month")
     declare_table(lines.sparkSession, table, records.drop("_texts").schema)
-    names = records.select("_batch_month", F.explode(F.map_keys("_texts")).alias("name"))
-    months_of = dict(sorted(schema_rows(names.groupBy("name").agg(F.collect_set("_batch_month")))))
+    names = records.select("_batch_month", F.explode(F.map_keys("_texts")).alias("field_name"))
+    measures = F.count("*").alias("present_count"), F.collect_set("_batch_month").alias("months")
+    census = checkpoint(names.groupBy("field_name").agg(*measures))
+    stored = field_columns(read_table(lines.sparkSession, table).schema).values()
+    chosen, has_others = choose_columns(census, stored)
 
-    added = {}
     for (month,) in sorted(records.select("_batch_month").distinct().collect()):
-        fields = [name for name, months in months_of.items() if month in months]
+        fields = [name for name, field in chosen.items() if month in field.months]
         columns = [as_column(F.col("_texts")[name], name) for name in fields]
+        columns += [other_fields("_texts", chosen)] if has_others else []
         batch = records.where(F.col("_batch_month") == month)
         batch = batch.select("_file_path", *columns, "_batch_month")
-        field_of = field_columns(batch.schema)
-        added |= {field_of[column]: month for column in evolve_schema(batch, table)}
+        evolve_schema(batch, table)
         append_rows(batch, table)
-    return added
+    return census
 
 
 def mixed_values(stored: DataFrame) -> DataFrame:
-    """One row per filled cell in the mixed columns of a table of typed records."""
-    cells = {}
-    for column, field in field_columns(stored.schema).items():
-        members = stored.schema[column].dataType
-        if isinstance(members, StructType):
-            value = {name: F.col(column)[name] for name in members.names}
-            value_type = F.coalesce(*(F.when(value[name].isNotNull(), name) for name in value))
-            cells[field] = F.struct(value_type, *(value.get(n, F.lit(None)) for n in _SCALARS))
+    """One row per filled cell in the mixed fields of a table of typed records."""
+
+    def cell(mixed: Column, members: StructType) -> Column:
+        value = {name: mixed[name] for name in members.names}
+        value_type = F.coalesce(*(F.when(value[name].isNotNull(), name) for name in value))
+        return F.struct(value_type, *(value.get(name, F.lit(None)) for name in _SCALARS))
+
     scalars = ", ".join(f"as_{name}: {kind}" for name, kind in _SCALARS.items())
-    stacked = stored.select(
-        F.col("_file_path").alias("file_path"),
-        F.col("_line_no").alias("line_no"),
-        stack_fields(cells, f"struct<value_type: string, {scalars}>"),
-    )
+    kind = f"struct<value_type: string, {scalars}>"
+    origin = F.col("_file_path").alias("file_path"), F.col("_line_no").alias("line_no")
+    cells = {
+        field: cell(F.col(column), members)
+        for column, field in field_columns(stored.schema).items()
+        if isinstance(members := stored.schema[column].dataType, StructType)
+    }
+    stacked = stored.select(*origin, stack_fields(cells, kind))
+    if OTHER_FIELDS in stored.columns:
+        others = stored.select(*origin, F.explode(OTHER_FIELDS).alias("field_name", "value"))
+        members = stored.schema[OTHER_FIELDS].dataType.valueType
+        others = others.withColumn("value", cell(F.col("value"), members).cast(kind))
+        type_count = F.count_distinct("value.value_type")
+        types = others.groupBy("field_name").agg(type_count.alias("types"))
+        mixed = others.join(types.where(F.col("types") > 1), "field_name", "left_semi")
+        stacked = stacked.unionByName(mixed)
     filled = stacked.where(F.col("value.value_type").isNotNull())
     return filled.select("file_path", "line_no", "field_name", "value.*")
 
@@ -106,20 +119,29 @@ def drop_null_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 def append_with_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the JSON feed by month and report how each month fills each column of the table."""
     table = Lake.scratch(spark).clean_table("feed_history", "_batch_month")
-    added = append_monthly_batches(read_input(spark, data_dir, "statistics_json_lines"), table)
+    census = append_monthly_batches(read_input(spark, data_dir, "statistics_json_lines"), table)
 
     stored = read_table(spark, table)
     columns = field_columns(stored.schema)
-    counted = stored.groupBy("_batch_month").agg(
-        F.count("*").alias("_rows"), *(F.count(column).alias(column) for column in columns)
-    )
-    cells = {
-        field: F.struct(column, F.col("_batch_month") == added[field])
-        for column, field in columns.items()
-    }
-    stacked = counted.select(
-        "_batch_month", "_rows", stack_fields(cells, "struct<filled: bigint, added: boolean>")
-    )
-    return stacked.select("_batch_month", "field_name", "_rows", "value.*").toDF(
-        "batch_month", "column_name", "row_count", "non_null_count", "added"
+    counts = [F.count(column).alias(column) for column in columns]
+    counted = checkpoint(stored.groupBy("_batch_month").agg(F.count("*").alias("_rows"), *counts))
+    cells = {field: F.col(column) for column, field in columns.items()}
+    filled = counted.select("_batch_month", stack_fields(cells, "bigint"))
+    if OTHER_FIELDS in stored.columns:
+        others = stored.select("_batch_month", F.explode(OTHER_FIELDS))
+        filled = filled.union(others.groupBy("_batch_month", "key").agg(F.count("value")))
+
+    sizes = dict(counted.select("_batch_month", "_rows").collect())
+    batches = F.map_from_arrays(F.lit(list(sizes)), F.lit(list(sizes.values())))
+    each_batch = F.explode(batches.cast("map<string, bigint>")).alias("_batch_month", "row_count")
+    return (
+        census.select("*", each_batch)
+        .join(filled, ["_batch_month", "field_name"], "left")
+        .select(
+            F.col("_batch_month").alias("batch_month"),
+            F.col("field_name").alias("column_name"),
+            "row_count",
+            F.coalesce("value", F.lit(0)).alias("non_null_count"),
+            (F.col("_batch_month") == F.array_min("months")).alias("added"),
+        )
     )

@@ -1,12 +1,19 @@
 """The category job that keeps every field of every item, in columns found from the data."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendlake.catalog import Table, read_table, table_exists
 from trendlake.functions.json_tree import flattened_items
 from trendlake.lake import Lake
-from trendlake.operators.records import as_column, field_columns, field_types, stack_fields
+from trendlake.operators.records import (
+    OTHER_FIELDS,
+    as_column,
+    choose_columns,
+    field_columns,
+    other_fields,
+    stack_fields,
+)
 from trendlake.sinks.tables import evolve_schema, write_batch
 from trendlake.sources.documents import category_documents, numbered_items, ready_to_parse
 from trendlake.sources.inputs import read_input
@@ -16,44 +23,60 @@ from trendlake.storage import checkpoint
 def run_wide_category_job(objects: DataFrame, table: Table, mode: str, failures: Table) -> None:
     """Write a row per item and a column per leaf field; ``table`` gains columns as needed.
 
-    A document that is malformed, or in which two fields flatten to one name, gives no rows. It is
-    appended to ``failures`` with its ``error``, and the others still load. Documents are
-    flattened where they are read; only the names and types of their fields are shuffled.
+    A document gives no rows if it is malformed, if two of its fields flatten to one name, or if a
+    value does not fit the type in which its column is stored. It is appended to ``failures`` with
+    its ``error``, and the others still load. Documents are flattened where they are read; only the
+    names and types of their fields are shuffled.
     """
+    stored = _stored_types(objects.sparkSession, table)
     bodies = ready_to_parse(category_documents(objects))
     flat = bodies.select("object_key", flattened_items(F.col("body")).alias("document"))
-    documents = checkpoint(flat.select("object_key", "document.*"))
-    types = _column_types(documents.select(F.inline("fields")), table)
+    flat = flat.select("object_key", "document.*")
+    documents = checkpoint(flat.withColumn("error", F.coalesce("error", _type_clash(stored))))
+    usable = documents.where(F.col("error").isNull())
 
+    census = usable.select(F.inline("fields")).groupBy("field_name")
+    types = F.collect_set(F.nullif("value_type", F.lit("void"))).alias("types")
+    census = census.agg(F.count("*").alias("present_count"), types)
+    chosen, has_others = choose_columns(census, stored)
     item = F.col("item")
-    items = numbered_items(documents, "object_key").where(item.isNotNull())
-    wide = items.select(
-        F.col("object_key").alias("_object_key"),
-        F.col("item_no").alias("_item_no"),
-        *(as_column(item[field].cast(kind), field) for field, kind in types.items()),
-    )
+    columns = [
+        as_column(item[name].cast(stored.get(name) or _new_type(field.types)), name)
+        for name, field in chosen.items()
+    ]
+    columns += [other_fields(item, chosen)] if has_others else []
+    origin = F.col("object_key").alias("_object_key"), F.col("item_no").alias("_item_no")
+    wide = numbered_items(usable, "object_key").where(item.isNotNull()).select(*origin, *columns)
     evolve_schema(wide, table)
     write_batch(wide, table, mode)
     failed = documents.where(F.col("error").isNotNull()).select("object_key", "error")
     write_batch(failed, failures, "append")
 
 
-def _column_types(fields: DataFrame, table: Table) -> dict[str, str]:
-    """Integer or boolean where all values are, else text; a stored type stays if values fit it."""
-    spark, stored = fields.sparkSession, {}
-    if table_exists(spark, table.qualified_name):
-        schema = spark.table(table.qualified_name).schema
-        for column, field in field_columns(schema).items():
-            stored[field] = schema[column].dataType.simpleString()
-    kinds = fields.select("field_name", F.nullif("value_type", F.lit("void")).alias("kind"))
-    census = kinds.distinct().groupBy("field_name").agg(F.collect_set("kind").alias("types"))
-    chosen = {}
-    for field, found in field_types(census).items():
-        if found in (["bigint"], ["boolean"]) and stored.get(field) != "string":
-            chosen[field] = found[0]
-        else:
-            chosen[field] = "string" if found else stored.get(field, "string")
-    return chosen
+def _stored_types(spark: SparkSession, table: Table) -> dict[str, str]:
+    if not table_exists(spark, table.qualified_name):
+        return {}
+    stored = spark.table(table.qualified_name)
+    types = dict(stored.dtypes)
+    return {field: types[column] for column, field in field_columns(stored.schema).items()}
+
+
+def _new_type(found: list[str]) -> str:
+    """Integer or boolean where all values are, else text."""
+    return found[0] if found in (["bigint"], ["boolean"]) else "string"
+
+
+def _type_clash(stored: dict[str, str]) -> Column:
+    """The error for the first of a document's ``fields`` that its column cannot hold, else null."""
+    typed = [F.lit(part) for entry in stored.items() if entry[1] != "string" for part in entry]
+    kinds = F.create_map(*typed).cast("map<string, string>")
+
+    def error(field: Column) -> Column:
+        name, found = field["field_name"], field["value_type"]
+        message = F.format_string("%s is stored as %s and cannot be %s", name, kinds[name], found)
+        return F.when((found != "void") & (found != kinds[name]), message)
+
+    return F.array_min(F.transform("fields", error))
 
 
 def clean_categories_all_fields(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,5 +89,7 @@ def clean_categories_all_fields(spark: SparkSession, data_dir: str) -> DataFrame
     wide = read_table(spark, table)
     texts = {name: F.col(column) for column, name in field_columns(wide.schema).items()}
     cells = wide.select("_object_key", "_item_no", stack_fields(texts, "string"))
+    if OTHER_FIELDS in wide.columns:
+        cells = cells.union(wide.select("_object_key", "_item_no", F.explode(OTHER_FIELDS)))
     cells = cells.toDF("object_key", "item_no", "column_name", "cell_text")
     return cells.where(F.col("cell_text").isNotNull())

@@ -2,14 +2,17 @@
 
 from collections import Counter
 
+import duckdb
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import Stop, assert_same_rows, data_files, partitions, stop
 from trendlake.catalog import read_table
-from trendlake.sinks import merge, tables
-from trendlake.sinks.files import compact_table, export_single_files
+from trendlake.sinks import files, merge, tables
+from trendlake.sinks.files import compact_table, export_single_files, file_inventory
 from trendlake.sinks.tables import append_rows, evolve_schema, write_batch
+from trendlake.storage import Folder
 
 STORED = [("a", 1, "ca"), ("b", 2, "ca"), ("c", 3, "gb")]
 
@@ -102,16 +105,41 @@ def test_a_stopped_merge_never_undoes_a_later_write(spark, rows, half_merged):
     assert_same_rows(read_table(spark, half_merged), expected)
 
 
-def test_a_key_stays_in_the_cohort_that_first_stored_it(spark, lake, rows):
-    table, later = lake.clean_table("state", merge.COHORT), merge.BATCHES_PER_COHORT
-    merge.upsert_by_cohort(rows(*STORED[:2]), table, ["key"], 0)
-    resting = data_files(table.location)
-    merge.upsert_by_cohort(rows(STORED[2]), table, ["key"], later)
-    assert resting.items() < data_files(table.location).items()
+def replace_ca(rows, table):
+    tables.replace_branch(rows, table, "ca")
 
-    merge.upsert_by_cohort(rows(("a", 10, "ca")), table, ["key"], 2 * later)
-    expected = [("a", 10, "ca", 0), ("b", 2, "ca", 0), ("c", 3, "gb", 1)]
-    assert_same_rows(read_table(spark, table), expected)
+
+@pytest.mark.parametrize("replace", [tables.replace_table, tables.recreate_table, replace_ca])
+def test_a_failed_overwrite_leaves_the_old_rows(spark, rows, table, replace):
+    failing = rows(("d", 0, "ca")).withColumn("n", F.expr("1 div n"))
+    with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+        replace(failing, table)
+    assert_same_rows(read_table(spark, table), STORED)
+
+
+def test_an_overwrite_that_stopped_while_publishing_is_completed(spark, rows, table, monkeypatch):
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(tables, "_move_in", stop)
+        tables.replace_table(rows(("d", 4, "a b/c"), ("e", 5, None)), table)
+    append_rows(rows(("f", 6, "ca")), table)
+    assert_same_rows(read_table(spark, table), [("d", 4, "a b/c"), ("e", 5, None), ("f", 6, "ca")])
+    counted = file_inventory(spark, table).select("region", "file_count")
+    assert_same_rows(counted, [("a b/c", 1), (None, 1), ("ca", 1)])
+
+
+def test_a_stopped_append_adds_rows_once_despite_compaction(spark, lake, rows, table, monkeypatch):
+    def move_half(_, written, *__):
+        written.child("region=ca").move_data_to(Folder(spark, f"{table.location}/region=ca"))
+        stop()
+
+    new, receipt = [("d", 4, "ca"), ("e", 5, "us")], Folder(spark, lake.progress_folder("load"))
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(tables, "_move_in", move_half)
+        tables.append_once(rows(*new), table, receipt)
+    for _ in range(2):
+        compact_table(spark, table)
+        tables.append_once(rows(*new), table, receipt)
+    assert_same_rows(read_table(spark, table), STORED + new)
 
 
 @pytest.fixture
@@ -144,12 +172,28 @@ def test_compaction_splits_a_large_partition_by_size(spark, lake, fragmented):
     assert data_files(fragmented.location) == source_files
 
 
-def test_an_export_has_one_snappy_file_per_partition_or_is_refused(spark, lake, fragmented):
-    export, stored = lake.clean_table("export", "region"), read_table(spark, fragmented)
+def test_compaction_scans_once_however_many_partitions_there_are(spark, lake, monkeypatch):
+    table, plans = lake.clean_table("many", "part"), []
+    append_rows(spark.range(0, 600, numPartitions=2).withColumn("part", F.col("id") % 300), table)
+    monkeypatch.setattr(files, "rewrite_partitions", lambda rows, *_: plans.append(rows))
+    assert compact_table(spark, table).where("file_count = 2").count() == 300
+    plan = plans[0]._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 1 and "Union" not in plan
+
+
+def test_an_export_joins_the_work_of_all_tasks_into_one_file_per_partition(spark, lake, fragmented):
+    export = lake.clean_table("export", "region")
+    stored = read_table(spark, fragmented).select(F.array("key").alias("keys"), "*")
     for _ in range(2):
-        export_single_files(stored, export)
+        export_single_files(stored.repartition(20), export)
     assert files_per_partition(export) == {"region=ca": 1, "region=gb": 1, "region=us": 1}
     assert all(path.endswith(".snappy.parquet") for path in data_files(export.location))
-    with pytest.raises(ValueError, match="Too many rows"):
-        export_single_files(stored, export, max_rows_per_file=5999)
     assert_same_rows(read_table(spark, export), stored)
+    assert_same_rows(read_table(spark, export).where("n = 4321"), stored.where("n = 4321"))
+
+    folder = export.location.removeprefix("file:")
+    by_duckdb = duckdb.read_parquet(f"{folder}/*/*.parquet", hive_partitioning=True)
+    assert_same_rows(by_duckdb.fetchall(), stored)
+    joined = pq.ParquetFile(f"{folder}/region=us/part-00000.snappy.parquet")
+    assert (joined.num_row_groups, len(joined.read())) == (20, 6000)
+    assert joined.metadata.row_group(19).column(1).compression == "SNAPPY"

@@ -20,8 +20,9 @@ def append_daily_loads(statistics: DataFrame, table: Table) -> None:
     day = F.unix_date(utc_date("arrived_at"))
     days = sorted(row[0] for row in statistics.select(day).distinct().collect())
     if days:
-        load_no = (F.array_position(F.lit(days), day) - 1).cast("int")
-        statistics = statistics.repartitionById(len(days), load_no)
+        # Each partition starts at a task of its own, so that a large day is shared between tasks.
+        task = F.pmod(F.array_position(F.lit(days), day) + F.hash(*table.partition_by), len(days))
+        statistics = statistics.repartitionById(len(days), task.cast("int"))
     append_rows(statistics, table)
 
 

@@ -1,32 +1,41 @@
 """Controlling the number of files in a table's partitions."""
 
-from functools import reduce
-from operator import and_
+from collections.abc import Iterator
+from urllib.parse import quote
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from trendlake.catalog import Table, belongs_to_stream, has_partitions, read_table
-from trendlake.session import scoped_settings
-from trendlake.sinks.tables import finish_rewrites, replace_table, rewrite_partitions
-from trendlake.sources.folders import WHOLE_FILES
-from trendlake.storage import checkpoint
+from trendlake.catalog import PARQUET_OPTIONS, Table, read_table, repair_partitions
+from trendlake.operators.tuning import broadcast_if_small
+from trendlake.session import shuffle_width
+from trendlake.sinks.parquet_join import join_files
+from trendlake.sinks.tables import finish_rewrites, replace_files, replace_table, rewrite_partitions
+from trendlake.sources.folders import data_files, unescaped
+from trendlake.storage import Folder, checkpoint
+from trendlake.task_files import new_file
 
 TARGET_FILE_BYTES = 128 * 2**20
-MAX_ROWS_IN_ONE_FILE = 100_000_000
+
+# Spark's folder name for a null partition value.
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 
 def file_inventory(spark: SparkSession, table: Table) -> DataFrame:
-    """``file_count`` and ``byte_count`` per partition, from a listing that opens no file."""
-    stored = spark.table(table.qualified_name).select(*table.partition_by)
-    if has_partitions(spark, table):
-        schema = StructType([*WHOLE_FILES, *stored.schema])
-        files = spark.read.format("binaryFile").schema(schema).load(table.location)
-    else:
-        files = stored.withColumn("length", F.lit(0))
-    return files.groupBy(*table.partition_by).agg(
-        F.count("*").alias("file_count"), F.sum("length").alias("byte_count")
+    """``file_count`` and ``byte_count`` per partition folder, from a listing that opens no file."""
+    schema = spark.table(table.qualified_name).schema
+
+    def value(level: int, name: str) -> Column:
+        written = F.substring_index(F.split("file_path", "/")[level], "=", -1)
+        text = unescaped(F.nullif(written, F.lit(_NULL_FOLDER)))
+        return text.cast(schema[name].dataType).alias(name)
+
+    partition = [value(level, name) for level, name in enumerate(table.partition_by)]
+    return (
+        data_files(spark, table.location)
+        .groupBy(*partition)
+        .agg(F.count("*").alias("file_count"), F.sum("size").alias("byte_count"))
     )
 
 
@@ -40,51 +49,62 @@ def compact_table(
 
     In place, only partitions whose files average under half of that are rewritten, and a full copy
     of them exists before any is replaced. With ``into``, the table is left alone and the other
-    gets all its rows. Nothing is shuffled: each partition has a scan of its own, which packs its
-    files into tasks of the wanted size, and each task writes one file.
+    gets all its rows. One scan serves any number of partitions, and each new file has its own task.
     """
-    if into is None and belongs_to_stream(spark, table):
-        raise ValueError("A stream keeps a log of this table's files; compact it into another.")
     finish_rewrites(spark, table)
-    rows = read_table(spark, table)
+    repair_partitions(spark, table)
     inventory = checkpoint(file_inventory(spark, table))
     is_scattered = F.col("file_count") > 1 + 2 * F.col("byte_count") / file_bytes
-    wanted = inventory if into else inventory.where(is_scattered)
-    partitions = wanted.select(*table.partition_by).collect()
-
-    def scanned_apart(stored: DataFrame, _: Table) -> DataFrame:
-        scans = (stored.where(_is_in(partition)) for partition in partitions)
-        return reduce(DataFrame.union, scans, stored.limit(0))
-
-    packing = {
-        "spark.sql.files.maxPartitionBytes": str(file_bytes),
-        "spark.sql.files.openCostInBytes": "0",
-        "spark.sql.files.minPartitionNum": "1",
-    }
-    with scoped_settings(spark, packing):
-        if into:
-            replace_table(scanned_apart(rows, table), into)
-        elif partitions:
-            rewrite_partitions(scanned_apart(rows, table), table, scanned_apart)
-    return inventory
 
-
-def _is_in(partition: Row) -> Column:
-    values = partition.asDict()
-    return reduce(and_, (F.col(name).eqNullSafe(value) for name, value in values.items()))
+    partition = F.to_json(F.struct(*table.partition_by))
+    files = F.ceil(F.col("byte_count") / file_bytes)
+    # This window sees one row per partition.
+    first = F.sum(files).over(Window.orderBy(partition)) - files
+    wanted = (inventory if into else inventory.where(is_scattered)).select(partition, files, first)
+    plan = broadcast_if_small(wanted.toDF("_partition", "_files", "_first"))
+    tasks = plan.agg(F.sum("_files")).first()[0]
+
+    def dealt_to_files(stored: DataFrame, _: Table) -> DataFrame:
+        place = F.xxhash64("_metadata.file_path", "_metadata.row_index")
+        # The filter on the plan lets Spark skip the folders of partitions that it does not name.
+        planned = stored.withColumn("_place", place).join(
+            plan.where(F.col("_files") > 0), partition == F.col("_partition")
+        )
+        task = (F.col("_first") + F.pmod("_place", "_files")).cast("int")
+        return planned.repartitionById(tasks or 1, task).select(stored["*"])
+
+    rows = dealt_to_files(read_table(spark, table), table)
+    if into:
+        replace_table(rows, into)
+    elif tasks:
+        rewrite_partitions(rows, table, dealt_to_files)
+    return inventory
 
 
-def export_single_files(
-    rows: DataFrame, table: Table, max_rows_per_file: int = MAX_ROWS_IN_ONE_FILE
-) -> None:
+def export_single_files(rows: DataFrame, table: Table) -> None:
     """Replace the table by exactly one file per partition, for tools that take only one.
 
-    A file has one writer, so the partitions are measured first and the export is refused if one
-    is too large for that. Partitions are written side by side.
+    All tasks encode the rows where they read them, with no shuffle. What is left for the one writer
+    that a file can have is to copy finished row groups, which takes constant memory at any size.
     """
-    sizes = rows.groupBy(*table.partition_by).count()
-    too_large = sizes.where(F.col("count") > max_rows_per_file).first()
-    if too_large:
-        raise ValueError(f"Too many rows for one file, use replace_table: {too_large.asDict()}")
-    with scoped_settings(rows.sparkSession, {"spark.sql.files.maxRecordsPerFile": "0"}):
-        replace_table(rows.repartition(*table.partition_by), table)
+    spark = rows.sparkSession
+
+    def write(prepared: DataFrame, folder: Folder) -> None:
+        target = folder.escaped_uri
+
+        def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for partition, parts in zip(*batch.to_pydict().values()):
+                    with new_file(f"{target}/{quote(partition)}part-00000.snappy.parquet") as file:
+                        join_files(sorted(parts), file)
+                yield batch.select(["partition"])
+
+        with folder.working_child("_parts") as encoded:
+            writer = prepared.write.mode("append").partitionBy(*table.partition_by)
+            writer.parquet(encoded.uri, **PARQUET_OPTIONS)
+            partition = F.regexp_replace("file_path", "[^/]+$", "").alias("partition")
+            files = data_files(spark, encoded.uri)
+            parts = files.groupBy(partition).agg(F.collect_list("source_uri"))
+            parts.repartition(shuffle_width(spark)).mapInArrow(join, "partition string").count()
+
+    replace_files(rows, table, write)

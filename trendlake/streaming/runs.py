@@ -2,12 +2,14 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from trendlake.catalog import PARQUET_OPTIONS, Table, belongs_to_stream, declare_table
+from trendlake.catalog import Table, register_table
 from trendlake.session import scoped_settings
+from trendlake.sinks.tables import append_once
 from trendlake.storage import Folder
 
 # State without a watermark only grows, so it is kept on disk unless the session says otherwise.
@@ -30,17 +32,18 @@ class StreamRun:
     interval: str | None = None
 
     def append_to(self, rows: DataFrame, table: Table) -> StreamingQuery:
-        """Append each row to ``table`` exactly once.
+        """Append each row to ``table`` exactly once, and register new partitions.
 
-        Spark logs the files of each finished batch in the table's folder and reads only those,
-        new partitions included. The table therefore belongs to this stream alone.
+        The table holds plain files, so between runs it can be compacted like any other. The
+        progress folder must be on the same file system.
         """
-        spark = rows.sparkSession
-        if not belongs_to_stream(spark, table) and Folder(spark, table.location).children():
-            raise ValueError(f"A stream would hide the files that {table.location} already holds.")
-        declare_table(spark, table, rows.schema)
-        writer = rows.writeStream.format("parquet").partitionBy(*table.partition_by)
-        return self._start(spark, writer.options(path=table.location, **PARQUET_OPTIONS))
+        register_table(rows.sparkSession, table, rows.schema)
+        return self.for_each_batch(rows, partial(self.append_batch, table))
+
+    def append_batch(self, table: Table, batch: DataFrame, batch_id: int) -> None:
+        """Append one batch. If it is run again after a stop, no row is added twice."""
+        receipt = f"{self.progress_folder}/appended/{table.name}/{batch_id}"
+        append_once(batch, table, Folder(batch.sparkSession, receipt))
 
     def for_each_batch(
         self, rows: DataFrame, write: Callable[[DataFrame, int], None]

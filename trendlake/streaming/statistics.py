@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import UTC, datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from trendlake.catalog import Table, has_partitions, read_table, register_table
 from trendlake.functions.dates import chart_day, month_label
+from trendlake.functions.measures import total
 from trendlake.lake import Lake
 from trendlake.operators.categories import distinct_titles
 from trendlake.operators.snapshots import complete, in_regions
@@ -20,12 +22,15 @@ from trendlake.schemas import (
     DEFAULT_REGIONS,
     DELIVERED_STATISTICS,
 )
+from trendlake.sinks.files import compact_table, file_inventory
 from trendlake.sinks.tables import append_rows, clustered
 from trendlake.sources.inputs import file_stream, read_input, read_listed_categories, stream_input
 from trendlake.sources.raw_statistics import watch_statistics_csv
+from trendlake.storage import checkpoint
 from trendlake.streaming.runs import StreamRun
 
 FIRST_RUN_AT = datetime(2024, 1, 15, tzinfo=UTC)
+LOADS_AT = (datetime(2023, 12, 15, tzinfo=UTC), FIRST_RUN_AT)
 
 
 def start_incremental_cleaning(
@@ -48,7 +53,7 @@ def start_csv_cleaning(
     regions: Sequence[str] = DEFAULT_REGIONS,
 ) -> StreamingQuery:
     """Append the typed rows of each CSV file that lands in the raw zone, once."""
-    return run.append_to(in_regions(watch_statistics_csv(spark, raw.location), regions), clean)
+    return run.append_to(watch_statistics_csv(spark, raw.location, regions), clean)
 
 
 def start_deduplication(statistics: DataFrame, table: Table, run: StreamRun) -> StreamingQuery:
@@ -93,6 +98,31 @@ def start_analytics_stream(
     return run.append_to(clustered(rows, table), table)
 
 
+def files_by_arrival(delivered: DataFrame, moments: Sequence[datetime]) -> list[DataFrame]:
+    """The rows of the files that appeared before the first moment, between two, and after all.
+
+    A file appears with its earliest row.
+    """
+    arrived = F.min("arrived_at")
+    periods = [F.when(arrived < moment, number) for number, moment in enumerate(moments)]
+    early = delivered.where(F.col("arrived_at") < moments[-1]).groupBy("source_file")
+    early = broadcast_if_small(early.agg(F.coalesce(*periods).alias("period")))
+    placed = delivered.join(early, "source_file", "left").fillna(len(moments), "period")
+    return [
+        placed.where(F.col("period") == period).select(*delivered.columns)
+        for period in range(len(moments) + 1)
+    ]
+
+
+def _deliver_and_load(spark: SparkSession, lake: Lake, run_no: int, rows: DataFrame | None) -> None:
+    """Put rows of the default regions in the raw zone, if any, and run the incremental job."""
+    inbox, run = lake.raw_statistics.location, StreamRun(lake.progress_folder("statistics"))
+    if rows is not None:
+        in_regions(rows, DEFAULT_REGIONS).write.mode("append").parquet(inbox)
+    arrived = file_stream(spark, DELIVERED_STATISTICS).parquet(inbox)
+    start_incremental_cleaning(arrived, lake.clean_statistics, run, run_no).awaitTermination()
+
+
 def incremental_statistics(
     spark: SparkSession, data_dir: str, first_run_at: datetime = FIRST_RUN_AT
 ) -> DataFrame:
@@ -102,19 +132,35 @@ def incremental_statistics(
     the third nothing new.
     """
     lake = Lake.scratch(spark)
-    inbox, table = lake.raw_statistics.location, lake.clean_statistics
-    run = StreamRun(lake.progress_folder("statistics"))
-
-    delivered = read_input(spark, data_dir, "raw_statistics")
-    early = delivered.where(F.col("arrived_at") < first_run_at).select("source_file").distinct()
-    early = broadcast_if_small(early)
-    arrivals = [delivered.join(early, "source_file", how) for how in ("left_semi", "left_anti")]
+    arrivals = files_by_arrival(read_input(spark, data_dir, "raw_statistics"), [first_run_at])
     for run_no, arrival in enumerate([*arrivals, None], start=1):
-        if arrival is not None:
-            arrival.write.mode("append").parquet(inbox)
-        arrived = file_stream(spark, DELIVERED_STATISTICS).parquet(inbox)
-        start_incremental_cleaning(arrived, table, run, run_no).awaitTermination()
-    return read_table(spark, table).select(*CLEAN_COLUMNS, "source_file", "run_no")
+        _deliver_and_load(spark, lake, run_no, arrival)
+    return read_table(spark, lake.clean_statistics).select(*CLEAN_COLUMNS, "source_file", "run_no")
+
+
+def compact_between_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load twice, compact, load the rest, compact, and load with nothing new, all on one table.
+
+    Returns each region's rows and files after every one of these six stages.
+    """
+    lake = Lake.scratch(spark)
+    table, reports = lake.clean_statistics, []
+    arrivals = iter(files_by_arrival(read_input(spark, data_dir, "raw_statistics"), LOADS_AT))
+    for stage, step in enumerate(["load", "load", "compact", "load", "compact", "load"], start=1):
+        if step == "load":
+            _deliver_and_load(spark, lake, stage, next(arrivals, None))
+        else:
+            compact_table(spark, table)
+        stored = read_table(spark, table).groupBy("region")
+        rows = stored.agg(
+            F.count("*").alias("row_count"),
+            F.count_distinct("source_file").alias("source_files"),
+            total("views").alias("total_views"),
+        )
+        files = file_inventory(spark, table).toDF("region", "data_files", "data_bytes")
+        report = rows.join(files, "region").select(F.lit(stage).alias("stage"), "*")
+        reports.append(checkpoint(report))
+    return reduce(DataFrame.union, reports)
 
 
 def stream_dedupe_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,22 +1,39 @@
 """Streams end with the batch result, whatever the batching, the order and the restarts."""
 
+import json
 import random
+import re
+from collections import defaultdict
+from datetime import UTC, datetime
 from pathlib import Path
 
 import pytest
 
 from tests import odd_data
 from tests import plain_python as plain
-from tests.support import assert_same_rows, data_files, run_sql, table_rows
+from tests.support import (
+    Stop,
+    assert_same_rows,
+    chart_row,
+    data_files,
+    partitions,
+    run_sql,
+    stop,
+    table_rows,
+    upload,
+)
 from trendlake.catalog import read_table
-from trendlake.schemas import CATEGORY_COLUMNS, CLEAN_COLUMNS, INPUT_TABLES
+from trendlake.schemas import CATEGORY_COLUMNS, CLEAN_COLUMNS, DEFAULT_REGIONS, INPUT_TABLES
 from trendlake.sinks import merge
 from trendlake.sinks.tables import append_rows
 from trendlake.sources.inputs import file_stream, read_input, read_listed_categories, stream_input
 from trendlake.sql_text import plain_sql
-from trendlake.streaming import categories, live_tables, statistics
+from trendlake.streaming import categories, live_tables, statistics, whole_lake
 from trendlake.streaming.runs import StreamRun
 
+DECEMBER, JANUARY = datetime(2023, 12, 15, tzinfo=UTC), datetime(2024, 1, 15, tzinfo=UTC)
+LATER = datetime.max.replace(tzinfo=UTC)
+
 
 @pytest.fixture
 def deliver(spark, lake, odd_dir, tmp_path, monkeypatch):
@@ -24,7 +41,7 @@ def deliver(spark, lake, odd_dir, tmp_path, monkeypatch):
 
     The second batch is run twice, as after a stop between writing a batch and recording it.
     """
-    monkeypatch.setattr(merge, "BATCHES_PER_COHORT", 1)
+    monkeypatch.setattr(merge, "PERIOD_SECONDS", 1)
     inbox, run = tmp_path / "inbox", StreamRun(str(tmp_path / "progress"))
 
     def feed(name, start, *arguments):
@@ -76,6 +93,7 @@ def test_incremental_runs_clean_each_file_once(spark, lake, odd_dir, deliver):
     stored = read_table(spark, table)
     assert_same_rows(stored.select(*CLEAN_COLUMNS), expected.fetchall())
     assert_same_rows(stored.select("run_no").distinct(), [(1,), (2,), (4,)])
+    assert partitions(spark, table) == {path.split("/")[0] for path in data_files(table.location)}
 
 
 def test_late_rows_correct_earlier_days(spark, lake, odd_dir, deliver):
@@ -119,14 +137,114 @@ def test_a_redelivery_in_a_later_batch_loads_nothing(spark, lake, odd_dir, deliv
     assert read_table(spark, log).count() == len(loaded)
 
 
-def test_streams_and_batch_jobs_do_not_share_a_table(spark, lake, odd_dir):
+def test_streams_and_batch_jobs_share_a_table_unless_it_has_a_file_log(spark, lake, odd_dir):
     stored = read_input(spark, odd_dir, "arrival_events")
     arriving = stream_input(spark, odd_dir, "arrival_events")
-    by_batch, by_stream = lake.clean_table("by_batch"), lake.clean_table("by_stream")
-    run = StreamRun(lake.progress_folder("events"))
-    append_rows(stored, by_batch)
-    with pytest.raises(ValueError, match="would hide"):
-        run.append_to(arriving, by_batch)
-    run.append_to(arriving, by_stream).awaitTermination()
+    shared, logged = lake.clean_table("shared"), lake.clean_table("logged")
+    append_rows(stored, shared)
+    StreamRun(lake.progress_folder("events")).append_to(arriving, shared).awaitTermination()
+    append_rows(stored, shared)
+    assert_same_rows(read_table(spark, shared), stored.collect() * 3)
+
+    writer = arriving.writeStream.trigger(availableNow=True)
+    writer.start(logged.location, checkpointLocation=lake.progress_folder("log")).awaitTermination()
     with pytest.raises(ValueError, match="Only its stream"):
-        append_rows(stored, by_stream)
+        append_rows(stored, logged)
+
+
+@pytest.mark.parametrize("ranked", [False, True])
+def test_a_batch_of_one_row_touches_one_cohort(spark, lake, tmp_path, ranked):
+    table = lake.analytics_table("state", merge.COHORT)
+    ranking = lake.analytics_table("ranking", "region")
+
+    def deliver_rows(name, rows):
+        odd_data.write_table(tmp_path / name, "raw_statistics", rows)
+        arriving = file_stream(spark, INPUT_TABLES["raw_statistics"]).parquet(str(tmp_path))
+        start = live_tables.start_creator_ranking if ranked else live_tables.start_video_state
+        run = StreamRun(lake.progress_folder("state"))
+        start(arriving, table, *[ranking] * ranked, run).awaitTermination()
+        return data_files(table.location)
+
+    before = deliver_rows("a", [chart_row(video_id=str(n), views=1) for n in range(500)])
+    home = read_table(spark, table).where("video_id = '7'").first()[merge.COHORT]
+    others = {path for path in before if not path.startswith(f"{merge.COHORT}={home}/")}
+    for path in others:
+        # Deliberately corrupted, so that reading any other cohort fails.
+        Path(table.location.removeprefix("file:"), path).write_text("not Parquet")
+    after = deliver_rows("b", [chart_row(video_id="7", views=9)])
+    assert len(others) >= 15 and before.keys() & after.keys() == others
+    if ranked:
+        totals = read_table(spark, ranking).select("video_count", "total_views")
+        assert_same_rows(totals, [(500, 508)])
+
+
+def rows_seen_before(data_dir, deadline, regions):
+    rows = table_rows(data_dir, "raw_statistics")
+    files = {row["source_file"] for row in rows if row["arrived_at"] < deadline}
+    return [row for row in rows if row["source_file"] in files and row["region"] in regions]
+
+
+def test_compaction_between_loads_loses_and_repeats_nothing(spark, data_dir):
+    expected = []
+    for stage, deadline in enumerate([DECEMBER, JANUARY, JANUARY, LATER, LATER, LATER], start=1):
+        for region in DEFAULT_REGIONS:
+            if rows := rows_seen_before(data_dir, deadline, [region]):
+                files = {row["source_file"] for row in rows}
+                views = [row["views"] or 0 for row in rows]
+                expected.append((stage, region, len(rows), len(files), sum(views)))
+    found = statistics.compact_between_loads(spark, data_dir).collect()
+    assert_same_rows([row[:5] for row in found], expected)
+    assert all(row.data_files == 1 and row.data_bytes > 0 for row in found if row.stage in (3, 5))
+    assert_same_rows(*([row[1:] for row in found if row.stage == stage] for stage in (5, 6)))
+
+
+def test_updates_admit_and_rename_earlier_rows_and_catch_up_on_new_regions(spark, data_dir):
+    runs = [(DECEMBER, DEFAULT_REGIONS), (LATER, DEFAULT_REGIONS)]
+    runs.append((LATER, [*DEFAULT_REGIONS, "de", "fr", "in"]))
+    views = defaultdict(list)
+    for run_no, (deadline, regions) in enumerate(runs, start=1):
+        titles = defaultdict(set)
+        for seen in (row for row in plain.documents(data_dir) if row["modified_at"] < deadline):
+            for _, _, identifier, _, title, _ in plain.category_rows(seen["document"]):
+                if re.fullmatch("[0-9]+", identifier or ""):
+                    titles[int(identifier)] |= {title} - {None}
+        for row in rows_seen_before(data_dir, deadline, regions):
+            if (category_id := row["category_id"]) in titles:
+                name = min(titles[category_id], default=None)
+                views[run_no, row["region"], category_id, name].append(row["views"] or 0)
+    expected = [(*group, len(values), sum(values)) for group, values in views.items()]
+    assert_same_rows(whole_lake.update_lake(spark, data_dir), expected)
+
+
+def test_updates_resume_after_a_stop_and_write_nothing_if_idle(spark, lake, tmp_path, monkeypatch):
+    def arrive(day, titles):
+        items = [{"id": number, "snippet": {"title": title}} for number, title in titles.items()]
+        arrivals = {
+            "raw_statistics": [chart_row(category_id=n, views=day) for n in (1, 2, 3)],
+            "category_objects": [upload(f"{day}.json", json.dumps({"items": items}))],
+        }
+        for name, rows in arrivals.items():
+            odd_data.write_table(tmp_path / name / str(day), name, rows)
+
+    def arriving(name):
+        return file_stream(spark, INPUT_TABLES[name]).parquet(str(tmp_path / name))
+
+    def update():
+        rows, objects = arriving("raw_statistics"), arriving("category_objects")
+        whole_lake.run_lake_update(lambda _: rows, objects, lake, ["CA"])
+
+    arrive(1, {1: "One", 2: "Two"})
+    update()
+    unrenamed = data_files(f"{lake.analytics.location}/region=ca/category_id=1")
+    arrive(2, {2: "Deux", 3: "Three"})
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(whole_lake, "replace_partitions", stop)
+        update()
+    update()
+    expected = [(name, day) for name in ("One", "Deux", "Three") for day in (1, 2)]
+    assert_same_rows(read_table(spark, lake.analytics).select("snippet_title", "views"), expected)
+    appended = data_files(f"{lake.analytics.location}/region=ca/category_id=1")
+    assert unrenamed.items() < appended.items()
+    written = data_files(lake.root)
+    update()
+    assert data_files(lake.root) == written

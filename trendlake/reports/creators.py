@@ -15,19 +15,27 @@ from trendlake.sources.inputs import read_input, read_statistics_and_categories
 CHANNEL_VIDEO_KEY = ("region", "channel_title", "video_id")
 
 
-def peak_views_by_channel(statistics: DataFrame) -> DataFrame:
+def peak_views_by_channel(statistics: DataFrame, *aggregates: Column) -> DataFrame:
     """The highest ``views`` per region, channel and video. Works on a stream too."""
     rows = complete(statistics, "channel_title", "video_id", "views")
-    return rows.groupBy(*CHANNEL_VIDEO_KEY).agg(F.max("views").alias("views"))
+    return rows.groupBy(*CHANNEL_VIDEO_KEY).agg(F.max("views").alias("views"), *aggregates)
 
 
 def rank_channels(videos: DataFrame, limit: int, *more_totals: Column) -> DataFrame:
     """Each region's leading channels by the ``views`` of ``videos``, which has a row per video."""
-    channels = videos.groupBy("region", "channel_title").agg(
+    return rank_totals(channel_totals(videos, *more_totals), limit)
+
+
+def channel_totals(videos: DataFrame, *more_totals: Column, by: Sequence[str] = ()) -> DataFrame:
+    return videos.groupBy("region", "channel_title", *by).agg(
         F.count("*").alias("video_count"), total("views").alias("total_views"), *more_totals
     )
+
+
+def rank_totals(channels: DataFrame, limit: int, by: Sequence[str] = ()) -> DataFrame:
+    """The leading rows of :func:`channel_totals` in each region and group of ``by``."""
     order = [F.desc("total_views"), "channel_title"]
-    ranked = top_rows(channels, ["region"], order, limit, "creator_rank")
+    ranked = top_rows(channels, ["region", *by], order, limit, "creator_rank")
     return ranked.select("region", "channel_title", "creator_rank", *channels.columns[2:])
 
 

@@ -2,11 +2,10 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendlake.catalog import Table, declare_table, has_partitions, read_table
-from trendlake.operators.tuning import broadcast_if_small
 from trendlake.sinks.tables import (
     clustered,
     finish_rewrites,
@@ -16,7 +15,7 @@ from trendlake.sinks.tables import (
 from trendlake.storage import checkpoint
 
 COHORT = "cohort"
-BATCHES_PER_COHORT = 8
+PERIOD_SECONDS = 7 * 24 * 3600
 
 
 def merge_batch(
@@ -52,25 +51,25 @@ def upsert(batch: DataFrame, table: Table, keys: Sequence[str]) -> None:
     merge_batch(batch, table, batch_wins)
 
 
-def upsert_by_cohort(batch: DataFrame, table: Table, keys: Sequence[str], batch_no: int) -> None:
-    """:func:`upsert` for keys that change for a while and then rest, as trending videos do.
+def first_seen() -> Column:
+    """For a stream's aggregate over :func:`stamped` rows: the period in which a key first came."""
+    return F.min("_period").alias("_period")
 
-    The table is partitioned by ``cohort``, which tells about when a key was first stored. A batch
-    then rewrites the few recent cohorts, where a split by region would rewrite everything.
-    """
-    batch = with_cohort(batch, batch_no)
-    if _store_as_first(batch, table):
-        return
-    batch = checkpoint(batch)
-    homes = read_table(batch.sparkSession, table).select(*keys, F.col(COHORT).alias("_home"))
-    homes = homes.join(broadcast_if_small(batch.select(*keys)), list(keys), "left_semi")
-    placed = batch.join(homes, list(keys), "left").withColumn(COHORT, F.coalesce("_home", COHORT))
-    upsert(placed.select(*batch.columns), table, keys)
 
+def stamped(stream: DataFrame) -> DataFrame:
+    """Stamp rows with the period of their batch. A batch that is run again keeps its time."""
+    period = F.floor(F.unix_seconds(F.current_timestamp()) / PERIOD_SECONDS)
+    return stream.withColumn("_period", period)
 
-def with_cohort(rows: DataFrame, batch_no: int) -> DataFrame:
-    """Add the cohort of the keys that batch ``batch_no`` brings for the first time."""
-    return rows.withColumn(COHORT, F.lit(batch_no // BATCHES_PER_COHORT).cast("bigint"))
+
+def with_cohort(states: DataFrame, keys: Sequence[str], buckets: int) -> DataFrame:
+    """Replace :func:`first_seen` by ``cohort``: one of ``buckets`` parts of that period's keys.
+
+    As a partition column, it suits keys that change for a while and then rest, as trending videos
+    do. A batch knows from its own rows which few partitions to rewrite, and reads no others.
+    """
+    cohort = F.col("_period") * buckets + F.pmod(F.xxhash64(*keys), buckets)
+    return states.withColumn(COHORT, cohort).drop("_period")
 
 
 def _store_as_first(batch: DataFrame, table: Table) -> bool:

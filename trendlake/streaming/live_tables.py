@@ -13,13 +13,23 @@ from trendlake.functions.dates import month_label
 from trendlake.functions.measures import counter_totals, like_ratio
 from trendlake.lake import Lake
 from trendlake.operators.snapshots import VIDEO_KEY, dated, days_trending, latest_rows
-from trendlake.reports.creators import CHANNEL_VIDEO_KEY, peak_views_by_channel, rank_channels
+from trendlake.reports.creators import (
+    CHANNEL_VIDEO_KEY,
+    channel_totals,
+    peak_views_by_channel,
+    rank_channels,
+    rank_totals,
+)
 from trendlake.schemas import COUNTERS
-from trendlake.sinks.merge import COHORT, upsert, upsert_by_cohort, with_cohort
+from trendlake.sinks.merge import COHORT, first_seen, stamped, upsert, with_cohort, with_values_of
 from trendlake.sinks.tables import replace_partitions
 from trendlake.sources.inputs import stream_input
+from trendlake.storage import checkpoint
 from trendlake.streaming.runs import StreamRun
 
+BUCKETS = 16
+
+_CHANNEL_KEY = ["region", "channel_title"]
 _ENGAGEMENT_KEY = ("region", "trending_day", "category_id")
 _DAY_COLUMNS = ("first_day", "last_day", "days_trending")
 _STATE_COLUMNS = ("region", "video_id", *_DAY_COLUMNS, *COUNTERS, "peak_views")
@@ -38,40 +48,66 @@ def start_daily_engagement(statistics: DataFrame, table: Table, run: StreamRun)
     return run.for_each_batch(totals, lambda changed, _: upsert(changed, table, _ENGAGEMENT_KEY))
 
 
-def start_video_state(statistics: DataFrame, table: Table, run: StreamRun) -> StreamingQuery:
-    """Keep each video's current counters per region in a table partitioned by ``cohort``."""
+def start_video_state(
+    statistics: DataFrame, table: Table, run: StreamRun, buckets: int = BUCKETS
+) -> StreamingQuery:
+    """Keep each video's current counters per region in a table partitioned by ``cohort``.
+
+    ``buckets`` is the number of cohorts per week, and must stay the same for a table.
+    """
     states = latest_rows(
-        dated(statistics, "video_id"),
+        stamped(dated(statistics, "video_id")),
         COUNTERS,
         F.min("trending_day").alias("first_day"),
         F.max("trending_day").alias("last_day"),
         days_trending(),
         F.max("views").alias("peak_views"),
-    ).select(*_STATE_COLUMNS)
-    declare_table(statistics.sparkSession, table, with_cohort(states, 0).schema)
-
-    def store(changed: DataFrame, batch_id: int) -> None:
-        upsert_by_cohort(changed, table, VIDEO_KEY, batch_id)
-
-    return run.for_each_batch(states, store)
+        first_seen(),
+    )
+    states = with_cohort(states, VIDEO_KEY, buckets).select(*_STATE_COLUMNS, COHORT)
+    declare_table(statistics.sparkSession, table, states.schema)
+    return run.for_each_batch(states, lambda changed, _: upsert(changed, table, VIDEO_KEY))
 
 
 def start_creator_ranking(
-    statistics: DataFrame, peaks: Table, ranking: Table, run: StreamRun, limit: int = 10
+    statistics: DataFrame,
+    peaks: Table,
+    ranking: Table,
+    run: StreamRun,
+    limit: int = 10,
+    buckets: int = BUCKETS,
 ) -> StreamingQuery:
     """Publish each region's leading channels in ``ranking`` after every batch.
 
     ``peaks``, partitioned by ``cohort``, keeps the highest views of each channel's videos.
-    ``ranking`` is partitioned by ``region``.
+    ``ranking`` is partitioned by ``region``. Two tables beside ``peaks`` keep, for each of
+    ``buckets`` of channels, their totals per cohort and their leaders. A batch therefore reads only
+    the cohorts and buckets that it changes.
     """
     spark = statistics.sparkSession
-    videos = peak_views_by_channel(statistics)
-    declare_table(spark, peaks, with_cohort(videos, 0).schema)
+    videos = peak_views_by_channel(stamped(statistics), first_seen())
+    videos = with_cohort(videos, CHANNEL_VIDEO_KEY, buckets)
+    totals, leaders = (peaks.beside(name, "bucket") for name in ("totals", "leaders"))
+    declare_table(spark, peaks, videos.schema)
     declare_table(spark, ranking, rank_channels(read_table(spark, peaks), limit).schema)
 
-    def publish(changed: DataFrame, batch_id: int) -> None:
-        upsert_by_cohort(changed, peaks, CHANNEL_VIDEO_KEY, batch_id)
-        replace_partitions(rank_channels(read_table(changed.sparkSession, peaks), limit), ranking)
+    def publish(changed: DataFrame, _: int) -> None:
+        session, changed = changed.sparkSession, checkpoint(changed)
+        if changed.isEmpty():
+            return
+        upsert(changed, peaks, CHANNEL_VIDEO_KEY)
+
+        bucket = F.pmod(F.xxhash64(*_CHANNEL_KEY), buckets)
+        touched = changed.select(*_CHANNEL_KEY, bucket.alias("bucket")).distinct()
+        cohorts = with_values_of(read_table(session, peaks), changed, COHORT)
+        by_cohort = channel_totals(cohorts, by=[COHORT]).join(touched, _CHANNEL_KEY)
+        upsert(by_cohort, totals, [*_CHANNEL_KEY, COHORT])
+
+        sums = [F.sum(name).alias(name) for name in ("video_count", "total_views")]
+        channels = with_values_of(read_table(session, totals), touched, "bucket")
+        channels = channels.groupBy(*_CHANNEL_KEY, "bucket").agg(*sums)
+        replace_partitions(rank_totals(channels, limit, ["bucket"]).drop("creator_rank"), leaders)
+        replace_partitions(rank_totals(read_table(session, leaders).drop("bucket"), limit), ranking)
 
     return run.for_each_batch(videos, publish)
 

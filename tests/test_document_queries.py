@@ -170,3 +170,14 @@ def test_reconciling_finds_unannounced_and_missing_objects(spark, data_dir):
         modified_at = stored.get(address, {}).get("modified_at")
         expected.append((*address, status, len(events), first, modified_at))
     assert_same_rows(reconcile_notifications(spark, data_dir), expected)
+
+
+def test_notifications_append_every_load_or_leave_the_last(spark, data_dir):
+    stored = {(row["bucket_name"], row["object_key"]): row for row in plain.objects(data_dir)}
+    events = table_rows(data_dir, "arrival_events")
+    events.sort(key=lambda event: (event["event_time"], event["event_id"]))
+    named = [stored.get(address) for event in events for address in plain.addresses(event)]
+    loads = [rows for found in named if found and (rows := plain.category_rows(found["document"]))]
+    kept = {"append": loads, "overwrite": loads[-1:], "overwrite_partitions": loads[-1:]}
+    expected = [(mode, *row) for mode in kept for rows in kept[mode] for row in rows]
+    assert_same_rows(categories.ingest_notifications_by_mode(spark, data_dir), expected)

@@ -157,6 +157,33 @@ def test_notifications_and_the_backfill_together_load_every_document(spark, lake
         for item in plain.category_rows(row["document"]) * loads[row["object_key"]]
     ]
     assert_same_rows(read_table(spark, lake.clean_categories), expected)
+    assert categories.run_backfill_job(events, objects, lake.clean_categories).isEmpty()
+    assert_same_rows(read_table(spark, lake.clean_categories), expected)
+
+
+def test_a_stopped_backfill_is_completed_and_later_uploads_still_load(spark, lake, monkeypatch):
+    def backfill(count):
+        uploads = [upload(f"{n}.json", f'{{"items": [{{"id": {n}}}]}}') for n in range(count)]
+        events = frame(spark, "arrival_events", [])
+        objects = frame(spark, "category_objects", uploads)
+        return categories.run_backfill_job(events, objects, lake.clean_categories).count()
+
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(categories, "append_once", stop)
+        backfill(1)
+    assert [backfill(count) for count in (2, 2, 3)] == [2, 0, 1]
+    loaded = read_table(spark, lake.clean_categories).select("id")
+    assert_same_rows(loaded, [("0",), ("1",), ("2",)])
+
+
+def test_a_value_that_fits_no_stored_column_fails_only_its_document(spark, lake):
+    table, failures = lake.clean_table("wide"), lake.clean_table("failures")
+    for values in (["1"], ["2", '"three"', "null"]):
+        uploads = [upload(f"{value}.json", f'{{"items": [{{"n": {value}}}]}}') for value in values]
+        run_wide_category_job(frame(spark, "category_objects", uploads), table, "append", failures)
+    assert_same_rows(read_table(spark, table).select("n"), [(1,), (2,), (None,)])
+    error = "n is stored as bigint and cannot be string"
+    assert_same_rows(read_table(spark, failures), [(uploads[1]["object_key"], error)])
 
 
 def test_the_wide_table_grows_and_failed_documents_are_named(spark, lake):

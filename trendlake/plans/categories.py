@@ -1,15 +1,17 @@
 """The category jobs: nested category documents to flat, typed tables."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendlake.catalog import Table, read_table
+from trendlake.catalog import Table, declare_table, read_table
 from trendlake.lake import Lake
 from trendlake.operators.ranking import greatest_rows
 from trendlake.operators.tuning import broadcast_if_small
 from trendlake.schemas import CATEGORY_COLUMNS
 from trendlake.sinks.merge import merge_batch
-from trendlake.sinks.tables import write_batch
+from trendlake.sinks.tables import WRITE_MODES, append_once, is_appended, write_batch
 from trendlake.sources.documents import (
     OBSERVATION_ORDER,
     category_documents,
@@ -20,9 +22,10 @@ from trendlake.sources.documents import (
 )
 from trendlake.sources.inputs import read_input
 from trendlake.sources.notifications import OBJECT_ADDRESS, event_records, named_documents
-from trendlake.storage import checkpoint
+from trendlake.storage import Folder, checkpoint
 
 _NEWEST_TRIED_FIRST = 32
+_NOTIFICATION_ORDER = ("event_time", "event_id", "record_no")
 
 
 def run_category_job(objects: DataFrame, table: Table, mode: str = "append") -> DataFrame:
@@ -33,7 +36,10 @@ def run_category_job(objects: DataFrame, table: Table, mode: str = "append") ->
     """
     documents = category_documents(objects)
     validated = validate_documents(documents)
-    loaded = validated if mode == "append" else _last_usable(documents)
+    if mode == "append":
+        loaded = validated = checkpoint(validated)
+    else:
+        loaded = _last_usable(documents)
     write_batch(category_rows(loaded).select(*CATEGORY_COLUMNS), table, mode)
     return document_status(validated, "object_key")
 
@@ -50,16 +56,23 @@ def _last_usable(documents: DataFrame) -> DataFrame:
     return last_of(documents) if found.isEmpty() else found
 
 
-def run_notification_job(events: DataFrame, objects: DataFrame, table: Table) -> DataFrame:
-    """Append the document that each record of each event names, and return every outcome.
+def run_notification_job(
+    events: DataFrame, objects: DataFrame, table: Table, mode: str = "append"
+) -> DataFrame:
+    """Load the document that each record of each event names, and return every outcome.
 
-    An object that is named twice is loaded twice. A record whose object does not exist has
-    ``failed``, which does not stop the others.
+    An object that is named twice is appended twice. In the overwrite modes each usable document
+    replaces the table, so only the one named last is written. A record whose object does not exist
+    has ``failed``, which does not stop the others.
     """
     records = checkpoint(event_records(events))
     documents = checkpoint(named_documents(records, objects))
-    rows = records.join(category_rows(documents, *OBJECT_ADDRESS), OBJECT_ADDRESS)
-    write_batch(rows.select(*CATEGORY_COLUMNS), table, "append")
+    loads = records
+    if mode != "append":
+        usable = records.join(documents.where(F.col("reason").isNull()), OBJECT_ADDRESS, "semi")
+        loads = checkpoint(usable.orderBy(*map(F.desc, _NOTIFICATION_ORDER)).limit(1))
+    rows = loads.join(category_rows(documents, *OBJECT_ADDRESS), OBJECT_ADDRESS)
+    write_batch(rows.select(*CATEGORY_COLUMNS), table, mode)
 
     # Most records without an address are test events, which must not all meet in one join task.
     addressed = F.col("bucket_name").isNotNull() & F.col("object_key").isNotNull()
@@ -76,10 +89,27 @@ def run_notification_job(events: DataFrame, objects: DataFrame, table: Table) ->
 def run_backfill_job(events: DataFrame, objects: DataFrame, table: Table) -> DataFrame:
     """Append the documents that no notification has named, and return each one's status.
 
-    Notifications can be lost, and loading by notification alone would never see these.
+    Notifications can be lost, and loading by notification alone would never see these. Each run
+    first enters its documents in a log beside the table, so that no later run loads them again.
+    After a stop, the next call completes the stopped run.
     """
-    named = broadcast_if_small(event_records(events).select(*OBJECT_ADDRESS).distinct())
-    return run_category_job(objects.join(named, OBJECT_ADDRESS, "left_anti"), table)
+    spark, documents = objects.sparkSession, category_documents(objects)
+    log, receipts = table.beside("backfills"), Folder(spark, table.beside("receipts").location)
+    run_no = 1 + sum(map(is_appended, receipts.children()))
+    receipt = receipts.child(str(run_no))
+
+    entries = documents.select(*OBJECT_ADDRESS, F.lit(run_no).alias("run_no"))
+    declare_table(spark, log, entries.schema)
+    if not receipt.exists():
+        known = event_records(events).unionByName(read_table(spark, log), allowMissingColumns=True)
+        known = known.select(*OBJECT_ADDRESS).distinct()
+        write_batch(checkpoint(entries.join(known, OBJECT_ADDRESS, "left_anti")), log, "append")
+
+    entered = broadcast_if_small(read_table(spark, log).where(F.col("run_no") == run_no))
+    validated = checkpoint(validate_documents(documents.join(entered, OBJECT_ADDRESS, "left_semi")))
+    if not validated.isEmpty():
+        append_once(category_rows(validated).select(*CATEGORY_COLUMNS), table, receipt)
+    return document_status(validated, "object_key")
 
 
 def merge_country_categories(objects: DataFrame, table: Table) -> None:
@@ -133,6 +163,18 @@ def ingest_from_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_notification_job(events, objects, Lake.scratch(spark).clean_categories)
 
 
+def ingest_notifications_by_mode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the recorded notifications once in each write mode, and return the three tables."""
+    events = read_input(spark, data_dir, "arrival_events")
+    objects = read_input(spark, data_dir, "category_objects")
+    lake, results = Lake.scratch(spark), []
+    for mode in WRITE_MODES:
+        table = lake.clean_categories.beside(mode)
+        run_notification_job(events, objects, table, mode)
+        results.append(read_table(spark, table).select(F.lit(mode).alias("write_mode"), "*"))
+    return reduce(DataFrame.union, results)
+
+
 def backfill_unannounced_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the uploads that the recorded notifications missed and return their status."""
     events = read_input(spark, data_dir, "arrival_events")

@@ -60,6 +60,8 @@ def test_no_heavy_tag_is_missed(spark, data_dir):
     assert_heavy_tags(estimates.approx_frequent_tags(spark, data_dir).collect(), data_dir)
 
 
-def test_tags_are_counted_exactly_if_the_summary_is_too_small(spark, sample_dir):
-    statistics = read_input(spark, sample_dir, "raw_statistics")
-    assert_heavy_tags(estimates.heavy_tags(statistics, capacity=10).collect(), sample_dir)
+def test_heavy_tags_are_counted_exactly(spark, sample_dir):
+    exact = Counter((row["region"], row["tag"]) for row in shared_relation(sample_dir, "row_tags"))
+    found = estimates.heavy_tags(read_input(spark, sample_dir, "raw_statistics")).collect()
+    assert_heavy_tags(found, sample_dir)
+    assert all(exact[region, tag] == estimate for region, tag, _, estimate in found)

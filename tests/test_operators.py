@@ -52,13 +52,22 @@ def test_pairs_are_exact_when_wide_baskets_are_split_or_held_back(baskets, conte
     assert_same_rows(found, counted_sets(contents, [2], min_baskets))
 
 
-def test_frequent_sets_are_exact(baskets, contents):
+@pytest.mark.parametrize("block_items", [6, 512])
+def test_frequent_sets_are_exact(baskets, contents, block_items):
     label = labels_of(baskets)
-    sets = frequent_sets(baskets, 4, 4).collect()
+    sets = frequent_sets(baskets, 4, 4, block_items).collect()
     found = [(tuple(sorted(map(label.get, items))), shared) for items, shared in sets]
     assert_same_rows(found, counted_sets(contents, [2, 3, 4], 4))
 
 
+def test_a_basket_that_holds_every_item_is_looked_up_and_not_expanded(spark):
+    # Expanded, the hot basket alone would give 1.8 billion pairs.
+    names = "explode(array('hot', 'a' || (id div 3), 'b' || (id div 3))) AS name"
+    indexed = Baskets.index(spark.range(60_000).selectExpr(names, "id"), "name", "id")
+    found = frequent_sets(indexed, 3, 4).selectExpr("size(items) AS size", "shared")
+    assert_same_rows(found.groupBy("size", "shared").count(), [(2, 3, 60_000), (3, 3, 20_000)])
+
+
 @pytest.mark.parametrize("threshold", [0.3, 0.5])
 def test_no_near_basket_is_missed(baskets, contents, threshold):
     large = {basket: items for basket, items in contents.items() if len(items) >= 3}

@@ -4,6 +4,7 @@ A basket may be arbitrarily wide: a mangled id gathers the tags of thousands of
 bounded part of one is ever held in a row, and the widest are looked up instead of being paired.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
@@ -17,6 +18,7 @@ from trendlake.storage import checkpoint
 
 BLOCK_ITEMS = 512
 _MOST_HELD_BACK = 8
+_MASK_BITS = 63
 
 
 @dataclass(frozen=True)
@@ -115,24 +117,38 @@ def _add_held_baskets(
     return completed.where(F.col("shared") >= min_baskets)
 
 
-def frequent_sets(baskets: Baskets, min_baskets: int, max_size: int) -> DataFrame:
+def frequent_sets(
+    baskets: Baskets, min_baskets: int, max_size: int, block_items: int = BLOCK_ITEMS
+) -> DataFrame:
     """The sets of 2 to ``max_size`` ``items`` in at least ``min_baskets`` baskets, with ``shared``.
 
     This is pattern growth (Han, Pei and Yin, 2000) with the limit on size that MLlib's version
     lacks. A set carries the ``tail`` of commoner items that follow it in a basket. Equal tails
     merge into one weighted row, so items that many baskets share are combined only once.
 
+    The widest baskets, fewer than ``min_baskets`` of them, are never expanded. A qualifying set is
+    also in some other basket and is found there. Each item has a bit for each of them that holds
+    it, so the bits that a set's items share complete its count.
+
     ``min_baskets`` should be a share of all baskets: at one in a thousand, at most a thousand times
     the mean basket's items can be frequent, which bounds every array here at any size of data.
     """
     members = baskets.members.where(F.col("frequency") >= min_baskets)
-    whole = members.groupBy("basket").agg(F.sort_array(F.collect_list("item")).alias("tail"))
-    branches = whole.withColumns({"items": F.array().cast("array<bigint>"), "weight": F.lit(1)})
+    wide = members.groupBy("basket").count().where(F.col("count") > block_items)
+    widest = wide.orderBy(F.desc("count"), "basket").take(min(min_baskets - 1, _MASK_BITS))
+    held = [row.basket for row in widest]
+    with_holders = _holder_lookup(members, held)
+
+    others = members.where(~F.col("basket").isin(held)).groupBy("basket")
+    branches = others.agg(F.sort_array(F.collect_list("item")).alias("tail")).withColumns(
+        {"items": F.array().cast("array<bigint>"), "weight": F.lit(1), "holders": F.lit(-1)}
+    )
     levels = []
     for _ in range(2, max_size + 1):
-        grown = checkpoint(_grow_by_one(branches))
-        followers = grown.withColumn("item", F.explode("tail")).groupBy("items", "item")
-        counted = followers.agg(F.sum("weight").alias("shared"))
+        grown = checkpoint(_grow_by_one(branches, with_holders))
+        followers = grown.withColumn("item", F.explode("tail")).groupBy("items", "holders", "item")
+        counted = with_holders(followers.agg(F.sum("weight").alias("shared")))
+        counted = counted.withColumn("shared", F.col("shared") + F.bit_count("holders"))
         frequent = checkpoint(counted.where(F.col("shared") >= min_baskets))
         levels.append(frequent.select(_with_item(), "shared"))
 
@@ -142,12 +158,24 @@ def frequent_sets(baskets: Baskets, min_baskets: int, max_size: int) -> DataFram
     return reduce(DataFrame.unionByName, levels)
 
 
-def _grow_by_one(branches: DataFrame) -> DataFrame:
+def _holder_lookup(members: DataFrame, held: list) -> Callable[[DataFrame], DataFrame]:
+    """A step that narrows the bits of ``holders`` to those ``held`` baskets that have ``item``."""
+    if not held:
+        return lambda rows: rows.withColumn("holders", F.lit(0))
+    bits = F.map_from_arrays(F.lit(held), F.lit([1 << place for place in range(len(held))]))
+    holding = members.where(F.col("basket").isin(held)).groupBy("item")
+    masks = broadcast_if_small(holding.agg(F.bit_or(bits[F.col("basket")]).alias("mask")))
+    narrowed = F.col("holders").bitwiseAND(F.coalesce("mask", F.lit(0)))
+    return lambda rows: rows.join(masks, "item", "left").withColumn("holders", narrowed)
+
+
+def _grow_by_one(branches: DataFrame, with_holders: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Move each item of a tail into the set, leaving the items after it, if any, as the tail."""
     steps = branches.select("*", F.posexplode("tail").alias("position", "item"))
     rest = F.slice("tail", F.col("position") + 2, F.size("tail")).alias("tail")
-    growing = steps.where(F.col("position") + 1 < F.size("tail")).groupBy(_with_item(), rest)
-    return growing.agg(F.sum("weight").alias("weight"))
+    growing = steps.where(F.col("position") + 1 < F.size("tail"))
+    merged = growing.groupBy("items", "holders", "item", rest).agg(F.sum("weight").alias("weight"))
+    return with_holders(merged).select(_with_item(), "holders", "tail", "weight")
 
 
 def _with_item() -> Column:

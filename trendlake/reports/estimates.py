@@ -19,10 +19,6 @@ from trendlake.storage import checkpoint
 _REGISTER_BITS = 14
 # Quantiles are off by no more than one in this many rows.
 _QUANTILE_ACCURACY = 1000
-# A frequent-items summary is off by no more than this, times the values seen, over its capacity.
-_COUNT_ERROR = 3.5
-# No task merges the frequent-items summaries of more than this many others.
-_SUMMARIES_PER_MERGE = 256
 # Counted beside the tags, once per row; no tag is empty.
 _ANY_ROW = ""
 
@@ -70,40 +66,21 @@ def view_quantiles(
     return listed.select("region", "category_id", "percentile", "row_count", "views_estimate")
 
 
-def heavy_tags(
-    statistics: DataFrame, min_share: float = 0.02, max_error: float = 0.005, capacity: int = 49_000
-) -> DataFrame:
-    """Every tag on at least ``min_share`` of a region's rows, counted within ``max_error`` of them.
+def heavy_tags(statistics: DataFrame, min_share: float = 0.02) -> DataFrame:
+    """Every tag on at least ``min_share`` of a region's rows.
 
-    Tags slightly below the share may appear too. If rows carry so many tags that a summary of
-    ``capacity`` counters cannot promise the error, the tags are counted exactly instead.
+    The counts are exact. Each task adds up its own tags before the shuffle, which leaves a sketch
+    little to save.
     """
     marked = F.array_append(F.coalesce(tag_list(), F.array()), _ANY_ROW)
     rows = spread(statistics.select("region", "tags"))
     tags = rows.select("region", F.explode(marked).alias("tag"))
+    counted = checkpoint(tags.groupBy("region", "tag").agg(F.count("*").alias("row_estimate")))
     is_row = F.col("tag") == _ANY_ROW
-    summary = F.call_function("approx_top_k", F.col("tag"), F.lit(capacity), F.lit(capacity))
-    merge_no = F.floor(F.spark_partition_id() / _SUMMARIES_PER_MERGE)
-    merges = tags.withColumn("merge_no", merge_no).groupBy("region", "merge_no")
-    summaries = checkpoint(
-        merges.agg(
-            F.count_if(is_row).alias("rows"), F.count("*").alias("seen"), summary.alias("summary")
-        )
-    )
-    regions = broadcast_if_small(
-        summaries.groupBy("region").agg(
-            F.sum("rows").alias("region_rows"),
-            (F.sum("seen") * _COUNT_ERROR / capacity).alias("worst_error"),
-        )
-    )
-    if regions.where(F.col("worst_error") > max_error * F.col("region_rows")).isEmpty():
-        uses = summaries.select("region", F.inline("summary").alias("tag", "uses"))
-    else:
-        uses = tags.withColumn("uses", F.lit(1))
-    counted = uses.groupBy("region", "tag").agg(F.sum("uses").alias("row_estimate"))
-    counted = counted.join(regions, "region")
-    is_heavy = F.col("row_estimate") >= (min_share - max_error) * F.col("region_rows")
-    return counted.where(is_heavy & ~is_row).select("region", "tag", "region_rows", "row_estimate")
+    regions = broadcast_if_small(counted.where(is_row).drop("tag").toDF("region", "region_rows"))
+    is_heavy = F.col("row_estimate") / F.col("region_rows") >= min_share
+    heavy = counted.join(regions, "region").where(is_heavy & ~is_row)
+    return heavy.select("region", "tag", "region_rows", "row_estimate")
 
 
 def approx_distinct_reach(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,14 +29,20 @@ def lake(spark):
     return Lake.scratch(spark)
 
 
+def data_folder(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds {name}.", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return data_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return data_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -107,10 +107,47 @@ def test_following_cleans_only_what_is_new(run, downloads):
         run("land", downloads)
         run("follow-statistics")
         run("follow-categories")
+        assert all(0 < row.file_count < row.byte_count for row in run("compact", "clean").collect())
     assert_same_rows(run("top-videos", "ca").select("views"), [(5,), (3,), (2,)])
     assert run("sql", "FROM trending_clean.cleaned_statistics_reference_data").count() == 2
 
 
+def test_an_update_takes_in_new_files_and_new_regions(run, downloads):
+    run("land", downloads, "--charset", "ru", "windows-1251")
+    run("update")
+    write_chart(downloads / "day 2" / "CAvideos.csv", {"views": 2})
+    run("land", downloads, "--charset", "ru", "windows-1251")
+    run("update", "--regions", "ca", "ru")
+    stored = run("sql", "SELECT title, views FROM trending_analytics.final_analytics")
+    assert_same_rows(stored, [("A title", 5), ("A title", 2), ("Привет", 1000)])
+    run("refresh-raw")
+    assert run("sql", "FROM trending_raw.raw_statistics").count() == 4
+
+
+def test_empty_files_and_hidden_names_land_and_get_a_status(run, tmp_path):
+    contents = {"empty.json": "", "_x.json": "{}", ".a/b %41+.json": "[]", "GBvideos.csv": ""}
+    folder = tmp_path / "downloads"
+    write_chart(folder / "_old" / "USvideos.csv", {})
+    (folder / ".a").mkdir()
+    for name, text in contents.items():
+        (folder / name).write_text(text)
+    landed = [row.file_path for row in run("land", folder).collect()]
+    assert sorted(landed) == sorted([*contents, "_old/USvideos.csv"])
+    reasons = [("unparsable",), ("wrong_shape",), ("wrong_shape",)]
+    assert_same_rows(run("clean-categories").select("reason"), reasons)
+
+
+def test_json_statistics_are_found_at_every_depth(run, tmp_path):
+    paths = ["region=ca/a.json", "region=ca/x/y/b.json", "z/region=us/c.json"]
+    for views, path in enumerate(paths):
+        file = tmp_path / "my lake" / "raw" / "raw_statistics" / path
+        file.parent.mkdir(parents=True, exist_ok=True)
+        file.write_text(json.dumps({"views": views}))
+    run("clean-statistics", "--format", "json")
+    stored = run("sql", "SELECT views, region FROM trending_clean.raw_statistics")
+    assert_same_rows(stored, [(0, "ca"), (1, "ca"), (2, "us")])
+
+
 def test_only_announced_documents_are_loaded(run, tmp_path):
     folder = tmp_path / "my lake" / "raw" / "raw_statistics_reference_data"
     folder.mkdir(parents=True)

@@ -15,6 +15,7 @@ from trendlake.plans.crawl import crawl_documents, profile_csv_columns
 from trendlake.plans.dashboard import DASHBOARD_TABLES, run_dashboard_job
 from trendlake.plans.landing import land_files
 from trendlake.plans.quarantine import run_quarantine_job
+from trendlake.plans.raw_table import refresh_raw_table
 from trendlake.plans.reconciliation import balance_zones
 from trendlake.plans.statistics import run_statistics_job
 from trendlake.plans.whole_lake import register_lake, run_lake_build
@@ -27,11 +28,16 @@ from trendlake.sinks.files import compact_table, export_single_files
 from trendlake.sinks.tables import WRITE_MODES
 from trendlake.sources.documents import read_documents, watch_documents
 from trendlake.sources.downloads import read_download_folder
-from trendlake.sources.raw_statistics import FILE_READERS, read_statistics_csv
+from trendlake.sources.raw_statistics import (
+    FILE_READERS,
+    read_statistics_csv,
+    watch_statistics_csv,
+)
 from trendlake.storage import Folder
 from trendlake.streaming.categories import start_category_stream
 from trendlake.streaming.runs import StreamRun
 from trendlake.streaming.statistics import start_csv_cleaning
+from trendlake.streaming.whole_lake import run_lake_update
 
 Options = argparse.Namespace
 
@@ -46,6 +52,11 @@ def land(spark: SparkSession, lake: Lake, options: Options) -> DataFrame:
     return land_files(_downloads(spark, options), lake.raw_zone)
 
 
+def refresh_raw(spark: SparkSession, lake: Lake, _: Options) -> None:
+    """Bring the raw statistics table, which SQL reads, up to date with the landed files."""
+    refresh_raw_table(spark, lake.raw_statistics)
+
+
 def profile_downloads(spark: SparkSession, _: Lake, options: Options) -> DataFrame:
     """Tell the names and types of the columns in a download folder's CSV files."""
     return profile_csv_columns(_downloads(spark, options))
@@ -87,10 +98,10 @@ def flatten_categories(spark: SparkSession, lake: Lake, options: Options) -> Dat
 
 
 def load_announced(spark: SparkSession, lake: Lake, options: Options) -> DataFrame:
-    """Append the raw category documents that a Parquet table of notifications names."""
+    """Load the raw category documents that a Parquet table of notifications names."""
     events = spark.read.schema(INPUT_TABLES["arrival_events"]).parquet(options.events)
     objects = read_documents(spark, lake.raw_zone).withColumn("bucket_name", F.lit(options.bucket))
-    return run_notification_job(events, objects, lake.clean_categories)
+    return run_notification_job(events, objects, lake.clean_categories, options.mode)
 
 
 def follow_statistics(spark: SparkSession, lake: Lake, options: Options) -> None:
@@ -107,6 +118,15 @@ def follow_categories(spark: SparkSession, lake: Lake, options: Options) -> None
     start_category_stream(documents, lake.clean_categories, run).awaitTermination()
 
 
+def update(spark: SparkSession, lake: Lake, options: Options) -> None:
+    """Bring the clean and analytics tables up to date with what has newly landed."""
+
+    def arriving(region: str) -> DataFrame:
+        return watch_statistics_csv(spark, lake.raw_statistics.location, [region])
+
+    run_lake_update(arriving, watch_documents(spark, lake.raw_zone), lake, options.regions)
+
+
 def analytics(spark: SparkSession, lake: Lake, _: Options) -> None:
     """Rebuild the analytics table from the clean zone."""
     run_analytics_job(*_clean_tables(spark, lake), lake.analytics)
@@ -208,6 +228,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     command(build, downloads, regions)
     command(land, downloads)
+    command(refresh_raw)
     command(profile_downloads, downloads)
     command(quarantine, downloads)
     command(crawl_categories)
@@ -219,8 +240,10 @@ def build_parser() -> argparse.ArgumentParser:
     announced = command(load_announced)
     announced.add_argument("events", help="the folder of the notifications")
     announced.add_argument("bucket", help="the name by which they call the raw zone")
+    announced.add_argument("--mode", choices=WRITE_MODES, default="append")
     command(follow_statistics, regions, interval)
     command(follow_categories, interval)
+    command(update, regions)
     command(analytics)
     command(dashboard)
     command(reconcile, regions)

@@ -10,7 +10,6 @@ import json
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass
 from itertools import accumulate, groupby
-from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +32,7 @@ from trendlake.llm.corpus import ROW_KEY, WRITE_SETTINGS, row_key, settle, share
 from trendlake.llm.vocabulary import ENCODE_BYTES, Tokenizer
 from trendlake.session import scoped_settings, ship_with_tasks, shuffle_width
 from trendlake.storage import Folder
-from trendlake.task_files import locate, open_file
+from trendlake.task_files import new_file, open_file
 
 ship_with_tasks(__name__)
 
@@ -114,10 +113,10 @@ def write_shards(
     """
     spark = docs.sparkSession
     target = Folder(spark, folder)
-    if target.children():
+    if not target.is_empty():
         raise FileExistsError(f"{folder} is not empty.")
     target.create()
-    uri = _escaped(target)
+    uri = target.escaped_uri
 
     stream = settle(_token_stream(docs, tokenizer))
     totals = dict(sorted(stream.groupBy("part").sum("n_tokens").collect()))
@@ -139,7 +138,8 @@ def write_shards(
         )
         with scoped_settings(spark, WRITE_SETTINGS):
             written.write.mode("append").parquet(index.uri)
-    _publish(f"{uri}/{_MANIFEST}", json.dumps(asdict(layout)).encode(), "new")
+    with new_file(f"{uri}/{_MANIFEST}") as manifest:
+        manifest.write(json.dumps(asdict(layout)).encode())
     return spark.read.schema(_INDEX_SCHEMA).parquet(index.uri)
 
 
@@ -157,14 +157,15 @@ def iter_sequences(uri: str, first_slot: int = 0) -> Iterator[np.ndarray]:
 
 def read_shards(spark: SparkSession, folder: str, first_slot: int = 0) -> DataFrame:
     """One row per sequence from ``first_slot`` on: ``slot``, ``shard`` and its packed ``ids``."""
-    uri = _escaped(Folder(spark, folder))
+    uri = Folder(spark, folder).escaped_uri
     layout = read_layout(uri)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in (shard for batch in batches for shard in batch["id"].to_pylist()):
             slots, ids = _read_shard(uri, layout, shard, first_slot)
             packed = as_binary(ids.ravel(), np.arange(len(slots) + 1) * layout.sequence_length)
-            yield pa.record_batch({"slot": slots, "shard": np.full_like(slots, shard), "ids": packed})
+            numbers = np.full_like(slots, shard)
+            yield pa.record_batch([slots, numbers, packed], ["slot", "shard", "ids"])
 
     shards = spark.range(first_slot // layout.sequences_per_shard, layout.n_shards)
     return shards.mapInArrow(read, "slot long, shard long, ids binary")
@@ -246,17 +247,9 @@ def _write_files(
             ids = text_bytes(part["ids"])[0].view(layout.id_type)
             content[ranges(starts, part["n_tokens"].to_numpy())] = ids
             yield part.drop_columns("ids")
-        _publish(_shard_uri(uri, shard), content.tobytes(), TaskContext.get().taskAttemptId())
-
-
-def _publish(uri: str, content: bytes, attempt: int | str) -> None:
-    """Make a file appear whole. A repeated attempt replaces it with the same bytes."""
-    files, path = locate(uri)
-    parent, _, name = path.rpartition("/")
-    pending = f"{parent}/.{name}.{attempt}"
-    with files.open_output_stream(pending) as output:
-        output.write(content)
-    files.move(pending, path)
+        # A repeated attempt replaces the file with the same bytes.
+        with new_file(_shard_uri(uri, shard)) as file:
+            file.write(content)
 
 
 def _read_shard(uri: str, layout: Layout, shard: int, first_slot: int) -> tuple[np.ndarray, ...]:
@@ -270,7 +263,3 @@ def _read_shard(uri: str, layout: Layout, shard: int, first_slot: int) -> tuple[
 
 def _shard_uri(uri: str, shard: int) -> str:
     return f"{uri}/shard-{shard:08d}.bin"
-
-
-def _escaped(folder: Folder) -> str:
-    return quote(folder.uri, safe=":/@")

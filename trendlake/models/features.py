@@ -14,6 +14,9 @@ FIRST_HELD_OUT_DAY = date(2024, 2, 15)
 
 TAG_MARK = "#"
 
+# As a limit on iterations, this leaves it to the tolerance to end a fit.
+UNTIL_CONVERGED = 2**31 - 1
+
 _MIN_PARTITIONS = 8
 _ROWS_PER_PARTITION = 500_000
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from trendlake.functions.dates import publish_date
 from trendlake.functions.tags import tag_count
-from trendlake.models.features import FIRST_HELD_OUT_DAY
+from trendlake.models.features import FIRST_HELD_OUT_DAY, UNTIL_CONVERGED
 from trendlake.operators.snapshots import VIDEO_KEY, by_video_day, dated, days_trending, latest_rows
 from trendlake.operators.tuning import broadcast_if_small
 from trendlake.schemas import COUNTERS
@@ -90,7 +90,8 @@ def predict_staying(statistics: DataFrame, held_out_from: date = FIRST_HELD_OUT_
     if stay_rate in (None, 0, 1):
         probability = F.lit(0.5 if stay_rate is None else stay_rate)
     else:
-        new = LogisticRegression(regParam=0.003, maxIter=20).fit(training).transform(new)
+        learner = LogisticRegression(regParam=0.003, tol=1e-5, maxIter=UNTIL_CONVERGED)
+        new = learner.fit(training).transform(new)
         # The last digits depend on the order in which tasks finish.
         probability = F.round(vector_to_array("probability")[1], 5)
     stay_probability = probability.alias("stay_probability")

@@ -5,95 +5,116 @@ categories apart far better than latent Dirichlet allocation does.
 """
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, CountVectorizer, ElementwiseProduct
+from pyspark.ml.feature import IDF, ElementwiseProduct, HashingTF
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendlake.models.features import TAG_MARK, in_fixed_order, tag_terms, video_texts, words
+from trendlake.models.features import (
+    TAG_MARK,
+    UNTIL_CONVERGED,
+    in_fixed_order,
+    tag_terms,
+    video_texts,
+    words,
+)
+from trendlake.operators.ranking import top_rows
 from trendlake.operators.snapshots import complete, with_day
+from trendlake.operators.tuning import broadcast_if_small
 from trendlake.sources.inputs import read_input
 from trendlake.storage import checkpoint
 
 # Creators choose tags to say what a video is about, so a tag counts for more than a word.
-_TAG_WEIGHT = 1.5
+_TAG_WEIGHT, _WORD_WEIGHT = 3, 2
 # A theme is in a video's mix if it has more than this share of the closest one's similarity.
 _MIN_CLOSENESS = 0.5
+# The fit ends when no centre turns by more than this cosine distance.
+_TOLERANCE = 1e-3
 _KEYWORDS = 5
 _MIX = "array<struct<theme: int, weight: double>>"
 
 
 def theme_mixes(
-    statistics: DataFrame,
-    themes: int = 60,
-    vocabulary_size: int = 10_000,
-    max_term_share: float = 0.05,
+    statistics: DataFrame, themes: int = 60, dimensions: int = 2**15, max_term_share: float = 0.05
 ) -> DataFrame:
     """A row per video and ``theme`` of its mix, with ``theme_rank`` and weights that add up to 1.
 
-    ``keywords`` describes the theme. The model knows the ``vocabulary_size`` commonest terms,
-    except those on more than ``max_term_share`` of the videos, which tell none apart. A video
-    without any known term gets one row without a theme.
+    ``keywords`` describes the theme. However many terms there are, all are hashed into
+    ``dimensions``, except those that cannot group videos: on one only, or on more than
+    ``max_term_share`` of them. A video without any other term gets one row without a theme.
     """
     terms = F.array_distinct(F.concat(tag_terms(), words("title"), words("description")))
     videos = video_texts(with_day(complete(statistics, "video_id")))
-    videos = in_fixed_order(videos.select("video_id", terms.alias("terms")), "video_id")
+    videos = checkpoint(videos.select("video_id", terms.alias("terms")))
+    telling = in_fixed_order(_telling_terms(videos, max_term_share), "video_id")
+    if telling.isEmpty():
+        mixed = telling.withColumn("mix", F.lit(None).cast(_MIX))
+    else:
+        mixed = checkpoint(_with_mixes(telling, themes, dimensions))
+
+    ranked = videos.join(mixed, "video_id", "left").select("video_id", F.posexplode_outer("mix"))
+    ranked = ranked.select("video_id", "col.*", (F.col("pos") + 1).alias("theme_rank"))
+    described = ranked.join(broadcast_if_small(_keywords(mixed)), "theme", "left")
+    return described.select("video_id", "theme", "theme_rank", "weight", "keywords")
+
+
+def _telling_terms(videos: DataFrame, max_term_share: float) -> DataFrame:
+    """The videos' ``terms`` that can group them, each repeated as often as it weighs."""
+    uses = videos.select("video_id", F.explode("terms").alias("term"))
     most_videos = max(2, max_term_share * videos.count())
-    counter = CountVectorizer(
-        inputCol="terms", outputCol="counts", minDF=2, maxDF=most_videos, vocabSize=vocabulary_size
-    ).fit(videos)
-    vocabulary = counter.vocabulary
-    if not vocabulary:
-        return _one_row_per_theme(videos, F.lit(None).cast(_MIX), [])
-
-    counted = checkpoint(counter.transform(videos).drop("terms"))
-    counted = counted.withColumn("known", F.unwrap_udt("counts").indices)
-    rarity = IDF(inputCol="counts").fit(counted).idf.toArray()
-    scale = (1 + rarity) * [_TAG_WEIGHT if term[0] == TAG_MARK else 1 for term in vocabulary]
-    weigher = ElementwiseProduct(
-        scalingVec=Vectors.dense(scale), inputCol="counts", outputCol="features"
-    )
-    clustering = KMeans(
-        k=themes, distanceMeasure="cosine", initMode="random", maxIter=15, seed=0, solver="row"
-    )
-    model = clustering.fit(weigher.transform(counted.where(F.size("known") > 0)))
-
+    telling = uses.groupBy("term").count().where(F.col("count").between(2, most_videos))
+    weight = F.when(F.col("term").startswith(TAG_MARK), _TAG_WEIGHT).otherwise(_WORD_WEIGHT)
+    repeated = F.flatten(F.collect_list(F.array_repeat("term", weight)))
+    return uses.join(checkpoint(telling), "term").groupBy("video_id").agg(repeated.alias("terms"))
+
+
+def _with_mixes(videos: DataFrame, themes: int, dimensions: int) -> DataFrame:
+    hasher = HashingTF(inputCol="terms", outputCol="counts", numFeatures=dimensions)
+    counted = hasher.transform(videos)
+    scale = Vectors.dense(1 + IDF(inputCol="counts").fit(counted).idf.toArray())
+    weigher = ElementwiseProduct(scalingVec=scale, inputCol="counts", outputCol="features")
+    weighted = weigher.transform(counted)
+    clustering = KMeans(k=themes, distanceMeasure="cosine", initMode="random", seed=0, solver="row")
+    model = clustering.setTol(_TOLERANCE).setMaxIter(UNTIL_CONVERGED).fit(weighted)
     # The last digits depend on the order in which tasks finish, and must not decide a tie.
-    centres = np.round(model.clusterCenters(), 9)
-    strongest = np.argsort(-centres, kind="stable")[:, :_KEYWORDS]
-    keywords = [", ".join(vocabulary[number] for number in theme) for theme in strongest]
-    mix = _mix(statistics.sparkSession, (centres * scale).T, "known")
-    return _one_row_per_theme(counted, mix, keywords)
+    mix = _mix(videos.sparkSession, np.round(model.clusterCenters(), 9), F.unwrap_udt("features"))
+    return weighted.select("video_id", "terms", mix.alias("mix"))
 
 
-def _mix(spark: SparkSession, pulls: np.ndarray, term_numbers: str) -> Column:
+def _mix(spark: SparkSession, centres: np.ndarray, features: Column) -> Column:
     """A video's close themes, the closest first, weighted by their similarity to it.
 
-    ``pulls`` has a row per term and a column per theme, so the model's parameters fix its size.
+    ``centres`` has a row per theme and a column per dimension, so the parameters fix its size.
     """
-    shared = spark.sparkContext.broadcast(np.ascontiguousarray(pulls))
-
-    @F.udf(_MIX, useArrow=True)
-    def close_themes(numbers: list[int]) -> list[tuple[int, float]]:
-        similarity = shared.value[numbers].sum(axis=0)
-        close = np.flatnonzero(similarity > _MIN_CLOSENESS * similarity.max())
-        close = close[np.argsort(-similarity[close], kind="stable")]
-        weights = similarity[close] / similarity[close].sum()
-        return list(zip(close.tolist(), weights.round(6).tolist()))
-
-    return close_themes(term_numbers)
-
-
-def _one_row_per_theme(videos: DataFrame, mix: Column, keywords: list[str]) -> DataFrame:
-    ranked = videos.withColumn("mix", mix).select("video_id", F.posexplode_outer("mix"))
-    return ranked.select(
-        "video_id",
-        "col.theme",
-        (F.col("pos") + 1).alias("theme_rank"),
-        "col.weight",
-        F.get(F.lit(keywords).cast("array<string>"), "col.theme").alias("keywords"),
-    )
+    shared = spark.sparkContext.broadcast(centres)
+
+    @F.arrow_udf(_MIX)
+    def close_themes(indices: pa.Array, values: pa.Array) -> pa.Array:
+        rows = np.repeat(np.arange(len(indices)), indices.value_lengths())
+        columns, amounts = indices.flatten().to_numpy(), values.flatten().to_numpy()
+        products = [np.bincount(rows, c[columns] * amounts, len(indices)) for c in shared.value]
+        similarity = np.column_stack(products)
+        order = np.argsort(-similarity, kind="stable")
+        similarity = np.take_along_axis(similarity, order, axis=1)
+        close = similarity > _MIN_CLOSENESS * similarity[:, :1]
+        counts, totals = close.sum(axis=1), (similarity * close).sum(axis=1)
+        weights = (similarity[close] / np.repeat(totals, counts)).round(6)
+        numbers = order[close].astype(np.int32)
+        mixes = pa.StructArray.from_arrays([numbers, weights], ["theme", "weight"])
+        return pa.ListArray.from_arrays(np.append(0, counts.cumsum()), mixes)
+
+    return close_themes(features["indices"], features["values"])
+
+
+def _keywords(mixed: DataFrame) -> DataFrame:
+    """For each theme, the terms that weigh most among the videos that are closest to it."""
+    uses = mixed.select(F.get("mix", 0)["theme"].alias("theme"), F.explode("terms").alias("term"))
+    counted = uses.groupBy("theme", "term").count()
+    leading = top_rows(counted, ["theme"], [F.desc("count"), "term"], _KEYWORDS, "rank")
+    in_order = F.array_sort(F.collect_list(F.struct("rank", "term")))
+    return leading.groupBy("theme").agg(F.array_join(in_order["term"], ", ").alias("keywords"))
 
 
 def discover_video_topics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -91,6 +91,7 @@ def recreate_table(
         new.write.save(folder.uri, file_format, "append", list(table.partition_by), **options)
         redeclare_table(new.sparkSession, table, new.schema, file_format, options)
 
+    declare_table(rows.sparkSession, table, rows.schema, file_format, options)
     _make_writable(rows, table)
     _replace(rows, table, write_and_declare, _TABLE)
 

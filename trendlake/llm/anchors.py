@@ -28,6 +28,17 @@ class Runs(NamedTuple):
     counts: np.ndarray
     anchors: np.ndarray
 
+    def merged(self, hashes: np.ndarray) -> tuple["Runs", np.ndarray]:
+        """Join neighbours with equal anchors, of which periodic text has one in every period.
+
+        Returns runs with the ``hashes`` of their anchors, and how often each has its anchor.
+        """
+        firsts = run_starts(self.texts, hashes)
+        edges = np.append(firsts, len(hashes))
+        counts = np.diff(bounds_of(self.counts)[edges])
+        runs = Runs(self.texts[firsts], self.starts[firsts], counts, hashes[firsts].view(np.int64))
+        return runs, np.diff(edges)
+
 
 def anchor_length(window: int, seed_length: int) -> int:
     return (window + seed_length + 1) // 2

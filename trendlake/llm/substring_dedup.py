@@ -36,6 +36,7 @@ from trendlake.llm.corpus import (
     attach,
     batch_function,
     free_name,
+    join_totals,
     keyed_texts,
     settle,
     whole_text,
@@ -105,10 +106,11 @@ def _stretches(texts: DataFrame, window: int) -> DataFrame:
             seeds = mix(window_hashes(words.hashes(), seed_length))
             runs = anchored_runs(seeds, seed_length, words.bounds, window)
             anchors = window_hashes(seeds, anchor_length(window, seed_length) - seed_length + 1)
+            runs, _ = runs.merged(anchors[runs.anchors])
             found = {
                 "start": runs.starts - words.bounds[runs.texts],
                 "windows": runs.counts,
-                "anchor": anchors[runs.anchors].view(np.int64),
+                "anchor": runs.anchors,
             }
             yield pa.record_batch({key: batch[key].take(runs.texts) for key in ROW_KEY} | found)
 
@@ -128,7 +130,7 @@ def _stretches(texts: DataFrame, window: int) -> DataFrame:
     runs = settle(texts.mapInArrow(find_runs, f"{place}, windows long, anchor long"))
     shared = runs.groupBy("anchor").agg((F.min("doc_key") < F.max("doc_key")).alias("shared"))
     span = F.struct("start", (F.col("start") + F.col("windows")).alias("end"))
-    suspects = runs.join(shared.where("shared"), "anchor")
+    suspects = join_totals(runs, shared.where("shared"), "anchor")
     suspects = settle(suspects.groupBy(*ROW_KEY).agg(F.collect_set(span).alias("spans")))
     spelled = texts.join(suspects, ROW_KEY).mapInArrow(spell, f"{place}, words string")
     return spelled.withColumn("digest", F.unhex(F.sha2("words", 256)))
@@ -167,10 +169,10 @@ def _unitigs(reads: DataFrame, window: int) -> DataFrame:
     """Reads cut at junctions: the first ``node`` and ``edge`` of each part, and its ``edges``."""
     walks = _walks(reads, window)
     branches = (F.min("turn") != F.max("turn")) | (F.min("turn") == 0)
-    junctions = settle(walks.groupBy("node").agg(branches.alias("branches")).where("branches"))
+    junctions = walks.groupBy("node").agg(branches.alias("branches")).where("branches")
     along = Window.partitionBy("read").orderBy("offset")
     return settle(
-        walks.join(junctions, "node")
+        join_totals(walks, junctions, "node")
         .select("read", "offset", "node", "edge")
         .withColumn("edges", F.lead("offset").over(along) - F.col("offset"))
         .where(F.col("edges").isNotNull())
@@ -184,7 +186,7 @@ def _sourced_spans(unitigs: DataFrame) -> DataFrame:
     earliest = unitigs.groupBy(*identity).agg(
         F.min(F.struct("first_doc", "read", "offset")).alias("earliest")
     )
-    sourced = unitigs.join(earliest, identity).select(
+    sourced = join_totals(unitigs, earliest, identity).select(
         "read",
         "offset",
         "edges",

@@ -7,12 +7,13 @@ scans. A scan here advances in waves: all entries that are already in place indu
 
 import numpy as np
 
-from trendlake.llm.arrays import bounds_of, eight_bytes, ranges, run_starts
+from trendlake.llm.arrays import bounds_of, eight_bytes, run_starts
 from trendlake.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
 _NONE = -1
+_SHORT_WAVE = 64
 
 
 def suffix_array(symbols: np.ndarray) -> np.ndarray:
@@ -73,7 +74,8 @@ class _InducedSorter:
         alike = np.flatnonzero(lengths[1:] == lengths[:-1])
         size = symbols.itemsize
         limits = lengths[alike] * size
-        shared = _shared_bytes(symbols.view(np.uint8), starts[alike] * size, starts[alike + 1] * size, limits)
+        first, second = starts[alike] * size, starts[alike + 1] * size
+        shared = _shared_bytes(symbols.view(np.uint8), first, second, limits)
         is_new = np.ones(len(order), bool)
         is_new[alike + 1] = shared < limits
         names = np.empty(len(order), np.int32)
@@ -84,33 +86,44 @@ class _InducedSorter:
 def _scan(
     seeds: np.ndarray, seed_buckets: np.ndarray, sizes: np.ndarray, sends: np.ndarray
 ) -> np.ndarray:
-    """The suffixes of one class in order, induced from sorted seeds at the ends of their buckets."""
+    """The suffixes of one class in order, induced from sorted seeds at their buckets' ends."""
     starts = bounds_of(sizes)
     seed_buckets = seed_buckets.astype(np.int64) + 1
     heads = starts[:-1] + np.cumsum(np.bincount(seed_buckets, minlength=len(starts)))[:-1]
     order = np.full(starts[-1] + len(seeds), _NONE)
     order[starts[seed_buckets] + np.arange(len(seeds))] = seeds
     is_induced, counting = order == _NONE, np.arange(len(order))
+    views = memoryview(order), memoryview(heads), memoryview(sends)
 
-    scanned, reach = 0, 1
+    scanned, reach = 0, _SHORT_WAVE
     while scanned < len(order):
         wave = order[scanned : scanned + reach]
         if wave[gap := wave.argmin()] == _NONE:
             wave = wave[:gap]
-        scanned, reach = scanned + len(wave), 2 * len(wave) + 256
+        reach = 2 * len(wave) + 8 * _SHORT_WAVE
+        if len(wave) < _SHORT_WAVE:
+            _induce_singly(*views, slice(scanned, scanned + _SHORT_WAVE))
+            scanned += _SHORT_WAVE
+            continue
+        scanned += len(wave)
         sent = sends[wave].astype(np.int64) << 32 | counting[: len(wave)]
-        sent = np.compress(sent >= 0, sent)
+        sent = sent.compress(sent >= 0)
         sent.sort()
         buckets = sent >> 32
-        firsts = run_starts(buckets)
-        touched = buckets[firsts]
-        heads[touched] -= firsts
-        order[heads[buckets] + counting[: len(sent)]] = wave[sent & 0xFFFFFFFF] - 1
-        heads[touched[:-1]] += firsts[1:]
-        heads[touched[-1:]] += len(sent)
+        slots = heads[buckets] + counting[: len(sent)] - buckets.searchsorted(buckets)
+        order[slots] = wave[sent & 0xFFFFFFFF] - 1
+        np.add.at(heads, buckets, 1)
     return order[is_induced]
 
 
+def _induce_singly(order: memoryview, heads: memoryview, sends: memoryview, entries: slice) -> None:
+    """Scan entry by entry, as in a run of one symbol, where each entry places the next."""
+    for suffix in order[entries]:
+        if (bucket := sends[suffix]) != _NONE:
+            order[heads[bucket]] = suffix - 1
+            heads[bucket] += 1
+
+
 def permuted_common_prefixes(data: np.ndarray, order: np.ndarray) -> np.ndarray:
     """For each position, the bytes that its suffix shares with the one before it in ``order``.
 
@@ -134,7 +147,8 @@ def _shared_bytes(
     active, done = np.arange(len(first)), 0
     while len(active):
         difference = chunks[first + done] ^ chunks[second + done]
-        shared[active] = (np.bitwise_count(~difference & (difference - 1)) >> 3).astype(np.int64) + done
+        equal_bits = np.bitwise_count(~difference & (difference - 1))
+        shared[active] = (equal_bits >> 3).astype(np.int64) + done
         done += 8
         going = np.flatnonzero(difference == 0)
         going = going[limits[active[going]] > done]

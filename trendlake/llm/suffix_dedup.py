@@ -4,9 +4,9 @@ No suffix array could hold the corpus, so it is sharded by content. A *piece* is
 with one anchor, and pieces go to the shard of their anchor. Equal windows then share a shard,
 whichever documents they are from, and are neighbours in its suffix array.
 
-A piece whose anchor is alone in the corpus has nothing to meet and is not sent. Equal pieces are
-sent once, with their number. The pieces of an anchor that would overfill a shard are dealt out
-window by window instead, so that no shard grows with the corpus.
+Equal pieces are sent once, with their number. A piece that is then alone with its anchor has
+nothing to meet and is not sent: it is repeated as a whole or not at all. The pieces of an anchor
+that would overfill a shard are dealt out window by window, so that no shard grows with the corpus.
 """
 
 from collections.abc import Iterator
@@ -34,6 +34,7 @@ from trendlake.llm.corpus import (
     attach,
     batch_function,
     free_name,
+    join_totals,
     keyed_texts,
     settle,
     whole_text,
@@ -77,8 +78,8 @@ def remove_repeated_bytes(
     texts = keyed_texts(docs)
     runs = settle(_runs(texts, window))
     met = runs.groupBy("anchor").agg(F.sum("anchors").alias("total")).where(F.col("total") > 1)
-    suspects = settle(runs.join(met, "anchor").drop("anchors", "total"))
-    repeats = settle(_repeats(settle(_pieces(suspects, texts, window)), window, shard_bytes))
+    suspects = settle(join_totals(runs, met, "anchor").drop("total"))
+    repeats = settle(_repeats(_distinct_pieces(suspects, window), texts, window, shard_bytes))
 
     span = F.struct(*((F.col("offset") + F.col(edge)).alias(edge) for edge in ("start", "end")))
     by_document = suspects.join(repeats, _PIECE).groupBy(*ROW_KEY)
@@ -120,62 +121,68 @@ def _runs(texts: DataFrame, window: int) -> DataFrame:
 def _block_runs(data: np.ndarray, bounds: np.ndarray, window: int):
     runs = anchored_runs(eight_bytes(data) * GOLDEN, _SEED_BYTES, bounds, window)
     lengths = np.full_like(runs.anchors, anchor_length(window, _SEED_BYTES))
-    anchors = hash_slices(data, runs.anchors, lengths)
-    # Periodic text has the same anchor again and again, and is kept in one piece.
-    firsts = run_starts(runs.texts, anchors)
-    counts = np.diff(bounds_of(runs.counts)[np.append(firsts, len(anchors))])
-    origin, starts, windows = split_ranges(runs.starts[firsts], counts, _MAX_PIECE_WINDOWS)
+    runs, occurrences = runs.merged(hash_slices(data, runs.anchors, lengths))
+    origin, starts, windows = split_ranges(runs.starts, runs.counts, _MAX_PIECE_WINDOWS)
     found = {
         "windows": windows,
-        "anchors": np.diff(firsts, append=len(anchors))[origin],
-        "anchor": anchors[firsts][origin].view(np.int64),
+        "anchors": occurrences[origin],
+        "anchor": runs.anchors[origin],
         "piece": hash_slices(data, starts, windows + window - 1).view(np.int64),
     }
-    return runs.texts[firsts][origin], starts, found
-
-
-def _pieces(suspects: DataFrame, texts: DataFrame, window: int) -> DataFrame:
-    """Each distinct piece with its ``copies`` and its ``bytes``, from the first text with it."""
-    first = F.min(F.struct(*ROW_KEY, "offset", "windows")).alias("first")
-    wanted = (
-        suspects.groupBy(*_PIECE)
-        .agg(F.count("*").alias("copies"), first)
-        .select(*_PIECE, "copies", "first.*")
-        .groupBy(*ROW_KEY)
-        .agg(F.collect_list(F.struct("offset", "windows", "copies", *_PIECE)).alias("wanted"))
+    return runs.texts[origin], starts, found
+
+
+def _distinct_pieces(suspects: DataFrame, window: int) -> DataFrame:
+    """Each piece with its ``copies``, its ``first`` place, and what else has its anchor."""
+    pieces = suspects.groupBy(*_PIECE, (F.col("windows") + window - 1).alias("length")).agg(
+        F.count("*").alias("copies"),
+        F.max("anchors").alias("anchors"),
+        F.min(F.struct(*ROW_KEY, "offset")).alias("first"),
     )
+    pieces = settle(pieces)
+    totals = (F.sum("anchors") > 1).alias("company"), F.sum("length").alias("load")
+    return settle(join_totals(pieces, pieces.groupBy("anchor").agg(*totals), "anchor"))
+
+
+def _with_bytes(pieces: DataFrame, texts: DataFrame) -> DataFrame:
+    """Fetch the ``bytes`` of each piece from the first text that has it."""
+    wanted = F.collect_list(F.struct("first.offset", "length", "copies", "load", *_PIECE))
+    by_text = pieces.groupBy("first.doc_key", "first.text_key").agg(wanted.alias("wanted"))
     sources = texts.withColumn("text", F.col("text").cast("binary")).dropDuplicates(ROW_KEY)
-    start, length = F.col("offset") + 1, F.col("windows") + window - 1
+    cut = F.substring("text", (F.col("offset") + 1).cast("int"), F.col("length").cast("int"))
     return (
-        sources.join(wanted, ROW_KEY)
+        sources.join(by_text, ROW_KEY)
         .select("text", F.inline(F.sort_array("wanted")))
-        .withColumn("bytes", F.substring("text", start.cast("int"), length.cast("int")))
-        .select(*_PIECE, "copies", "bytes")
+        .select(*_PIECE, "copies", "load", cut.alias("bytes"))
     )
 
 
-def _repeats(pieces: DataFrame, window: int, shard_bytes: int) -> DataFrame:
+def _repeats(pieces: DataFrame, texts: DataFrame, window: int, shard_bytes: int) -> DataFrame:
     """The ``start`` and ``end`` of the repeated stretches in each piece."""
-    sizes = pieces.groupBy("anchor").agg(F.sum(F.length("bytes")).alias("size"))
-    crowded = settle(sizes.where(F.col("size") > shard_bytes).select("anchor"))
-    if crowded.isEmpty():
-        return _search_shards(pieces, window, shard_bytes)
-
+    whole = F.lit(0).alias("start"), F.col("length").alias("end")
+    copied = pieces.where(~F.col("company")).select(*_PIECE, *whole)
+    sent, is_crowded = _with_bytes(pieces.where("company"), texts), F.col("load") > shard_bytes
+    if pieces.where(is_crowded).isEmpty():
+        return copied.union(_search_shards(sent, window, shard_bytes))
+    sent = settle(sent)
+    in_crowds = _search_by_window(sent.where(is_crowded), window, shard_bytes)
+    elsewhere = _search_shards(sent.where(~is_crowded), window, shard_bytes)
+    return copied.union(in_crowds).union(elsewhere)
+
+
+def _search_by_window(pieces: DataFrame, window: int, shard_bytes: int) -> DataFrame:
+    """Search with each window as a piece and an anchor of its own."""
     starts = F.sequence(F.lit(0), F.length("bytes") - window)
     windows = (
-        pieces.join(crowded, "anchor")
-        .withColumn("start", F.explode(starts))
+        pieces.withColumn("start", F.explode(starts))
         .withColumn("bytes", F.substring("bytes", F.col("start") + 1, F.lit(window)))
         .withColumns({"route": F.xxhash64("bytes"), "check": F.xxhash64(F.lit(1), "bytes")})
     )
     singles = windows.groupBy("route", "check", "bytes").sum("copies")
     singles = singles.toDF(*_PIECE, "bytes", "copies")
     repeated = _search_shards(singles, window, shard_bytes).select(*_PIECE).toDF("route", "check")
-    in_crowded = windows.join(repeated, ["route", "check"]).select(
-        *_PIECE, "start", (F.col("start") + window).alias("end")
-    )
-    others = pieces.join(crowded, "anchor", "anti")
-    return _search_shards(others, window, shard_bytes).union(in_crowded)
+    found = windows.join(repeated, ["route", "check"])
+    return found.select(*_PIECE, "start", (F.col("start") + window).alias("end"))
 
 
 def _search_shards(pieces: DataFrame, window: int, shard_bytes: int) -> DataFrame:

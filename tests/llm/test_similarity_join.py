@@ -56,7 +56,9 @@ def chain(count):
     return [" ".join(words[8 * step :][:100]) for step in range(count)]
 
 
-@pytest.mark.parametrize("forest", [Forest(), Forest(block_shingles=4000), Forest(threshold=0.5)])
+@pytest.mark.parametrize(
+    "forest", [Forest(), Forest(block_shingles=4000, block_visitors=30), Forest(threshold=0.5)]
+)
 def test_a_large_group_and_a_chain_in_blocks_of_any_size(spark, forest):
     texts = near_copies(120, "hot") + chain(40) + [text(50, seed) for seed in range(40)]
     random.Random(0).shuffle(texts)

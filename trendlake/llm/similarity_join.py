@@ -22,6 +22,7 @@ from trendlake.llm.arrays import as_lists, mix, random_keys, small_batches
 from trendlake.llm.corpus import (
     ROW_KEY,
     batch_function,
+    join_totals,
     row_key,
     settle,
     valid_text,
@@ -45,7 +46,8 @@ class Forest:
     Two texts are linked if the Jaccard similarity of their ``shingle_words``-grams is at least
     ``threshold``. Every such pair is found with a probability of ``target_recall`` or more, and no
     other. Prefixes are shortened further while a node has at most ``sparse_node`` texts. A block
-    holds about ``block_shingles`` n-grams, which bounds the memory of a task.
+    holds about ``block_shingles`` n-grams, which bounds the memory of a task, and is copied to a
+    further task for every ``block_visitors`` texts that visit it.
     """
 
     threshold: float = 0.8
@@ -55,6 +57,7 @@ class Forest:
     max_depth: int = 16
     sparse_node: int = 8
     block_shingles: int = 500_000
+    block_visitors: int = 5_000
 
     def recall(self, depth: int) -> float:
         """The chance that a pair at the threshold shares a prefix of ``depth`` in some tree."""
@@ -83,7 +86,8 @@ def similarity_classes(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
     """
     signed = _signed(docs, forest)
     sets, keepers = _classes(docs, _distinct_sets(signed), forest)
-    named = sets.join(keepers, "class").withColumn("class_id", F.col("keeper.doc_id"))
+    named = join_totals(sets, keepers.withColumn("class_id", F.col("keeper.doc_id")), "class")
+    named = settle(named.select("digest", "class_id", "n_links"))
     return signed.join(named, "digest").select("doc_id", "class_id", "n_links")
 
 
@@ -176,32 +180,41 @@ def _nodes(sets: DataFrame, forest: Forest) -> DataFrame:
     return entries.join(shared, ["tree", "label"]).select("set", "node", "least")
 
 
-def _visits(docs: DataFrame, sets: DataFrame, forest: Forest) -> DataFrame:
-    """Texts sorted by the block that is their ``host``: first its members, then its visitors."""
-    nodes = settle(_nodes(sets, forest))
+def _blocks(nodes: DataFrame, sets: DataFrame, forest: Forest) -> DataFrame:
+    """The sets that have candidates, each in a ``block`` of those with the same least candidate."""
     homes = nodes.groupBy("set").agg(F.min("least").alias("home")).join(sets, "set")
     load = F.sum(F.greatest("shingles", F.lit(_MIN_TEXT_LOAD)))
-    loads = homes.groupBy("home").agg(load.alias("load"))
+    placed = join_totals(homes, homes.groupBy("home").agg(load.alias("load")), "home")
     part = F.pmod(F.xxhash64("digest"), F.ceil(F.col("load") / forest.block_shingles))
     block = F.struct("load", "home", part.alias("part"))
-    placed = homes.join(loads, "home").select("set", "copies", "first.*", block.alias("block"))
-    placed = settle(placed)
+    return placed.select("set", "copies", "first.*", block.alias("block"))
 
-    # Of two blocks, the texts of the lighter one travel.
-    members = nodes.join(placed, "set").select("node", "set", "block")
+
+def _routes(nodes: DataFrame, blocks: DataFrame, forest: Forest) -> DataFrame:
+    """For each ``set`` its ``stops``: the ``host``, a copy of a block, and if it ``visits``."""
+    members = nodes.join(blocks, "set").select("node", "set", "block")
     hosts = members.select("node", F.col("block").alias("host")).distinct()
-    routes = (
-        members.join(hosts, "node")
-        .where(F.col("host") > F.col("block"))
-        .groupBy("set")
-        .agg(F.collect_set("host").alias("hosts"))
-    )
-    stops = F.array_append(F.coalesce("hosts", F.array()), F.col("block"))
+    # Of two blocks, the texts of the lighter one travel.
+    meetings = members.join(hosts, "node").where(F.col("host") > F.col("block"))
+    stops = meetings.select("set", "host", F.lit(True).alias("visits")).distinct()
+    stops = settle(stops.union(blocks.select("set", "block", F.lit(False))))
+
+    needed = F.floor(F.count_if("visits") / forest.block_visitors) + 1
+    stops = join_totals(stops, stops.groupBy("host").agg(needed.alias("tasks")), "host")
+    one, every = F.array(F.pmod(F.xxhash64("set"), "tasks") + 1), F.sequence(F.lit(1), "tasks")
+    stops = stops.withColumn("task", F.explode(F.when(F.col("visits"), one).otherwise(every)))
+    stop = F.struct(F.struct("host.*", "task").alias("host"), "visits")
+    return stops.groupBy("set").agg(F.collect_list(stop).alias("stops"))
+
+
+def _visits(docs: DataFrame, sets: DataFrame, forest: Forest) -> DataFrame:
+    """Texts sorted by their ``host``: first its members, then its visitors."""
+    nodes = settle(_nodes(sets, forest))
+    blocks = settle(_blocks(nodes, sets, forest))
     texts = docs.select(*row_key(), valid_text().alias("text")).dropDuplicates(ROW_KEY)
     return (
-        texts.join(placed.join(routes, "set", "left"), ROW_KEY)
-        .withColumn("host", F.explode(stops))
-        .select("host", (F.col("host") != F.col("block")).alias("visits"), "set", "copies", "text")
+        texts.join(blocks.join(_routes(nodes, blocks, forest), "set"), ROW_KEY)
+        .select(F.inline("stops"), "set", "copies", "text")
         .repartition(shuffle_width(docs.sparkSession), "host")
         .sortWithinPartitions("host", "visits")
     )
@@ -221,7 +234,9 @@ def _comparisons(batches: Iterator[pa.RecordBatch], forest: Forest):
 
     def compare(members: list[dict], visitors: Iterator[dict]):
         index = OverlapIndex([member["shingles"] for member in members])
-        for place, row in enumerate(chain(members, visitors)):
+        # Members meet each other only in the first copy of their block.
+        skipped = 0 if members[0]["host"]["task"] == 1 else len(members)
+        for place, row in enumerate(chain(members[skipped:], visitors), start=skipped):
             similarities = index.similarities(row["shingles"])[:place]
             linked = np.flatnonzero(similarities >= forest.threshold)
             if len(linked):

@@ -21,12 +21,12 @@ from pyspark.sql import functions as F
 
 from trendlake.llm.arrays import as_binary, as_lists, bounds_of, text_bytes
 from trendlake.llm.corpus import batch_function, share, valid_text, with_fields
-from trendlake.llm.vocabulary import ENCODE_BYTES, SPLIT_PATTERN, Tokenizer
+from trendlake.llm.vocabulary import SPLIT_PATTERN, Tokenizer
 from trendlake.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-_MEMO_ENTRIES = 400_000
+_MEMO_ENTRIES = 340_000
 _LONGEST_MEMOISED = 64
 _NO_TOKEN = -1
 
@@ -153,7 +153,7 @@ def encode_documents(
 
     schema = f"token_ids {'binary' if packed else 'array<int>'}, n_tokens long"
     schema += ", decoded binary" if round_trip else ""
-    return with_fields(docs, batch_function(encode, schema, ENCODE_BYTES)(valid_text()))
+    return with_fields(docs, batch_function(encode, schema)(valid_text()))
 
 
 def decode_documents(rows: DataFrame, tokenizer: Tokenizer) -> DataFrame:

@@ -1,7 +1,7 @@
 """What all operators do with a table of documents: identify rows and add results to them."""
 
 import pickle
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 from pyspark import Broadcast, cloudpickle
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from trendlake.llm.arrays import SLICE_BYTES, slices_by_size
+from trendlake.llm.arrays import slices_by_size
 from trendlake.session import scoped_settings
 from trendlake.storage import stage
 
@@ -93,23 +93,21 @@ def share(rows: DataFrame, model: object) -> Broadcast:
     return rows.sparkSession.sparkContext.broadcast(Parcel())
 
 
-def batch_function(
-    compute: Callable[..., Iterable], schema: str, slice_bytes: int = SLICE_BYTES
-) -> Callable[..., Column]:
+def batch_function(compute: Callable[..., Iterable], schema: str) -> Callable[..., Column]:
     """Make a column function that returns a struct with the fields of ``schema``.
 
     ``compute`` takes one Arrow array per argument and returns one array per field. It is given
-    about ``slice_bytes`` of its first argument at a time.
+    a bounded slice of its first argument at a time, and each result is passed on at once.
     """
     fields = StructType.fromDDL(schema)
     arrow_fields = list(to_arrow_type(fields))
 
-    def in_slices(*columns: pa.Array) -> pa.Array:
-        parts = []
-        for rows in slices_by_size(columns[0], slice_bytes):
-            results = compute(*(column[rows] for column in columns))
-            typed = [pa.array(result, field.type) for result, field in zip(results, arrow_fields)]
-            parts.append(pa.StructArray.from_arrays(typed, fields=arrow_fields))
-        return pa.concat_arrays(parts)
+    def in_slices(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        for batch in batches:
+            columns = batch if isinstance(batch, tuple) else (batch,)
+            for rows in slices_by_size(columns[0]):
+                results = zip(compute(*(column[rows] for column in columns)), arrow_fields)
+                typed = [pa.array(result, field.type) for result, field in results]
+                yield pa.StructArray.from_arrays(typed, fields=arrow_fields)
 
     return F.arrow_udf(in_slices, fields)

@@ -29,13 +29,15 @@ from trendlake.llm.arrays import (
     text_bytes,
 )
 from trendlake.llm.corpus import ROW_KEY, WRITE_SETTINGS, row_key, settle, share, valid_text
-from trendlake.llm.vocabulary import ENCODE_BYTES, Tokenizer
+from trendlake.llm.vocabulary import Tokenizer
 from trendlake.session import scoped_settings, ship_with_tasks, shuffle_width
 from trendlake.storage import Folder
 from trendlake.task_files import new_file, open_file
 
 ship_with_tasks(__name__)
 
+# The more text is encoded at once, the more of its words repeat.
+_ENCODE_BYTES = 4 * 2**20
 _FEISTEL_ROUNDS = 8
 _MANIFEST = "manifest.json"
 _INDEX_SCHEMA = "doc_id long, sequence long, slot long, position long, n_tokens long"
@@ -178,7 +180,7 @@ def _token_stream(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, start = shared.value, 0
         for batch in batches:
-            for rows in slices_by_size(batch["text"], ENCODE_BYTES):
+            for rows in slices_by_size(batch["text"], _ENCODE_BYTES):
                 ids, bounds = encoder.encode(batch["text"][rows])
                 ids = np.insert(ids, bounds[1:], encoder.end_of_text)
                 bounds = bounds + np.arange(len(bounds))

@@ -18,9 +18,6 @@ ship_with_tasks(__name__)
 # The split pattern of the GPT-2 family of vocabularies. No token crosses two of its matches.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# The more text is encoded at once, the more of its words repeat.
-ENCODE_BYTES = 4 * 2**20
-
 # The bytes with which a white space character can start in UTF-8.
 _SPACE_LEADS = list(b"\t\n\v\f\r \xc2\xe1\xe2\xe3")
 

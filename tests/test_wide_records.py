@@ -4,11 +4,13 @@ import json
 import sys
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests import odd_data
 from tests import test_document_queries as documents
 from tests import test_feed_queries as feeds
 from tests.support import moment, upload
+from trendlake.functions.json_values import json_string, json_type, scalar_text
 
 
 def nested(depth):
@@ -53,3 +55,12 @@ def room_to_recurse():
 )
 def test_no_field_is_lost(spark, wide_dir, compare):
     compare(spark, wide_dir)
+
+
+def test_values_as_deep_as_the_parser_allows_have_a_type(spark):
+    texts = [nested(999), "[" * 999 + "]" * 999, "{}", "[]", '"{}"', "null"]
+    rows = spark.createDataFrame([(text,) for text in texts], "text string")
+    value = F.parse_json("text")
+    found = rows.select(json_type(value), json_string(value), scalar_text(value)).collect()
+    containers = [("struct", None, None), ("array", None, None)]
+    assert found == [*containers, *containers, ("string", "{}", "{}"), ("void", None, None)]

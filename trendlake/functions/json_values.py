@@ -52,13 +52,13 @@ def quote_numbers(text: Column) -> Column:
 
 def json_type(value: Column) -> Column:
     """One of void, string, boolean, bigint, double (any other number), array and struct."""
-    prefix = F.substring(F.schema_of_variant(value), 1, 3)
+    prefix = F.substring(_type_name(value), 1, 3)
     return F.try_element_at(F.str_to_map(F.lit(_TYPE_BY_PREFIX)), prefix)
 
 
 def json_string(value: Column) -> Column:
     """The text of a JSON string; null for every other value."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
+    return F.when(_type_name(value) == "STRING", value.try_cast("string"))
 
 
 def json_text(value: Column) -> Column:
@@ -75,4 +75,16 @@ def scalar_text(value: Column) -> Column:
 
 
 def _has_type(value: Column, names: str) -> Column:
-    return F.rlike(F.schema_of_variant(value), F.lit(f"^({names})"))
+    return F.rlike(_type_name(value), F.lit(f"^({names})"))
+
+
+def _type_name(value: Column) -> Column:
+    """Spark's name for a variant's type, without the types of its members.
+
+    Spark lists those by recursion, which can overflow a task's stack on a deeply nested value.
+    """
+    return (
+        F.when(F.try_variant_get(value, "$", OBJECT).isNotNull(), "OBJECT")
+        .when(F.try_variant_get(value, "$", ARRAY).isNotNull(), "ARRAY")
+        .otherwise(F.schema_of_variant(value))
+    )

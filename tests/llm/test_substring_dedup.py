@@ -93,3 +93,17 @@ def test_the_query_agrees_with_brute_force_and_with_its_sql(spark, sample_dir):
     database = duckdb.connect()
     database.read_parquet(f"{sample_dir}/documents.parquet").create_view("documents")
     assert found == bag(database.sql(plain_sql(queries.repeated_passages)).fetchall())
+
+
+@pytest.mark.parametrize("count", [0, 8])
+def test_the_query_matches_its_sql_on_odd_texts_and_on_none(spark, tmp_path, count):
+    passage = support.text(50, "passage")
+    texts = [None, "", " \t\n", "one", passage, passage, f"a\t{passage}\nb", "echo " * 120]
+    rows = list(enumerate(texts[:count]))
+    support.frame(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    database = duckdb.connect()
+    database.read_parquet(f"{tmp_path}/documents.parquet/*.parquet").create_view("documents")
+    expected = database.sql(plain_sql(queries.repeated_passages))
+    result = queries.repeated_passages(spark, str(tmp_path))
+    assert result.dtypes == list(zip(expected.columns, ["bigint", "bigint", "bigint", "string"]))
+    assert support.tuples(result, "*") == bag(expected.fetchall())

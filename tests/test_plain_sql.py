@@ -1,4 +1,4 @@
-"""Every query that has a plain-SQL statement returns what DuckDB makes of that statement."""
+"""Every query of the lake that has a plain-SQL statement returns what DuckDB makes of it."""
 
 import importlib
 from pathlib import Path
@@ -15,9 +15,16 @@ SPARK_TYPES = {
     "TIMESTAMP WITH TIME ZONE": "timestamp",
 }
 
+# The optional text operators read other tables, and their own tests compare them with their SQL.
+STATEMENTS = [
+    path
+    for path in sorted(Path(trendlake.__file__).parent.glob("*/*.sql"))
+    if path.parent.name not in ("shared_sql", "llm")
+]
+
 
 def stated_queries():
-    for path in sorted(Path(trendlake.__file__).parent.glob("*/*.sql")):
+    for path in STATEMENTS:
         for sibling in path.parent.glob("[a-z]*.py"):
             module = importlib.import_module(f"trendlake.{path.parent.name}.{sibling.stem}")
             query = getattr(module, path.stem, None)
@@ -26,8 +33,7 @@ def stated_queries():
 
 
 def test_every_statement_belongs_to_a_query():
-    statements = Path(trendlake.__file__).parent.glob("*/*.sql")
-    names = sorted(path.stem for path in statements if path.parent.name != "shared_sql")
+    names = sorted(path.stem for path in STATEMENTS)
     assert names == sorted(query.__name__ for query in stated_queries())
 
 

@@ -51,8 +51,8 @@ def near_copies(count, seed, rate=0.012):
     ]
 
 
-def chain(count):
-    words = prose(100 + 8 * count, "chain")
+def chain(count, seed="chain"):
+    words = prose(100 + 8 * count, seed)
     return [" ".join(words[8 * step :][:100]) for step in range(count)]
 
 
@@ -67,6 +67,16 @@ def test_a_large_group_and_a_chain_in_blocks_of_any_size(spark, forest):
     assert tuples(found, "*") == brute_force(rows, forest.threshold)
 
 
+def test_shuffled_chains_that_span_blocks_stay_whole(spark):
+    texts = [body for seed in range(150) for body in chain(12, seed)]
+    random.Random(0).shuffle(texts)
+    rows, forest = list(enumerate(texts)), Forest(block_shingles=1000)
+    found = tuples(similarity_classes(frame(spark, rows), forest), "*")
+    assert len({class_id for _, class_id, _ in found}) == 150
+    assert found == brute_force(rows)
+    assert keep_one_per_class(frame(spark, rows), forest).count() == 150
+
+
 def test_pairs_exactly_at_the_threshold_link_and_those_below_do_not(spark):
     rows = []
     for seed in range(200):

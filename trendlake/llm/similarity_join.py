@@ -253,14 +253,18 @@ def _link_totals(batches: Iterator[pa.RecordBatch], forest: Forest) -> Iterator[
     """For each block and linked set: the set, its links there, and a set connected to it."""
     for members, visits in _comparisons(batches, forest):
         roots, links = members["set"].copy(), np.zeros_like(members["copies"])
+        reported = set()
         for row, linked, _ in visits:
             links[linked] += row["copies"]
             joined = np.append(roots[linked], roots[members["set"] == row["set"]])
             if (root := joined.min()) != joined.max():
                 roots[np.isin(roots, joined)] = root
+            reported.add(root)
             yield row["set"], members["copies"][linked].sum(), root
         touched = (links > 0) | (roots != members["set"])
         yield from zip(members["set"][touched], links[touched], roots[touched])
+        # Visitors may know only a root that was merged later. Naming itself too bridges the two.
+        yield from ((former, 0, former) for former in reported.difference(roots))
 
 
 def _classes(docs: DataFrame, sets: DataFrame, forest: Forest) -> tuple[DataFrame, DataFrame]:

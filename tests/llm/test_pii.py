@@ -108,6 +108,29 @@ def test_copies_of_one_text_support_a_term_once(spark):
     assert pii.disclosing_terms(frame(spark, rows), min_support=2).isEmpty()
 
 
+def test_names_count_at_any_distance_if_different_texts_agree(spark):
+    filler = "and so on " * 10
+    letters = [f"Zelda {filler * (n + 1)} zb@example.com" for n in range(10)]
+    letters += [f"Quirin {filler * n} qm@example.com" for n in range(10)]
+    letters += [f"{'Yara' * (n < 2)} {filler * (n + 1)} yara@example.com" for n in range(10)]
+    docs = frame(spark, list(enumerate(letters + [f"{filler} zoo"] * 200)))
+    assert tuples(pii.disclosing_terms(docs), "*") == [
+        ("email:qm@example.com", "quirin", 1.0, False),
+        ("email:yara@example.com", "yara", 1.0, False),
+        ("email:zb@example.com", "zelda", 1.0, True),
+    ]
+    assert dict(tuples(pii.replace_in_texts(docs), "*"))[0] == f"Z* {filler} [EMAIL]"
+
+
+@pytest.mark.parametrize("options, far", [({}, []), ({"context_words": None}, ["early", "late"])])
+def test_the_context_of_a_single_text_reaches_past_other_numbers(spark, options, far):
+    before, after = "exp 12/27, a b c d card", "cvc 123 a b c d e f g"
+    body = f"Early Zelda Brandt, {before} 4111 1111 1111 1111 {after} Quirin late"
+    docs = frame(spark, list(enumerate([body] + [f"{before} {after}"] * 50)))
+    found = tuples(pii.disclosing_terms(docs, **options), "term")
+    assert found == bag((term,) for term in ["zelda", "brandt", "quirin", *far])
+
+
 def test_an_empty_table(spark):
     assert pii.sanitise(frame(spark, [])).isEmpty()
 

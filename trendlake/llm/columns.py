@@ -43,11 +43,19 @@ def scan(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
     return let(let(values, in_blocks), across)
 
 
+def count_while(items: Column, holds: Callable[[Column], Column]) -> Column:
+    """The number of items that meet a condition, by bisection. They must precede all others."""
+
+    def advance(count: Column, step: Column) -> Column:
+        return F.when(holds(F.get(items, count + step - 1)), count + step).otherwise(count)
+
+    return F.aggregate(F.lit([2**power for power in reversed(range(31))]), F.lit(0), advance)
+
+
 def located_matches(text: Column, pattern: str) -> Column:
     """The leftmost non-overlapping matches of a pattern that matches no empty string.
 
-    Each has its ``value``, its ``start`` and ``end`` in code points, and the text ``before`` and
-    ``after`` it up to the neighbouring matches.
+    Each has its ``value``, and its ``start`` and ``end`` in code points.
     """
 
     def locate(values: Column, gaps: Column) -> Column:
@@ -57,8 +65,6 @@ def located_matches(text: Column, pattern: str) -> Column:
                 values[index].alias("value"),
                 start.alias("start"),
                 (start + F.length(values[index])).alias("end"),
-                gaps[index].alias("before"),
-                gaps[index + 1].alias("after"),
             )
 
         strides = F.transform(values, lambda value, index: F.length(gaps[index]) + F.length(value))

@@ -14,7 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trendlake.llm.columns import TERM, let, located_matches, scan, terms
+from trendlake.llm.columns import TERM, count_while, let, located_matches, scan, terms
 from trendlake.llm.corpus import (
     ROW_KEY,
     attach,
@@ -75,7 +75,10 @@ ENTITY_KINDS = tuple(kind.name for kind in _KINDS)
 
 
 def sanitise(
-    docs: DataFrame, max_disclosure: float = MAX_DISCLOSURE, min_support: int = MIN_SUPPORT
+    docs: DataFrame,
+    max_disclosure: float = MAX_DISCLOSURE,
+    min_support: int = MIN_SUPPORT,
+    context_words: int | None = CONTEXT_WORDS,
 ) -> DataFrame:
     """Add or replace ``spans`` and ``sanitised_text``.
 
@@ -85,42 +88,55 @@ def sanitise(
 
     A document without an entity is left as it is, and a null text becomes empty. Texts of any
     length are searched whole. Every row stays, also with a null or repeated id. See
-    :func:`disclosing_terms` for the two thresholds.
+    :func:`disclosing_terms` for the three thresholds.
     """
-    rows, name, results = _prepare(docs, max_disclosure, min_support)
+    rows, name, results = _prepare(docs, max_disclosure, min_support, context_words)
     return with_fields(rows, results).drop(name)
 
 
 def replace_in_texts(
-    docs: DataFrame, max_disclosure: float = MAX_DISCLOSURE, min_support: int = MIN_SUPPORT
+    docs: DataFrame,
+    max_disclosure: float = MAX_DISCLOSURE,
+    min_support: int = MIN_SUPPORT,
+    context_words: int | None = CONTEXT_WORDS,
 ) -> DataFrame:
     """Like :func:`sanitise`, but only ``text`` changes, and a null text stays null."""
-    rows, name, results = _prepare(docs, max_disclosure, min_support)
+    rows, name, results = _prepare(docs, max_disclosure, min_support, context_words)
     text = F.when(F.col("text").isNotNull(), results["sanitised_text"])
     return rows.withColumn("text", text).drop(name)
 
 
 def disclosing_terms(
-    docs: DataFrame, max_disclosure: float = MAX_DISCLOSURE, min_support: int = MIN_SUPPORT
+    docs: DataFrame,
+    max_disclosure: float = MAX_DISCLOSURE,
+    min_support: int = MIN_SUPPORT,
+    context_words: int | None = CONTEXT_WORDS,
 ) -> DataFrame:
     """Each ``entity`` and ``term`` whose ``disclosure`` exceeds ``max_disclosure``.
 
-    They co-occur in a document if the term is within ``CONTEXT_WORDS`` of the entity. That must
-    hold in ``min_support`` different texts. One is enough by default, because most people are named
-    only once; a higher number spares rare words that stand near an entity by chance.
+    They co-occur in every document that holds both, however far apart, and must do so in
+    ``min_support`` different texts. One is enough by default, because most people are named only
+    once. A single text cannot tell a name from its other rare words, so a pair that no second text
+    supports must lie within ``context_words`` of each other; ``None`` lifts that condition.
     ``can_generalise`` says whether the term's first letter stays within the limit.
     """
-    return _disclosing_terms(docs, _mentions(docs), max_disclosure, min_support)
+    mentions, _, risks = _evidence(docs, max_disclosure, min_support, context_words)
+    members = mentions.select("cohort", "entity").distinct()
+    near = mentions.select("cohort", "entity", F.explode("context").alias("term")).distinct()
+    return (
+        members.join(risks.where("at_any_distance"), "cohort")
+        .unionByName(near.join(risks.where(~F.col("at_any_distance")), ["cohort", "term"]))
+        .select("entity", "term", "disclosure", "can_generalise")
+    )
 
 
 def _prepare(
-    docs: DataFrame, max_disclosure: float, min_support: int
+    docs: DataFrame, max_disclosure: float, min_support: int, context_words: int | None
 ) -> tuple[DataFrame, str, Column]:
     """The documents with a column of their risky terms, its name, and the results from it."""
-    mentions = _mentions(docs)
-    risks = _disclosing_terms(docs, mentions, max_disclosure, min_support)
+    _, together, risks = _evidence(docs, max_disclosure, min_support, context_words)
     per_document = (
-        mentions.join(risks, "entity")
+        together.join(risks, ["cohort", "term"])
         .groupBy(*ROW_KEY, "term")
         .agg(F.bool_and("can_generalise").alias("can_generalise"))
         .groupBy(*ROW_KEY)
@@ -158,56 +174,150 @@ def _with_generalisations(distinct_terms: Column) -> Column:
     return let(distinct_terms, extended)
 
 
-def _mentions(docs: DataFrame) -> DataFrame:
-    """Each document's ``copies``, each ``entity`` in it, and the terms in its ``context``."""
+def _holders(docs: DataFrame, context_words: int) -> DataFrame:
+    """The documents with entities: their ``mentions``, each with its ``context``, and their terms.
 
-    def describe(rank: int, kind: _Kind, match: Column) -> Column:
-        before = F.slice(F.reverse(terms(match["before"])), 1, CONTEXT_WORDS)
-        after = F.slice(terms(match["after"]), 1, CONTEXT_WORDS)
+    A term is ``exposed`` if it occurs outside the entities, and otherwise ``enclosed``.
+    """
+
+    def identify(rank: int, kind: _Kind, match: Column) -> Column:
         entity = F.concat(F.lit(f"{kind.name}:"), kind.normal_form(match["value"]))
-        context = F.concat(before, after).alias("context")
-        return F.struct(entity.alias("entity"), match["start"].alias("start"), context)
+        return match.withField("entity", entity)
+
+    def placed(found: Column, words: Column) -> Column:
+        def place(match: Column) -> Column:
+            first = count_while(words, lambda word: word["start"] < match["start"])
+            following = count_while(words, lambda word: word["end"] <= match["end"])
+            return match.withField("first", first).withField("following", following)
+
+        return F.transform(found, place)
+
+    def summary(found: Column, own: Column) -> Column:
+        def mention(match: Column) -> Column:
+            reach = F.least(match["first"], F.lit(context_words))
+            before = F.slice(own, match["first"] - reach + 1, reach)
+            after = F.slice(own, match["following"] + 1, context_words)
+            context = F.concat(before, after).alias("context")
+            return F.struct(match["entity"].alias("entity"), match["start"].alias("start"), context)
+
+        def within(match: Column) -> Column:
+            first, last = match["first"], match["following"] - 1
+            return F.when(first <= last, F.sequence(first, last)).otherwise(F.array())
+
+        def fields(exposed: Column) -> Column:
+            enclosed = F.array_except(_with_generalisations(F.array_distinct(own)), exposed)
+            mentions = F.transform(found, mention).alias("mentions")
+            return F.struct(mentions, exposed.alias("exposed"), enclosed.alias("enclosed"))
+
+        places = F.transform(own, lambda _, place: place)
+        outside = F.array_except(places, F.flatten(F.transform(found, within)))
+        exposed = F.array_distinct(F.transform(outside, lambda place: own[place]))
+        return let(_with_generalisations(exposed), fields)
+
+    def describe(text: Column) -> Column:
+        def summarised(found: Column) -> Column:
+            return F.array(let(terms(text), lambda own: summary(found, own)))
+
+        def if_any(found: Column) -> Column:
+            in_words = let(located_matches(text, TERM), lambda words: placed(found, words))
+            return F.when(F.size(found) > 0, let(in_words, summarised))
+
+        return let(_entities(text, identify), if_any)
 
-    described = let(valid_text(), lambda text: _entities(text, describe))
-    found = docs.select(*row_key(), F.inline(described))
+    return settle(docs.select(*row_key(), F.inline(let(valid_text(), describe))))
+
+
+def _mentions(holders: DataFrame, min_support: int) -> DataFrame:
+    """Each document's ``copies``, each ``entity`` in it with its totals, and its ``context``.
+
+    Entities that occur in the same documents have the same counts with every term. They form a
+    ``cohort`` and are counted once, so that a directory does not pair each entry with each word.
+    """
+    found = holders.select(*ROW_KEY, F.inline("mentions"))
     context = _with_generalisations(F.array_distinct(F.flatten(F.collect_list("context"))))
-    return settle(
+    mentions = settle(
         found.groupBy(*found.columns)
         .count()
         .groupBy(*ROW_KEY, "entity")
         .agg(F.max("count").alias("copies"), context.alias("context"))
     )
+    digests = (F.bit_xor(F.xxhash64(F.lit(half), *ROW_KEY)).alias(half) for half in "ab")
+    entities = mentions.groupBy("entity").agg(
+        F.struct(*digests).alias("cohort"),
+        F.sum("copies").alias("with_entity"),
+        F.count_distinct("text_key").alias("texts"),
+    )
+    return join_totals(mentions, entities.where(F.col("texts") >= min_support), "entity")
 
 
-def _disclosing_terms(
-    docs: DataFrame, mentions: DataFrame, max_disclosure: float, min_support: int
+def _co_occurrences(
+    docs: DataFrame, holders: DataFrame, mentions: DataFrame, far_support: int, ceiling: Column
 ) -> DataFrame:
-    def supported(rows: DataFrame, keys: list[str], name: str) -> DataFrame:
-        counts = F.sum("copies").alias(name), F.count_distinct("text_key").alias("texts")
-        return rows.groupBy(*keys).agg(*counts).where(F.col("texts") >= min_support).drop("texts")
-
-    entities = supported(mentions, ["entity"], "with_entity")
-    near = join_totals(mentions, entities, "entity").withColumn("term", F.explode("context"))
-    pairs = settle(supported(near, ["entity", "with_entity", "term"], "with_both"))
+    """One row per document, ``cohort`` and ``term``, saying if that is ``near`` or ``exposed``.
 
+    Terms in more documents than the cohort's ``ceiling`` are left out.
+    """
     own_terms = _with_generalisations(F.array_distinct(terms(valid_text())))
     occurrences = docs.select(F.explode(own_terms).alias("term"))
-    frequencies = occurrences.groupBy("term").agg(F.count("*").alias("with_term"))
+    frequencies = settle(occurrences.groupBy("term").agg(F.count("*").alias("with_term")))
+
+    keys = [*ROW_KEY, "copies", "cohort", "with_entity"]
+    near = mentions.select(*keys, F.explode("context").alias("term"), F.lit(True).alias("near"))
+    recurring = settle(mentions.where(F.col("texts") >= far_support).select(*keys).distinct())
+    ceilings = recurring.groupBy(*ROW_KEY).agg(F.max(ceiling).alias("ceiling"))
+    every_term = F.posexplode(F.concat("exposed", "enclosed")).alias("place", "term")
+    anywhere = (
+        holders.join(ceilings, ROW_KEY)
+        .withColumn("n_exposed", F.size("exposed"))
+        .select(*ROW_KEY, "ceiling", "n_exposed", every_term)
+        .join(frequencies, "term")
+        .where(F.col("with_term").between(far_support, F.col("ceiling")))
+        .withColumn("exposed", F.col("place") < F.col("n_exposed"))
+        .join(recurring, ROW_KEY)
+    )
+    return settle(
+        near.join(frequencies, "term")
+        .unionByName(anywhere, allowMissingColumns=True)
+        .where(F.col("with_term") <= ceiling)
+        .groupBy(*keys, "term", "with_term")
+        .agg(*((F.count_if(flag) > 0).alias(flag) for flag in ("near", "exposed")))
+    )
 
+
+def _evidence(
+    docs: DataFrame, max_disclosure: float, min_support: int, context_words: int | None
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The mentions, their co-occurrences, and each ``cohort`` and ``term`` that discloses it."""
+    holders = _holders(docs, context_words or 0)
+    mentions = _mentions(holders, min_support)
+    far_support = 1 if context_words is None else 2
     content = F.log(docs.count() / F.col("with_entity"))
+    # A commoner term stays within the limit even if every document of the entity holds it.
+    ceiling = F.col("with_entity") * F.exp((1 - max_disclosure) * content) + 1
+    together = _co_occurrences(docs, holders, mentions, far_support, ceiling)
+
+    texts = F.count_distinct("text_key")
+    pairs = together.groupBy("cohort", "with_entity", "term", "with_term").agg(
+        F.sum("copies").alias("with_both"),
+        texts.alias("texts"),
+        F.bool_or("near").alias("near"),
+        (F.bool_or("exposed") & (texts >= far_support)).alias("at_any_distance"),
+    )
+    is_supported = (F.col("texts") >= min_support) & (F.col("near") | F.col("at_any_distance"))
     mutual = F.log(F.col("with_both") / F.col("with_term")) + content
-    scored = join_totals(pairs, frequencies, "term")
-    scored = scored.withColumn("disclosure", F.try_divide(mutual, content))
+    scored = pairs.where(is_supported).withColumn("disclosure", F.try_divide(mutual, content))
     risky = settle(scored.where(F.col("disclosure") > max_disclosure))
     is_general = F.col("term").endswith("*")
-    general = risky.where(is_general).select("entity", "term", F.lit(True))
-    general = general.toDF("entity", "general", "discloses")
-    return (
+    general = risky.where(is_general).select("cohort", "term", F.lit(True))
+    general = general.toDF("cohort", "general", "discloses")
+    risks = (
         risky.where(~is_general)
         .withColumn("general", _generalised(F.col("term")))
-        .join(general, ["entity", "general"], "left")
-        .select("entity", "term", "disclosure", F.col("discloses").isNull().alias("can_generalise"))
+        .join(general, ["cohort", "general"], "left")
+        .withColumn("can_generalise", F.col("discloses").isNull())
+        .select("cohort", "term", "disclosure", "at_any_distance", "can_generalise")
     )
+    return mentions, together, risks
 
 
 def _span(match: Column, rank: int, kind: str, replacement: Column) -> Column:

@@ -14,6 +14,7 @@ from trendlake.llm.decontamination import drop_contaminated, find_overlaps, flag
 from trendlake.session import scoped_settings
 
 RESULTS = ["contaminated", "item_ids", "longest_overlap"]
+NEEDED = dict(enumerate([1, 2, 3, 4, 5, 6, 7, 6, 7, 8, 9, 9, 10, 11], start=1))
 
 
 def words_of(body):
@@ -23,7 +24,7 @@ def words_of(body):
 def brute_force(rows, items):
     places = defaultdict(list)
     for item_id, words in {(item_id, tuple(words_of(body))) for item_id, body in items}:
-        for place, word in enumerate(words if len(words) >= 8 else ()):
+        for place, word in enumerate(words):
             places[word].append((item_id, len(words), place))
     for doc_id, body in rows:
         agreeing, found = defaultdict(list), []
@@ -31,7 +32,7 @@ def brute_force(rows, items):
             for item_id, length, place in places.get(word, ()):
                 agreeing[item_id, length, position - place].append(position)
         for (item_id, length, _), at in agreeing.items():
-            dense = [(a, b) for a, b in zip(at, at[min(length, 11) - 1 :]) if b - a < 15]
+            dense = [(a, b) for a, b in zip(at, at[NEEDED.get(length, 11) - 1 :]) if b - a < 15]
             if dense:
                 found.append((item_id, dense[-1][1] - dense[0][0] + 1))
         ids = sorted({item_id for item_id, _ in found} - {None})
@@ -49,6 +50,22 @@ def test_every_pattern_of_substitutions_leaves_a_mask_whole():
         assert any(seed <= set(agreeing) for seed in placed)
 
 
+def test_short_items_are_found_under_every_pattern_of_substitutions(spark):
+    items, rows, expected = [], [], []
+    for length, needed in NEEDED.items():
+        words = [f"i{length}w{place}" for place in range(length)]
+        items.append((length, " ".join(words)))
+        # Made up for the test: copies with just enough words left, and with one too few.
+        for kept in (*combinations(words, needed), *combinations(words, needed - 1)):
+            if len(kept) == needed:
+                expected.append((len(rows), [length]))
+            rows.append((len(rows), " ".join(word if word in kept else "x" for word in words)))
+    result = flag_contaminated(frame(spark, rows), benchmark(spark, items))
+    found = tuples(result.where("contaminated"), "doc_id", "item_ids")
+    assert len(found) == len(expected)
+    assert found == bag(expected)
+
+
 @pytest.mark.parametrize("broadcast", [True, False])
 def test_passages_with_substitutions(spark, monkeypatch, broadcast):
     if not broadcast:

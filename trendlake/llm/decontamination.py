@@ -1,14 +1,16 @@
 """Finding benchmark passages in training documents by spaced seeds, wholly inside the JVM.
 
 A document *overlaps* a benchmark item where, word against word, at least 11 of 15 consecutive
-words agree. Case and punctuation do not count. An item of 8 to 10 words must agree in all of them,
-and a shorter one is no evidence of anything.
+words agree. Case and punctuation do not count. An item of 8 to 14 words must agree in the same
+share of them, rounded up, and a shorter one must be quoted whole. Every item with a word is sought.
 
 A seed hashes only the words that a mask selects, so it survives substitutions in the others. Every
-way for 11 of 15 words to agree leaves one of the masks whole, so joining the seeds of documents and
-items misses no overlap. The words around each hit are then compared.
+way for enough words to agree leaves one of the item's masks whole, so joining the seeds of
+documents and items misses no overlap. The words around each hit are then compared.
 """
 
+from math import ceil
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,10 +18,26 @@ from trendlake.llm.columns import let, terms
 from trendlake.llm.corpus import ROW_KEY, attach, free_name, row_key, settle, whole_text
 from trendlake.operators.tuning import broadcast_if_small, computed_once
 
-WINDOW, MIN_AGREEING, SHORTEST_ITEM = 15, 11, 8
+WINDOW, MIN_AGREEING, SHORTEST_INEXACT = 15, 11, 8
 
 # A 1 is a word that the seed hashes, a 0 one that it ignores.
 MASKS = ("11111", "1110011", "110010101", "100010010011")
+# These leave room in items that are shorter than the window.
+_SHORT_MASKS = ("1101011", "10101011", "10110101", "11001101", "11010011")
+
+
+def words_needed(length: int) -> int:
+    """How many words of a window must agree with an item of ``length`` words."""
+    if length < SHORTEST_INEXACT:
+        return length
+    return ceil(min(length, WINDOW) * MIN_AGREEING / WINDOW)
+
+
+def masks_for(length: int) -> tuple[str, ...]:
+    """Masks that miss no overlap with an item of ``length`` words."""
+    if length < SHORTEST_INEXACT:
+        return (MASKS[0][:length],)
+    return MASKS + _SHORT_MASKS if length < WINDOW else MASKS
 
 
 def find_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -37,7 +55,8 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     Every row stays, also with a null or repeated id, and long texts are searched to their end. A
     null or empty text is clean, and so is every text if the benchmark is empty. An item with a
-    null id contaminates like any other, but is not listed.
+    null id contaminates like any other, but is not listed. So does an item of one common word:
+    leave such items out of ``benchmark`` if quoting them is harmless.
     """
     per_document = (
         _overlaps(docs, benchmark)
@@ -63,12 +82,18 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def _overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     items = benchmark.select("item_id", terms(whole_text()).alias("item_words")).distinct()
-    items = items.where(F.size("item_words") >= SHORTEST_ITEM)
+    items = items.withColumn("span", F.least(F.size("item_words"), F.lit(WINDOW))).where("span > 0")
     items = settle(items.withColumn("item", F.monotonically_increasing_id()))
-    item_seeds = _seeds(items, F.col("item_words"), ["item"]).toDF("item", "item_position", "seed")
+    # Documents are hashed only under the masks that some item needs.
+    spans = items.agg(F.collect_set("span")).first()[0] or [WINDOW]
+    masks = sorted({mask for span in spans for mask in masks_for(span)})
+    own = {mask: F.col("span").isin([n for n in spans if mask in masks_for(n)]) for mask in masks}
+    item_seeds = _seeds(items, F.col("item_words"), ["item", "span"], own).drop("span")
+    item_seeds = item_seeds.withColumnRenamed("position", "item_position")
 
     texts = docs.select("doc_id", *row_key(), whole_text().alias("text"))
-    hits = _seeds(texts, terms(F.col("text")), ROW_KEY).join(broadcast_if_small(item_seeds), "seed")
+    text_seeds = _seeds(texts, terms(F.col("text")), ROW_KEY, dict.fromkeys(masks, F.lit(True)))
+    hits = text_seeds.join(broadcast_if_small(item_seeds), "seed")
     alignments = hits.groupBy(
         *ROW_KEY, "item", (F.col("position") - F.col("item_position")).alias("shift")
     ).agg(F.min("item_position").alias("first_hit"), F.max("item_position").alias("last_hit"))
@@ -80,8 +105,8 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     return _verified(settle(_passages(suspects)).join(items, "item"))
 
 
-def _seeds(rows: DataFrame, words: Column, keys: list[str]) -> DataFrame:
-    """The ``keys`` of each row with the ``seed`` of every mask at every word ``position``."""
+def _seeds(rows: DataFrame, words: Column, keys: list[str], masks: dict[str, Column]) -> DataFrame:
+    """Each row's ``keys`` with a ``seed`` per word ``position`` and mask whose condition holds."""
     rows = computed_once(rows, "hashes", F.transform(words, lambda word: F.xxhash64(word)))
     rows = rows.select(*keys, "hashes", F.posexplode("hashes").alias("position", "hash"))
 
@@ -89,9 +114,9 @@ def _seeds(rows: DataFrame, words: Column, keys: list[str]) -> DataFrame:
         offsets = [offset for offset, used in enumerate(mask) if used == "1"]
         selected = [F.get("hashes", F.col("position") + offset) for offset in offsets]
         fits = F.col("position") + len(mask) <= F.size("hashes")
-        return F.when(fits, F.xxhash64(F.lit(number), *selected))
+        return F.when(masks[mask] & fits, F.xxhash64(F.lit(number), *selected))
 
-    seeds = F.array(*(seed(number, mask) for number, mask in enumerate(MASKS)))
+    seeds = F.array(*(seed(number, mask) for number, mask in enumerate(masks)))
     return rows.select(*keys, "position", F.explode(seeds).alias("seed")).dropna(subset="seed")
 
 
@@ -113,7 +138,7 @@ def _passages(suspects: DataFrame) -> DataFrame:
 
 def _verified(passages: DataFrame) -> DataFrame:
     """Compare passages with their items, and keep the stretch in which enough words agree."""
-    needed = F.least(F.size("item_words"), F.lit(MIN_AGREEING))
+    needed = F.get(F.lit([words_needed(span) for span in range(WINDOW + 1)]), F.col("span"))
 
     def if_agreeing(word: Column, index: Column) -> Column:
         return F.when(word == F.get("item_words", F.col("item_start") + index), index)

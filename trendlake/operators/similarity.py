@@ -3,8 +3,12 @@
 Candidates come from prefix, length and position filters (Xiao, Wang, Lin and Yu, "Efficient
 Similarity Joins for Near Duplicate Detection", 2008): two similar baskets must share one of
 their rarest items. The holders of a crowded item are not paired with each other. Each first meets
-a few of them, and then only those that could beat the partners that it already has. No filter
-loses a result; they only spare work.
+a few of them, and then only those that could beat the partners that it already has.
+
+Chance meetings at popular items still grow with the square of the baskets. Each holder therefore
+carries a bitmap of its items (Sandes, Teodoro and Melo, "Bitmap Filter", 2020), which rules such a
+pair out in the task where it meets, before it is shuffled. No filter loses a result; they only
+spare work.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -19,6 +23,9 @@ from trendlake.storage import checkpoint
 
 PIECE_SIZE = 256
 
+# The columns of a bitmap, 64 bits each.
+_WORDS = tuple(f"bits_{number}" for number in range(8))
+
 
 def nearest_baskets(
     baskets: Baskets, min_size: int, min_similarity: float, limit: int, piece_size: int = PIECE_SIZE
@@ -103,34 +110,59 @@ def _similar_profiles(items: DataFrame, threshold: float, limit: int, piece_size
 def _with_reach(items: DataFrame) -> DataFrame:
     """``item``, ``profile``, ``size`` and ``reach``, the profile's items that are not rarer.
 
-    If an item is the rarest that two profiles share, they share no more than its reach. The window
-    sees only one row per distinct frequency, however large the profile is.
+    If an item is the rarest that two profiles share, they share no more than its reach. Each item
+    in reach sets a bit in ``_WORDS``, and ``hidden`` counts those whose bit was taken already. The
+    window sees only one row per distinct frequency, however large the profile is.
     """
+    # Items are numbered by frequency, so the commonest ones get different bits.
+    word, bit = F.expr("item div 64") % len(_WORDS), F.expr("shiftleft(1L, int(item % 64))")
+    bits = [F.bit_or(F.when(word == n, bit).otherwise(0)).alias(w) for n, w in enumerate(_WORDS)]
+    levels = items.groupBy("profile", "frequency").agg(F.count("*").alias("count"), *bits)
     not_rarer = Window.partitionBy("profile").orderBy(F.desc("frequency"))
-    reaches = items.groupBy("profile", "frequency").count()
-    reaches = reaches.select("profile", "frequency", F.sum("count").over(not_rarer).alias("reach"))
-    return items.join(reaches, ["profile", "frequency"]).select("item", "profile", "size", "reach")
+    reaches = levels.select(
+        "profile",
+        "frequency",
+        F.sum("count").over(not_rarer).alias("reach"),
+        *(F.bit_or(name).over(not_rarer).alias(name) for name in _WORDS),
+    )
+    hidden = (F.col("reach") - sum(map(F.bit_count, _WORDS))).alias("hidden")
+    placed = items.join(reaches, ["profile", "frequency"])
+    return placed.select("item", "profile", "size", "reach", hidden, *_WORDS)
 
 
 def _challengers(visitors: DataFrame, holders: DataFrame, piece_size: int) -> DataFrame:
     """Pair visitors with those holders of an item that might displace their ``last_partner``.
 
-    Holders of equal size and reach have the same bound, so they are ruled out together. The
-    groups that remain are cut into pieces, and a visitor goes to every piece.
+    Holders of equal size and reach have the same bound, so they are packed into pieces and ruled
+    out together. An item gets lanes by its share of all the work. Its pieces go to every lane and
+    a visitor to just one, so no pair is formed before the shuffle.
     """
-    alike = ["item", "other_size", "other_reach"]
-    pieces = F.ceil(F.count("*") / piece_size).alias("pieces")
-    groups = broadcast_if_small(holders.groupBy(alike).agg(F.min("other").alias("first"), pieces))
-    wins_tie = F.col("last_partner").isNull() | (F.col("first") < F.col("last_partner"))
-    bound, to_beat = _best_possible(), F.col("to_beat")
-    visits = (
-        visitors.join(groups, "item")
-        .where((bound > to_beat) | ((bound == to_beat) & wins_tie))
-        .withColumn("piece", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)))
-        .repartition(shuffle_width(visitors.sparkSession), *alike, "piece")
+
+    def could_win(bound: Column, partner: str) -> Column:
+        wins_tie = F.col("last_partner").isNull() | (F.col(partner) < F.col("last_partner"))
+        return (bound > F.col("to_beat")) | ((bound == F.col("to_beat")) & wins_tie)
+
+    alike, tasks = ["item", "other_size", "other_reach"], shuffle_width(visitors.sparkSession)
+    groups = broadcast_if_small(holders.groupBy(alike).count())
+    work = groups.groupBy("item").agg(F.pow(F.sum("count"), 2).alias("work"))
+    share = F.col("work") / (work.agg(F.sum("work")).first()[0] or 1)
+    lanes = broadcast_if_small(work.select("item", F.ceil(share * tasks).alias("lanes")))
+
+    piece = F.pmod(F.xxhash64("other"), F.ceil(F.col("count") / piece_size)).alias("piece")
+    holder = F.struct(*(name for name in holders.columns if name not in alike))
+    pieces = (
+        holders.join(groups, alike)
+        .groupBy(*alike, piece)
+        .agg(F.min("other").alias("first"), F.collect_list(holder).alias("holders"))
+        .join(lanes, "item")
+        .withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)))
     )
-    held = holders.join(groups, alike).withColumn("piece", F.pmod(F.xxhash64("other"), "pieces"))
-    return visits.join(held.select(*alike, "piece", "other"), [*alike, "piece"])
+    visits = visitors.join(lanes, "item").withColumn("lane", F.pmod(F.xxhash64("profile"), "lanes"))
+    place = ["item", "lane"]
+    visits, pieces = (side.drop("lanes").repartition(tasks, *place) for side in (visits, pieces))
+    met = visits.join(pieces.hint("merge"), place).where(could_win(_best_by_reach(), "first"))
+    paired = met.select(*visitors.columns, "other_size", "other_reach", F.inline("holders"))
+    return paired.where(could_win(_best_by_bitmap(), "other"))
 
 
 def _scored(met: DataFrame, items: DataFrame, threshold: float, piece_size: int) -> DataFrame:
@@ -146,7 +178,7 @@ def _scored(met: DataFrame, items: DataFrame, threshold: float, piece_size: int)
     piece = F.pmod(F.xxhash64("item"), piece_count("size"))
     pieces = items.groupBy("profile", piece).agg(F.collect_list("item"))
 
-    hopeful = met.where((F.col("profile") != F.col("other")) & (_best_possible() >= threshold))
+    hopeful = met.where((F.col("profile") != F.col("other")) & (_best_by_bitmap() >= threshold))
     own = F.struct("size", "profile")
     other = F.struct(F.col("other_size").alias("size"), F.col("other").alias("profile"))
     ends = {"a": F.least(own, other), "b": F.greatest(own, other)}
@@ -169,12 +201,19 @@ def _scored(met: DataFrame, items: DataFrame, threshold: float, piece_size: int)
 
 
 def _as_others(holders: DataFrame) -> DataFrame:
-    return holders.toDF("item", "other", "other_size", "other_reach")
+    return holders.toDF("item", "other", *(f"other_{name}" for name in holders.columns[2:]))
 
 
-def _best_possible() -> Column:
+def _best_by_reach() -> Column:
     return _jaccard(F.least("reach", "other_reach"), F.col("size") + F.col("other_size"))
 
 
+def _best_by_bitmap() -> Column:
+    """A bit that both have stands for one shared item; any further one is hidden in both."""
+    in_both = sum(F.bit_count(F.col(name).bitwiseAND(F.col(f"other_{name}"))) for name in _WORDS)
+    shared = in_both + F.least("hidden", "other_hidden")
+    return _jaccard(shared, F.col("size") + F.col("other_size"))
+
+
 def _jaccard(shared: Column, sizes: Column) -> Column:
     return shared / (sizes - shared)

@@ -1,4 +1,4 @@
-"""Walking JSON documents of any depth, one Arrow batch at a time.
+"""Walking JSON documents of any depth, a slice of an Arrow batch at a time.
 
 Spark has no recursion within a row, and imitating it with folds over variants takes several times
 as long as these helpers.
@@ -10,6 +10,7 @@ from collections.abc import Callable, Iterator
 from typing import Any
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -22,6 +23,9 @@ ship_with_tasks(__name__)
 # Member names, with None for a step into an array.
 Path = tuple[str | None, ...]
 
+# As Python objects, documents take many times the room of their text.
+_SLICE_BYTES = 2**19
+
 _TYPE_NAMES = {
     type(None): "void",
     str: "string",
@@ -58,13 +62,25 @@ def _per_document(walk: Callable[[Any], Any], kind: str, text: Column) -> Column
     arrow_type = to_arrow_type(DataType.fromDDL(kind))
 
     @F.arrow_udf(kind)
-    def walk_documents(texts: pa.Array) -> pa.Array:
-        return pa.array([walk(_parsed(body)) for body in texts.to_pylist()], arrow_type)
+    def walk_documents(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            for texts in _slices(batch):
+                yield pa.array([walk(_parsed(body)) for body in texts.to_pylist()], arrow_type)
 
     # Spark would run a deterministic function again for every filter on its result.
     return walk_documents.asNondeterministic()(text)
 
 
+def _slices(texts: pa.Array) -> Iterator[pa.Array]:
+    """All texts in order, in runs that end as soon as they hold ``_SLICE_BYTES``."""
+    start, size = 0, 0
+    for end, length in enumerate(pc.binary_length(texts).to_pylist(), start=1):
+        size += length or 0
+        if size >= _SLICE_BYTES or end == len(texts):
+            yield texts[start:end]
+            start, size = end, 0
+
+
 def _parsed(body: str | None) -> Any:
     """The value of strict JSON text, or the error that it raises."""
     try:

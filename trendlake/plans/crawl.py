@@ -18,6 +18,7 @@ from trendlake.operators.records import MAX_COLUMNS, commonest
 from trendlake.plans.landing import land_files
 from trendlake.plans.raw_table import store_raw_records
 from trendlake.schemas import BIGINT, FLAG, STATISTICS, TEXT
+from trendlake.session import small_python_batches
 from trendlake.sinks.tables import recreate_table
 from trendlake.sources.documents import category_documents, ready_to_parse
 from trendlake.sources.downloads import csv_records, has_all_fields, is_header, typed_records
@@ -91,7 +92,8 @@ def crawl_documents(objects: DataFrame, table: Table) -> DataFrame:
     """
     bodies = ready_to_parse(category_documents(objects))
     walked = bodies.select("body", path_counts(F.col("body")).alias("entries"))
-    documents = stage(walked.where(F.col("entries").isNotNull()))
+    with small_python_batches(objects.sparkSession):
+        documents = stage(walked.where(F.col("entries").isNotNull()))
     counted = checkpoint(
         documents.select(F.inline("entries"))
         .groupBy("path", "field_path", "value_type")

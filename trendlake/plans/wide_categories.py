@@ -14,6 +14,7 @@ from trendlake.operators.records import (
     other_fields,
     stack_fields,
 )
+from trendlake.session import small_python_batches
 from trendlake.sinks.tables import evolve_schema, write_batch
 from trendlake.sources.documents import category_documents, numbered_items, ready_to_parse
 from trendlake.sources.inputs import read_input
@@ -32,7 +33,8 @@ def run_wide_category_job(objects: DataFrame, table: Table, mode: str, failures:
     bodies = ready_to_parse(category_documents(objects))
     flat = bodies.select("object_key", flattened_items(F.col("body")).alias("document"))
     flat = flat.select("object_key", "document.*")
-    documents = checkpoint(flat.withColumn("error", F.coalesce("error", _type_clash(stored))))
+    with small_python_batches(objects.sparkSession):
+        documents = checkpoint(flat.withColumn("error", F.coalesce("error", _type_clash(stored))))
     usable = documents.where(F.col("error").isNull())
 
     census = usable.select(F.inline("fields")).groupBy("field_name")

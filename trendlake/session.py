@@ -2,7 +2,7 @@
 
 import sys
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark import cloudpickle
 from pyspark.sql import SparkSession
@@ -20,6 +20,8 @@ DEFAULT_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+PYTHON_BATCH_BYTES = 4 * 2**20
+
 
 def build_session(
     job_name: str, master: str | None = None, settings: Mapping[str, str] | None = None
@@ -47,6 +49,15 @@ def scoped_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterato
                 spark.conf.set(key, value)
 
 
+def small_python_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Inside a ``with`` block, hand rows to Python a few megabytes at a time.
+
+    Spark's own limit of 10,000 rows suits narrow rows, not rows that are whole files.
+    """
+    limit = {"spark.sql.execution.arrow.maxBytesPerBatch": str(PYTHON_BATCH_BYTES)}
+    return scoped_settings(spark, limit)
+
+
 @contextmanager
 def named_job(spark: SparkSession, name: str) -> Iterator[None]:
     """Label the Spark jobs of a ``with`` block, so that the event log tells them apart."""

@@ -1,11 +1,14 @@
 """Steering a plan where Spark's own estimates mislead it. None of these changes a result."""
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendlake.storage import checkpoint
 
 MAX_BROADCAST_BYTES = 32 * 2**20
+HOT_KEY_ROWS = 50_000
 
 
 def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
@@ -32,6 +35,25 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(cores, *keys)
 
 
+def reduced_in_ranges(
+    rows: DataFrame,
+    keys: Sequence[str],
+    reduce: Callable[[DataFrame], DataFrame],
+    hot_rows: int = HOT_KEY_ROWS,
+) -> DataFrame:
+    """``reduce(rows)``, by one shuffle that also leaves neighbouring ``keys`` in the same task.
+
+    The result can then be written as it lies, in few files that compress well. ``reduce`` must
+    group by at least ``keys``, keep the columns, and accept rows that it has reduced before: keys
+    of more than ``hot_rows`` rows are reduced beforehand, so that no task gets all their rows.
+    """
+    digest = F.xxhash64(*keys)
+    counted = rows.groupBy(digest).count()
+    if hot := [value for value, _ in counted.where(F.col("count") > hot_rows).collect()]:
+        rows = rows.where(~digest.isin(hot)).unionByName(reduce(rows.where(digest.isin(hot))))
+    return reduce(rows.repartitionByRange(*keys))
+
+
 def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column that later steps filter on.
 

@@ -13,8 +13,9 @@ from trendlake.functions.dates import chart_day, month_label
 from trendlake.functions.measures import total
 from trendlake.lake import Lake
 from trendlake.operators.categories import distinct_titles
+from trendlake.operators.ranking import top_rows
 from trendlake.operators.snapshots import complete, in_regions
-from trendlake.operators.tuning import broadcast_if_small
+from trendlake.operators.tuning import broadcast_if_small, reduced_in_ranges
 from trendlake.plans.analytics import analytics_rows
 from trendlake.schemas import (
     ANALYTICS_COLUMNS,
@@ -69,13 +70,20 @@ def start_deduplication(statistics: DataFrame, table: Table, run: StreamRun) ->
 
 
 def _append_unseen(batch: DataFrame, table: Table) -> None:
-    # Inside a struct, two nulls are equal.
-    whole_row = F.struct(*batch.columns).alias("row")
-    unseen = batch.select(whole_row).distinct()
+    """One shuffle finds the repeats and lays out the files, with a video's rows side by side."""
+    place = [*table.partition_by, "video_id", "_digest"]
+    whole_row = list(dict.fromkeys([*place, *batch.columns]))
+
+    def one_of_each(copies: DataFrame) -> DataFrame:
+        return top_rows(copies, whole_row, [F.desc("_stored")], 1, "_rank").drop("_rank")
+
+    rows = batch.withColumn("_stored", F.lit(False))
     if has_partitions(batch.sparkSession, table):
         stored = _on_days_of(read_table(batch.sparkSession, table), batch)
-        unseen = unseen.join(stored.select(whole_row), "row", "left_anti")
-    append_rows(clustered(unseen.select("row.*"), table), table)
+        rows = rows.union(stored.select(*batch.columns, F.lit(True)))
+    rows = rows.withColumn("_digest", F.xxhash64(*batch.columns))
+    unseen = reduced_in_ranges(rows, place, one_of_each).where(~F.col("_stored"))
+    append_rows(unseen.select(*batch.columns), table)
 
 
 def _on_days_of(stored: DataFrame, batch: DataFrame) -> DataFrame:

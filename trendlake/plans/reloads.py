@@ -5,12 +5,16 @@ from pyspark.sql import functions as F
 
 from trendlake.catalog import Table, read_table
 from trendlake.lake import Lake
-from trendlake.operators.snapshots import ENTRY_KEY, newest_deliveries
+from trendlake.operators.snapshots import ENTRY_KEY, complete, newest_deliveries
+from trendlake.operators.tuning import reduced_in_ranges
 from trendlake.schemas import CLEAN_COLUMNS, DELIVERED_STATISTICS, STATISTICS_COLUMNS
 from trendlake.sinks.merge import merge_batch, with_values_of
 from trendlake.sinks.tables import replace_partitions, replace_table
 from trendlake.sources.inputs import read_input
 
+# A video repeats its texts on every chart day. Side by side, the repeats take almost no room.
+_FILE_ORDER = ("region", "video_id", "trending_date")
+
 
 def compare_exports(old: DataFrame, new: DataFrame) -> DataFrame:
     """The chart entries that ``new`` adds, removes or changes in the regions that it holds."""
@@ -43,7 +47,7 @@ def compare_exports(old: DataFrame, new: DataFrame) -> DataFrame:
 
 def load_current_statistics(statistics: DataFrame, table: Table) -> None:
     """Start a table of one row per chart entry, the newest delivery, with ``outcome`` kept."""
-    replace_table(newest_deliveries(statistics).withColumn("outcome", F.lit("kept")), table)
+    replace_table(_current_rows(statistics).withColumn("outcome", F.lit("kept")), table)
 
 
 def merge_resent_statistics(resent: DataFrame, table: Table) -> None:
@@ -59,11 +63,18 @@ def merge_resent_statistics(resent: DataFrame, table: Table) -> None:
             .when(new.arrived_at > old.arrived_at, new.withField("outcome", F.lit("updated")))
             .otherwise(old)
         )
-        merged = _side_by_side(stored, batch).withColumn("survivor", survivor)
-        return merged.select(*ENTRY_KEY, "survivor.*")
+        olds, news = _as_sides(stored, batch)
+        both = olds.unionByName(news, allowMissingColumns=True).repartitionByRange(*_FILE_ORDER)
+        paired = both.groupBy(*_FILE_ORDER).agg(F.max(old).alias("old"), F.max(new).alias("new"))
+        return paired.withColumn("survivor", survivor).select(*ENTRY_KEY, "survivor.*")
+
+    winners = _current_rows(resent).withColumn("outcome", F.lit("inserted"))
+    merge_batch(winners, table, later_arrival_wins, layout=None)
+
 
-    winners = newest_deliveries(resent).withColumn("outcome", F.lit("inserted"))
-    merge_batch(winners, table, later_arrival_wins)
+def _current_rows(statistics: DataFrame) -> DataFrame:
+    entries = complete(statistics, *ENTRY_KEY).select(*DELIVERED_STATISTICS.names)
+    return reduced_in_ranges(entries, _FILE_ORDER, newest_deliveries)
 
 
 def _side_by_side(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -71,10 +82,13 @@ def _side_by_side(old: DataFrame, new: DataFrame) -> DataFrame:
 
     Both sides have one row per key already, so no key of this join is hot.
     """
+    olds, news = _as_sides(old, new)
+    return olds.join(news, list(ENTRY_KEY), "full")
+
+
+def _as_sides(old: DataFrame, new: DataFrame) -> tuple[DataFrame, DataFrame]:
     row = F.struct(*(name for name in new.columns if name not in ENTRY_KEY))
-    return old.select(*ENTRY_KEY, row.alias("old")).join(
-        new.select(*ENTRY_KEY, row.alias("new")), list(ENTRY_KEY), "full"
-    )
+    return old.select(*ENTRY_KEY, row.alias("old")), new.select(*ENTRY_KEY, row.alias("new"))
 
 
 def diff_resent_statistics(spark: SparkSession, data_dir: str) -> DataFrame:

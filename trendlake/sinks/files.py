@@ -77,7 +77,7 @@ def compact_table(
     if into:
         replace_table(rows, into)
     elif tasks:
-        rewrite_partitions(rows, table, dealt_to_files)
+        rewrite_partitions(rows, table)
     return inventory
 
 

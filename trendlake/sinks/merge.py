@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from trendlake.catalog import Table, declare_table, has_partitions, read_table
 from trendlake.sinks.tables import (
+    Layout,
     clustered,
     finish_rewrites,
     replace_partitions,
@@ -19,18 +20,23 @@ PERIOD_SECONDS = 7 * 24 * 3600
 
 
 def merge_batch(
-    batch: DataFrame, table: Table, combine: Callable[[DataFrame, DataFrame], DataFrame]
+    batch: DataFrame,
+    table: Table,
+    combine: Callable[[DataFrame, DataFrame], DataFrame],
+    layout: Layout | None = clustered,
 ) -> None:
     """Replace the partitions that ``batch`` touches with ``combine(stored rows, batch)``.
 
-    The table has one partition column. An empty table takes the batch as it is.
+    The table has one partition column. An empty table takes the batch as it is. ``layout`` spreads
+    the combined rows over files; without one, they are written as ``combine`` leaves them.
     """
     if _store_as_first(batch, table):
         return
     (column,) = table.partition_by
     batch = checkpoint(batch)
     stored = with_values_of(read_table(batch.sparkSession, table), batch, column)
-    rewrite_partitions(combine(stored, batch), table, clustered)
+    merged = combine(stored, batch)
+    rewrite_partitions(layout(merged, table) if layout else merged, table)
 
 
 def with_values_of(stored: DataFrame, batch: DataFrame, column: str) -> DataFrame:

@@ -33,6 +33,12 @@ _READY, _CLEARED, _PUBLISHED = "_READY", "_CLEARED", "_PUBLISHED"
 # What a pending folder replaces is the first part of its name.
 _TABLE, _BRANCH, _PARTITIONS = "table", "branch", "partitions"
 
+# With these, a scan neither splits a file nor gives several to one task.
+_TASK_PER_FILE = {
+    "spark.sql.files.maxPartitionBytes": "64g",
+    "spark.sql.files.openCostInBytes": "64g",
+}
+
 Layout = Callable[[DataFrame, Table], DataFrame]
 Writer = Callable[[DataFrame, Folder], None]
 
@@ -101,25 +107,21 @@ def replace_partitions(rows: DataFrame, table: Table) -> None:
     _overwrite(_prepared(rows, table), table, "dynamic")
 
 
-def rewrite_partitions(rows: DataFrame, table: Table, layout: Layout) -> None:
-    """Replace partitions by ``rows`` derived from them; ``layout`` spreads these over files.
+def rewrite_partitions(rows: DataFrame, table: Table) -> None:
+    """Replace partitions by ``rows`` derived from them, in a file per task and partition.
 
     A stop while partitions are swapped could lose rows that exist nowhere else, so the new rows
     are first written in full beside the table, for :func:`finish_rewrites` to find.
     """
-    spark = rows.sparkSession
     _make_writable(rows, table)
-    with _pending(spark, table).working_child(_PARTITIONS) as pending:
-        _write_parquet(table, rows, pending)
-        pending.mark(_READY)
-        _publish(spark, pending, table, layout)
+    _replace(rows, table, partial(_write_parquet, table), _PARTITIONS)
 
 
 def finish_rewrites(spark: SparkSession, table: Table) -> None:
     """Put in place what a stopped rewrite left ready. Every write to the table does this first."""
     for pending in _pending(spark, table).children():
         if pending.is_marked(_READY) and not pending.is_marked(_PUBLISHED):
-            _publish(spark, pending, table, clustered)
+            _publish(spark, pending, table)
 
 
 def replace_branch(rows: DataFrame, table: Table, value: str) -> None:
@@ -192,15 +194,16 @@ def _replace(rows: DataFrame, table: Table, write: Writer, scope: str) -> None:
     with _pending(rows.sparkSession, table).working_child(scope) as pending:
         write(rows, pending)
         pending.mark(_READY)
-        _publish(rows.sparkSession, pending, table, clustered)
+        _publish(rows.sparkSession, pending, table)
 
 
-def _publish(spark: SparkSession, pending: Folder, table: Table, layout: Layout) -> None:
+def _publish(spark: SparkSession, pending: Folder, table: Table) -> None:
     """Put a ready folder's rows in place. After a stop at any point, this can be done again."""
     scope, *branch, _ = pending.name.split("-")
     schema = spark.table(table.qualified_name).schema
     if scope == _PARTITIONS:
-        _overwrite(layout(spark.read.schema(schema).parquet(pending.uri), table), table, "dynamic")
+        with scoped_settings(spark, _TASK_PER_FILE):
+            _overwrite(spark.read.schema(schema).parquet(pending.uri), table, "dynamic")
     else:
         if not pending.is_marked(_CLEARED) and not Folder(spark, table.location).is_empty():
             values = [bytes.fromhex(value).decode() for value in branch]

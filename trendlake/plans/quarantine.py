@@ -7,6 +7,7 @@ from trendlake.catalog import Table, read_table
 from trendlake.functions.text import from_text
 from trendlake.lake import Lake
 from trendlake.schemas import STATISTICS, STATISTICS_COLUMNS, TEXT
+from trendlake.session import small_python_batches
 from trendlake.sinks.tables import clustered, replace_table
 from trendlake.sources.downloads import (
     csv_records,
@@ -42,7 +43,8 @@ def check_records(files: DataFrame) -> DataFrame:
 
 def run_quarantine_job(files: DataFrame, accepted: Table, quarantine: Table) -> None:
     """Store each record in exactly one table: typed if it fits, else as written with its fault."""
-    checked = stage(check_records(files))
+    with small_python_batches(files.sparkSession):
+        checked = stage(check_records(files))
     fits = F.col("reason").isNull()
     replace_table(typed_records(checked.where(fits)), accepted)
     faulty = checked.where(~fits).select(*FAULT_COLUMNS, "record")

@@ -36,6 +36,7 @@ _LENIENT_DECODING = {
 _RECORD = re.compile(RECORD.encode())
 _LINE = re.compile(rb"[^\n]*+\n?")
 _FIRST_LOOK_AHEAD = 2**14
+_UTF8_NAMES = ("UTF-8", "UTF8")
 _CARRIED = ("file_path", "region", "charset_name")
 # What a scan finds if the piece starts outside quotes (0), and if it starts inside (1).
 _OUTCOMES = ("records_0", "quoted_0", "records_1", "quoted_1")
@@ -55,9 +56,7 @@ def read_records(files: DataFrame, piece_bytes: int | None = None) -> DataFrame:
     files = files.withColumns({"source": F.col(source), "charset_name": charset})
     if source == "content" or files.isStreaming:
         # A file in a row is in one task already, and a stream cannot chain pieces in a window.
-        cut = partial(_cut_in_order, piece_bytes)
-        chunks = files.select(*_CARRIED, "source").mapInArrow(cut, _CHUNKS)
-        chunks = chunks.repartition(tasks, "file_path", "first_no")
+        chunks = _chunks_in_order(files, piece_bytes).repartition(tasks, "file_path", "first_no")
     else:
         pieces = _placed_pieces(files, piece_bytes, tasks).repartition(tasks, "source", "start")
         chunks = pieces.mapInArrow(lambda rows: in_batches(map(_chunk, _rows(rows))), _CHUNKS)
@@ -99,6 +98,19 @@ def _placed_pieces(files: DataFrame, piece_bytes: int, tasks: int) -> DataFrame:
     )
 
 
+def _chunks_in_order(files: DataFrame, piece_bytes: int) -> DataFrame:
+    """The chunks of each file. Content that fits in one piece is a chunk, and stays in the JVM."""
+    cut, sources = partial(_cut_in_order, piece_bytes), files.select(*_CARRIED, "source")
+    if "source_uri" in files.columns:
+        return sources.mapInArrow(cut, _CHUNKS)
+    source, mark = F.col("source"), F.lit(codecs.BOM_UTF8)
+    has_mark = F.upper("charset_name").isin(*_UTF8_NAMES) & F.startswith(source, mark)
+    content = F.when(has_mark, F.substr(source, F.length(mark) + 1)).otherwise(source)
+    whole = sources.where(F.length(source).between(1, piece_bytes))
+    pieces = sources.where(F.length(source) > piece_bytes).mapInArrow(cut, _CHUNKS)
+    return pieces.union(whole.select(*_CARRIED, F.lit(0), content))
+
+
 def _cut_in_order(piece_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def chunks(file: dict) -> Iterator[dict]:
         with open_file(file["source"]) as opened:
@@ -139,7 +151,7 @@ def _read(piece: dict, starts_quoted: bool, ends_quoted: bool) -> bytes:
     with open_file(piece["source"]) as file:
         start = _boundary(file, piece["start"], starts_quoted)
         content = file.read_at(_boundary(file, piece["end"], ends_quoted) - start, start)
-    has_mark = start == 0 and piece["charset_name"].upper() in ("UTF-8", "UTF8")
+    has_mark = start == 0 and piece["charset_name"].upper() in _UTF8_NAMES
     return content.removeprefix(codecs.BOM_UTF8) if has_mark else content
 
 

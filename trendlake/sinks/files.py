@@ -1,6 +1,7 @@
 """Controlling the number of files in a table's partitions."""
 
 from collections.abc import Iterator
+from functools import reduce
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from trendlake.catalog import PARQUET_OPTIONS, Table, read_table, repair_partitions
 from trendlake.operators.tuning import broadcast_if_small
-from trendlake.session import shuffle_width
+from trendlake.session import scoped_settings, shuffle_width
 from trendlake.sinks.parquet_join import join_files
 from trendlake.sinks.tables import finish_rewrites, replace_files, replace_table, rewrite_partitions
 from trendlake.sources.folders import data_files, unescaped
@@ -18,6 +19,10 @@ from trendlake.task_files import new_file
 
 TARGET_FILE_BYTES = 128 * 2**20
 
+# Every scan takes time to plan. Partitions under this share of a file, and further ones, share one.
+_OWN_SCAN_SHARE = 1 / 16
+_MAX_OWN_SCANS = 64
+
 # Spark's folder name for a null partition value.
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
@@ -49,38 +54,60 @@ def compact_table(
 
     In place, only partitions whose files average under half of that are rewritten, and a full copy
     of them exists before any is replaced. With ``into``, the table is left alone and the other
-    gets all its rows. One scan serves any number of partitions, and each new file has its own task.
+    gets all its rows. Each new file has its own task. The files of the large partitions are merged
+    without a shuffle, and one scan and shuffle serve any number of others.
     """
     finish_rewrites(spark, table)
     repair_partitions(spark, table)
     inventory = checkpoint(file_inventory(spark, table))
     is_scattered = F.col("file_count") > 1 + 2 * F.col("byte_count") / file_bytes
 
-    partition = F.to_json(F.struct(*table.partition_by))
-    files = F.ceil(F.col("byte_count") / file_bytes)
-    # This window sees one row per partition.
-    first = F.sum(files).over(Window.orderBy(partition)) - files
-    wanted = (inventory if into else inventory.where(is_scattered)).select(partition, files, first)
-    plan = broadcast_if_small(wanted.toDF("_partition", "_files", "_first"))
-    tasks = plan.agg(F.sum("_files")).first()[0]
-
-    def dealt_to_files(stored: DataFrame, _: Table) -> DataFrame:
-        place = F.xxhash64("_metadata.file_path", "_metadata.row_index")
-        # The filter on the plan lets Spark skip the folders of partitions that it does not name.
-        planned = stored.withColumn("_place", place).join(
-            plan.where(F.col("_files") > 0), partition == F.col("_partition")
-        )
-        task = (F.col("_first") + F.pmod("_place", "_files")).cast("int")
-        return planned.repartitionById(tasks or 1, task).select(stored["*"])
-
-    rows = dealt_to_files(read_table(spark, table), table)
-    if into:
-        replace_table(rows, into)
-    elif tasks:
-        rewrite_partitions(rows, table)
+    size = F.col("byte_count")
+    wanted = (inventory if into else inventory.where(is_scattered)).select(
+        _partition(table).alias("_partition"), F.ceil(size / file_bytes).alias("_files"), size
+    )
+    by_size = wanted.where(size >= file_bytes * _OWN_SCAN_SHARE).orderBy(size.desc())
+    large = [row["_partition"] for row in by_size.take(_MAX_OWN_SCANS)]
+    others = wanted.where(~F.col("_partition").isin(large))
+
+    stored = read_table(spark, table)
+    parts = [stored.where(_partition(table) == partition) for partition in large]
+    if not others.isEmpty():
+        parts.append(_dealt_to_files(stored, table, others))
+    # With these, a scan fills each of its tasks with as many old files as make a new one.
+    settings = {
+        "spark.sql.files.maxPartitionBytes": str(file_bytes),
+        "spark.sql.files.openCostInBytes": "0",
+        "spark.sql.files.minPartitionNum": "1",
+    }
+    with scoped_settings(spark, settings):
+        if into:
+            replace_table(reduce(DataFrame.union, parts or [stored]), into)
+        elif parts:
+            rewrite_partitions(reduce(DataFrame.union, parts), table)
     return inventory
 
 
+def _partition(table: Table) -> Column:
+    return F.to_json(F.struct(*table.partition_by))
+
+
+def _dealt_to_files(stored: DataFrame, table: Table, wanted: DataFrame) -> DataFrame:
+    """The rows of the ``wanted`` partitions, shuffled to a task per new file."""
+    files = F.col("_files")
+    # This window sees one row per partition.
+    first = F.sum(files).over(Window.orderBy("_partition")) - files
+    plan = broadcast_if_small(wanted.select("_partition", files, first.alias("_first")))
+    tasks = plan.agg(F.sum(files)).first()[0]
+    place = F.xxhash64("_metadata.file_path", "_metadata.row_index")
+    # The filter on the plan lets Spark skip the folders of partitions that it does not name.
+    planned = stored.withColumn("_place", place).join(
+        plan.where(files > 0), _partition(table) == F.col("_partition")
+    )
+    task = (F.col("_first") + F.pmod("_place", files)).cast("int")
+    return planned.repartitionById(tasks or 1, task).select(stored["*"])
+
+
 def export_single_files(rows: DataFrame, table: Table) -> None:
     """Replace the table by exactly one file per partition, for tools that take only one.
 

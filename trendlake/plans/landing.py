@@ -15,7 +15,7 @@ from trendlake.functions.text import last_segment
 from trendlake.lake import Lake
 from trendlake.operators.tuning import spread
 from trendlake.schemas import CATEGORY_FOLDER, STATISTICS_FOLDER
-from trendlake.session import ship_with_tasks
+from trendlake.session import ship_with_tasks, small_python_batches
 from trendlake.sources.downloads import csv_region
 from trendlake.sources.inputs import read_input
 from trendlake.sources.raw_statistics import CHARSET_MARK, folder_region
@@ -64,7 +64,8 @@ def land_files(files: DataFrame, raw_zone: str) -> DataFrame:
     planned = plan_landing(files).withColumn("target", F.concat_ws("/", zone_uri, "zone_path"))
     source = "source_uri" if "source_uri" in files.columns else "content"
     copies = spread(planned.select("target", source), "target")
-    copies.mapInArrow(_copy_files, "target string").count()
+    with small_python_batches(files.sparkSession):
+        copies.mapInArrow(_copy_files, "target string").count()
 
     measure = F.arrow_udf(_measure_files, "size_bytes bigint, sha256 string")
     measured = planned.select("file_path", "zone_folder", measure("target").alias("landed"))

@@ -28,3 +28,14 @@ def test_only_small_partitions_are_shuffled(spark, lake, table):
     counted = file_inventory(spark, copy).select("region", "file_count")
     assert_same_rows(counted, [("ca", 1), ("us", 2), (None, 2)])
     assert_same_rows(read_table(spark, copy), read_table(spark, table))
+
+
+def test_compaction_in_place_neither_shuffles_nor_sorts_large_partitions(spark, table):
+    expected = read_table(spark, table).collect()
+    with measured(spark) as cost:
+        before = compact_table(spark, table, file_bytes=400_000)
+    assert cost["shuffled_bytes"] < sum(row.byte_count for row in before.collect()) / 10
+    assert cost["writers_memory"] == 0
+    counted = file_inventory(spark, table).select("region", "file_count")
+    assert_same_rows(counted, [("ca", 1), ("us", 2), (None, 2)])
+    assert_same_rows(read_table(spark, table), expected)

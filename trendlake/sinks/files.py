@@ -12,7 +12,13 @@ from trendlake.catalog import PARQUET_OPTIONS, Table, read_table, repair_partiti
 from trendlake.operators.tuning import broadcast_if_small
 from trendlake.session import scoped_settings, shuffle_width
 from trendlake.sinks.parquet_join import join_files
-from trendlake.sinks.tables import finish_rewrites, replace_files, replace_table, rewrite_partitions
+from trendlake.sinks.tables import (
+    DIRECT_WRITES,
+    finish_rewrites,
+    replace_files,
+    replace_table,
+    rewrite_partitions,
+)
 from trendlake.sources.folders import data_files, unescaped
 from trendlake.storage import Folder, checkpoint
 from trendlake.task_files import new_file
@@ -80,7 +86,7 @@ def compact_table(
         "spark.sql.files.openCostInBytes": "0",
         "spark.sql.files.minPartitionNum": "1",
     }
-    with scoped_settings(spark, settings):
+    with scoped_settings(spark, settings | DIRECT_WRITES):
         if into:
             replace_table(reduce(DataFrame.union, parts or [stored]), into)
         elif parts:

@@ -33,6 +33,10 @@ _READY, _CLEARED, _PUBLISHED = "_READY", "_CLEARED", "_PUBLISHED"
 # What a pending folder replaces is the first part of its name.
 _TABLE, _BRANCH, _PARTITIONS = "table", "branch", "partitions"
 
+# Spark sorts a task's rows by partition before it writes them, and spills what does not fit. With
+# this, it sorts only once a task meets a second partition.
+DIRECT_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "2"}
+
 # With these, a scan neither splits a file nor gives several to one task.
 _TASK_PER_FILE = {
     "spark.sql.files.maxPartitionBytes": "64g",
@@ -202,7 +206,7 @@ def _publish(spark: SparkSession, pending: Folder, table: Table) -> None:
     scope, *branch, _ = pending.name.split("-")
     schema = spark.table(table.qualified_name).schema
     if scope == _PARTITIONS:
-        with scoped_settings(spark, _TASK_PER_FILE):
+        with scoped_settings(spark, _TASK_PER_FILE | DIRECT_WRITES):
             _overwrite(spark.read.schema(schema).parquet(pending.uri), table, "dynamic")
     else:
         if not pending.is_marked(_CLEARED) and not Folder(spark, table.location).is_empty():

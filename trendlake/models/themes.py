@@ -48,11 +48,11 @@ def theme_mixes(
     terms = F.array_distinct(F.concat(tag_terms(), words("title"), words("description")))
     videos = video_texts(with_day(complete(statistics, "video_id")))
     videos = checkpoint(videos.select("video_id", terms.alias("terms")))
-    telling = in_fixed_order(_telling_terms(videos, max_term_share), "video_id")
+    telling = checkpoint(_with_counts(_telling_terms(videos, max_term_share), dimensions))
     if telling.isEmpty():
         mixed = telling.withColumn("mix", F.lit(None).cast(_MIX))
     else:
-        mixed = checkpoint(_with_mixes(telling, themes, dimensions))
+        mixed = checkpoint(_with_mixes(telling, themes))
 
     ranked = videos.join(mixed, "video_id", "left").select("video_id", F.posexplode_outer("mix"))
     ranked = ranked.select("video_id", "col.*", (F.col("pos") + 1).alias("theme_rank"))
@@ -61,25 +61,39 @@ def theme_mixes(
 
 
 def _telling_terms(videos: DataFrame, max_term_share: float) -> DataFrame:
-    """The videos' ``terms`` that can group them, each repeated as often as it weighs."""
+    """The videos' ``terms`` that can group them."""
     uses = videos.select("video_id", F.explode("terms").alias("term"))
     most_videos = max(2, max_term_share * videos.count())
     telling = uses.groupBy("term").count().where(F.col("count").between(2, most_videos))
-    weight = F.when(F.col("term").startswith(TAG_MARK), _TAG_WEIGHT).otherwise(_WORD_WEIGHT)
-    repeated = F.flatten(F.collect_list(F.array_repeat("term", weight)))
-    return uses.join(checkpoint(telling), "term").groupBy("video_id").agg(repeated.alias("terms"))
+    kept = uses.join(broadcast_if_small(telling.select("term")), "term")
+    return kept.groupBy("video_id").agg(F.collect_list("term").alias("terms"))
 
 
-def _with_mixes(videos: DataFrame, themes: int, dimensions: int) -> DataFrame:
-    hasher = HashingTF(inputCol="terms", outputCol="counts", numFeatures=dimensions)
-    counted = hasher.transform(videos)
+def _weight(term: Column) -> Column:
+    return F.when(term.startswith(TAG_MARK), _TAG_WEIGHT).otherwise(_WORD_WEIGHT)
+
+
+def _with_counts(videos: DataFrame, dimensions: int) -> DataFrame:
+    """Add the hashed terms as ``counts``, each term counting as often as it weighs."""
+    repeated = F.flatten(F.transform("terms", lambda term: F.array_repeat(term, _weight(term))))
+    hasher = HashingTF(inputCol="repeated", outputCol="counts", numFeatures=dimensions)
+    return hasher.transform(videos.withColumn("repeated", repeated)).drop("repeated")
+
+
+def _with_mixes(counted: DataFrame, themes: int) -> DataFrame:
+    """Only the fit needs its rows in a fixed order, so only the vectors are shuffled for it."""
     scale = Vectors.dense(1 + IDF(inputCol="counts").fit(counted).idf.toArray())
     weigher = ElementwiseProduct(scalingVec=scale, inputCol="counts", outputCol="features")
     weighted = weigher.transform(counted)
-    clustering = KMeans(k=themes, distanceMeasure="cosine", initMode="random", seed=0, solver="row")
-    model = clustering.setTol(_TOLERANCE).setMaxIter(UNTIL_CONVERGED).fit(weighted)
+    # The centres together outgrow the processor's cache. In blocks, each serves many rows at once.
+    clustering = KMeans(
+        k=themes, distanceMeasure="cosine", initMode="random", seed=0, solver="block"
+    )
+    vectors = in_fixed_order(weighted.select("video_id", "features"), "video_id")
+    model = clustering.setTol(_TOLERANCE).setMaxIter(UNTIL_CONVERGED).fit(vectors)
     # The last digits depend on the order in which tasks finish, and must not decide a tie.
-    mix = _mix(videos.sparkSession, np.round(model.clusterCenters(), 9), F.unwrap_udt("features"))
+    centres = np.round(model.clusterCenters(), 9)
+    mix = _mix(counted.sparkSession, centres, F.unwrap_udt("features"))
     return weighted.select("video_id", "terms", mix.alias("mix"))
 
 
@@ -111,7 +125,7 @@ def _mix(spark: SparkSession, centres: np.ndarray, features: Column) -> Column:
 def _keywords(mixed: DataFrame) -> DataFrame:
     """For each theme, the terms that weigh most among the videos that are closest to it."""
     uses = mixed.select(F.get("mix", 0)["theme"].alias("theme"), F.explode("terms").alias("term"))
-    counted = uses.groupBy("theme", "term").count()
+    counted = uses.groupBy("theme", "term").agg(F.sum(_weight(F.col("term"))).alias("count"))
     leading = top_rows(counted, ["theme"], [F.desc("count"), "term"], _KEYWORDS, "rank")
     in_order = F.array_sort(F.collect_list(F.struct("rank", "term")))
     return leading.groupBy("theme").agg(F.array_join(in_order["term"], ", ").alias("keywords"))

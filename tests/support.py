@@ -66,7 +66,8 @@ def table_rows(data_dir, table):
 def run_sql(data_dir, statement):
     """Run a statement in DuckDB over the tables of a data folder."""
     connection = duckdb.connect()
-    for table in INPUT_TABLES:
+    present = {path.stem for path in Path(data_dir).glob("*.parquet")}
+    for table in {*INPUT_TABLES, *present}:
         connection.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
     return connection.sql(statement)
 

@@ -15,6 +15,7 @@ def measured(spark):
     jobs = range(first_job, context.dagScheduler().numTotalJobs())
     for number in {number for job in jobs for number in _stages_of(tracker, job)}:
         stage = context.statusStore().lastStageAttempt(number)
+        totals["read_rows"] += stage.inputRecords()
         totals["shuffled_rows"] += stage.shuffleWriteRecords()
         totals["shuffled_bytes"] += stage.shuffleWriteBytes()
         totals["writers_memory"] += stage.peakExecutionMemory() if stage.outputBytes() else 0

update_lake: read a shared stream once for all its regions

Symptom: Every region ran its own stream, so an inbox of mixed regions was scanned, stored and joined once per region.
Evidence: On 1.2 million input rows, nine inbox scans made up 5.4 million of 11,056,880 rows read; 93 stages, 48.4 CPU s.
Fix: Regions that are added together and are given the same stream share one pass and one progress folder, and their clean files are written without a sort. Existing per-region progress still resumes; splitting a shared stream later, or a "+" in a region's name, is refused.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1100 -> 974 s, shuffle 2.77 -> 2.78 GB, spill 0.00 -> 0.00 GB, read 15.91 -> 8.43 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 176 -> 176 MB; at 6 GB of input CPU 3799 -> 3644 s, shuffle 16.59 -> 16.63 GB, spill 0.00 -> 0.00 GB, read 96.16 -> 51.12 GB, longest task 26 -> 28 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 1130 -> 979 s, shuffle 2.69 -> 2.70 GB, spill 0.00 -> 0.00 GB, read 15.17 -> 8.03 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 176 -> 176 MB.

@@ -1,6 +1,6 @@
 """One recurring job that keeps the clean and analytics zones current with what has arrived."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import UTC, datetime
 from functools import partial, reduce
 
@@ -22,6 +22,7 @@ from trendlake.schemas import (
     DEFAULT_REGIONS,
     DELIVERED_STATISTICS,
 )
+from trendlake.session import scoped_settings
 from trendlake.sinks.tables import clustered, replace_partitions, replace_table
 from trendlake.sources.documents import category_documents, category_rows, validate_documents
 from trendlake.sources.inputs import file_stream, read_input
@@ -32,6 +33,13 @@ from trendlake.streaming.statistics import files_by_arrival
 _FIRST_RUN_AT = datetime(2023, 12, 15, tzinfo=UTC)
 _WIDER_REGIONS = (*DEFAULT_REGIONS, "de", "fr", "in")
 
+# Regions that share a stream also share a progress folder, which is named like ``ca+gb+us``.
+_AND = "+"
+_REGIONS_PER_STREAM = 16
+
+# With this, a task writes a file for each region of its stream without sorting the rows first.
+_FILE_PER_REGION = {"spark.sql.maxConcurrentOutputFileWriters": str(_REGIONS_PER_STREAM + 1)}
+
 
 def run_lake_update(
     statistics_of: Callable[[str], DataFrame],
@@ -41,11 +49,14 @@ def run_lake_update(
 ) -> None:
     """Take in what two streams have brought: a region's statistics, and category objects.
 
-    Each region has its own progress, so one that is added catches up on its older files, and stays
-    from then on. New rows are appended to the analytics table. Only the partitions of a category
-    that was admitted or renamed are rebuilt. A stopped run resumes without loss or repeats, and a
-    run with nothing new writes nothing.
+    A region that is added catches up on its older files, and stays from then on. Regions that are
+    added together and are given the same stream read it once between them, and must keep sharing
+    it. New rows are appended to the analytics table. Only the partitions of a category that was
+    admitted or renamed are rebuilt. A stopped run resumes without loss or repeats, and a run with
+    nothing new writes nothing.
     """
+    if any(_AND in region for region in regions):
+        raise ValueError(f"The name of a region cannot contain {_AND!r}.")
     spark = objects.sparkSession
     register_table(spark, lake.clean_categories, CLEAN_CATEGORIES)
     register_table(spark, lake.clean_statistics, CLEAN_STATISTICS)
@@ -67,12 +78,16 @@ def run_lake_update(
             batch = checkpoint(batch)
             named = clustered(batch.join(applied, "category_id"), lake.analytics)
             run.append_batch(lake.analytics, named, batch_id)
-        run.append_batch(lake.clean_statistics, batch, batch_id)
+        with scoped_settings(batch.sparkSession, _FILE_PER_REGION):
+            run.append_batch(lake.clean_statistics, batch, batch_id)
 
     progress = Folder(spark, lake.progress_folder("update/regions"))
-    for region in sorted({*map(str.lower, regions), *(done.name for done in progress.children())}):
-        run = StreamRun(progress.child(region).uri)
-        rows = in_regions(statistics_of(region), [region]).select(*CLEAN_COLUMNS)
+    started = [folder.name.split(_AND) for folder in progress.children()]
+    wanted = set(map(str.lower, regions)).union(*started)
+    streams = {region: statistics_of(region).select(*CLEAN_COLUMNS) for region in sorted(wanted)}
+    for group in _grouped_by_stream(streams, started):
+        run = StreamRun(progress.child(_AND.join(group)).uri)
+        rows = in_regions(streams[group[0]], group)
         run.for_each_batch(rows, partial(append, run)).awaitTermination()
 
     changed = broadcast_if_small(names.subtract(applied))
@@ -82,6 +97,28 @@ def run_lake_update(
         replace_table(names, record)
 
 
+def _grouped_by_stream(
+    streams: Mapping[str, DataFrame], started: list[list[str]]
+) -> list[list[str]]:
+    """The groups of regions that earlier runs have ``started``, and new groups for the others."""
+
+    def share_a_stream(first: str, *others: str) -> bool:
+        return all(streams[first].sameSemantics(streams[other]) for other in others)
+
+    for group in started:
+        if not share_a_stream(*group):
+            raise ValueError(f"{', '.join(group)} began on one stream and must keep sharing it.")
+    added = []
+    for region in sorted(set(streams).difference(*started)):
+        for group in added:
+            if len(group) < _REGIONS_PER_STREAM and share_a_stream(group[0], region):
+                group.append(region)
+                break
+        else:
+            added.append([region])
+    return started + added
+
+
 def update_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the arrivals through three updates, and sum up the analytics table after each.
 

@@ -1,13 +1,15 @@
 """Repeats are found by one shuffle, which a hot row does not unbalance."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests import odd_data
 from tests.costs import measured
 from tests.long_rows import TEXT_BYTES, long_rows
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, chart_row
 from trendlake.catalog import read_table
 from trendlake.operators import tuning
+from trendlake.schemas import CLEAN_COLUMNS
 from trendlake.sources.inputs import stream_input
 from trendlake.streaming.runs import StreamRun
 from trendlake.streaming.statistics import start_deduplication
@@ -29,3 +31,54 @@ def test_the_copies_of_a_hot_row_are_reduced_before_the_shuffle(spark):
         found = tuning.reduced_in_ranges(rows, ["key"], lambda some: some.distinct(), 50).collect()
     assert_same_rows(found, [[key] for key in range(101)])
     assert cost["shuffled_rows"] < 500
+
+
+def test_a_batch_of_odd_rows_is_read_once_to_count_and_once_to_shuffle(spark, lake, tmp_path):
+    rows = [chart_row(**{name: None}) for name in CLEAN_COLUMNS]
+    rows += [chart_row(title=title) for title in ("", "A title", "a title", "A title ")]
+    rows += [chart_row(trending_date="24.31.02"), chart_row(**dict.fromkeys(CLEAN_COLUMNS))]
+    again = [row | {"source_file": "again.csv"} for row in rows]
+    data_dir = odd_data.write_tables(tmp_path, {"raw_statistics": rows + again})
+    arriving = stream_input(spark, data_dir, "raw_statistics")
+    table = lake.clean_table("distinct", "region", "chart_month")
+    with measured(spark) as cost:
+        start_deduplication(arriving, table, StreamRun(str(tmp_path / "run"))).awaitTermination()
+    expected = [[row[name] for name in CLEAN_COLUMNS] for row in rows]
+    assert_same_rows(read_table(spark, table).select(*CLEAN_COLUMNS), expected)
+    assert cost["read_rows"] == 2 * len(rows + again)
+
+
+@pytest.mark.parametrize("count", [20_000, 60_000])
+def test_ranges_keep_their_size_and_hold_few_partitions(spark, monkeypatch, count):
+    monkeypatch.setattr(tuning, "MAX_RANGE_ROWS", 2000)
+    mostly_null = F.when(F.col("id") % 20 < 5, F.col("id") % 20)
+    rows = spark.range(count).withColumn("part", mostly_null)
+    reduced = tuning.reduced_in_ranges(
+        rows, ["id"], lambda some: some.distinct(), partition_by=["part"]
+    )
+    tasks = reduced.groupBy(F.spark_partition_id()).agg(F.count("*"), F.collect_set("part"))
+    _, sizes, parts = zip(*tasks.collect())
+    assert sum(sizes) == count and max(sizes) < 2400
+    assert sum(map(len, parts)) <= count // 2000 + 5
+
+
+@pytest.mark.parametrize(("count", "hot_rows"), [(0, 50), (600, 50), (600, 0)])
+def test_every_different_row_of_a_hot_key_is_kept(spark, count, hot_rows):
+    number = F.col("id")
+    mostly_null = F.when(number < 40, number % 20)
+    rows = spark.range(count).select(mostly_null.alias("key"), (number % 100).alias("value"))
+    found = tuning.reduced_in_ranges(rows, ["key"], lambda some: some.distinct(), hot_rows)
+    assert_same_rows(found, rows.distinct())
+
+
+def test_a_hot_key_is_spread_over_ranges_and_its_copies_are_reduced_first(spark, monkeypatch):
+    monkeypatch.setattr(tuning, "MAX_RANGE_ROWS", 1000)
+    value = F.least("id", F.lit(10_000)).alias("value")
+    rows = spark.range(100_000, numPartitions=4).select((F.col("id") > 0).alias("key"), value)
+    with measured(spark) as cost:
+        reduced = tuning.reduced_in_ranges(
+            rows, ["key"], lambda some: some.distinct(), 50, split_by=["value"]
+        )
+        sizes = [size for _, size in reduced.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 10_001 and max(sizes) < 1200
+    assert cost["shuffled_rows"] < 25_000

stream_dedupe_snapshots: read a batch twice instead of three times

Symptom: Each batch was read in full to look for hot rows, again to sample range bounds, and again to be shuffled.
Evidence: On 1.2 million input rows, three scans of the input; 4,813,293 rows read, 7 stages, 51.6 CPU s, 434 MB shuffled.
Fix: reduced_in_ranges takes the range bounds from the count that finds hot keys, and counts per video instead of per row. The number of ranges follows the number of rows. Hot videos are still spread and hot rows reduced first. The upsert, which shares the helper, passes its keys in the new way.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 612 -> 569 s, shuffle 4.30 -> 4.13 GB, spill 0.00 -> 0.00 GB, read 6.07 -> 4.36 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 143 -> 520 MB; at 6 GB of input CPU 2888 -> 2262 s, shuffle 25.70 -> 20.26 GB, spill 0.00 -> 0.00 GB, read 36.47 -> 26.13 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 570 -> 520 MB; with hot keys, at 1 GB of input CPU 646 -> 550 s, shuffle 4.16 -> 3.99 GB, spill 0.00 -> 0.00 GB, read 5.80 -> 4.18 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 143 -> 587 MB.

@@ -55,11 +55,14 @@ def latest_rows(
     return greatest_rows(rows, keys, _precedence("trending_day", keys), keep, *aggregates)
 
 
-def newest_deliveries(statistics: DataFrame) -> DataFrame:
-    """Per region, video and chart date, the row that arrived last; incomplete keys drop out."""
+def newest_deliveries(statistics: DataFrame, keys: Sequence[str] = ENTRY_KEY) -> DataFrame:
+    """Per region, video and chart date, the row that arrived last; incomplete keys drop out.
+
+    ``keys`` may put these three in another order, and add columns that follow from them.
+    """
     keep = [name for name in DELIVERED_STATISTICS.names if name not in ENTRY_KEY]
     order = _precedence("arrived_at", ENTRY_KEY)
-    newest = greatest_rows(complete(statistics, *ENTRY_KEY), ENTRY_KEY, order, keep)
+    newest = greatest_rows(complete(statistics, *ENTRY_KEY), keys, order, keep)
     return newest.select(*DELIVERED_STATISTICS.names)
 
 

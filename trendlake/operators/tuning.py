@@ -1,6 +1,9 @@
 """Steering a plan where Spark's own estimates mislead it. None of these changes a result."""
 
-from collections.abc import Callable, Sequence
+from collections import Counter
+from collections.abc import Callable, Iterable, Sequence
+from itertools import accumulate
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +13,10 @@ from trendlake.storage import checkpoint
 MAX_BROADCAST_BYTES = 32 * 2**20
 HOT_KEY_ROWS = 50_000
 
+# A range is what one task reduces. Between these sizes, there is one for each core.
+RANGE = "_range"
+MIN_RANGE_ROWS, MAX_RANGE_ROWS = 2_500, 50_000
+
 
 def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
     """Compute one side of a join and measure it; it is broadcast only up to ``max_bytes``.
@@ -40,18 +47,58 @@ def reduced_in_ranges(
     keys: Sequence[str],
     reduce: Callable[[DataFrame], DataFrame],
     hot_rows: int = HOT_KEY_ROWS,
+    partition_by: Sequence[str] = (),
+    split_by: Sequence[str] = (),
 ) -> DataFrame:
-    """``reduce(rows)``, by one shuffle that also leaves neighbouring ``keys`` in the same task.
+    """``reduce(rows)``, by one shuffle that also leaves rows of equal ``keys`` in the same task.
+
+    The partitions of a table that is split by ``partition_by`` are laid end to end and cut into
+    equal ranges, so the result can be written as it lies, in few files that compress well. One
+    count finds both the cuts and the hot keys; ``repartitionByRange`` would read all rows again.
+    A key of more than ``hot_rows`` rows is spread over tasks by ``split_by``, and what is still
+    hot then is reduced beforehand, so that no task gets all its rows.
 
-    The result can then be written as it lies, in few files that compress well. ``reduce`` must
-    group by at least ``keys``, keep the columns, and accept rows that it has reduced before: keys
-    of more than ``hot_rows`` rows are reduced beforehand, so that no task gets all their rows.
+    ``reduce`` must group by at least all these columns and the added column ``RANGE``, keep the
+    columns of ``rows``, and accept rows that it has reduced before.
     """
-    digest = F.xxhash64(*keys)
-    counted = rows.groupBy(digest).count()
-    if hot := [value for value, _ in counted.where(F.col("count") > hot_rows).collect()]:
-        rows = rows.where(~digest.isin(hot)).unionByName(reduce(rows.where(digest.isin(hot))))
-    return reduce(rows.repartitionByRange(*keys))
+    partition = F.xxhash64(F.lit(0), *partition_by)
+    key = F.xxhash64(*partition_by, *keys)
+    sizes, hot = _sizes_and_hot_keys(rows, partition, key, hot_rows)
+    if hot and split_by:
+        key = F.when(key.isin(hot), F.xxhash64(key, *split_by)).otherwise(key)
+        sizes, hot = _sizes_and_hot_keys(rows, partition, key, hot_rows)
+    if hot:
+        few = reduce(rows.where(key.isin(hot)).withColumn(RANGE, F.lit(0))).drop(RANGE)
+        rows = rows.where(~key.isin(hot)).unionByName(few)
+    total, cores = max(sizes.total(), 1), rows.sparkSession.sparkContext.defaultParallelism
+    ranges = max(ceil(total / MAX_RANGE_ROWS), min(cores, total // MIN_RANGE_ROWS))
+
+    def of_partition(values: Iterable[int]) -> Column:
+        arrays = (F.lit(list(numbers)).cast("array<bigint>") for numbers in (sizes, values))
+        return F.map_from_arrays(*arrays)[partition]
+
+    end, size = of_partition(accumulate(sizes.values())), of_partition(sizes.values())
+    position = end - 1 - F.pmod(key, size)
+    placed = rows.withColumn(RANGE, (position / ceil(total / ranges)).cast("int"))
+    return reduce(placed.repartitionById(ranges, RANGE)).drop(RANGE)
+
+
+def _sizes_and_hot_keys(
+    rows: DataFrame, partition: Column, key: Column, hot_rows: int
+) -> tuple[Counter[int], list[int]]:
+    """How many rows each partition has, with a hot key's counted as one, and the hot keys."""
+    levels = [["partition"], ["partition", "key"]]
+    named = rows.select(partition.alias("partition"), key.alias("key"))
+    counted = named.groupingSets(levels, "partition", "key").count()
+    notable = counted.where(F.col("key").isNull() | (F.col("count") > hot_rows)).collect()
+    sizes, hot = Counter(), []
+    for row in sorted(notable, key=lambda row: row.partition):
+        if row.key is None:
+            sizes[row.partition] += row["count"]
+        else:
+            sizes[row.partition] -= row["count"] - 1
+            hot.append(row.key)
+    return sizes, hot
 
 
 def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:

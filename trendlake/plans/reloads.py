@@ -1,12 +1,14 @@
 """Taking in a corrected re-export: compare it, replace its regions, or merge it row by row."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendlake.catalog import Table, read_table
 from trendlake.lake import Lake
 from trendlake.operators.snapshots import ENTRY_KEY, complete, newest_deliveries
-from trendlake.operators.tuning import reduced_in_ranges
+from trendlake.operators.tuning import RANGE, reduced_in_ranges
 from trendlake.schemas import CLEAN_COLUMNS, DELIVERED_STATISTICS, STATISTICS_COLUMNS
 from trendlake.sinks.merge import merge_batch, with_values_of
 from trendlake.sinks.tables import replace_partitions, replace_table
@@ -74,7 +76,10 @@ def merge_resent_statistics(resent: DataFrame, table: Table) -> None:
 
 def _current_rows(statistics: DataFrame) -> DataFrame:
     entries = complete(statistics, *ENTRY_KEY).select(*DELIVERED_STATISTICS.names)
-    return reduced_in_ranges(entries, _FILE_ORDER, newest_deliveries)
+    newest = partial(newest_deliveries, keys=(*ENTRY_KEY, RANGE))
+    return reduced_in_ranges(
+        entries, ["video_id"], newest, partition_by=["region"], split_by=["trending_date"]
+    )
 
 
 def _side_by_side(old: DataFrame, new: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from trendlake.lake import Lake
 from trendlake.operators.categories import distinct_titles
 from trendlake.operators.ranking import top_rows
 from trendlake.operators.snapshots import complete, in_regions
-from trendlake.operators.tuning import broadcast_if_small, reduced_in_ranges
+from trendlake.operators.tuning import RANGE, broadcast_if_small, reduced_in_ranges
 from trendlake.plans.analytics import analytics_rows
 from trendlake.schemas import (
     ANALYTICS_COLUMNS,
@@ -71,8 +71,7 @@ def start_deduplication(statistics: DataFrame, table: Table, run: StreamRun) ->
 
 def _append_unseen(batch: DataFrame, table: Table) -> None:
     """One shuffle finds the repeats and lays out the files, with a video's rows side by side."""
-    place = [*table.partition_by, "video_id", "_digest"]
-    whole_row = list(dict.fromkeys([*place, *batch.columns]))
+    whole_row = list(dict.fromkeys([*table.partition_by, "video_id", *batch.columns, RANGE]))
 
     def one_of_each(copies: DataFrame) -> DataFrame:
         return top_rows(copies, whole_row, [F.desc("_stored")], 1, "_rank").drop("_rank")
@@ -81,9 +80,10 @@ def _append_unseen(batch: DataFrame, table: Table) -> None:
     if has_partitions(batch.sparkSession, table):
         stored = _on_days_of(read_table(batch.sparkSession, table), batch)
         rows = rows.union(stored.select(*batch.columns, F.lit(True)))
-    rows = rows.withColumn("_digest", F.xxhash64(*batch.columns))
-    unseen = reduced_in_ranges(rows, place, one_of_each).where(~F.col("_stored"))
-    append_rows(unseen.select(*batch.columns), table)
+    distinct = reduced_in_ranges(
+        rows, ["video_id"], one_of_each, partition_by=table.partition_by, split_by=batch.columns
+    )
+    append_rows(distinct.where(~F.col("_stored")).select(*batch.columns), table)
 
 
 def _on_days_of(stored: DataFrame, batch: DataFrame) -> DataFrame:

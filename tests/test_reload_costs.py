@@ -1,11 +1,14 @@
-"""The table of current statistics stores a video's repeated texts about once."""
+"""The table of current statistics stores a video's texts about once; a merge reads it once."""
 
+from tests import odd_data
+from tests.costs import measured
 from tests.long_rows import TEXT_BYTES, long_rows
-from tests.support import assert_same_rows, frame, moment
+from tests.support import assert_same_rows, chart_row, frame, moment
 from trendlake.catalog import read_table
 from trendlake.plans.reloads import load_current_statistics, merge_resent_statistics
 from trendlake.session import scoped_settings
 from trendlake.sinks.files import file_inventory
+from trendlake.sources.inputs import read_input
 
 
 def test_the_days_of_a_video_share_a_file_after_a_load_and_a_merge(spark, lake):
@@ -18,3 +21,36 @@ def test_the_days_of_a_video_share_a_file_after_a_load_and_a_merge(spark, lake):
             assert file_inventory(spark, table).first().byte_count < 2 * 100 * TEXT_BYTES
     outcomes = read_table(spark, table).groupBy("outcome").count()
     assert_same_rows(outcomes, [("kept", 1100), ("updated", 100), ("inserted", 1)])
+
+
+def test_no_rows_are_read_just_to_sample_them(spark, lake, tmp_path):
+    table = lake.clean_table("current", "region")
+    first = [chart_row(video_id=str(n), region=name) for n in range(200) for name in ("ca", "gb")]
+    resent = [chart_row(video_id=str(n), arrived_at=moment(25)) for n in range(10)]
+    tables = {"raw_statistics": first, "resent_statistics": resent}
+    data_dir = odd_data.write_tables(tmp_path, tables)
+    with measured(spark) as loading:
+        load_current_statistics(read_input(spark, data_dir, "raw_statistics"), table)
+    with measured(spark) as merging:
+        merge_resent_statistics(read_input(spark, data_dir, "resent_statistics"), table)
+    # The resent region is read to be merged, and its safety copy to be put in place.
+    stored = safety_copy = len(first) // 2
+    assert merging["read_rows"] == stored + safety_copy + 2 * len(resent)
+    assert loading["read_rows"] == 2 * len(first)
+
+
+def test_a_merge_settles_nulls_ties_and_repeats(spark, lake):
+    def deliveries(*rows):
+        names = ("video_id", "arrived_at", "views")
+        return frame(spark, "raw_statistics", [chart_row(**dict(zip(names, row))) for row in rows])
+
+    table, early, late = lake.clean_table("current", "region"), moment(6), moment(7)
+    first = [("tie", early, 1), ("later", early, 1), ("timeless", None, 1), (None, early, 1)]
+    resent = [("tie", early, 2), ("later", late, None), ("later", early, 9), ("timeless", late, 2)]
+    resent += [("new", early, None), ("new", early, 3), (None, late, 2)]
+    load_current_statistics(deliveries(*first, *first), table)
+    for batch in (resent + resent, []):
+        merge_resent_statistics(deliveries(*batch), table)
+    expected = [("tie", 1, "kept"), ("timeless", 1, "kept")]
+    expected += [("later", None, "updated"), ("new", 3, "inserted")]
+    assert_same_rows(read_table(spark, table).select("video_id", "views", "outcome"), expected)

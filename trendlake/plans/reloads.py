upsert_resent_statistics: read the stored rows once in a merge

Symptom: Both exports were scanned three times, the stored regions were read again to sample range bounds, and the first load was sorted twice.
Evidence: On 1.4 million input rows, 6,184,427 rows read by 11 of 18 stages; 138 MB in the largest task; 35.8 and 38.1 CPU s in two runs.
Fix: The merge shuffles by region and video, which needs no sample, and loads are grouped in file order, which needs no second sort. A merging task now writes a file for each touched region.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 881 -> 734 s, shuffle 4.96 -> 4.96 GB, spill 0.00 -> 0.00 GB, read 5.28 -> 3.21 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 344 -> 554 MB; at 6 GB of input CPU 2540 -> 2344 s, shuffle 29.64 -> 20.24 GB, spill 0.00 -> 0.00 GB, read 31.88 -> 19.72 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 705 -> 554 MB; with hot keys, at 1 GB of input CPU 594 -> 649 s, shuffle 4.94 -> 4.94 GB, spill 0.00 -> 0.00 GB, read 5.10 -> 3.12 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 352 -> 654 MB.

@@ -15,6 +15,7 @@ from trendlake.sinks.tables import replace_partitions, replace_table
 from trendlake.sources.inputs import read_input
 
 # A video repeats its texts on every chart day. Side by side, the repeats take almost no room.
+# Rows that are grouped in this order need no second sort to be written by region.
 _FILE_ORDER = ("region", "video_id", "trending_date")
 
 
@@ -66,7 +67,8 @@ def merge_resent_statistics(resent: DataFrame, table: Table) -> None:
             .otherwise(old)
         )
         olds, news = _as_sides(stored, batch)
-        both = olds.unionByName(news, allowMissingColumns=True).repartitionByRange(*_FILE_ORDER)
+        # Either side has one row per chart day of a video, so no key of this shuffle is hot.
+        both = olds.unionByName(news, allowMissingColumns=True).repartition("region", "video_id")
         paired = both.groupBy(*_FILE_ORDER).agg(F.max(old).alias("old"), F.max(new).alias("new"))
         return paired.withColumn("survivor", survivor).select(*ENTRY_KEY, "survivor.*")
 
@@ -76,7 +78,7 @@ def merge_resent_statistics(resent: DataFrame, table: Table) -> None:
 
 def _current_rows(statistics: DataFrame) -> DataFrame:
     entries = complete(statistics, *ENTRY_KEY).select(*DELIVERED_STATISTICS.names)
-    newest = partial(newest_deliveries, keys=(*ENTRY_KEY, RANGE))
+    newest = partial(newest_deliveries, keys=(*_FILE_ORDER, RANGE))
     return reduced_in_ranges(
         entries, ["video_id"], newest, partition_by=["region"], split_by=["trending_date"]
     )
